@@ -6,45 +6,49 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# One RFC 4180 field with its comma. Possessive, so a long field cannot exhaust the regex stack.
-_CSV_FIELD = r'\G(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
-_INTEGER = r"\A[+-]?[0-9]+\z"
+# RFC 4180 fields. Possessive, so that a long one cannot exhaust the regex stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+
 _LOCAL_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _OFFSET = r"[+-](?:0[0-9]|1[0-8])(?::[0-5][0-9])?"
-_ZONED_TIME = rf"\A({_LOCAL_TIME})({_OFFSET})?\z"
+_LENGTH_TO_SECONDS = len("yyyy-MM-dd HH:mm:ss")
+_DIGITS = "0123456789"
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line, empty ones as null; null if its quoting is broken."""
+def csv_tokens(line: Column) -> Column:
+    """The fields of one CSV line, still in their quotes; null if the quoting is broken."""
+    tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), tokens
+    )
 
-    def unquoted(token: Column) -> Column:
-        length = F.length(token)
-        inside = F.replace(token.substr(F.lit(2), length - 3), F.lit('""'), F.lit('"'))
-        text = F.when(token.startswith('"'), inside).otherwise(token.substr(F.lit(1), length - 1))
-        return F.nullif(text, F.lit(""))
 
-    terminated = F.concat(line, F.lit(","))
-    tokens = F.regexp_extract_all(terminated, F.lit(_CSV_FIELD), 0)
-    return F.when(F.array_join(tokens, "") == terminated, F.transform(tokens, unquoted))
+def unquoted(token: Column) -> Column:
+    """The text of one of the `csv_tokens`; null if it is empty."""
+    inside = F.replace(token.substr(F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
+    return F.when(token.isin("", '""'), None).when(token.startswith('"'), inside).otherwise(token)
 
 
 def utc_time(text: Column) -> Column:
     """`yyyy-MM-dd HH:mm:ss[.ffffff]` with an optional offset such as +09 or -05:00, in UTC."""
-    local = F.regexp_extract(text, _ZONED_TIME, 1).try_cast("timestamp_ntz")
-    offset = F.regexp_extract(text, _ZONED_TIME, 2)
-    hours, minutes = (
-        F.coalesce(offset.substr(start, 2).try_cast("int"), F.lit(0)) for start in (2, 5)
-    )
+    # The cast checks the calendar and ignores the offset.
+    local = text.try_cast("timestamp_ntz")
+    offset = F.ltrim(F.substr(text, F.lit(_LENGTH_TO_SECONDS + 1)), F.lit(f".{_DIGITS}"))
+    hours, minutes = offset.substr(2, 2), F.rpad(offset.substr(5, 2), 2, "0")
     east = F.when(offset.startswith("-"), -1).otherwise(1)
-    return local - F.make_dt_interval(mins=east * (hours * 60 + minutes))
+    ahead = F.make_dt_interval(mins=east * (hours.cast("int") * 60 + minutes.cast("int")))
+    in_utc = F.when(offset == "", local).otherwise(local - ahead)
+    return F.when(text.rlike(rf"\A{_LOCAL_TIME}(?:{_OFFSET})?\z"), in_utc)
 
 
 def strict_value(text: Column, data_type: T.DataType) -> Column:
-    """`text` as `data_type`, allowing no padding, overflow, fractional id or impossible date."""
+    """`text` as `data_type`, allowing no overflow, fractional id or impossible date."""
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, T.TimestampNTZType):
         return utc_time(text)
     if isinstance(data_type, T.IntegralType):
-        return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+        sign = F.rtrim(text, F.lit(_DIGITS))
+        return F.when(sign.isin("", "+", "-"), text.try_cast(data_type))
     return text.try_cast(data_type)

@@ -14,6 +14,8 @@ from shopmart.operators.combine import union_all
 # The calendar runs from this day to the end of the second year after today's.
 FIRST_DAY = date(2016, 1, 1)
 YEARS_AHEAD = 2
+# Jobs whose result would otherwise depend on the day they run take this day as today.
+PINNED_TODAY = date(2026, 12, 4)
 
 # Weekday names from Monday to Sunday, in English and Japanese.
 WEEKDAYS_EN = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]

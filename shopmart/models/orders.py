@@ -1,17 +1,20 @@
 """The order and order line facts, and the steps they share.
 
 Orders that were sent twice stay twice, and each copy brings all the order's lines: the data
-tests are there to report that, not the models to hide it.
+tests are there to report that, not the models to hide it. `huge_orders` are the hot order ids
+of the lines, if the caller already knows them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import date_key, days_between
 from shopmart.functions.measures import total
-from shopmart.operators.combine import lookup, union_all
+from shopmart.operators.skew import hot_keys, salted_join
 
 ORDER_FACT = [
     "order_id",
@@ -71,10 +74,14 @@ def with_units(lines: DataFrame, units: DataFrame) -> DataFrame:
 
     Profit uses what this very unit cost, since purchase prices change over time.
     """
-    unit = units.select("inventory_item_id", "product_distribution_center_id", "inventory_item_cost")
-    named = lines.withColumnRenamed("inventory_item_id", "_unit")
+    unit = units.selectExpr(
+        "inventory_item_id as _unit",
+        "inventory_item_id",
+        "product_distribution_center_id",
+        "inventory_item_cost",
+    )
     return (
-        named.join(unit, F.col("_unit") == F.col("inventory_item_id"), "left")
+        salted_join(lines.withColumnRenamed("inventory_item_id", "_unit"), unit, "_unit", "left")
         .drop("_unit")
         .withColumn("gross_profit", F.col("sale_price") - F.col("inventory_item_cost"))
     )
@@ -90,12 +97,12 @@ def order_totals(lines_with_units: DataFrame) -> DataFrame:
 def with_sale(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Add `order_total_sale` alone, which needs no stock units."""
     sales = lines.groupBy("order_id").agg(F.sum("sale_price").alias("order_total_sale"))
-    return lookup(orders, sales, "order_id").fillna(0.0, "order_total_sale")
+    return salted_join(orders, sales, "order_id", "left").fillna(0.0, "order_total_sale")
 
 
 def order_fact(orders: DataFrame, totals: DataFrame) -> DataFrame:
     """One row per staged order, with its sale, cost and profit; all 0 without lines."""
-    return as_order_fact(lookup(orders, totals, "order_id"))
+    return as_order_fact(salted_join(orders, totals, "order_id", "left"))
 
 
 def as_order_fact(orders_with_totals: DataFrame) -> DataFrame:
@@ -104,27 +111,31 @@ def as_order_fact(orders_with_totals: DataFrame) -> DataFrame:
     return headers(filled).withColumn("order_gross_profit", profit).select(ORDER_FACT)
 
 
-def lines_of_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every order row with each of its lines, or with nulls if it has none.
-
-    Spark cannot split the right side of a left join, and a huge order would be there. So
-    this is an inner join, which splits on either side, plus the orders without lines.
-    """
+def lines_of_orders(
+    orders: DataFrame, lines: DataFrame, huge_orders: Sequence[int] | None = None
+) -> DataFrame:
+    """Every order row with each of its lines, or with nulls if it has none."""
     buyers = orders.select("order_id", "user_id")
-    empty = lookup(buyers, lines.select("order_id").distinct(), "order_id", "left_anti")
-    return union_all([lines.join(buyers, "order_id"), empty])
+    return salted_join(lines, buyers, "order_id", "right", huge_orders)
 
 
-def line_fact(orders: DataFrame, lines: DataFrame, units: DataFrame) -> DataFrame:
+def line_fact(
+    orders: DataFrame, lines_with_units: DataFrame, huge_orders: Sequence[int] | None = None
+) -> DataFrame:
     """One row per line of each staged order; its dates are the line's own."""
-    return with_units(lines_of_orders(orders, with_lead_times(lines)), units).select(LINE_FACT)
+    return with_lead_times(lines_of_orders(orders, lines_with_units, huge_orders)).select(LINE_FACT)
 
 
-def sold_lines(orders: DataFrame, lines: DataFrame, by_user: bool = False) -> DataFrame:
+def sold_lines(
+    orders: DataFrame,
+    lines: DataFrame,
+    by_user: bool = False,
+    huge_orders: Sequence[int] | None = None,
+) -> DataFrame:
     """The lines of known orders, with the number of `copies` of their order.
 
     Weighting by `copies` gives the sums of the line fact without multiplying its rows.
     """
     group = ["order_id", "user_id"] if by_user else ["order_id"]
     copies = orders.groupBy(*group).agg(F.count(F.lit(1)).alias("copies"))
-    return lookup(with_lead_times(lines), copies, "order_id", "inner")
+    return salted_join(with_lead_times(lines), copies, "order_id", "inner", huge_orders)

@@ -10,17 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.models import dimensions, inventory, orders, staging, web
-from shopmart.sources import files
+from shopmart.operators.skew import hot_keys
 from shopmart.sources.event_log import EventLog
 from shopmart.sources.raw import read_raw
 from shopmart.sources.schemas import EXPORTS
 from shopmart.sources.table import Table
 
 STAGING_VIEWS = [f"stg_{table}" for table in EXPORTS]
-SEEN_USER_TABLES = ["int_users_inferred_in_events", "int_users_inferred_in_orders"]
-DIMENSIONS = ["dim_date", "dim_distribution_centers", "dim_products", "dim_users"]
 
-# Each fact with the date key that a large one is partitioned by.
+# Each table of seen users with the staging view that they were seen in.
+SEEN_USER_TABLES = {
+    "int_users_inferred_in_events": "stg_events",
+    "int_users_inferred_in_orders": "stg_orders",
+}
+
+# Each dimension with its key.
+DIMENSIONS = {
+    "dim_date": "date_key",
+    "dim_distribution_centers": "product_distribution_center_id",
+    "dim_products": "product_id",
+    "dim_users": "user_id",
+}
+
+# Each fact with the key of the date on which it happened.
 FACTS = {
     "fct_orders": "created_date_key",
     "fct_order_items": "created_date_key",
@@ -29,7 +41,9 @@ FACTS = {
     "fct_sessions": "started_date_key",
     "fct_purchase_funnels": "reached_date_key",
 }
+
 MARTS = [*DIMENSIONS, *FACTS]
+STORED = [*SEEN_USER_TABLES, "int_order_items_with_cost", *MARTS]
 
 
 def _stored_in(table: str | None = None):
@@ -77,7 +91,7 @@ class Star:
         spark: SparkSession,
         folder: str,
         today: date | None = None,
-        stored: Collection[str] = (*SEEN_USER_TABLES, *MARTS),
+        stored: Collection[str] = STORED,
     ) -> Star:
         def raw(table: str) -> DataFrame:
             if table == "events":
@@ -89,10 +103,14 @@ class Star:
     @classmethod
     def open(cls, spark: SparkSession, folder: str, today: date | None = None) -> Star:
         """The models of a built warehouse, or else of a folder of raw tables."""
-        if files.exists(spark, f"{folder}/raw_events/versions"):
+        if cls.is_built(spark, folder):
             return cls.from_warehouse(spark, folder)
         return cls.from_raw(spark, folder, today)
 
+    @staticmethod
+    def is_built(spark: SparkSession, folder: str) -> bool:
+        return all(Table(spark, f"{folder}/{model}").exists() for model in STORED)
+
     def __getitem__(self, model: str) -> DataFrame:
         return getattr(self, model)
 
@@ -136,7 +154,7 @@ class Star:
     def int_events_uri_parsed(self) -> DataFrame:
         return web.parsed_events(self.stg_events)
 
-    @cached_property
+    @_stored_in()
     def int_order_items_with_cost(self) -> DataFrame:
         return orders.with_units(self.stg_order_items, self.stg_inventory_items)
 
@@ -174,7 +192,7 @@ class Star:
 
     @_stored_in()
     def fct_order_items(self) -> DataFrame:
-        return orders.line_fact(self.stg_orders, self.stg_order_items, self.stg_inventory_items)
+        return orders.line_fact(self.stg_orders, self.int_order_items_with_cost, self._huge_orders)
 
     @_stored_in()
     def fct_inventory_items(self) -> DataFrame:
@@ -190,10 +208,10 @@ class Star:
 
     @_stored_in()
     def fct_purchase_funnels(self) -> DataFrame:
-        return web.funnel_fact(web.funnel_hits(self.int_events_uri_parsed))
+        return web.funnel_fact(self.funnel_hits)
 
     # Narrow forms of the marts for reports. A warehouse answers them from the stored mart;
-    # on raw tables they skip the joins whose columns the report would not use.
+    # on raw tables they skip the joins and windows whose columns the report would not use.
 
     @_stored_in("dim_users")
     def user_attributes(self) -> DataFrame:
@@ -213,7 +231,17 @@ class Star:
     @_stored_in("fct_order_items")
     def order_lines(self) -> DataFrame:
         """The line fact, possibly without its dates and stock units."""
-        return orders.lines_of_orders(self.stg_orders, self.stg_order_items)
+        return orders.lines_of_orders(self.stg_orders, self.stg_order_items, self._huge_orders)
+
+    @_stored_in("fct_pageviews")
+    def page_views(self) -> DataFrame:
+        """The page view fact, possibly without the landing and exit flags."""
+        return web.page_views(self.int_events_uri_parsed)
+
+    @_stored_in("fct_purchase_funnels")
+    def funnel_hits(self) -> DataFrame:
+        """The keys of the funnel fact, possibly repeated for every time a step was reached."""
+        return web.funnel_hits(self.int_events_uri_parsed)
 
     def sold_lines(self, by_user: bool = False, with_units: bool = False) -> DataFrame:
         """The real lines of the line fact, each standing for `copies` rows of it."""
@@ -225,4 +253,8 @@ class Star:
     def staged_sold_lines(self, by_user: bool = False, with_units: bool = False) -> DataFrame:
         """Sold lines with their own status and exact times, which the line fact leaves out."""
         lines = self.int_order_items_with_cost if with_units else self.stg_order_items
-        return orders.sold_lines(self.stg_orders, lines, by_user)
+        return orders.sold_lines(self.stg_orders, lines, by_user, self._huge_orders)
+
+    @cached_property
+    def _huge_orders(self) -> list[int]:
+        return hot_keys(self.stg_order_items, "order_id")

@@ -11,6 +11,7 @@ ORDER_STATUSES = ["Processing", "Shipped", "Complete", "Cancelled", "Returned"]
 # Event types that show a page, and those that make up the way to a purchase, in step order.
 PAGE_VIEW_TYPES = ["home", "department", "product"]
 FUNNEL_STEPS = ["home", "department", "product", "cart", "purchase"]
+FUNNEL_STEP_NUMBERS = list(range(1, len(FUNNEL_STEPS) + 1))
 
 # The outcome of a session is that of the first of these event types that it holds.
 SESSION_OUTCOMES = {"cancel": "cancelled", "purchase": "purchased", "cart": "cart_abandoned"}

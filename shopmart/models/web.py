@@ -1,7 +1,7 @@
 """The web facts: page views, sessions and funnel steps.
 
-An automated visitor can put millions of events into one session, so no window runs over a
-session here. Whatever a row needs to know about its session is aggregated and joined back.
+An automated visitor can put millions of events into one session, so such a session is only
+ever aggregated and never goes through a window.
 """
 
 from __future__ import annotations
@@ -13,14 +13,15 @@ from shopmart.functions.dates import date_key, seconds_between
 from shopmart.functions.text import viewed_parts
 from shopmart.models.vocabulary import (
     DEFAULT_OUTCOME,
+    FUNNEL_STEP_NUMBERS,
     FUNNEL_STEPS,
     PAGE_VIEW_TYPES,
     SESSION_OUTCOMES,
     SESSION_TIMEOUT,
     UNKNOWN_USER,
 )
-from shopmart.operators.combine import lookup
 from shopmart.operators.sessions import with_sessions
+from shopmart.operators.skew import hot_keys, with_group_values
 
 SESSION_KEY = ["session_id", "user_id"]
 FUNNEL_KEY = ["session_id", "user_id", "step_no"]
@@ -70,22 +71,26 @@ def sessionized_events(events: DataFrame) -> DataFrame:
     return with_sessions(timed, "user_id", "created_at", SESSION_TIMEOUT)
 
 
+def page_views(parsed: DataFrame) -> DataFrame:
+    return parsed.where(is_page_view()).withColumn("created_date_key", date_key("created_at"))
+
+
 def page_view_fact(parsed: DataFrame) -> DataFrame:
     """One row per page view. The exit is the session's last page view, not its last event."""
-    views = parsed.where(is_page_view())
-    last = views.groupBy("session_id").agg(F.max("sequence_number").alias("last_number"))
     number = F.col("sequence_number")
-    return lookup(views, last, "session_id").select(
+    views = with_group_values(parsed.where(is_page_view()), "session_id", {"last": F.max(number)})
+    # What follows from a row's own columns is derived here, so that the shuffle need not carry it.
+    return views.select(
         "event_id",
         *SESSION_KEY,
         date_key("created_at").alias("created_date_key"),
         "created_at",
-        "sequence_number",
+        number,
         "event_type",
         "uri",
-        *viewed_parts(F.col("uri")),
+        *[part.alias(name) for name, part in viewed_parts(F.col("uri")).items()],
         (number == 1).alias("is_landing"),
-        (number == F.col("last_number")).alias("is_exit"),
+        (number == F.col("last")).alias("is_exit"),
     )
 
 
@@ -160,20 +165,28 @@ def funnel_fact(hits: DataFrame) -> DataFrame:
     """When each user of a session first reached each step.
 
     The start and the drop-out are judged on the whole session, whoever the user, because
-    logging in on the way to the cart is no drop-out.
+    logging in on the way to the cart is no drop-out. The steps of a visit travel through the
+    shuffles as one row and are only unfolded at the end.
     """
-    first_time = F.min("reached_at")
-    sessions = hits.groupBy("session_id").agg(
-        first_time.alias("entered_at"), steps_reached().alias("steps")
+    step_no, reached_at = F.col("step_no"), F.col("reached_at")
+    first_times = [F.min(F.when(step_no == n, reached_at)) for n in FUNNEL_STEP_NUMBERS]
+    visits = hits.groupBy(*SESSION_KEY).agg(
+        F.array(*first_times).alias("times"), steps_reached().alias("own_steps")
+    )
+    whole_session = {"entered_at": F.min(F.array_min("times")), "steps": F.bit_or("own_steps")}
+    reached = (
+        with_group_values(visits, "session_id", whole_session, hot_keys(hits, "session_id"))
+        .select("*", F.posexplode("times").alias("place", "reached_at"))
+        .where(reached_at.isNotNull())
+        .withColumn("step_no", F.col("place") + 1)
     )
-    reached = hits.groupBy(*FUNNEL_KEY).agg(first_time.alias("reached_at"))
-    return lookup(reached, sessions, "session_id").select(
+    return reached.select(
         "session_id",
-        "step_no",
+        step_no,
         "user_id",
-        date_key("reached_at").alias("reached_date_key"),
-        step_name(F.col("step_no")).alias("step_name"),
-        "reached_at",
-        seconds_between("entered_at", "reached_at").alias("time_from_session_start_sec"),
-        leaves_at(F.col("steps"), F.col("step_no")).alias("dropped_here"),
+        date_key(reached_at).alias("reached_date_key"),
+        step_name(step_no).alias("step_name"),
+        reached_at,
+        seconds_between("entered_at", reached_at).alias("time_from_session_start_sec"),
+        leaves_at(F.col("steps"), step_no).alias("dropped_here"),
     )

@@ -12,12 +12,13 @@ from functools import reduce
 from operator import add
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.operators.combine import lookup, union_all
+from shopmart.operators.combine import union_all
 from shopmart.operators.components import component_roots
-from shopmart.session import materialize
+from shopmart.operators.skew import lookup
+from shopmart.sources.scratch import materialize
 
 STEPS_PER_CYCLE = 7
 CYCLES_BEFORE_MERGING = 4
@@ -100,9 +101,9 @@ def _cycle(edges: DataFrame, vector: DataFrame) -> DataFrame:
     # residual. Weighted by visits, the least residual provably shrinks in every cycle.
     changes = [f"({source} - {product})" for source, product in zip(powers, powers[1:])]
     products = ", ".join(f"sum(weight * {a} * {b})" for a in changes for b in [*changes, "r0"])
-    observed = Observation()
-    vector = materialize(vector.observe(observed, F.expr(f"array({products}) as products")))
-    system = np.nan_to_num(np.array(observed.get["products"], float)).reshape(STEPS_PER_CYCLE, -1)
+    vector = materialize(vector)
+    sums = vector.selectExpr(f"array({products})").first()[0]
+    system = np.nan_to_num(np.array(sums, float)).reshape(STEPS_PER_CYCLE, -1)
     multiples = _least_squares(system[:, :-1], system[:, -1])
 
     def combination(terms: list[str]) -> Column:

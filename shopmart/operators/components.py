@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.operators.combine import lookup
-from shopmart.session import materialize
+from shopmart.operators.skew import lookup
+from shopmart.sources.scratch import materialize
 
 
 def links_within(members: DataFrame, group: list[str], node: str) -> DataFrame:

@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shopmart.operators.combine import lookup, union_all
-from shopmart.session import materialize
+from shopmart.operators.combine import union_all
+from shopmart.operators.skew import lookup
+from shopmart.sources.scratch import materialize
 
 SMALL_BASKET = 256
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.operators.combine import lookup
+from shopmart.operators.skew import lookup
 
 
 def top(rows: DataFrame, count: int, *order: Column) -> DataFrame:
@@ -31,6 +31,34 @@ def first_per_group(
     return rows.withColumn("rank", place).where(F.col("rank") <= count)
 
 
+def first_free_places(taken: DataFrame, group: Sequence[str], count: int) -> DataFrame:
+    """For each group, the `count` lowest numbers from 0 that are no `place` of its rows.
+
+    Taken places are folded into 64-bit words. A gap can only begin in the first word, in one
+    with a taken place or in the word after it, so a group's places never meet in one task.
+    """
+    if count > 64:
+        raise ValueError("at most 64 free places can be asked for")
+    marks = "stack(3, 0L, 0L, place div 64, shiftleft(1L, int(place % 64)), place div 64 + 1, 0L)"
+    open_words = (
+        taken.selectExpr(*group, f"{marks} as (word, bits)")
+        .groupBy(*group, "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .where("word is not null and bits != -1")
+    )
+    earlier = Window.partitionBy(*group).orderBy("word").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = count - F.zeroifnull(F.sum(64 - F.bit_count("bits")).over(earlier))
+    looked_at = "sequence(0, least(wanted + bit_count(bits), 64) - 1)"
+    free = F.expr(f"slice(filter({looked_at}, bit -> bit_get(bits, bit) = 0), 1, wanted)")
+    return (
+        first_per_group(open_words, group, [F.col("word")], count)
+        .withColumn("wanted", wanted.cast("int"))
+        .where("wanted > 0")
+        .withColumn("bit", F.explode(free))
+        .selectExpr(*group, "word * 64 + bit as place")
+    )
+
+
 def with_weight_before(
     rows: DataFrame, group: Sequence[str], block: Column, order: Sequence[Column], weight: Column
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import quotient, whole_seconds
-from shopmart.operators.combine import lookup
+from shopmart.operators.skew import lookup
 
 
 def _slot(time: str, timeout: timedelta) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.session import materialize
+from shopmart.sources.scratch import materialize
 
 
 def count_successors(rows: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:

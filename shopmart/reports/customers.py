@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from shopmart.functions.dates import date_of_key, days_between, month_of_key, year_month
 from shopmart.functions.measures import line_total, ratio, total
 from shopmart.models.vocabulary import UNKNOWN_USER
-from shopmart.operators.combine import lookup, union_all
+from shopmart.operators.combine import union_all
 from shopmart.operators.components import component_roots, links_within
 from shopmart.operators.ranking import with_quantile_scores
-from shopmart.session import materialize
+from shopmart.operators.skew import lookup
+from shopmart.sources.scratch import materialize
 
 # The channel of buyers whose account, or its traffic source, is missing.
 UNKNOWN_CHANNEL = "(unknown)"

@@ -110,7 +110,7 @@ def kpi_user_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     facts = {
         "fct_orders": star.order_headers,
         "fct_order_items": star.order_lines,
-        "fct_pageviews": star.fct_pageviews,
+        "fct_pageviews": star.page_views,
         "fct_sessions": star.fct_sessions,
     }
     return customers.user_type_mix(star.user_attributes, facts)
@@ -169,7 +169,7 @@ def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Every catalogue product's views, sales and remaining stock side by side."""
     star = Star.open(spark, folder)
     return stock.product_performance(
-        star.dim_products, star.fct_pageviews, star.sold_lines(), star.fct_inventory_items
+        star.dim_products, star.page_views, star.sold_lines(), star.fct_inventory_items
     )
 
 
@@ -232,12 +232,12 @@ def kpi_bounce_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_funnel_dropoff(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions that reach and that leave at each of the five steps to a purchase."""
-    return traffic.funnel_dropoff(Star.open(spark, folder).fct_purchase_funnels)
+    return traffic.funnel_dropoff(Star.open(spark, folder).funnel_hits)
 
 
 def kpi_product_view_ranking(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:
     """The most viewed product numbers, as they are spelt in the URI."""
-    return traffic.product_view_ranking(Star.open(spark, folder).fct_pageviews, count)
+    return traffic.product_view_ranking(Star.open(spark, folder).page_views, count)
 
 
 def kpi_landing_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,14 +247,14 @@ def kpi_landing_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def department_page_views(spark: SparkSession, folder: str) -> DataFrame:
     """Views, sessions and users of each department, category and brand page."""
-    return traffic.department_page_views(Star.open(spark, folder).fct_pageviews)
+    return traffic.department_page_views(Star.open(spark, folder).page_views)
 
 
 def approx_frequent_pages(
     spark: SparkSession, folder: str, share: float = 0.002, error: float = 0.001
 ) -> DataFrame:
     """The pages that take at least `share` of all page views, with estimated counts."""
-    return traffic.frequent_pages(Star.open(spark, folder).fct_pageviews, share, error)
+    return traffic.frequent_pages(Star.open(spark, folder).page_views, share, error)
 
 
 def page_purchase_chance(spark: SparkSession, folder: str, tolerance: float = 1e-4) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.dates import month_of_key, year_month
 from shopmart.functions.measures import line_count, line_total, ratio, sales_measures, total
-from shopmart.operators.combine import lookup
 from shopmart.operators.pairs import recurring_pairs
 from shopmart.operators.ranking import top
+from shopmart.operators.skew import salted_join
 
 CENTER = "product_distribution_center_id"
 HIERARCHY = ["department", "category", "brand"]
@@ -118,7 +118,7 @@ def sales_cube(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataF
 def bought_together(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Pairs of products that share two orders or more."""
     known = orders.select("order_id").distinct()
-    baskets = lookup(lines.select("order_id", "product_id"), known, "order_id", "left_semi")
+    baskets = salted_join(lines.select("order_id", "product_id"), known, "order_id", "left_semi")
     return recurring_pairs(baskets).withColumnsRenamed({"a": "product_a", "b": "product_b"})
 
 

@@ -94,6 +94,16 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_activity(events: DataFrame) -> DataFrame:
+    """Exact event counts and estimated users per day. On a stream, a day is one row of state."""
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
+    return events.groupBy(day_of("created_at").alias("date")).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.count_if(F.col("user_id").isNull()).alias("logged_out_events"),
+        users.alias("active_users"),
+    )
+
+
 def active_users_from_sketches(sketches: DataFrame) -> DataFrame:
     periods = _per_period(sketches, ["week", "month"]).groupBy("grain", "period", "traffic_source")
     users = F.hll_sketch_estimate(F.hll_union_agg("users"))

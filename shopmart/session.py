@@ -1,9 +1,7 @@
-"""Session settings, shared scratch space and concurrent actions."""
+"""Session settings, and what jobs need to know about the session they run in."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -11,9 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-T = TypeVar("T")
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +19,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever the measured partitions are small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streaming state has a row for every user, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,32 +38,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new path in the shared checkpoint folder, which outlives any executor."""
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopmart-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/shopmart-{name}-{uuid.uuid4().hex}"
-
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle can be spread over."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into scratch space and read them back.
 
-    This cuts the lineage safely and tells Spark the true size of the rows, so it
-    broadcasts them in a later join only if they really are small.
-    """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are computed from; huge if Spark does not know it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
-def run_concurrently(
-    spark: SparkSession, actions: Iterable[Callable[[], T]], threads: int = 8
-) -> list[T]:
-    """Submit independent Spark actions side by side; wait for all, then raise the first error."""
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
+) -> list[Result]:
+    """Run a Spark action for all items side by side; wait for all, then raise the first error."""
     with ThreadPoolExecutor(threads) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [each.result() for each in running]

@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopmart.functions.parsing import strict_value
+from shopmart.functions.parsing import utc_time
+from shopmart.sources import files
 from shopmart.sources.schemas import SchemaChanged
 
+# Files up to this size are not worth the extra pass that tells whether they can be split.
+WHOLE_FILE_BYTES = 1 << 30
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -25,12 +29,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV file, or a folder of them, into the declared columns.
 
     Columns are found by name and others are ignored. A line with the wrong number of fields
-    or a value that does not fit its type fails the read. Text may hold line breaks, so one
-    task reads one file: export a large table as many files.
+    or a value that does not fit its type fails the read. Large files are split among tasks
+    unless a field holds a line break; export a table with such fields as many files.
     """
-    text = spark.read.options(
-        **_DIALECT, multiLine=True, nullValue=_NULL_MARKER, mode="FAILFAST", enforceSchema=False
-    ).csv(path)
+    splittable = files.mean_file_size(spark, path) > WHOLE_FILE_BYTES and _is_row_per_line(spark, path)
+    text = spark.read.options(**_DIALECT, nullValue=_NULL_MARKER).csv(
+        path, multiLine=not splittable, mode="FAILFAST", enforceSchema=False
+    )
     missing = [name for name in schema.names if name not in text.columns]
     if missing:
         raise SchemaChanged(f"{path} lacks the columns {missing}")
@@ -39,19 +44,25 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files from which `read_csv` gets the same rows back."""
-    rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    spelled = rows.withColumns({name: F.col(name).cast("string") for name in times})
+    spelled.write.options(**_DIALECT).csv(path)
+
+
+def _is_row_per_line(spark: SparkSession, path: str) -> bool:
+    """A line break within a field leaves a line with an odd number of quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
 def _typed(field: T.StructField, path: str) -> Column:
     text = F.col(field.name)
     if isinstance(field.dataType, T.StringType):
         return text
-    spelled = text
     if isinstance(field.dataType, T.TimestampNTZType):
         # Some exporters spell the zone out.
-        spelled = F.replace(text, F.lit(" UTC"), F.lit("+00"))
-    problem = F.concat(
-        F.lit(f"{path}: column {field.name} must be {field.dataType.simpleString()} but holds "),
-        text,
-    )
-    return F.when(text != "", F.coalesce(strict_value(spelled, field.dataType), F.raise_error(problem)))
+        value = utc_time(F.replace(text, F.lit(" UTC")))
+    else:
+        value = text.try_cast(field.dataType)
+    problem = f"{path}: column {field.name} must be {field.dataType.simpleString()} but holds "
+    return F.when(text != "", F.coalesce(value, F.raise_error(F.concat(F.lit(problem), text))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.functions.parsing import csv_fields, strict_value
+from shopmart.functions.parsing import csv_tokens, strict_value, unquoted
 from shopmart.sources.schemas import EXPORTS
 
 EVENT = EXPORTS["events"]
@@ -15,25 +15,30 @@ REQUIRED = ["id", "sequence_number", "session_id", "created_at"]
 def parse_event_lines(lines: DataFrame) -> DataFrame:
     """Parse each `csv_line` against the event schema, with times in UTC.
 
-    Returns line_id, csv_line, `accepted` and the event columns, which are null on a rejected
-    line. A line is accepted if it has exactly the event's fields, the required ones are
-    filled, and every filled one fits its type.
+    A line is `accepted` if it has exactly the event's fields, the required ones are filled,
+    and every filled one fits its type. An accepted line has the event columns filled, and a
+    rejected one keeps its `csv_line` instead.
     """
-    split = lines.select("line_id", "csv_line", csv_fields(F.col("csv_line")).alias("fields"))
-    text = {name: F.get("fields", index) for index, name in enumerate(EVENT.names)}
-    typed = split.withColumns(
-        {field.name: strict_value(text[field.name], field.dataType) for field in EVENT}
+    tokens = lines.select("line_id", "csv_line", csv_tokens(F.col("csv_line")).alias("tokens"))
+    text = tokens.withColumns(
+        {name: unquoted(F.get("tokens", index)) for index, name in enumerate(EVENT.names)}
     )
-    well_formed = (F.size("fields") == len(EVENT)) & (
-        text["user_id"].isNull() | F.col("user_id").isNotNull()
+    typed = text.withColumns(
+        {
+            **{field.name: strict_value(F.col(field.name), field.dataType) for field in EVENT},
+            "logged_out": F.col("user_id").isNull(),
+        }
     )
+    well_formed = F.size("tokens").eqNullSafe(len(EVENT))
+    well_formed &= F.col("logged_out") | F.col("user_id").isNotNull()
     for name in REQUIRED:
         well_formed &= F.col(name).isNotNull()
-    return typed.withColumn("accepted", F.coalesce(well_formed, F.lit(False))).select(
+    accepted = F.col("accepted")
+    return typed.withColumn("accepted", well_formed).select(
         "line_id",
-        "csv_line",
-        "accepted",
-        *[F.when(F.col("accepted"), F.col(name)).alias(name) for name in EVENT.names],
+        F.when(~accepted, F.col("csv_line")).alias("csv_line"),
+        accepted,
+        *[F.when(accepted, F.col(name)).alias(name) for name in EVENT.names],
     )
 
 

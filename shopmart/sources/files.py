@@ -7,29 +7,37 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _open(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _open(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.isFile(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    filesystem, location = _open(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same to any later run."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def mean_file_size(spark: SparkSession, path: str) -> int:
+    filesystem, location = locate(spark, path)
+    summary = filesystem.getContentSummary(location)
+    return summary.getLength() // max(summary.getFileCount(), 1)
 
 
 def matching_names(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
     """Sorted names of the entries that match a glob pattern, or only the `last` ones."""
-    filesystem, location = _open(spark, pattern)
+    filesystem, location = locate(spark, pattern)
     entries = filesystem.globStatus(location)
     count = 0 if entries is None else len(entries)
     first = 0 if last is None else max(count - last, 0)
@@ -37,7 +45,7 @@ def matching_names(spark: SparkSession, pattern: str, last: int | None = None) -
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    filesystem, location = _open(spark, path)
+    filesystem, location = locate(spark, path)
     stream = filesystem.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -47,7 +55,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. Fails if it already exists."""
-    filesystem, location = _open(spark, path)
+    filesystem, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = filesystem.create(draft, False)
     try:

@@ -6,12 +6,11 @@ folder of files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopmart.operators.combine import union_all
 from shopmart.sources import files
 from shopmart.sources.csv_files import read_csv
 from shopmart.sources.schemas import DELIVERY, SCHEMAS, SchemaChanged, with_delivery
@@ -31,44 +30,47 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def read_deliveries(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A raw table with the delivery number of each row, for the jobs that merge.
-
-    A column that the files lack fails the read; merged as nulls it would spoil stored rows.
-    """
+    """A raw table with the delivery number of each row, for the jobs that merge."""
     schema, path = with_delivery(table), parquet_path(folder, table)
     if files.exists(spark, path):
-        missing = set(schema.names) - set(spark.read.parquet(path).columns)
-        if missing:
-            raise SchemaChanged(f"{path} lacks the columns {sorted(missing)}")
+        require_columns(spark, path, schema)
     return _read(spark, folder, table, schema)
 
 
-def delivery_numbers(*tables: DataFrame) -> Iterator[int]:
-    """The deliveries present in any of the tables, in order of arrival."""
-    numbers = tables[0].select(DELIVERY)
-    for table in tables[1:]:
-        numbers = numbers.union(table.select(DELIVERY))
-    yield from sorted(row[0] for row in numbers.distinct().collect())
+def delivery_numbers(*tables: DataFrame) -> list[int]:
+    """The deliveries in any of the tables, in order of arrival.
+
+    Tables without rows count as an empty delivery 0, so that a job still creates its table.
+    """
+    numbers = union_all(table.select(DELIVERY) for table in tables).distinct()
+    return sorted(row[DELIVERY] for row in numbers.collect()) or [0]
 
 
 def delivery(table: DataFrame, number: int) -> DataFrame:
     return table.where(F.col(DELIVERY) == number)
 
 
-def stream_raw(
-    spark: SparkSession, folder: str, table: str, deliveries: bool = False
-) -> DataFrame:
+def stream_raw(spark: SparkSession, folder: str, table: str, deliveries: bool = False) -> DataFrame:
     """The Parquet files of a raw table as a stream that picks up new files as they land."""
+    schema = with_delivery(table) if deliveries else SCHEMAS[table]
     path = parquet_path(folder, table)
+    if files.mean_file_size(spark, path) > 0:
+        require_columns(spark, path, schema)
     if files.is_file(spark, path):
         # A file stream watches a folder or a pattern, so a single file is named by a pattern.
         path = f"{folder}/{{raw_{table}.parquet}}"
-    schema = with_delivery(table) if deliveries else SCHEMAS[table]
     return spark.readStream.schema(schema).parquet(path)
 
 
+def require_columns(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Fail if Parquet files lack a declared column, which Spark would silently read as nulls."""
+    missing = set(schema.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise SchemaChanged(f"{path} lacks the columns {sorted(missing)}")
+
+
 def _read(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:
     path = parquet_path(folder, table)
     if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path).select(schema.names)
+        return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
     return read_csv(spark, csv_path(folder, table), schema)

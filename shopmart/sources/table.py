@@ -1,4 +1,4 @@
-"""A stored table that can be replaced, appended to and upserted without ever being half-written.
+"""A Parquet table that is replaced, appended to or upserted without ever being half-written.
 
 Plain Parquet has no MERGE, and overwriting a folder destroys the old rows before the new ones
 exist. So every write goes to a new Parquet folder and then publishes a small numbered JSON
@@ -17,15 +17,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopmart.session import scratch_folder
+from shopmart.operators.combine import having_keys
+from shopmart.session import input_bytes
 from shopmart.sources import files
 from shopmart.sources.schemas import SchemaChanged
+from shopmart.sources.scratch import scratch_folder
 
 # Readers open every folder of changes, so this many of them are folded together.
 MAX_CHANGE_FOLDERS = 12
 # Folding rewrites the whole table only once the changes are this large next to it.
 REWRITE_SHARE = 0.25
 
+# Changed rows carry these two columns. They read as null in the base.
+_CHANGE_FIELDS = [
+    T.StructField("_removed", T.BooleanType()),
+    T.StructField("_version", T.IntegerType()),
+]
+
 
 @dataclasses.dataclass(frozen=True)
 class _Version:
@@ -36,6 +44,10 @@ class _Version:
     key: Sequence[str] = ()
     step: int | None = None
 
+    @property
+    def columns(self) -> T.StructType:
+        return T.StructType.fromJson(self.schema)
+
 
 class Table:
     """The table at `path`.
@@ -55,30 +67,40 @@ class Table:
         version = self._current()
         return version is not None and version.step is not None and step <= version.step
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the returned DataFrame."""
-        version = self._current()
-        if version is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        rows = self._scan(T.StructType.fromJson(version.schema), version.base)
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The rows as of now, or only those `matching` values of some of the key columns.
+
+        Later writes do not change the returned DataFrame.
+        """
+        version = self._existing()
+        if matching is not None:
+            history = self._history(version, version.base, *version.changes)
+            return _live(_newest(having_keys(history, matching), version.key))
+        rows = self._scan(version.columns, version.base)
         if not version.changes:
             return rows
-        changes = self._changes(version)
+        changes = self._history(version, *version.changes)
         if version.key:
-            changed_keys = self._scan(rows.select(*version.key).schema, *version.changes)
-            rows = rows.join(changed_keys, list(version.key), "left_anti").select(rows.columns)
-        return rows.unionByName(changes.where("not _removed").select(rows.columns))
+            rows = rows.join(changes, list(version.key), "left_anti").select(rows.columns)
+        return rows.unionByName(_live(_newest(changes, version.key)))
+
+    def history(self) -> DataFrame:
+        """The rows, and perhaps some that they replaced. Unlike `read` this never shuffles."""
+        version = self._existing()
+        return _live(self._history(version, version.base, *version.changes))
 
     def replace(
         self, rows: DataFrame, step: int | None = None, partition_by: str | None = None
     ) -> DataFrame:
         """Make `rows` the whole table, whatever it held, and read them back."""
-        version = self._current()
-        number = version.number + 1 if version else 1
         base = self._write(rows, partition_by)
-        self._publish(_Version(number, rows.schema.jsonValue(), base, step=step))
+        self._publish_base(base, rows.schema, step)
         return self._scan(rows.schema, base)
 
+    def link(self, parquet_path: str, schema: T.StructType) -> None:
+        """Make Parquet files that lie elsewhere the whole table, without copying them."""
+        self._publish_base(files.absolute(self.spark, parquet_path), schema)
+
     def append(self, rows: DataFrame, step: int | None = None) -> None:
         """Add rows, creating the table if needed."""
         self.upsert(rows, key=(), step=step)
@@ -118,15 +140,10 @@ class Table:
         """Fail if the table exists with other columns or types than `rows`."""
         version = self._current()
         if version is not None:
-            stored = T.StructType.fromJson(version.schema).simpleString()
-            incoming = rows.schema.simpleString()
+            stored, incoming = version.columns.simpleString(), rows.schema.simpleString()
             if stored != incoming:
                 raise SchemaChanged(f"{self.path} holds {stored} but was given {incoming}")
 
-    def size_in_bytes(self) -> int:
-        version = self._current()
-        return self._size(version.base, *version.changes)
-
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped runs, for a retention job to expire."""
         version = self._current()
@@ -134,30 +151,20 @@ class Table:
         names = files.matching_names(self.spark, f"{self.path}/data-*")
         return [f"{self.path}/{name}" for name in names if name not in used]
 
-    def _changes(self, version: _Version) -> DataFrame:
-        schema = T.StructType.fromJson(version.schema)
-        schema = schema.add("_removed", T.BooleanType()).add("_version", T.IntegerType())
-        changes = self._scan(schema, *version.changes)
-        if not version.key or len(version.changes) == 1:
-            return changes
-        # A key has at most one row in each folder of changes.
-        newest_first = Window.partitionBy(*version.key).orderBy(F.desc("_version"))
-        ranked = changes.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where("_age = 1").drop("_age")
-
     def _fold(self, version: _Version) -> None:
-        if self._size(*version.changes) >= REWRITE_SHARE * self._size(version.base):
+        base, changes = self._history(version, version.base), self._history(version, *version.changes)
+        if input_bytes(changes) >= REWRITE_SHARE * input_bytes(base):
             self.replace(self.read().hint("rebalance"), version.step)
         else:
-            folded = self._write(self._changes(version).hint("rebalance"))
+            folded = self._write(_newest(changes, version.key).hint("rebalance"))
             self._publish(dataclasses.replace(version, number=version.number + 1, changes=[folded]))
 
-    def _size(self, *folders: str) -> int:
-        return sum(files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in folders)
+    def _history(self, version: _Version, *folders: str) -> DataFrame:
+        return self._scan(T.StructType([*version.columns, *_CHANGE_FIELDS]), *folders)
 
     def _scan(self, schema: T.StructType, *folders: str) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name in folders]
-        return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
+        paths = [name if "/" in name else f"{self.path}/{name}" for name in folders]
+        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         name = f"data-{uuid.uuid4().hex}"
@@ -168,10 +175,21 @@ class Table:
         return name
 
     def _current(self) -> _Version | None:
-        names = files.matching_names(self.spark, f"{self.path}/versions/*.json", last=1)
-        if not names:
-            return None
-        return _Version(**json.loads(files.read_text(self.spark, f"{self.path}/versions/{names[0]}")))
+        folder = f"{self.path}/versions"
+        for name in files.matching_names(self.spark, f"{folder}/*.json", last=1):
+            return _Version(**json.loads(files.read_text(self.spark, f"{folder}/{name}")))
+        return None
+
+    def _existing(self) -> _Version:
+        version = self._current()
+        if version is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return version
+
+    def _publish_base(self, base: str, schema: T.StructType, step: int | None = None) -> None:
+        version = self._current()
+        number = version.number + 1 if version else 1
+        self._publish(_Version(number, schema.jsonValue(), base, step=step))
 
     def _publish(self, version: _Version) -> None:
         path = f"{self.path}/versions/{version.number:010d}.json"
@@ -181,3 +199,16 @@ class Table:
 def output_table(spark: SparkSession, output: str | None, name: str) -> Table:
     """The table `name` in the folder `output`, or in new scratch space if none is given."""
     return Table(spark, f"{output or scratch_folder(spark, name)}/{name}")
+
+
+def _newest(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    if not key:
+        return history
+    # A key has at most one row in each of the few folders.
+    newest_first = Window.partitionBy(*key).orderBy(F.desc_nulls_last("_version"))
+    ranked = history.withColumn("_age", F.row_number().over(newest_first))
+    return ranked.where("_age = 1").drop("_age")
+
+
+def _live(history: DataFrame) -> DataFrame:
+    return history.where("_removed is not true").drop("_removed", "_version")
