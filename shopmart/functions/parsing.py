@@ -1,4 +1,8 @@
-"""Strict conversion of CSV text to typed values. Text that does not fit gives null."""
+"""Strict conversion of CSV text to typed values. Text that does not fit gives null.
+
+The expressions are kept small on purpose: the JVM does not compile a generated method beyond
+8,000 bytes, and a dozen elaborate columns in one stage then run ten times slower.
+"""
 
 from __future__ import annotations
 
@@ -6,49 +10,41 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# RFC 4180 fields. Possessive, so that a long one cannot exhaust the regex stack.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+# An RFC 4180 field. Possessive, so that a long one cannot exhaust the regex stack.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
+_INTEGER = r"\A[+-]?[0-9]+\z"
 _LOCAL_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
-_OFFSET = r"[+-](?:0[0-9]|1[0-8])(?::[0-5][0-9])?"
-_LENGTH_TO_SECONDS = len("yyyy-MM-dd HH:mm:ss")
-_DIGITS = "0123456789"
+_OFFSET = r"[+-][0-9]{2}(?::[0-9]{2})?"
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of one CSV line as an array; null if its quoting is broken."""
 
+    def unquoted(token: Column) -> Column:
+        inside = F.replace(token.substr(F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
+        return F.when(token.startswith('"'), inside).otherwise(token)
 
-def csv_tokens(line: Column) -> Column:
-    """The fields of one CSV line, still in their quotes; null if the quoting is broken."""
     tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), tokens
+        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(tokens, unquoted)
     )
 
 
-def unquoted(token: Column) -> Column:
-    """The text of one of the `csv_tokens`; null if it is empty."""
-    inside = F.replace(token.substr(F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
-    return F.when(token.isin("", '""'), None).when(token.startswith('"'), inside).otherwise(token)
-
-
 def utc_time(text: Column) -> Column:
     """`yyyy-MM-dd HH:mm:ss[.ffffff]` with an optional offset such as +09 or -05:00, in UTC."""
-    # The cast checks the calendar and ignores the offset.
-    local = text.try_cast("timestamp_ntz")
-    offset = F.ltrim(F.substr(text, F.lit(_LENGTH_TO_SECONDS + 1)), F.lit(f".{_DIGITS}"))
-    hours, minutes = offset.substr(2, 2), F.rpad(offset.substr(5, 2), 2, "0")
-    east = F.when(offset.startswith("-"), -1).otherwise(1)
-    ahead = F.make_dt_interval(mins=east * (hours.cast("int") * 60 + minutes.cast("int")))
-    in_utc = F.when(offset == "", local).otherwise(local - ahead)
-    return F.when(text.rlike(rf"\A{_LOCAL_TIME}(?:{_OFFSET})?\z"), in_utc)
+    # A cast straight to a zoneless time would drop the offset, and one from an instant would
+    # depend on the session's time zone.
+    instant = F.unix_micros(text.try_cast("timestamp_ltz"))
+    in_utc = F.timestamp_add("microsecond", instant, F.expr("timestamp_ntz '1970-01-01'"))
+    return F.when(text.rlike(rf"\A{_LOCAL_TIME}\z"), text.try_cast("timestamp_ntz")).when(
+        text.rlike(rf"\A{_LOCAL_TIME}{_OFFSET}\z"), in_utc
+    )
 
 
 def strict_value(text: Column, data_type: T.DataType) -> Column:
-    """`text` as `data_type`, allowing no overflow, fractional id or impossible date."""
-    if isinstance(data_type, T.StringType):
-        return text
+    """`text` as `data_type`, allowing no padding, overflow, fraction or impossible date."""
     if isinstance(data_type, T.TimestampNTZType):
         return utc_time(text)
-    if isinstance(data_type, T.IntegralType):
-        sign = F.rtrim(text, F.lit(_DIGITS))
-        return F.when(sign.isin("", "+", "-"), text.try_cast(data_type))
-    return text.try_cast(data_type)
+    fits = text.rlike(_INTEGER) if isinstance(data_type, T.IntegralType) else text != ""
+    return F.when(fits, text.try_cast(data_type))

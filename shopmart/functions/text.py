@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The shop's URI layouts: a product page, and a department page with gender, category and brand.
 PRODUCT_PAGE = r"^/product/([0-9]+)"
-DEPARTMENT_PAGE = r"^/department/([^/]+)/category/([^/]+)/brand/([^/]+)"
+DEPARTMENT_PAGE = r"^/department/[^/]+/category/[^/]+/brand/[^/]"
 
 
 def email_local(email: Column) -> Column:
@@ -22,15 +22,19 @@ def email_domain(email: Column) -> Column:
 
 def viewed_parts(uri: Column) -> dict[str, Column]:
     """What a URI shows. A part is empty on other pages and null if the URI is."""
+    # The byte-wise prefix tests spare most rows the regular expressions.
+    is_product = uri.startswith("/product/")
+    is_department = uri.startswith("/department/") & uri.rlike(DEPARTMENT_PAGE)
 
-    def part(prefix: str, pattern: str, group: int) -> Column:
-        # The byte-wise prefix test spares most rows the regular expression.
-        matched = F.when(uri.startswith(prefix), F.regexp_extract(uri, pattern, group))
-        return matched.when(uri.isNotNull(), "")
+    def on(page: Column, part: Column) -> Column:
+        return F.when(page, part).when(uri.isNotNull(), "")
+
+    def after_slash(number: int) -> Column:
+        return F.substring_index(F.substring_index(uri, "/", number + 1), "/", -1)
 
     return {
-        "viewed_product_id": part("/product/", PRODUCT_PAGE, 1),
-        "viewed_department_gender": part("/department/", DEPARTMENT_PAGE, 1),
-        "viewed_category": part("/department/", DEPARTMENT_PAGE, 2),
-        "viewed_brand": part("/department/", DEPARTMENT_PAGE, 3),
+        "viewed_product_id": on(is_product, F.regexp_extract(uri, PRODUCT_PAGE, 1)),
+        "viewed_department_gender": on(is_department, after_slash(2)),
+        "viewed_category": on(is_department, after_slash(4)),
+        "viewed_brand": on(is_department, after_slash(6)),
     }

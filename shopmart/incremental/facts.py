@@ -1,59 +1,32 @@
 """The order and session facts, kept by upsert.
 
-Both are stored in a form whose rows can be combined with new ones. A delivery is reduced to
-that form, combined with the stored rows that it touches, and only those are written.
+Both are stored in a form whose rows can be combined with new ones, and are turned into the
+fact's columns when they are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.incremental.merge import merge
 from shopmart.models import orders, web
 from shopmart.operators.combine import union_all
 from shopmart.sources.schemas import DELIVERY
-from shopmart.sources.scratch import materialized
 from shopmart.sources.table import Table
 
 
-def merge(
-    table: Table,
-    parts: DataFrame,
-    key: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    step: int,
-) -> None:
-    """Fold `parts` into the table, unless it already holds this `step`.
-
-    `combine` reduces parts, or rows that it returned before, to one row per `key`.
-    """
-    if table.has_applied(step):
-        return
-    incoming = combine(parts)
-    if not table.exists():
-        table.replace(incoming, step)
-        return
-    table.require_schema(incoming)
-    with materialized(incoming) as incoming:
-        stored = table.read(matching=incoming.select(*key))
-        table.upsert(combine(stored.unionByName(incoming)), key, step)
-
-
 def merge_sessions(table: Table, events: DataFrame, step: int) -> None:
     """Add staged events to their sessions, however long ago those began."""
     parts = web.session_parts(web.parsed_events(events))
-    merge(table, parts, web.SESSION_KEY, web.combine_sessions, step)
+    merge(table, parts, web.combine_sessions, web.SESSION_KEY, step)
 
 
 def merged_session_fact(table: Table) -> DataFrame:
     return web.as_session_fact(table.read())
 
 
-def merge_orders(
-    table: Table, headers: DataFrame, lines_with_units: DataFrame, step: int
-) -> None:
+def merge_orders(table: Table, headers: DataFrame, lines_with_units: DataFrame, step: int) -> None:
     """Apply one delivery: a header replaces an earlier one, and lines add to the totals.
 
     Lines may come before their order; their totals then wait in a row without a header. Of
@@ -64,7 +37,7 @@ def merge_orders(
         "order_id", "sale_price as order_total_sale", "inventory_item_cost as order_total_cost"
     )
     parts = [headers.select("order_id", F.struct(DELIVERY, *columns).alias("header")), amounts]
-    merge(table, union_all(parts), ["order_id"], _combine_orders, step)
+    merge(table, union_all(parts), _combine_orders, ["order_id"], step)
 
 
 def merged_order_fact(table: Table) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopmart.incremental import accounts, facts, seen_users
 from shopmart.models import dimensions, orders, staging
 from shopmart.models.star import SEEN_USER_TABLES, Star
-from shopmart.operators.combine import having_keys, union_all
+from shopmart.operators.combine import union_all
 from shopmart.sources.raw import delivery, delivery_numbers, read_deliveries, read_raw
 from shopmart.sources.schemas import DELIVERY
 from shopmart.sources.scratch import materialized
@@ -58,7 +58,8 @@ def dim_users_refresh(spark: SparkSession, folder: str, output: str | None = Non
     """
     star = Star.from_raw(spark, folder)
     stored = output_table(spark, output, "accounts")
-    accounts.apply_updates(stored, star.raw("users"), read_deliveries(spark, folder, "user_updates"))
+    updates = read_deliveries(spark, folder, "user_updates")
+    accounts.apply_updates(stored, star.raw("users"), updates)
     named = union_all(star[view].select("user_id") for view in SEEN_USER_TABLES.values())
     with materialized(named.dropna().distinct()) as seen:
         current = dimensions.users(staging.users(stored.read()), seen)
@@ -84,13 +85,12 @@ def merge_fct_orders(spark: SparkSession, folder: str, output: str | None = None
     headers = staging.orders(read_deliveries(spark, folder, "orders"))
     lines = staging.order_items(read_deliveries(spark, folder, "order_items"))
     units = staging.inventory_items(read_raw(spark, folder, "inventory_items"))
-    for number in delivery_numbers(headers, lines):
-        if table.has_applied(number):
-            continue
-        new_lines = delivery(lines, number)
-        # A later delivery names few of the units, and the others need not be shuffled.
-        named = having_keys(units, new_lines.select("inventory_item_id")) if table.exists() else units
-        facts.merge_orders(table, delivery(headers, number), orders.with_units(new_lines, named), number)
+    pending = [n for n in delivery_numbers(headers, lines) if not table.has_applied(n)]
+    costed = orders.with_units(lines.where(F.col(DELIVERY).isin(pending)), units)
+    amounts = costed.select("order_id", DELIVERY, "sale_price", "inventory_item_cost")
+    with materialized(amounts) as amounts:
+        for number in pending:
+            facts.merge_orders(table, delivery(headers, number), delivery(amounts, number), number)
     return facts.merged_order_fact(table)
 
 

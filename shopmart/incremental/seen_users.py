@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.models.dimensions import seen_users
+from shopmart.incremental.merge import merge
+from shopmart.models.dimensions import combine_sightings, sightings
 from shopmart.sources.raw import delivery, delivery_numbers
 from shopmart.sources.schemas import DELIVERY
-from shopmart.sources.scratch import materialized
 from shopmart.sources.table import Table
 
-KEY = ["user_id"]
 # The mark of a table that has no rows yet.
 EARLIEST_MARK = "timestamp_ntz '1900-01-01'"
 
@@ -24,28 +23,21 @@ EARLIEST_MARK = "timestamp_ntz '1900-01-01'"
 def merge_seen_users(table: Table, activity: DataFrame, step: int | None = None) -> None:
     """Create the table from all of `activity`, or merge the rows past its mark into it.
 
-    A new user is inserted with both times; a stored one only gets a new `last_seen_at`.
+    A new user is inserted with both times. A stored one only gets a new `last_seen_at`, because
+    every row that is taken is later than all that is stored.
     """
-    if not table.exists():
-        table.replace(seen_users(activity), step)
-        return
-    table.require_schema(seen_users(activity))
-    # A user's last time only ever grows, so superseded rows cannot raise the mark.
-    mark = table.history().selectExpr(f"coalesce(max(last_seen_at), {EARLIEST_MARK})").scalar()
-    with materialized(seen_users(activity.where(F.col("created_at") > mark))) as fresh:
-        stored = table.read(matching=fresh.select(KEY))
-        known = stored.selectExpr(*KEY, "first_seen_at as known_since")
-        merged = fresh.join(known, KEY, "left").selectExpr(
-            *KEY, "coalesce(known_since, first_seen_at) as first_seen_at", "last_seen_at"
-        )
-        table.upsert(merged, KEY, step)
+    if table.exists():
+        table.require_schema(combine_sightings(sightings(activity)))
+        # A user's last time only ever grows, so superseded rows cannot raise the mark.
+        mark = table.history().selectExpr(f"coalesce(max(last_seen_at), {EARLIEST_MARK})")
+        activity = activity.where(F.col("created_at") > mark.scalar())
+    merge(table, sightings(activity), combine_sightings, ["user_id"], step)
 
 
 def merge_deliveries(table: Table, activity: DataFrame) -> None:
     """Merge the deliveries in `activity` that the table has not seen, one run for each."""
     for number in delivery_numbers(activity):
-        if not table.has_applied(number):
-            merge_seen_users(table, delivery(activity, number), number)
+        merge_seen_users(table, delivery(activity, number), number)
 
 
 def late_rows(activity: DataFrame) -> DataFrame:

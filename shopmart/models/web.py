@@ -6,6 +6,8 @@ ever aggregated and never goes through a window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -161,7 +163,7 @@ def funnel_hits(parsed: DataFrame) -> DataFrame:
     )
 
 
-def funnel_fact(hits: DataFrame) -> DataFrame:
+def funnel_fact(hits: DataFrame, huge_sessions: Sequence[str] | None = None) -> DataFrame:
     """When each user of a session first reached each step.
 
     The start and the drop-out are judged on the whole session, whoever the user, because
@@ -174,8 +176,10 @@ def funnel_fact(hits: DataFrame) -> DataFrame:
         F.array(*first_times).alias("times"), steps_reached().alias("own_steps")
     )
     whole_session = {"entered_at": F.min(F.array_min("times")), "steps": F.bit_or("own_steps")}
+    if huge_sessions is None:
+        huge_sessions = hot_keys(hits, "session_id")
     reached = (
-        with_group_values(visits, "session_id", whole_session, hot_keys(hits, "session_id"))
+        with_group_values(visits, "session_id", whole_session, huge_sessions)
         .select("*", F.posexplode("times").alias("place", "reached_at"))
         .where(reached_at.isNotNull())
         .withColumn("step_no", F.col("place") + 1)

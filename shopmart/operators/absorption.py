@@ -1,29 +1,31 @@
 """The chance that a walk along observed transitions ends in a win.
 
 The chances solve x = b + P x, where P holds the shares of moves between states and b the share
-of direct wins. Plain iteration crawls when walks are long, so this is restarted GMRES (Saad and
-Schultz, 1986): a few products with P, each one join and one aggregation, then the combination
-of them that leaves the least residual. Only a small matrix of inner products leaves the cluster.
+of direct wins. One step of the plain iteration is a join and an aggregation. It crawls when
+walks are long, so every few steps the iterates are combined into the one with the least residual
+(reduced rank extrapolation; Eddy, 1979). Only a small matrix of their inner products leaves the
+cluster.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
+from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.operators.combine import union_all
 from shopmart.operators.components import component_roots
-from shopmart.operators.skew import lookup
 from shopmart.sources.scratch import materialize
 
-STEPS_PER_CYCLE = 7
-CYCLES_BEFORE_MERGING = 4
+STEPS_PER_CYCLE = 5
+CYCLES_BEFORE_MERGING = 5
 MAX_CYCLES = 2000
 
+# What each step multiplies by P: the residual, and the share of walks that have not ended yet.
+_ITERATED = ("residual", "walking")
+
 
 def winning_chances(moves: DataFrame, tolerance: float) -> DataFrame:
     """Each `state` with its `chance`, proven to be within `tolerance` of the exact one.
@@ -38,88 +40,106 @@ def winning_chances(moves: DataFrame, tolerance: float) -> DataFrame:
 
     # Long runs without a choice, as a crawler leaves them, are what remains slow. All states
     # of such a run have the chance of the state it leads to, so they can be merged.
-    ways_out = (
-        moves.where(~F.col("state").eqNullSafe(F.col("target")))
-        .groupBy("state")
-        .agg(F.min("target").alias("target"), F.max("target").alias("last"), F.every(F.col("target").isNotNull()).alias("goes_on"))
-    )
-    roots = component_roots(ways_out.where("goes_on and target = last").select("state", "target"))
+    roots = component_roots(_forced_moves(moves))
 
     def merged(rows: DataFrame, column: str) -> DataFrame:
-        joined = lookup(rows, roots.toDF(column, "root"), column)
+        joined = rows.join(roots.toDF(column, "root"), column, "left")
         return joined.withColumn(column, F.coalesce("root", column)).drop("root")
 
-    chances = _solve(merged(merged(moves, "state"), "target"), tolerance, MAX_CYCLES)
+    chances = _solve(materialize(merged(merged(moves, "state"), "target")), tolerance, MAX_CYCLES)
     if chances is None:
         raise ArithmeticError(f"the chances did not settle within {MAX_CYCLES} cycles")
-    members = lookup(roots, chances.toDF("root", "chance"), "root")
-    return union_all([chances, members.select(F.col("node").alias("state"), "chance")])
+    members = roots.join(materialize(chances).toDF("root", "chance"), "root")
+    return union_all([chances, members.selectExpr("node as state", "chance")])
+
+
+def _leaving(moves: DataFrame) -> DataFrame:
+    """Staying on a state only delays the outcome, so such moves can be left out."""
+    return moves.where("state is distinct from target")
+
+
+def _forced_moves(moves: DataFrame) -> DataFrame:
+    """The states that were only ever left for one and the same target."""
+    is_forced = F.expr("count(target) = count(*) and min(target) = max(target) as is_forced")
+    ways_out = _leaving(moves).groupBy("state").agg(F.min("target").alias("target"), is_forced)
+    return ways_out.where("is_forced").select("state", "target")
 
 
 def _solve(moves: DataFrame, tolerance: float, cycles: int) -> DataFrame | None:
-    # Staying on a state only delays the outcome, so such moves are left out.
-    moves = moves.where(~F.col("state").eqNullSafe(F.col("target")))
-    states = moves.groupBy("state").agg(
-        F.sum("count").alias("weight"), F.sum(F.when(F.col("wins"), F.col("count"))).alias("won")
+    moves = _leaving(moves)
+    totals = moves.groupBy("state").agg(
+        F.expr("sum(count) as weight"), F.expr("sum(if(wins, count, 0)) as won")
     )
-    onward = lookup(moves.where(F.col("target").isNotNull()), states, "state", "inner")
-    shares = onward.select("state", "target", (F.col("count") / F.col("weight")).alias("share"))
-    # An edge without a share from each state to itself carries its own columns through a step.
-    edges = materialize(union_all([shares, states.select("state", F.col("state").alias("target"))]))
-
-    vector = states.select(
-        "state",
-        "weight",
-        F.lit(0.0).alias("chance"),
-        F.lit(1.0).alias("walking"),
-        (F.coalesce("won", F.lit(0)) / F.col("weight")).alias("r0"),
+    states = materialize(totals.withColumn("id", F.monotonically_increasing_id()))
+    edges = materialize(
+        moves.join(states.selectExpr("state as target", "id as next_id"), "target")
+        .join(states, "state")
+        .selectExpr("id", "next_id", "count / weight as share")
+    )
+    vector = states.selectExpr(
+        "id", "weight", "0D as chance", "won / weight as residual_0", "1D as walking_0"
     )
     for cycle in range(1, cycles + 1):
-        vector = _cycle(edges, vector)
-        residual, walking = vector.agg(F.max(F.abs("r0")), F.max("walking")).first()
+        for step in range(STEPS_PER_CYCLE):
+            vector = materialize(_with_next_power(vector, edges, step))
+        vector = _extrapolated(vector)
+        residual, walking = vector.selectExpr("max(abs(residual_0))", "max(walking_0)").first()
         # If at most the share `walking` of the walks from any state outlasts k steps, a walk
         # takes k / (1 - walking) steps at most on average, and each adds at most the residual.
         if not residual or residual * cycle * STEPS_PER_CYCLE <= tolerance * (1 - walking):
-            clamped = F.least(F.greatest("chance", F.lit(0.0)), F.lit(1.0))
-            return vector.select("state", clamped.alias("chance"))
+            named = vector.join(states.select("id", "state"), "id")
+            return named.selectExpr("state", "least(greatest(chance, 0), 1) as chance")
     return None
 
 
-def _cycle(edges: DataFrame, vector: DataFrame) -> DataFrame:
-    """Improve `chance` and return it with its new residual `r0`."""
-    powers = [f"r{power}" for power in range(STEPS_PER_CYCLE + 1)]
-    for source, product in zip(powers, powers[1:]):
-        kept = [name for name in vector.columns if name not in ("state", "walking")]
-        reached = lookup(edges, vector.withColumnRenamed("state", "target"), "target", "inner")
-        vector = reached.selectExpr("*", "share is null as own").groupBy("state").agg(
-            F.expr("coalesce(sum(share * walking), 0) as walking"),
-            *[F.expr(f"max(if(own, {name}, null)) as {name}") for name in kept],
-            F.expr(f"coalesce(sum(share * {source}), 0) as {product}"),
-        )
-
-    # Adding a multiple of one power to the chances takes as much of its `change` off the
-    # residual. Weighted by visits, the least residual provably shrinks in every cycle.
-    changes = [f"({source} - {product})" for source, product in zip(powers, powers[1:])]
-    products = ", ".join(f"sum(weight * {a} * {b})" for a in changes for b in [*changes, "r0"])
-    vector = materialize(vector)
-    sums = vector.selectExpr(f"array({products})").first()[0]
-    system = np.nan_to_num(np.array(sums, float)).reshape(STEPS_PER_CYCLE, -1)
-    multiples = _least_squares(system[:, :-1], system[:, -1])
-
-    def combination(terms: list[str]) -> Column:
-        return reduce(add, [F.expr(term) * float(m) for term, m in zip(terms, multiples)])
-
-    return vector.select(
-        "state",
+def _with_next_power(vector: DataFrame, edges: DataFrame, power: int) -> DataFrame:
+    """Add the columns `<name>_<power + 1>`, which are P times those of `power`."""
+    reached = vector.selectExpr("id as next_id", *[f"{name}_{power}" for name in _ITERATED])
+    products = edges.join(reached, "next_id").selectExpr(
+        "id", *[f"share * {name}_{power} as {name}_{power + 1}" for name in _ITERATED]
+    )
+    stacked = union_all([vector, products])
+    sums = [F.expr(f"coalesce(sum({name}), 0) as {name}") for name in stacked.columns[1:]]
+    return stacked.groupBy("id").agg(*sums)
+
+
+def _extrapolated(vector: DataFrame) -> DataFrame:
+    """Take the plain steps of a cycle, and correct them by the best mix of its columns.
+
+    Adding a multiple of a column to the chances takes that multiple of the column less its
+    next power off the residual. Weighted by visits, the residual shrinks in every cycle.
+    """
+    powers = [(name, power) for name in _ITERATED for power in range(STEPS_PER_CYCLE)]
+    columns = [f"{name}_{power}" for name, power in powers]
+    effects = [f"({name}_{power} - {name}_{power + 1})" for name, power in powers]
+    residual = f"residual_{STEPS_PER_CYCLE}"
+    products = _inner_products(vector, [*effects, residual])
+    multiples = _least_squares(products[:-1, :-1], products[:-1, -1])
+
+    def mix(terms: list[str]) -> str:
+        return " + ".join(f"{m!r}D * {term}" for m, term in zip(multiples, terms, strict=True))
+
+    return vector.selectExpr(
+        "id",
         "weight",
-        (F.col("chance") + combination(powers)).alias("chance"),
-        "walking",
-        (F.col("r0") - combination(changes)).alias("r0"),
+        f"chance + {' + '.join(columns[:STEPS_PER_CYCLE])} + {mix(columns)} as chance",
+        f"{residual} - ({mix(effects)}) as residual_0",
+        f"walking_{STEPS_PER_CYCLE} as walking_0",
     )
 
 
-def _least_squares(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _inner_products(vector: DataFrame, terms: list[str]) -> np.ndarray:
+    pairs = list(combinations_with_replacement(range(len(terms)), 2))
+    sums = vector.selectExpr(*[f"sum(weight * {terms[a]} * {terms[b]})" for a, b in pairs]).first()
+    products = np.zeros((len(terms), len(terms)))
+    for (a, b), value in zip(pairs, sums, strict=True):
+        products[a, b] = products[b, a] = value or 0.0
+    return products
+
+
+def _least_squares(gram: np.ndarray, target: np.ndarray) -> list[float]:
     """Solve normal equations whose columns differ widely in size and may be dependent."""
     scale = np.sqrt(np.diag(gram))
     scale = np.where(scale > 1e-9 * scale.max(), scale, np.inf)
-    return np.linalg.lstsq(gram / np.outer(scale, scale), target / scale, rcond=1e-12)[0] / scale
+    scaled = np.linalg.lstsq(gram / np.outer(scale, scale), target / scale, rcond=1e-12)[0]
+    return (scaled / scale).tolist()

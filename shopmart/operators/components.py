@@ -10,19 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.operators.skew import lookup
+from shopmart.operators.skew import lookup, salted_join
 from shopmart.sources.scratch import materialize
 
 
-def links_within(members: DataFrame, group: list[str], node: str) -> DataFrame:
+def links_within(members: DataFrame, group: str, node: str) -> DataFrame:
     """Edges that connect each group: from every member to the lowest one, not all pairs."""
-    members = members.select(*group, node).distinct()
-    shared = (
-        members.groupBy(*group)
-        .agg(F.min(node).alias("lowest"), F.count(F.lit(1)).alias("size"))
-        .where("size > 1")
-    )
-    return lookup(members, shared, group, "inner").select(node, "lowest")
+    members = members.select(group, node).dropna()
+    ends = members.groupBy(group).agg(F.min(node).alias("lowest"), F.max(node).alias("highest"))
+    shared = materialize(ends.where("lowest < highest").drop("highest"))
+    return salted_join(members, shared, group, "inner").select(node, "lowest")
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

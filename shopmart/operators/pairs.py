@@ -97,8 +97,9 @@ def _pairs_in_overlaps(holders: DataFrame, sizes: DataFrame, block_size: int) ->
 
     # A basket that overlaps many others widely would repeat its pairs, so its overlaps are
     # taken as one wherever that is less work.
-    work = shared.groupBy(*overlap).count().groupBy("basket").agg(F.sum(F.pow("count", 2)).alias("work"))
-    as_one = work.join(sizes, "basket").select("basket", (F.col("work") > F.pow("size", 2)).alias("as_one"))
+    widths = shared.groupBy(*overlap).count()
+    work = widths.groupBy("basket").agg(F.sum(F.pow("count", 2)).alias("work"))
+    as_one = work.join(sizes, "basket").selectExpr("basket", "work > pow(size, 2) as as_one")
     other = F.when(F.col("as_one"), F.col("basket")).otherwise(F.col("other"))
     shared = lookup(shared, as_one, "basket").select("basket", other.alias("other"), "item")
     shared = materialize(shared.distinct())

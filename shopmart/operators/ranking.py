@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmart.operators.skew import lookup
 
+_VALUES_PER_BLOCK = 1 << 16
+
 
 def top(rows: DataFrame, count: int, *order: Column) -> DataFrame:
     """The first `count` rows in the given order, with their `rank` from 1.
@@ -94,31 +96,50 @@ def with_quantile_scores(rows: DataFrame, scores: dict[str, Column], levels: int
     values score alike. The exact cut points come from a histogram and reach the rows as a
     scalar subquery: the rows themselves are neither sorted nor shuffled.
     """
-    values = [
-        F.struct(F.lit(name).alias("axis"), value.cast("long").alias("value"))
-        for name, value in scores.items()
-    ]
-    histogram = rows.select(F.inline(F.array(*values))).groupBy("axis", "value").count()
-    ranked = with_weight_before(
-        histogram, ["axis"], F.shiftright("value", 16), [F.col("value")], F.col("count")
-    )
-    score = 1 + F.call_function("div", levels * F.col("weight_before"), F.col("group_weight"))
-    cuts = ranked.agg(
-        F.struct(
-            *[
-                F.array(
-                    *[
-                        F.min(F.when((F.col("axis") == name) & (score >= level), F.col("value")))
-                        for level in range(2, levels + 1)
-                    ]
-                ).alias(name)
-                for name in scores
-            ]
+    axis, value = F.col("axis"), F.col("value")
+    values = F.array(*[score.cast("double") for score in scores.values()])
+    stacked = rows.select(F.posexplode(values).alias("axis", "value"))
+    histogram = stacked.groupBy(axis, value).count()
+    block = F.rint(value / _VALUES_PER_BLOCK)
+    ranked = with_weight_before(histogram, ["axis"], block, [value], F.col("count"))
+
+    def cut(place: int, level: int) -> Column:
+        reaches = levels * F.col("weight_before") >= level * F.col("group_weight")
+        return F.min(F.when((axis == place) & reaches, value))
+
+    cuts = [F.array(*[cut(place, n) for n in range(1, levels)]) for place in range(len(scores))]
+    scored = rows.withColumn("_cuts", ranked.agg(F.array(*cuts)).scalar())
+    for place, (name, score) in enumerate(scores.items()):
+        passed = [(score >= F.col("_cuts")[place][n]).eqNullSafe(True) for n in range(levels - 1)]
+        scored = scored.withColumn(name, 1 + sum(each.cast("int") for each in passed))
+    return scored.drop("_cuts")
+
+
+def weighted_quantiles(
+    rows: DataFrame, group: str, value: str, weight: str, shares: Mapping[str, float], points: int
+) -> DataFrame:
+    """Each group's `total_weight` and, under the names in `shares`, quantiles of `value`.
+
+    Spark's mergeable quantile summary knows no weights. So a row joins one summary for each
+    binary digit of its whole-numbered weight, and each summary is replaced by `points` evenly
+    spaced values. The rank of a quantile is off by at most the total weight over `points`.
+    """
+    digits = F.explode(F.sequence(F.lit(0), F.length(F.bin(weight)) - 1))
+    middles = F.expr(f"array({', '.join(f'{(n + 0.5) / points}D' for n in range(points))})")
+    summaries = (
+        rows.withColumn("digit", digits)
+        .where(F.bit_get(weight, "digit") == 1)
+        .groupBy(group, "digit")
+        .agg(
+            F.expr("shiftleft(count(*), digit) as mass"),
+            F.percentile_approx(value, middles, 2 * points).alias("values"),
         )
     )
-
-    def score_of(name: str) -> Column:
-        return 1 + F.size(F.filter(F.col("_cuts")[name], lambda cut: scores[name] >= cut))
-
-    scored = rows.withColumn("_cuts", cuts.scalar())
-    return scored.withColumns({name: score_of(name) for name in scores}).drop("_cuts")
+    whole = Window.partitionBy(group)
+    ranked = summaries.select(group, "mass", F.explode("values").alias("point")).withColumn(
+        "share", F.sum("mass").over(whole.orderBy("point")) / F.sum("mass").over(whole)
+    )
+    return ranked.groupBy(group).agg(
+        F.expr(f"sum(mass) div {points} as total_weight"),
+        *[F.expr(f"min(if(share >= {q}, point, null)) as {name}") for name, q in shares.items()],
+    )

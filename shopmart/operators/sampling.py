@@ -16,7 +16,7 @@ def uniform_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """
     columns = rows.columns
     distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    identity = F.xxhash64(F.lit(seed), F.to_json(F.struct(*columns)))
+    identity = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
 
     def wait(copy: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("_identity", copy), 12) + 0.5) / 2.0**52

@@ -45,6 +45,12 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in leaders[1:] if row.hits * most > leaders[0].hits]
 
 
+def is_among(key: str, values: Sequence) -> Column:
+    """Whether `key` is one of the values, null being a value like any other."""
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, key: str, how: str, hot: Sequence | None = None
 ) -> DataFrame:
@@ -57,14 +63,15 @@ def salted_join(
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(other, key, how)
-    is_hot, salts = _is_among(key, hot), shuffle_partitions(rows.sparkSession)
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    salts = shuffle_partitions(rows.sparkSession)
+    own_salt = F.when(is_among(key, hot), F.spark_partition_id() % salts).otherwise(0)
+    is_wanted = is_among(key, hot) & F.col(key).isNotNull()
+    all_salts = F.sequence(F.lit(0), F.when(is_wanted, salts - 1).otherwise(0))
     salted = rows.withColumns({"_salt": own_salt, "_found": F.lit(True)})
     joined = salted.join(other.withColumn("_salt", F.explode(all_salts)), [key, "_salt"], how)
     if how == "right":
         # A hot key does have rows, though perhaps not under every salt.
-        joined = joined.where(F.col("_found") | ~is_hot)
+        joined = joined.where(F.col("_found") | ~is_wanted)
     return joined.drop("_salt", "_found")
 
 
@@ -80,7 +87,7 @@ def with_group_values(
     windowed = {name: value.over(Window.partitionBy(key)) for name, value in aggregates.items()}
     if not hot:
         return rows.withColumns(windowed)
-    is_hot = _is_among(key, hot)
+    is_hot = is_among(key, hot)
     crowded = rows.where(is_hot)
     per_hot_key = crowded.groupBy(F.col(key).alias("_key")).agg(
         *[value.alias(name) for name, value in aggregates.items()]
@@ -100,8 +107,3 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     return rows.join(per_key.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), keys, how)
-
-
-def _is_among(key: str, values: Sequence) -> Column:
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed

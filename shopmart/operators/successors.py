@@ -7,16 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmart.operators.skew import hot_keys, is_among
 from shopmart.sources.scratch import materialize
 
 
 def count_successors(rows: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
     """How often each `value` is directly followed by each `successor` in its group.
 
-    The successor of a group's last row is null. One pair may be spread over several result
-    rows. A window per group would sort a huge group in one task; here all rows are cut into
-    even ranges of the sort order, and the two rows at each cut are matched up afterwards.
+    The successor of a group's last row is null. One pair may be spread over several result rows.
     """
+    hot = hot_keys(rows, group)
+    successor = F.lead(value).over(Window.partitionBy(group).orderBy(*order))
+    ordinary = rows.where(~is_among(group, hot)).withColumn("successor", successor)
+    counts = ordinary.groupBy(value, "successor").count()
+    if not hot:
+        return counts
+    return counts.unionByName(_in_ranges(rows.where(is_among(group, hot)), group, order, value))
+
+
+def _in_ranges(rows: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
+    """Cut the rows into even ranges of their order, and match up the two rows at each cut."""
     keys = [group, *order]
     # The origin breaks ties, so that even identical rows spread over several ranges.
     ranged = (
@@ -37,9 +47,8 @@ def count_successors(rows: DataFrame, group: str, order: Sequence[str], value: s
     counted = materialize(marked.groupBy(value, "successor", cut.alias("_cut")).count())
 
     # At most two rows per range, so this window is as small as the number of tasks.
-    along_cuts = Window.orderBy("_cut")
-    continued = F.lead(F.col("_cut")[group]).over(along_cuts) == F.col("_cut")[group]
-    across = F.when(F.col("_cut._closes") & continued, F.lead(value).over(along_cuts))
+    along_cuts = Window.partitionBy(F.col("_cut")[group]).orderBy("_cut")
+    across = F.when(F.col("_cut._closes"), F.lead(value).over(along_cuts))
     at_cuts = counted.where(F.col("_cut").isNotNull())
     mended = at_cuts.withColumn("successor", F.coalesce("successor", across))
     return counted.where(F.col("_cut").isNull()).unionByName(mended).drop("_cut")

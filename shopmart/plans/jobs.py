@@ -14,7 +14,7 @@ from shopmart.quality import suite
 from shopmart.session import map_concurrently
 from shopmart.sources.event_log import EventLog
 from shopmart.sources.raw import read_raw
-from shopmart.sources.scratch import materialize, scratch_folder
+from shopmart.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -27,15 +27,27 @@ def staging_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_build(
-    spark: SparkSession, folder: str, output: str | None = None, today: date = PINNED_TODAY
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    today: date = PINNED_TODAY,
+    full_refresh: bool = False,
 ) -> DataFrame:
-    """Build the four dimensions and six facts, and count the rows of each."""
-    star = warehouse.build(spark, folder, output or scratch_folder(spark, "warehouse"), today)
+    """Build the four dimensions and six facts, and count the rows of each.
+
+    A later run merges newly seen users; `full_refresh` also finds those of late rows.
+    """
+    output = output or scratch_folder(spark, "warehouse")
+    star = warehouse.build(spark, folder, output, today, full_refresh=full_refresh)
     return warehouse.row_counts({mart: star[mart] for mart in MARTS})
 
 
 def warehouse_incremental_run(
-    spark: SparkSession, folder: str, output: str | None = None, today: date = PINNED_TODAY
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    today: date = PINNED_TODAY,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Append the event feed and run again, building the warehouse first if there is none.
 
@@ -44,7 +56,8 @@ def warehouse_incremental_run(
     output = output or scratch_folder(spark, "warehouse")
     if not Star.is_built(spark, output):
         warehouse.build(spark, folder, output, today)
-    star = warehouse.build(spark, folder, output, today, read_raw(spark, folder, "event_feed"))
+    feed = read_raw(spark, folder, "event_feed")
+    star = warehouse.build(spark, folder, output, today, feed, full_refresh)
     members = star.dim_users.select("user_id", "user_type")
     return members.join(star.int_users_inferred_in_events, "user_id", "left")
 
@@ -62,7 +75,7 @@ def warehouse_test_run(
     verdict is logged, or raised as `DataTestsFailed` if `strict`.
     """
     star = Star.from_warehouse(spark, _built(spark, folder, output, today))
-    report = materialize(suite.report(star))
+    report = suite.report(star)
     try:
         suite.require_passed(report)
     except suite.DataTestsFailed as verdict:

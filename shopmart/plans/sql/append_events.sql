@@ -18,7 +18,8 @@ typed as (
         try_cast(field[3] as int) as sequence_number,
         field[4] as session_id,
         try_cast(regexp_extract(field[5], '^.{19}[.\d]*') as timestamp) - to_minutes(
-            if(zone.sign = '-', -1, 1) * (('0' || zone.hours)::int * 60 + ('0' || zone.minutes)::int)
+            if(zone.sign = '-', -1, 1)
+            * (('0' || zone.hours)::int * 60 + ('0' || zone.minutes)::int)
         ) as created_at,
         field[6] as ip_address,
         field[7] as city,

@@ -6,14 +6,15 @@ was stopped is simply started again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.incremental.seen_users import merge_seen_users
-from shopmart.models.star import FACTS, MARTS, SEEN_USER_TABLES, Star
+from shopmart.models.star import FACTS, SEEN_USER_TABLES, Star
 from shopmart.operators.combine import union_all
 from shopmart.session import input_bytes, map_concurrently
 from shopmart.sources import files
@@ -26,11 +27,14 @@ from shopmart.sources.table import Table
 # cut into tiny files.
 PARTITIONED_FROM_BYTES = 256 << 30
 
-# Intermediate tables with the marts that are built on them once they are stored.
-_STORED_FIRST = {
-    tuple(SEEN_USER_TABLES): ["dim_users"],
-    ("int_order_items_with_cost",): ["fct_orders", "fct_order_items"],
-}
+# Independent chains of stages, which run side by side. A stage reads the stored tables of the
+# stage before it.
+_CHAINS = [
+    [list(SEEN_USER_TABLES), ["dim_users"]],
+    [["int_order_items_with_cost"], ["fct_orders", "fct_order_items"]],
+    [["fct_pageviews", "fct_sessions", "fct_purchase_funnels"]],
+    [["dim_date", "dim_distribution_centers", "dim_products", "fct_inventory_items"]],
+]
 
 
 def build(
@@ -51,23 +55,12 @@ def build(
     if feed is not None:
         EventLog(spark, warehouse).append(feed)
 
-    def write(model: str, stored: Sequence[str] = ()) -> None:
-        star = Star.from_warehouse(spark, warehouse, today, stored)
-        if model in SEEN_USER_TABLES and not full_refresh:
-            merge_seen_users(star.table(model), star[SEEN_USER_TABLES[model]])
-        else:
-            is_large = input_bytes(star[model]) >= PARTITIONED_FROM_BYTES
-            star.table(model).replace(star[model], partition_by=FACTS.get(model) if is_large else None)
-
-    def write_in_turn(stages: tuple[Sequence[str], Sequence[str]]) -> None:
-        inputs, marts = stages
-        map_concurrently(spark, write, inputs)
-        map_concurrently(spark, partial(write, stored=inputs), marts)
-
-    waiting = {mart for marts in _STORED_FIRST.values() for mart in marts}
-    independent = [mart for mart in MARTS if mart not in waiting]
-    map_concurrently(spark, write_in_turn, [*_STORED_FIRST.items(), ((), independent)])
+    def run(chain: list[list[str]]) -> None:
+        for stored, models in pairwise([[], *chain]):
+            star = Star.from_warehouse(spark, warehouse, today, stored)
+            map_concurrently(spark, partial(_store, star, full_refresh), models)
 
+    map_concurrently(spark, run, _CHAINS)
     built = Star.from_warehouse(spark, warehouse)
     built.create_views()
     return built
@@ -102,3 +95,13 @@ def _load(spark: SparkSession, source: str, warehouse: str, name: str) -> None:
         table.link(path, EXPORTS[name])
     else:
         table.replace(read_raw(spark, source, name))
+
+
+def _store(star: Star, full_refresh: bool, model: str) -> None:
+    table = star.table(model)
+    if model in SEEN_USER_TABLES and not full_refresh:
+        merge_seen_users(table, star[SEEN_USER_TABLES[model]])
+    elif model in FACTS and input_bytes(star[model]) >= PARTITIONED_FROM_BYTES:
+        table.replace(star[model], partition_by=FACTS[model])
+    else:
+        table.replace(star[model])

@@ -32,7 +32,8 @@ def recommend(purchases: DataFrame, products: DataFrame, count: int) -> DataFram
     owned = salted_join(purchases, shelves.drop("score"), "product_id", "left")
     owned = owned.fillna(WHOLE_CATALOGUE, "shelf")
     category = F.nullif(F.col("shelf"), F.lit(WHOLE_CATALOGUE))
-    favourites = owned.groupBy("user_id").agg(F.mode(category, deterministic=True).alias("favourite"))
+    most_bought = F.mode(category, deterministic=True)
+    favourites = owned.groupBy("user_id").agg(most_bought.alias("favourite"))
     owned = salted_join(owned, favourites, "user_id", "inner", hot_keys(purchases, "user_id"))
     on_own_shelves = owned.where(category.isNull() | (category == F.col("favourite")))
 

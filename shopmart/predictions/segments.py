@@ -43,8 +43,9 @@ def _centers(
         F.array(*[F.avg(axis) for axis in point]).alias("mean"), F.count(F.lit(1)).alias("weight")
     )
     with materialized(grid.select("mean", "weight").sortWithinPartitions("mean")) as cells:
-        if cells.isEmpty():
-            return [[0.0] * len(point)]
-        means = KMeans(k=count, seed=seed, weightCol="weight", maxIter=60, tol=0.005)
-        model = means.fit(cells.withColumn("features", array_to_vector("mean")))
-    return sorted((center.tolist() for center in model.clusterCenters()), key=lambda c: c[-1])
+        centers = [cell.mean for cell in cells.take(count + 1)]
+        if len(centers) > count:
+            means = KMeans(k=count, seed=seed, weightCol="weight", maxIter=60, tol=0.005)
+            model = means.fit(cells.withColumn("features", array_to_vector("mean")))
+            centers = [center.tolist() for center in model.clusterCenters()]
+    return sorted(centers, key=lambda center: center[-1]) or [[0.0] * len(point)]

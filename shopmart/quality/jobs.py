@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.models.dimensions import PINNED_TODAY
 from shopmart.models.star import Star
-from shopmart.quality import checks, expectations, suite
+from shopmart.quality import expectations, suite
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +58,7 @@ def check_expression(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_order_item_count(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose stated size differs from their lines: lost lines, or orders sent twice."""
-    star = Star.open(spark, folder)
-    return checks.item_count_mismatches(star.order_headers, star.sold_lines())
+    return suite.item_count_mismatches(Star.open(spark, folder))
 
 
 def quality_report(spark: SparkSession, folder: str, today: date = PINNED_TODAY) -> DataFrame:

@@ -12,6 +12,8 @@ from shopmart.models.star import DIMENSIONS, Star
 from shopmart.operators.combine import union_all
 from shopmart.quality import checks
 from shopmart.quality.expectations import ALL_MODELS, Expectations
+from shopmart.session import map_concurrently
+from shopmart.sources.scratch import materialize
 
 Suite = Mapping[str, Expectations]
 
@@ -86,27 +88,27 @@ def orphans(star: Star, suite: Suite = ALL_MODELS) -> DataFrame:
     return checks.orphans(counts, members).select("model", "column_name", "value", "row_count")
 
 
-def report(star: Star, suite: Suite = ALL_MODELS) -> DataFrame:
-    """One row per test with its `failures` and whether it `passed`.
+def item_count_mismatches(star: Star) -> DataFrame:
+    return checks.item_count_mismatches(star.order_headers, star.sold_lines())
+
+
+def report(star: Star) -> DataFrame:
+    """Run all tests, and give one row for each with its `failures` and whether it `passed`.
 
     Failures are offending values for the tests of uniqueness and accepted values, and
     offending rows for the others.
     """
-
-    def findings(rows: DataFrame, kind: str, target: str, failures: str = "1L") -> DataFrame:
-        return rows.selectExpr("model", f"'{kind}' as kind", f"{target} as target", f"{failures} as failures")
-
     model, kind, target = ITEM_COUNT
-    mismatches = checks.item_count_mismatches(star.order_headers, star.sold_lines())
-    found = [
-        _broken_rules(star, suite, ["not_null", "expression"]),
-        findings(repeated_values(star, suite), "unique", "column_name"),
-        findings(repeated_combinations(star, suite), "unique_combination", "column_names"),
-        findings(unexpected_values(star, suite), "accepted_values", "column_name"),
-        findings(orphans(star, suite), "relationships", "column_name", "row_count"),
-        findings(mismatches.withColumn("model", F.lit(model)), kind, f"'{target}'"),
+    searches = [
+        lambda: _broken_rules(star, ALL_MODELS, ["not_null", "expression"]),
+        lambda: _findings(repeated_values(star), "unique", "column_name"),
+        lambda: _findings(repeated_combinations(star), "unique_combination", "column_names"),
+        lambda: _findings(unexpected_values(star), "accepted_values", "column_name"),
+        lambda: _findings(orphans(star), "relationships", "column_name", failures="row_count"),
+        lambda: _findings(item_count_mismatches(star), kind, f"'{target}'", model=f"'{model}'"),
     ]
-    tallied = _tally(union_all(found), [*declared_tests(suite), ITEM_COUNT])
+    found = map_concurrently(star.spark, lambda search: materialize(_summed(search())), searches)
+    tallied = _tally(union_all(found), [*declared_tests(), ITEM_COUNT])
     return tallied.withColumn("passed", F.col("failures") == 0)
 
 
@@ -124,6 +126,15 @@ def _described(values: DataFrame, model: str, column: str) -> DataFrame:
     )
 
 
+def _findings(
+    rows: DataFrame, kind: str, target: str, model: str = "model", failures: str = "1L"
+) -> DataFrame:
+    """What a check found in the columns of the report, which are given as SQL."""
+    return rows.selectExpr(
+        f"{model} as model", f"'{kind}' as kind", f"{target} as target", f"{failures} as failures"
+    )
+
+
 def _broken_rules(star: Star, suite: Suite, kinds: Sequence[str]) -> DataFrame:
     """One finding per offending row and row-level test, from one scan of each model."""
     found = []
@@ -153,5 +164,8 @@ def _tally(findings: DataFrame, tests: Sequence[tuple[str, str, str]]) -> DataFr
     zeros = [dict(zip(findings.columns, (*test, 0), strict=True)) for test in tests]
     as_array = F.from_json(F.lit(json.dumps(zeros)), f"array<{findings.schema.simpleString()}>")
     declared = findings.sparkSession.range(1, numPartitions=1).select(F.inline(as_array))
-    totals = findings.unionByName(declared).groupBy("model", "kind", "target")
-    return totals.agg(F.sum("failures").alias("failures"))
+    return _summed(findings.unionByName(declared))
+
+
+def _summed(findings: DataFrame) -> DataFrame:
+    return findings.groupBy("model", "kind", "target").agg(F.sum("failures").alias("failures"))

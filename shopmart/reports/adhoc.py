@@ -13,42 +13,35 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.models.star import Star
+from shopmart.models.star import DIMENSIONS, Star
+from shopmart.models.vocabulary import UNKNOWN_USER
 from shopmart.operators.combine import union_all
-
-# Each dimension with its key and the attributes that a request may name, as name: column.
-DIMENSIONS = {
-    "dim_date": (
-        "date_key",
-        {
-            "date": "date",
-            "year": "year",
-            "month": "month",
-            "year_month": "year_month",
-            "iso_year_week": "iso_year_week",
-            "day_of_week": "day_of_week_en",
-            "is_weekend": "is_weekend",
-        },
-    ),
-    "dim_users": (
-        "user_id",
-        {
-            "user_type": "user_type",
-            "country": "country",
-            "email_domain": "email_domain",
-            "acquisition_channel": "traffic_source",
-        },
-    ),
-    "dim_products": (
-        "product_id",
-        {"department": "department", "category": "category", "brand": "brand", "sku": "sku"},
-    ),
-    "dim_distribution_centers": (
-        "product_distribution_center_id",
-        {"center": "product_distribution_center_name"},
-    ),
+from shopmart.operators.skew import salted_join
+
+# The attributes of each dimension that a request may name, as name: column.
+ATTRIBUTES = {
+    "dim_date": {
+        "date": "date",
+        "year": "year",
+        "month": "month",
+        "year_month": "year_month",
+        "iso_year_week": "iso_year_week",
+        "day_of_week": "day_of_week_en",
+        "is_weekend": "is_weekend",
+    },
+    "dim_users": {
+        "user_type": "user_type",
+        "country": "country",
+        "email_domain": "email_domain",
+        "acquisition_channel": "traffic_source",
+    },
+    "dim_products": {name: name for name in ("department", "category", "brand", "sku")},
+    "dim_distribution_centers": {"center": "product_distribution_center_name"},
 }
 
+# Keys that most web rows have by design: no user, no product. Adaptive execution splits others.
+_HOT_KEYS = {"dim_users": [UNKNOWN_USER], "dim_products": [None]}
+
 
 @dataclass(frozen=True)
 class Fact:
@@ -120,7 +113,7 @@ FACTS = {
         attributes=["traffic_source", "browser_name", "session_outcome"],
         measures={
             "sessions": "count(*)",
-            "visitors": "count(distinct if(user_id > 0, user_id, null))",
+            "visitors": f"count(distinct nullif(user_id, {UNKNOWN_USER}))",
             "cvr": "avg(int(has_purchase))",
             "bounce_rate": "avg(int(page_view_count = 1))",
             "avg_session_duration_sec": "avg(session_duration_sec)",
@@ -163,18 +156,19 @@ def answer(star: Star, request: Request) -> DataFrame:
 
 def _aggregate(star: Star, name: str, request: Request) -> DataFrame:
     fact = FACTS[name]
+    measures = [measure for measure in request.measures if measure in fact.measures]
+    wanted = {*request.dimensions, *request.filters}
+    missing = wanted.difference(fact.attributes, *(ATTRIBUTES[each] for each in fact.keys))
+    if missing:
+        raise ValueError(f"{measures} come from {name}, which has no {sorted(missing)}")
+
     rows = star[name].where(fact.rows)
-    wanted = {*request.dimensions, *request.filters} - set(fact.attributes)
     for dimension, foreign_key in fact.keys.items():
-        key, attributes = DIMENSIONS[dimension]
-        columns = [F.col(attributes[each]).alias(each) for each in sorted(wanted & set(attributes))]
+        columns = [f"{c} as {each}" for each, c in ATTRIBUTES[dimension].items() if each in wanted]
         if columns:
-            members = star[dimension].select(F.col(key).alias("_key"), *columns)
-            rows = rows.join(members, F.expr(foreign_key) == F.col("_key"), "left").drop("_key")
-            wanted -= set(attributes)
-    measures = [measure for measure in request.measures if measure in fact.measures]
-    if wanted:
-        raise ValueError(f"{measures} come from {name}, which has no {sorted(wanted)}")
+            members = star[dimension].selectExpr(f"{DIMENSIONS[dimension]} as _key", *columns)
+            keyed = rows.withColumn("_key", F.expr(foreign_key))
+            rows = salted_join(keyed, members, "_key", "left", _HOT_KEYS.get(dimension, []))
     for attribute, allowed in request.filters.items():
         rows = rows.where(_matches(F.col(attribute), allowed))
     aggregates = [F.expr(fact.measures[measure]).alias(measure) for measure in measures]

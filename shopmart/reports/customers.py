@@ -155,7 +155,8 @@ def customer_profile(users: DataFrame, orders: DataFrame, sessions: DataFrame) -
 
 def user_type_mix(users: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
     """Facts are counted per user first: the unknown user alone holds most of the web rows."""
-    rows = union_all(fact.select(F.lit(name).alias("fact"), "user_id") for name, fact in facts.items())
+    rows = union_all(facts[name].select(F.lit(name).alias("fact"), "user_id") for name in facts)
+    all_rows = F.sum("row_count").over(Window.partitionBy("fact"))
     without_account = F.when(F.col("user_id") == UNKNOWN_USER, "unknown").otherwise("inferred")
     return (
         rows.groupBy("fact", "user_id")
@@ -163,20 +164,20 @@ def user_type_mix(users: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame
         .join(users.select("user_id", "user_type"), "user_id", "left")
         .groupBy("fact", F.coalesce("user_type", without_account).alias("user_type"))
         .agg(F.sum("count").alias("row_count"))
-        .withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("fact")))
+        .withColumn("share", ratio("row_count", all_rows))
     )
 
 
 def linked_accounts(accounts: DataFrame, events: DataFrame) -> DataFrame:
     """Users joined by any chain of shared emails or sessions; `accounts` are the raw ones."""
-    owners = accounts.select(F.col("id").alias("user_id"), F.col("email").alias("token"))
-    visitors = events.select("user_id", F.col("session_id").alias("token"))
-    members = union_all(
-        [owners.withColumn("is_email", F.lit(True)), visitors.withColumn("is_email", F.lit(False))]
-    ).where(F.col("user_id").isNotNull())
-    links = links_within(members.where(F.col("token").isNotNull()), ["is_email", "token"], "user_id")
-    roots = component_roots(links).toDF("user_id", "group_id")
+    owners = accounts.withColumnRenamed("id", "user_id")
+    same_email = links_within(owners, "email", "user_id")
+    same_session = links_within(events, "session_id", "user_id")
+    roots = component_roots(same_email.unionByName(same_session)).toDF("user_id", "group_id")
     sizes = roots.groupBy("group_id").agg((F.count(F.lit(1)) + 1).alias("group_size"))
-    users = members.select("user_id").distinct().join(roots, "user_id", "left")
-    grouped = users.withColumn("group_id", F.coalesce("group_id", "user_id"))
-    return lookup(grouped, sizes, "group_id").fillna(1, "group_size").select("user_id", "group_id", "group_size")
+    users = union_all(rows.select("user_id") for rows in (owners, events)).dropna().distinct()
+    grouped = users.join(roots, "user_id", "left").withColumn(
+        "group_id", F.coalesce("group_id", "user_id")
+    )
+    sized = lookup(grouped, sizes, "group_id").fillna(1, "group_size")
+    return sized.select("user_id", "group_id", "group_size")

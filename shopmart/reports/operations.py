@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.dates import day_of, hours_between
 from shopmart.functions.measures import line_count, ratio
+from shopmart.operators.ranking import weighted_quantiles
 from shopmart.reports.sales import CENTER, by_month, with_center_name
 
 LEAD_TIME_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 # The rank of an estimated quantile is off by at most one in this many rows.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 1000
 
 
 def cancel_return_rate(orders: DataFrame) -> DataFrame:
@@ -39,11 +40,12 @@ def delivery_lead_time(orders: DataFrame) -> DataFrame:
 
 def center_efficiency(lines: DataFrame, centers: DataFrame) -> DataFrame:
     shipped = line_count(F.col("shipped_date_key").isNotNull())
+    lead_days = F.sum(F.col("ship_lead_days") * F.col("copies"))
     per_center = lines.groupBy(CENTER).agg(
         line_count().alias("line_count"),
         shipped.alias("shipped_lines"),
         ratio(shipped, line_count()).alias("shipped_share"),
-        ratio(F.sum(F.col("ship_lead_days") * F.col("copies")), shipped).alias("avg_ship_lead_days"),
+        ratio(lead_days, shipped).alias("avg_ship_lead_days"),
     )
     return with_center_name(per_center, centers)
 
@@ -85,13 +87,8 @@ def shipping_backlog(lines: DataFrame, all_lines: DataFrame) -> DataFrame:
 
 def lead_time_quantiles(lines: DataFrame) -> DataFrame:
     """Hours from order to delivery, from a mergeable summary instead of a sort per centre."""
-    delivered = lines.where(F.col("delivered_at").isNotNull()).select(
-        CENTER,
-        hours_between("created_at", "delivered_at").alias("hours"),
-        F.explode(F.sequence(F.lit(1), F.col("copies"))),
-    )
-    quantiles = F.percentile_approx("hours", list(LEAD_TIME_QUANTILES.values()), QUANTILE_ACCURACY)
-    return delivered.groupBy(CENTER).agg(
-        F.count(F.lit(1)).alias("line_count"),
-        *[quantiles[index].alias(name) for index, name in enumerate(LEAD_TIME_QUANTILES)],
-    )
+    delivered = lines.where(F.col("delivered_at").isNotNull())
+    timed = delivered.withColumn("hours", hours_between("created_at", "delivered_at"))
+    return weighted_quantiles(
+        timed, CENTER, "hours", "copies", LEAD_TIME_QUANTILES, QUANTILE_ACCURACY
+    ).withColumnRenamed("total_weight", "line_count")

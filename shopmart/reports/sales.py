@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.functions.dates import month_of_key, year_month
+from shopmart.functions.dates import day_of, month_of_key, year_month
 from shopmart.functions.measures import line_count, line_total, ratio, sales_measures, total
+from shopmart.operators.combine import union_all
 from shopmart.operators.pairs import recurring_pairs
 from shopmart.operators.ranking import top
 from shopmart.operators.skew import salted_join
@@ -39,7 +40,9 @@ def gmv_by_month(lines: DataFrame) -> DataFrame:
 
 def aov_by_month(orders: DataFrame) -> DataFrame:
     months = by_month(
-        orders, F.count(F.lit(1)).alias("order_count"), total("order_total_sale").alias("total_sale")
+        orders,
+        F.count(F.lit(1)).alias("order_count"),
+        total("order_total_sale").alias("total_sale"),
     )
     return months.withColumn("aov", ratio("total_sale", "order_count"))
 
@@ -83,7 +86,7 @@ def product_sales(lines: DataFrame) -> DataFrame:
 
 def top_products(lines: DataFrame, products: DataFrame, count: int) -> DataFrame:
     described = product_sales(lines).join(products, "product_id", "left")
-    sold = described.select("product_id", "category", "brand", F.col("units_sold").alias("units"), "gmv")
+    sold = described.selectExpr("product_id", "category", "brand", "units_sold as units", "gmv")
     return top(sold, count, F.desc("units"), F.asc("product_id"))
 
 
@@ -93,26 +96,41 @@ def sales_cube(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataF
     `rolled_up` has a bit for each dimension left out, the first being the highest. A plain
     cube with a distinct count would shuffle sixteen copies of every row. Here each buyer's
     cells, of which even the busiest has few, meet in one task and are expanded only there.
+    A buyer has one country, so buyers add up across countries and that step comes last.
     """
-    month = month_of_key("created_date_key").alias("month")
-    cells = (
+    sums = [F.sum(name).alias(name) for name in _SALES]
+    cell = ["rolled_up", *CUBE_DIMENSIONS]
+    bought = (
         lines.join(products.select("product_id", "department"), "product_id", "left")
-        .groupBy("user_id", month, "department", CENTER)
+        .withColumns({"year_month": month_of_key("created_date_key"), "rolled_up": F.lit(0)})
+        .groupBy("user_id", "rolled_up", "year_month", "department", CENTER)
         .agg(*sales_measures())
-        .withColumn("year_month", year_month("month"))
         .repartition("user_id")
         .join(users.select("user_id", "country"), "user_id", "left")
     )
-    subsets = cells.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS))))))
-    kept = {
-        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
-        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
-    }
-    sums = [F.sum(name).alias(name) for name in _SALES]
-    cell = ["rolled_up", *CUBE_DIMENSIONS]
-    per_buyer = subsets.withColumns(kept).groupBy("user_id", *cell).agg(*sums)
-    cube = per_buyer.groupBy(*cell).agg(*sums, F.count("user_id").alias("buyers"))
-    return cube.select(*cell, "line_count", "buyers", "gmv", "gross_profit")
+    for dimension in ("year_month", "department", CENTER):
+        bought = _with_and_without(bought, dimension)
+    per_buyer = bought.groupBy("user_id", *cell).agg(*sums)
+    per_country = per_buyer.groupBy(*cell).agg(*sums, F.count("user_id").alias("buyers"))
+    return (
+        _with_and_without(per_country, "country")
+        .groupBy(*cell)
+        .agg(*sums, F.sum("buyers").alias("buyers"))
+        .withColumn("year_month", year_month("year_month"))
+        .select(*cell, "line_count", "buyers", "gmv", "gross_profit")
+    )
+
+
+def _with_and_without(cells: DataFrame, dimension: str) -> DataFrame:
+    """Each row twice: as it is, and with `dimension` left out."""
+    bit = 1 << CUBE_DIMENSIONS[::-1].index(dimension)
+    left_out = F.col("left_out")
+    return cells.withColumn("left_out", F.explode(F.lit([0, bit]))).withColumns(
+        {
+            dimension: F.when(left_out == 0, F.col(dimension)),
+            "rolled_up": F.col("rolled_up") + left_out,
+        }
+    )
 
 
 def bought_together(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -124,11 +142,13 @@ def bought_together(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def purchases_against_orders(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Purchase events are not orders and share no key with them, so only days are compared."""
-    day = F.col("created_at").cast("date").alias("date")
-    purchases = events.where(F.col("event_type") == "purchase").select(day, F.lit(True).alias("web"))
+    purchases = events.where(F.col("event_type") == "purchase").select("created_at", "event_type")
     return (
-        purchases.unionByName(orders.select(day, F.lit(False).alias("web")))
-        .groupBy("date")
-        .agg(F.count_if("web").alias("purchase_events"), F.count_if(~F.col("web")).alias("order_count"))
+        union_all([purchases, orders.select("created_at", "order_id")])
+        .groupBy(day_of("created_at").alias("date"))
+        .agg(
+            F.count("event_type").alias("purchase_events"),
+            F.count("order_id").alias("order_count"),
+        )
         .withColumn("difference", F.col("purchase_events") - F.col("order_count"))
     )

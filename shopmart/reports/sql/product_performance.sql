@@ -1,5 +1,7 @@
 with viewed as (
-    select ltrim(viewed_product_id, '0') as number, count(*) as views from fct_pageviews group by all
+    select ltrim(viewed_product_id, '0') as number, count(*) as views
+    from fct_pageviews
+    group by all
 ),
 sold as (
     select product_id, count(*) as units, sum(sale_price) as sales from sold_lines group by all

@@ -61,7 +61,9 @@ def stock_age(units: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def inventory_turnover(units: DataFrame, products: DataFrame) -> DataFrame:
-    per_product = units.groupBy("product_id", "is_sold").agg(F.sum("inventory_item_cost").alias("cost"))
+    per_product = units.groupBy("product_id", "is_sold").agg(
+        F.sum("inventory_item_cost").alias("cost")
+    )
     is_sold, cost = F.col("is_sold"), F.col("cost")
     return (
         _with_category(per_product, products)
@@ -80,7 +82,8 @@ def stock_at_month_ends(units: DataFrame) -> DataFrame:
     Units that were booked and sold in the same two months are summed up first, so only those
     few groups, not the units, are repeated for each month that they were on hand.
     """
-    last_day = units.agg(date_of_key(F.max(F.greatest("created_date_key", "sold_date_key")))).scalar()
+    last_key = F.max(F.greatest("created_date_key", "sold_date_key"))
+    last_day = units.agg(date_of_key(last_key)).scalar()
     cohorts = units.groupBy(
         CENTER,
         month_of_key("created_date_key").alias("booked_in"),

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from shopmart.functions.dates import date_of_key, day_of, iso_year_week, year_month
 from shopmart.functions.measures import ratio
 from shopmart.models import web
-from shopmart.models.vocabulary import FUNNEL_STEPS
+from shopmart.models.vocabulary import FUNNEL_STEP_NUMBERS
 from shopmart.operators.absorption import winning_chances
 from shopmart.operators.combine import union_all
 from shopmart.operators.ranking import top
 from shopmart.operators.successors import count_successors
+from shopmart.sources.scratch import materialize
 
 # Trailing periods, in days.
 ROLLING_DAYS = {"dau": 1, "wau": 7, "mau": 30}
@@ -70,17 +71,17 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
         .agg(F.count("user_id").alias("users"))
     )
     covered = stays.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
-    span = events.agg(day_of(F.min("created_at")).alias("date"), day_of(F.max("created_at")).alias("last"))
+    span = events.selectExpr("date(min(created_at)) as date", "date(max(created_at)) as last")
     calendar = span.withColumn("age", F.explode(F.sequence(F.lit(0), F.datediff("last", "date"))))
-    users_within = {
-        name: F.coalesce(F.sum(F.when(F.col("age") < days, F.col("users"))), F.lit(0))
+    users_within = [
+        F.zeroifnull(F.sum(F.when(F.col("age") < days, F.col("users")))).alias(name)
         for name, days in ROLLING_DAYS.items()
-    }
+    ]
     return (
         union_all([covered, calendar])
         .groupBy(F.date_add("date", F.col("age")).alias("date"))
-        .agg(*[users.alias(name) for name, users in users_within.items()], F.max("last").alias("last"))
-        .where(F.col("last").isNotNull())
+        .agg(*users_within, F.expr("count(last) > 0 as in_calendar"))
+        .where("in_calendar")
         .select("date", *ROLLING_DAYS, ratio("dau", "mau").alias("stickiness"))
     )
 
@@ -116,7 +117,10 @@ def sessions_cvr(sessions: DataFrame) -> DataFrame:
             date_of_key("started_date_key").alias("date"),
             web.known_user().isNotNull().alias("logged_in"),
         )
-        .agg(F.count(F.lit(1)).alias("sessions"), F.count_if("has_purchase").alias("purchase_sessions"))
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if("has_purchase").alias("purchase_sessions"),
+        )
         .withColumn("cvr", ratio("purchase_sessions", "sessions"))
     )
 
@@ -132,11 +136,12 @@ def bounce_rate(sessions: DataFrame) -> DataFrame:
 
 def funnel_dropoff(funnel: DataFrame) -> DataFrame:
     """A session counts once per step, even if several of its users reached it."""
-    paths = funnel.groupBy("session_id").agg(web.steps_reached().alias("steps")).groupBy("steps").count()
+    sessions = funnel.groupBy("session_id").agg(web.steps_reached().alias("steps"))
+    paths = sessions.groupBy("steps").count()
     steps, step_no = F.col("steps"), F.col("step_no")
     dropped = F.when(web.leaves_at(steps, step_no), F.col("count")).otherwise(0)
     return (
-        paths.withColumn("step_no", F.explode(F.sequence(F.lit(1), F.lit(len(FUNNEL_STEPS)))))
+        paths.withColumn("step_no", F.explode(F.lit(FUNNEL_STEP_NUMBERS)))
         .where(F.bit_get(steps, step_no) == 1)
         .groupBy("step_no", web.step_name(step_no).alias("step_name"))
         .agg(F.sum("count").alias("reached_sessions"), F.sum(dropped).alias("dropped_sessions"))
@@ -194,13 +199,14 @@ def frequent_pages(page_views: DataFrame, share: float, error: float) -> DataFra
             F.count(F.lit(1)).alias("views"),
         )
     )
-    merged = sketches.agg(
+    # Spark fails to combine no sketches at all. With a group, even a constant one, it never tries.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("views").alias("all_views"),
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {int(1 / (share - error)) + 1})")
     return (
-        merged.select("all_views", F.inline(F.when(F.col("all_views") > 0, leaders)))
+        merged.select("all_views", F.inline(leaders))
         .where(F.col("count") >= cut * F.col("all_views"))
         .select(F.col("item").alias("uri"), F.col("count").alias("views"))
     )
@@ -218,7 +224,7 @@ def page_purchase_chance(events: DataFrame, tolerance: float) -> DataFrame:
     )
     order = ["sequence_number", "created_at", "event_id", "page"]
     wins = F.col("successor.is_purchase").eqNullSafe(True)
-    moves = (
+    moves = materialize(
         count_successors(steps, "session_id", order, "page")
         .where(~F.col("page.is_purchase"))
         .select(
@@ -229,4 +235,5 @@ def page_purchase_chance(events: DataFrame, tolerance: float) -> DataFrame:
         )
     )
     visits = moves.groupBy("state").agg(F.sum("count").alias("visits"))
-    return visits.join(winning_chances(moves, tolerance), "state").toDF("uri", "visits", "purchase_chance")
+    valued = visits.join(winning_chances(moves, tolerance), "state")
+    return valued.selectExpr("state as uri", "visits", "chance as purchase_chance")

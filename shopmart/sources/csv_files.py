@@ -32,7 +32,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     or a value that does not fit its type fails the read. Large files are split among tasks
     unless a field holds a line break; export a table with such fields as many files.
     """
-    splittable = files.mean_file_size(spark, path) > WHOLE_FILE_BYTES and _is_row_per_line(spark, path)
+    is_large = files.mean_file_size(spark, path) > WHOLE_FILE_BYTES
+    splittable = is_large and _is_row_per_line(spark, path)
     text = spark.read.options(**_DIALECT, nullValue=_NULL_MARKER).csv(
         path, multiLine=not splittable, mode="FAILFAST", enforceSchema=False
     )

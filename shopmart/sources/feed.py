@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.functions.parsing import csv_tokens, strict_value, unquoted
+from shopmart.functions.parsing import csv_fields, strict_value
 from shopmart.sources.schemas import EXPORTS
 
 EVENT = EXPORTS["events"]
@@ -19,18 +19,13 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     and every filled one fits its type. An accepted line has the event columns filled, and a
     rejected one keeps its `csv_line` instead.
     """
-    tokens = lines.select("line_id", "csv_line", csv_tokens(F.col("csv_line")).alias("tokens"))
-    text = tokens.withColumns(
-        {name: unquoted(F.get("tokens", index)) for index, name in enumerate(EVENT.names)}
+    split = lines.select("line_id", "csv_line", csv_fields(F.col("csv_line")).alias("fields"))
+    text = {name: F.get("fields", index) for index, name in enumerate(EVENT.names)}
+    typed = split.withColumns(
+        {field.name: strict_value(text[field.name], field.dataType) for field in EVENT}
     )
-    typed = text.withColumns(
-        {
-            **{field.name: strict_value(F.col(field.name), field.dataType) for field in EVENT},
-            "logged_out": F.col("user_id").isNull(),
-        }
-    )
-    well_formed = F.size("tokens").eqNullSafe(len(EVENT))
-    well_formed &= F.col("logged_out") | F.col("user_id").isNotNull()
+    well_formed = F.size("fields").eqNullSafe(len(EVENT))
+    well_formed &= (text["user_id"] == "") | F.col("user_id").isNotNull()
     for name in REQUIRED:
         well_formed &= F.col(name).isNotNull()
     accepted = F.col("accepted")

@@ -61,7 +61,7 @@ class Table:
         self.path = path
 
     def exists(self) -> bool:
-        return self._current() is not None
+        return bool(self._newest_version_file())
 
     def has_applied(self, step: int) -> bool:
         version = self._current()
@@ -152,7 +152,8 @@ class Table:
         return [f"{self.path}/{name}" for name in names if name not in used]
 
     def _fold(self, version: _Version) -> None:
-        base, changes = self._history(version, version.base), self._history(version, *version.changes)
+        base = self._history(version, version.base)
+        changes = self._history(version, *version.changes)
         if input_bytes(changes) >= REWRITE_SHARE * input_bytes(base):
             self.replace(self.read().hint("rebalance"), version.step)
         else:
@@ -174,11 +175,13 @@ class Table:
         rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
         return name
 
+    def _newest_version_file(self) -> str | None:
+        names = files.matching_names(self.spark, f"{self.path}/versions/*.json", last=1)
+        return f"{self.path}/versions/{names[0]}" if names else None
+
     def _current(self) -> _Version | None:
-        folder = f"{self.path}/versions"
-        for name in files.matching_names(self.spark, f"{folder}/*.json", last=1):
-            return _Version(**json.loads(files.read_text(self.spark, f"{folder}/{name}")))
-        return None
+        path = self._newest_version_file()
+        return _Version(**json.loads(files.read_text(self.spark, path))) if path else None
 
     def _existing(self) -> _Version:
         version = self._current()

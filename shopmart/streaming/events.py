@@ -7,13 +7,19 @@ up the rows that it touches and writes only what changes.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmart.incremental.merge import merge
+from shopmart.incremental.seen_users import merge_seen_users
 from shopmart.models import web
 from shopmart.models.vocabulary import SESSION_TIMEOUT
 from shopmart.operators.sessions import activity_spans, number_sessions
+from shopmart.operators.skew import hot_keys
 from shopmart.sources.feed import accepted_events, rejected_lines
+from shopmart.sources.raw import delivery, delivery_numbers
 from shopmart.sources.scratch import materialized
 from shopmart.sources.table import Table
 
@@ -35,17 +41,21 @@ def ingest_lines(events: Table, parsed: DataFrame, step: int, quarantine: Table)
         events.append(fresh, step)
 
 
+def infer_users(table: Table, activity: DataFrame, step: int) -> None:
+    """Merge the deliveries of a micro-batch one by one.
+
+    The step need not be remembered: repeated rows lie at or before the mark and change nothing.
+    """
+    for number in delivery_numbers(activity):
+        merge_seen_users(table, delivery(activity, number))
+
+
 def revise_funnels(table: Table, hits: DataFrame, step: int) -> None:
     """Work out the touched sessions anew from their stored steps and their new ones."""
-    if table.has_applied(step):
-        return
-    if not table.exists():
-        table.replace(web.funnel_fact(hits), step)
-        return
-    with materialized(hits) as hits:
-        stored = table.read(matching=hits.select("session_id").distinct())
-        with materialized(stored.select(hits.columns)) as earlier:
-            table.upsert(web.funnel_fact(earlier.unionByName(hits)), web.FUNNEL_KEY, step)
+    sources = [hits, table.history()] if table.exists() else [hits]
+    huge = [session for rows in sources for session in hot_keys(rows, "session_id")]
+    funnels = partial(web.funnel_fact, huge_sessions=huge)
+    merge(table, hits, funnels, web.FUNNEL_KEY, step, scope=["session_id"])
 
 
 def revise_sessions(table: Table, events: DataFrame, step: int) -> None:

@@ -10,7 +10,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmart.incremental.seen_users import merge_deliveries
 from shopmart.models import dimensions, orders, staging, web
 from shopmart.reports import traffic
 from shopmart.sources.feed import parse_event_lines
@@ -37,13 +36,12 @@ def stream_inferred_users(
 ) -> DataFrame:
     """Users seen in events, by the same merge as the scheduled run: late events are not counted.
 
-    A micro-batch may bring several deliveries, which are merged one by one. The files of one
-    delivery must land together.
+    Each delivery is one step of the merge, also where a micro-batch brings several.
     """
     table = output_table(spark, output, "streamed_inferred_users")
     arriving = stream_raw(spark, folder, "events", deliveries=True)
     activity = arriving.select("user_id", "created_at", DELIVERY)
-    run_stream(activity, table, lambda target, batch, _: merge_deliveries(target, batch), every)
+    run_stream(activity, table, events.infer_users, every)
     return table.read()
 
 
