@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.models.orders import lines_of_orders
 from shopmart.operators.combine import union_all
-from shopmart.operators.skew import lookup, salted_join
+from shopmart.operators.skew import lookup
 from shopmart.sources.raw import delivery, delivery_numbers
 from shopmart.sources.schemas import DELIVERY
 from shopmart.sources.table import Table
@@ -34,7 +35,7 @@ def country_at_purchase(
     moves = states.groupBy(F.col("id").alias("user_id")).agg(
         F.collect_list(F.struct(DELIVERY, "country")).alias("states")
     )
-    bought = salted_join(lines, orders.select("order_id", "user_id"), "order_id", "inner")
+    bought = lines_of_orders(orders, lines).where("order_item_id is not null")
     known_then = F.filter(
         "states", lambda state: state[DELIVERY].isNull() | (state[DELIVERY] <= F.col(DELIVERY))
     )

@@ -73,7 +73,7 @@ def order_country_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Each order line with the buyer's country when the line was loaded, and today."""
     return accounts.country_at_purchase(
         staging.order_items(read_deliveries(spark, folder, "order_items")),
-        read_raw(spark, folder, "orders"),
+        staging.orders(read_raw(spark, folder, "orders")),
         read_raw(spark, folder, "users"),
         read_deliveries(spark, folder, "user_updates"),
     )

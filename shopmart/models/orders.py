@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.dates import date_key, days_between
 from shopmart.functions.measures import total
-from shopmart.operators.skew import salted_join
+from shopmart.operators.skew import hot_keys, salted_join
 
 ORDER_FACT = [
     "order_id",
@@ -94,10 +94,12 @@ def order_totals(lines_with_units: DataFrame) -> DataFrame:
     )
 
 
-def with_sale(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add `order_total_sale` alone, which needs no stock units."""
-    sales = lines.groupBy("order_id").agg(F.sum("sale_price").alias("order_total_sale"))
-    return salted_join(orders, sales, "order_id", "left").fillna(0.0, "order_total_sale")
+def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add `order_total_sale` and `order_lines`, which need no stock units; 0 without lines."""
+    totals = lines.groupBy("order_id").agg(
+        F.sum("sale_price").alias("order_total_sale"), F.count(F.lit(1)).alias("order_lines")
+    )
+    return salted_join(orders, totals, "order_id", "left").fillna(0, totals.columns[1:])
 
 
 def order_fact(orders: DataFrame, totals: DataFrame) -> DataFrame:
@@ -116,7 +118,9 @@ def lines_of_orders(
 ) -> DataFrame:
     """Every order row with each of its lines, or with nulls if it has none."""
     buyers = orders.select("order_id", "user_id")
-    return salted_join(lines, buyers, "order_id", "right", huge_orders)
+    if huge_orders is None:
+        huge_orders = hot_keys(lines, "order_id")
+    return salted_join(buyers, lines, "order_id", "left", hot_in_other=huge_orders)
 
 
 def line_fact(

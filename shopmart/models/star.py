@@ -7,7 +7,6 @@ from datetime import date
 from functools import cache, cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopmart.models import dimensions, inventory, orders, staging, web
 from shopmart.operators.skew import hot_keys
@@ -226,12 +225,7 @@ class Star:
     @_stored_in("fct_orders")
     def order_sales(self) -> DataFrame:
         """The order fact, possibly without cost and profit."""
-        return orders.with_sale(self.order_headers, self.stg_order_items)
-
-    @_stored_in("fct_order_items")
-    def order_lines(self) -> DataFrame:
-        """The line fact, possibly without its dates and stock units."""
-        return orders.lines_of_orders(self.stg_orders, self.stg_order_items, self._huge_orders)
+        return orders.with_line_totals(self.order_headers, self.stg_order_items)
 
     @_stored_in("fct_pageviews")
     def page_views(self) -> DataFrame:
@@ -243,11 +237,18 @@ class Star:
         """The keys of the funnel fact, possibly repeated for every time a step was reached."""
         return web.funnel_hits(self.int_events_uri_parsed)
 
+    def line_buyers(self) -> DataFrame:
+        """The users of the line fact, each row standing for `copies` rows of it."""
+        if "fct_order_items" in self.stored:
+            return self.fct_order_items.selectExpr("user_id", "1L as copies")
+        counted = orders.with_line_totals(self.stg_orders, self.stg_order_items)
+        return counted.selectExpr("user_id", "greatest(order_lines, 1) as copies")
+
     def sold_lines(self, by_user: bool = False, with_units: bool = False) -> DataFrame:
         """The real lines of the line fact, each standing for `copies` rows of it."""
         if "fct_order_items" in self.stored:
-            real = self.fct_order_items.where(F.col("order_item_id").isNotNull())
-            return real.withColumn("copies", F.lit(1).cast("long"))
+            real = self.fct_order_items.where("order_item_id is not null")
+            return real.selectExpr("*", "1L as copies")
         return self.staged_sold_lines(by_user, with_units)
 
     def staged_sold_lines(self, by_user: bool = False, with_units: bool = False) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -10,22 +10,23 @@ def uniform_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """`size` rows drawn without replacement; the draw depends only on the rows and the seed.
 
     Every row waits an exponentially distributed time derived from its hash, and the earliest
-    win. Identical rows are separate candidates with one hash, so they are counted, and the
-    earliest `size` of their times are generated directly: among n waiting copies the next
-    one comes n times as fast.
+    win. Identical rows are separate candidates with one hash, so they are counted and their
+    times generated in order: among n waiting copies the next one comes n times as fast. Only
+    the rows whose first copy is among the earliest can have further copies that are.
     """
     columns = rows.columns
-    distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    identity = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
-
-    def wait(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("_identity", copy), 12) + 0.5) / 2.0**52
-        return -F.log(uniform) / (F.col("_copies") - copy + 1)
-
-    def time_of(copy: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(1), copy), F.lit(0.0), lambda t, i: t + wait(i))
-
-    copies = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)).cast("int")))
-    drawn = distinct.withColumn("_identity", identity).withColumn("_copy", copies)
-    timed = drawn.withColumn("_time", time_of(F.col("_copy")))
-    return timed.orderBy("_time", *columns).limit(size).select(columns)
+    copy, copies = F.col("_copy"), F.col("_copies")
+    digest = F.xxhash64(F.lit(seed), copy, *columns, *map(F.isnull, columns))
+    uniform = (F.shiftrightunsigned(digest, 12) + 0.5) / 2.0**52
+    wait = -F.log(uniform) / (copies - copy + 1)
+
+    counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    leaders = counted.withColumn("_copy", F.lit(1)).orderBy(wait, *columns).limit(size)
+    later_copies = F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int"))
+    return (
+        leaders.withColumn("_copy", F.explode(later_copies))
+        .withColumn("_time", F.sum(wait).over(Window.partitionBy(*columns).orderBy(copy)))
+        .orderBy("_time", *columns)
+        .limit(size)
+        .select(columns)
+    )

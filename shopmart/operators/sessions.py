@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import quotient, whole_seconds
-from shopmart.operators.skew import lookup
+from shopmart.operators.skew import salted_join
 
 
 def _slot(time: str, timeout: timedelta) -> Column:
@@ -51,6 +51,6 @@ def with_sessions(events: DataFrame, key: str, time: str, timeout: timedelta) ->
         key, "slot", "session_no", "session_started_at"
     )
     slotted = events.select("*", _slot(time, timeout))
-    return lookup(slotted, slots, [key, "slot"]).select(
+    return salted_join(slotted, slots, [key, "slot"], "left").select(
         *events.columns, "session_no", "session_started_at"
     )

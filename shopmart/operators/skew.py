@@ -1,8 +1,11 @@
 """Joins and group-wide values that stay parallel when one key holds much of the data.
 
-A sample of the key column names the keys that would overload a task. Only they take the
-costlier route, so even data gets the plain plan. The sample decides the route and never the
-result: both routes are exact.
+A sample of the key names the values that would overload a task. Only they take the costlier
+route, so even data gets the plain plan. The sample decides the route and never the result:
+both routes are exact.
+
+Adaptive execution alone is not enough. It cannot split a window or a join to an aggregate, and
+it goes by compressed bytes, in which a billion copies of one row hardly show.
 """
 
 from __future__ import annotations
@@ -14,6 +17,9 @@ from pyspark.sql import functions as F
 
 from shopmart.session import input_bytes, shuffle_partitions
 
+# One column or several. The hot values of several columns are given as their hash.
+Key = str | Sequence[str]
+
 # One task copes with a whole input of this size, or with this many rows of one key.
 SMALL_INPUT_BYTES = 16 << 20
 MIN_HOT_ROWS = 50_000
@@ -23,55 +29,62 @@ SAMPLE_HITS = 50
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: Key) -> list:
     """The values of `key`, null included, that would fill half a shuffle partition alone.
 
     There are fewer of them than twice the number of partitions, however large the data. Finding
-    them runs a job over the key column, so ask the table and not a join built on it.
+    them runs a job over the key, so ask the table and not a join built on it.
     """
     if rows.isStreaming or input_bytes(rows) < SMALL_INPUT_BYTES:
         return []
     most = 2 * shuffle_partitions(rows.sparkSession)
     rate = min(SAMPLE_HITS / MIN_HOT_ROWS, 1.0)
     leaders = (
-        rows.select(key)
-        .sample(fraction=rate, seed=0)
-        .rollup(key)
-        .agg(F.grouping(key).alias("is_total"), F.count(F.lit(1)).alias("hits"))
+        rows.sample(fraction=rate, seed=0)
+        .select(_value(key).alias("value"))
+        .rollup("value")
+        .agg(F.grouping("value").alias("is_total"), F.count(F.lit(1)).alias("hits"))
         .where(F.col("hits") >= rate * MIN_HOT_ROWS)
         .orderBy(F.desc("is_total"), F.desc("hits"))
         .take(most)
     )
-    return [row[key] for row in leaders[1:] if row.hits * most > leaders[0].hits]
+    return [row.value for row in leaders[1:] if row.hits * most > leaders[0].hits]
 
 
-def is_among(key: str, values: Sequence) -> Column:
+def is_among(key: Key, values: Sequence) -> Column:
     """Whether `key` is one of the values, null being a value like any other."""
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed
+    value = _value(key)
+    listed = value.isin([each for each in values if each is not None])
+    return value.isNull() | listed if None in values else value.isNotNull() & listed
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, key: str, how: str, hot: Sequence | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    key: Key,
+    how: str,
+    hot: Sequence | None = None,
+    hot_in_other: Sequence = (),
 ) -> DataFrame:
-    """An inner, left, semi, anti or right join that spreads the hot keys of `rows`.
+    """An inner, left, semi or anti join that spreads hot keys over many tasks.
 
-    Rows with a hot key are salted by the partition that they come from, which a repeated task
-    reproduces exactly, and their partners in `other` are offered to every salt. `hot` may
-    bring keys that were already found in `rows`.
+    The rows of a hot key are salted by the partition that they come from, which a repeated task
+    reproduces exactly, and their partners are offered to every salt. `hot` may bring the hot keys
+    of `rows` if they are known. Inner and left joins also take those of the other side.
     """
+    if hot_in_other and how not in ("inner", "left"):
+        raise ValueError(f"a {how} join cannot spread the keys of its other side")
     hot = hot_keys(rows, key) if hot is None else hot
-    if not hot:
-        return rows.join(other, key, how)
-    salts = shuffle_partitions(rows.sparkSession)
-    own_salt = F.when(is_among(key, hot), F.spark_partition_id() % salts).otherwise(0)
-    is_wanted = is_among(key, hot) & F.col(key).isNotNull()
-    all_salts = F.sequence(F.lit(0), F.when(is_wanted, salts - 1).otherwise(0))
-    salted = rows.withColumns({"_salt": own_salt, "_found": F.lit(True)})
-    joined = salted.join(other.withColumn("_salt", F.explode(all_salts)), [key, "_salt"], how)
-    if how == "right":
-        # A hot key does have rows, though perhaps not under every salt.
-        joined = joined.where(F.col("_found") | ~is_wanted)
+    hot = [value for value in hot if value not in hot_in_other]
+    if not hot and not hot_in_other:
+        return rows.join(other, _columns(key), how)
+    partners = _salted(other, key, spread=hot_in_other, repeated=hot)
+    joined = _salted(rows, key, spread=hot, repeated=hot_in_other).join(
+        partners.withColumn("_found", F.lit(True)), [*_columns(key), "_salt"], how
+    )
+    if how == "left":
+        # A repeated row does have partners, though perhaps not under every salt.
+        joined = joined.where(F.col("_found") | ~_can_match(key, hot_in_other))
     return joined.drop("_salt", "_found")
 
 
@@ -96,14 +109,37 @@ def with_group_values(
     return rows.where(~is_hot).withColumns(windowed).unionByName(joined.drop("_key"))
 
 
-def lookup(
-    rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "left"
-) -> DataFrame:
+def lookup(rows: DataFrame, per_key: DataFrame, key: Key, how: str = "left") -> DataFrame:
     """Join to an aggregate so that adaptive execution can split a hot key of `rows`.
 
     This is for rows that are too costly to sample ahead. Spark splits a key only if both sides
     come straight from a shuffle, and an aggregate already partitioned by the key gets none.
     Coalescing to more partitions than exist only makes Spark forget that partitioning.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(per_key.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), keys, how)
+    return rows.join(per_key.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), _columns(key), how)
+
+
+def _salted(rows: DataFrame, key: Key, spread: Sequence, repeated: Sequence) -> DataFrame:
+    salts = shuffle_partitions(rows.sparkSession)
+    own_salt = F.when(is_among(key, spread), F.spark_partition_id() % salts).otherwise(0)
+    salted = rows.withColumn("_salt", own_salt)
+    if not repeated:
+        return salted
+    last_salt = F.when(_can_match(key, repeated), salts - 1).otherwise(F.col("_salt"))
+    return salted.withColumn("_salt", F.explode(F.sequence("_salt", last_salt)))
+
+
+def _can_match(key: Key, values: Sequence) -> Column:
+    """Like `is_among`, but a null joins nothing."""
+    matches = is_among(key, values)
+    for column in _columns(key):
+        matches &= F.col(column).isNotNull()
+    return matches
+
+
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _value(key: Key) -> Column:
+    return F.col(key) if isinstance(key, str) else F.xxhash64(*key)

@@ -32,13 +32,15 @@ def warehouse_build(
     output: str | None = None,
     today: date = PINNED_TODAY,
     full_refresh: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Build the four dimensions and six facts, and count the rows of each.
 
-    A later run merges newly seen users; `full_refresh` also finds those of late rows.
+    A later run merges newly seen users; `full_refresh` also finds those of late rows. With a
+    `database`, the marts also become views in the catalog.
     """
     output = output or scratch_folder(spark, "warehouse")
-    star = warehouse.build(spark, folder, output, today, full_refresh=full_refresh)
+    star = warehouse.build(spark, folder, output, today, None, full_refresh, database)
     return warehouse.row_counts({mart: star[mart] for mart in MARTS})
 
 
@@ -48,6 +50,7 @@ def warehouse_incremental_run(
     output: str | None = None,
     today: date = PINNED_TODAY,
     full_refresh: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Append the event feed and run again, building the warehouse first if there is none.
 
@@ -57,7 +60,7 @@ def warehouse_incremental_run(
     if not Star.is_built(spark, output):
         warehouse.build(spark, folder, output, today)
     feed = read_raw(spark, folder, "event_feed")
-    star = warehouse.build(spark, folder, output, today, feed, full_refresh)
+    star = warehouse.build(spark, folder, output, today, feed, full_refresh, database)
     members = star.dim_users.select("user_id", "user_type")
     return members.join(star.int_users_inferred_in_events, "user_id", "left")
 

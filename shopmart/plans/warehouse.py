@@ -14,7 +14,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.incremental.seen_users import merge_seen_users
-from shopmart.models.star import FACTS, SEEN_USER_TABLES, Star
+from shopmart.models.star import FACTS, MARTS, SEEN_USER_TABLES, Star
 from shopmart.operators.combine import union_all
 from shopmart.session import input_bytes, map_concurrently
 from shopmart.sources import files
@@ -44,12 +44,14 @@ def build(
     today: date | None = None,
     feed: DataFrame | None = None,
     full_refresh: bool = False,
+    database: str | None = None,
 ) -> Star:
     """Bring the `warehouse` folder up to date with the raw tables in `source`.
 
     The lines of a `feed` are appended to the events first. The tables of seen users are merged
     into, or rebuilt with `full_refresh`, and all marts are replaced. `today` sets the end of the
-    date dimension. Afterwards the staging views and the marts can be queried by name.
+    date dimension. Afterwards this session can query the staging views and the marts by name,
+    and any session finds the marts in the catalog's `database` if one is given.
     """
     map_concurrently(spark, partial(_load, spark, source, warehouse), EXPORTS)
     if feed is not None:
@@ -63,9 +65,20 @@ def build(
     map_concurrently(spark, run, _CHAINS)
     built = Star.from_warehouse(spark, warehouse)
     built.create_views()
+    if database:
+        publish(built, database)
     return built
 
 
+def publish(star: Star, database: str) -> None:
+    """Point a permanent view in the catalog at each stored mart, for BI tools to query."""
+    for mart in MARTS:
+        columns, folder = ", ".join(star[mart].columns), star.table(mart).folder()
+        star.spark.sql(
+            f"create or replace view {database}.{mart} as select {columns} from parquet.`{folder}`"
+        )
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `row_count` of each `model`."""
     return union_all(

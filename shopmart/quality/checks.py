@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopmart.functions.measures import line_count
 from shopmart.operators.combine import union_all
@@ -33,7 +34,18 @@ def repeated_combinations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """Each `value` of a column that occurs more than once, with its `row_count`. Nulls pass."""
     values = rows.selectExpr(f"{column} as value").where("value is not null")
-    return repeated_combinations(values, ["value"])
+    if not isinstance(values.schema["value"].dataType, T.LongType):
+        return repeated_combinations(values, ["value"])
+    # Nearly all ids are unique, so counting them shrinks nothing before the shuffle. But they
+    # come in runs, and eight neighbours can share one row of counters.
+    counters = ", ".join(f"count_if((value & 7) = {place})" for place in range(8))
+    return (
+        values.groupBy(F.expr("value & -8 as lowest"))
+        .agg(F.expr(f"array({counters}) as counters"))
+        .selectExpr("lowest", "posexplode(counters) as (place, row_count)")
+        .where("row_count > 1")
+        .selectExpr("lowest + place as value", "row_count")
+    )
 
 
 def unexpected_values(rows: DataFrame, column: str, allowed: Sequence) -> DataFrame:

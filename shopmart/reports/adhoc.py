@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopmart.models.star import DIMENSIONS, Star
 from shopmart.models.vocabulary import UNKNOWN_USER
 from shopmart.operators.combine import union_all
-from shopmart.operators.skew import salted_join
+from shopmart.operators.skew import hot_keys, salted_join
 
 # The attributes of each dimension that a request may name, as name: column.
 ATTRIBUTES = {
@@ -39,8 +39,8 @@ ATTRIBUTES = {
     "dim_distribution_centers": {"center": "product_distribution_center_name"},
 }
 
-# Keys that most web rows have by design: no user, no product. Adaptive execution splits others.
-_HOT_KEYS = {"dim_users": [UNKNOWN_USER], "dim_products": [None]}
+# The dimensions that can outgrow a broadcast, with the key that most web rows have by design.
+_CATCH_ALL_MEMBERS = {"dim_users": UNKNOWN_USER, "dim_products": None}
 
 
 @dataclass(frozen=True)
@@ -168,13 +168,22 @@ def _aggregate(star: Star, name: str, request: Request) -> DataFrame:
         if columns:
             members = star[dimension].selectExpr(f"{DIMENSIONS[dimension]} as _key", *columns)
             keyed = rows.withColumn("_key", F.expr(foreign_key))
-            rows = salted_join(keyed, members, "_key", "left", _HOT_KEYS.get(dimension, []))
+            rows = salted_join(keyed, members, "_key", "left", _hot_members(star, name, dimension))
     for attribute, allowed in request.filters.items():
         rows = rows.where(_matches(F.col(attribute), allowed))
     aggregates = [F.expr(fact.measures[measure]).alias(measure) for measure in measures]
     return rows.groupBy(*request.dimensions).agg(*aggregates)
 
 
+def _hot_members(star: Star, name: str, dimension: str) -> list:
+    """A stored fact is cheap to sample. A derived one is not, so only the obvious are named."""
+    if dimension not in _CATCH_ALL_MEMBERS:
+        return []
+    if name in star.stored:
+        return hot_keys(star[name].selectExpr(f"{FACTS[name].keys[dimension]} as member"), "member")
+    return [_CATCH_ALL_MEMBERS[dimension]]
+
+
 def _matches(value: Column, allowed: object) -> Column:
     if isinstance(allowed, Mapping):
         if not allowed or set(allowed) - {"from", "to"}:

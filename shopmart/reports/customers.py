@@ -154,13 +154,21 @@ def customer_profile(users: DataFrame, orders: DataFrame, sessions: DataFrame) -
 
 
 def user_type_mix(users: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
-    """Facts are counted per user first: the unknown user alone holds most of the web rows."""
-    rows = union_all(facts[name].select(F.lit(name).alias("fact"), "user_id") for name in facts)
+    """The rows of each fact by user type; a row with `copies` counts that often.
+
+    Facts are counted per user first: the unknown user alone holds most of the web rows.
+    """
+    rows = union_all(
+        fact.selectExpr(
+            f"'{name}' as fact", "user_id", "copies" if "copies" in fact.columns else "1L as copies"
+        )
+        for name, fact in facts.items()
+    )
     all_rows = F.sum("row_count").over(Window.partitionBy("fact"))
     without_account = F.when(F.col("user_id") == UNKNOWN_USER, "unknown").otherwise("inferred")
     return (
         rows.groupBy("fact", "user_id")
-        .count()
+        .agg(F.sum("copies").alias("count"))
         .join(users.select("user_id", "user_type"), "user_id", "left")
         .groupBy("fact", F.coalesce("user_type", without_account).alias("user_type"))
         .agg(F.sum("count").alias("row_count"))

@@ -6,9 +6,12 @@ which only the models that the report needs are derived.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.models import orders
+from shopmart.models.dimensions import PINNED_TODAY
 from shopmart.models.star import Star
 from shopmart.reports import adhoc, customers, operations, sales, stock, traffic
 from shopmart.sources.table import output_table
@@ -61,6 +64,12 @@ def kpi_purchase_vs_orders(spark: SparkSession, folder: str) -> DataFrame:
     return sales.purchases_against_orders(star.stg_events, star.stg_orders)
 
 
+def sales_calendar(spark: SparkSession, folder: str, today: date = PINNED_TODAY) -> DataFrame:
+    """Sales on every day of the calendar, to compare weekdays, weekends and ISO weeks."""
+    star = Star.open(spark, folder, today)
+    return sales.sales_by_calendar_day(star.sold_lines(), star.dim_date)
+
+
 def sales_cube(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store sales, profit and buyers for every mix of month, country, department and centre."""
     star = Star.open(spark, folder)
@@ -109,7 +118,7 @@ def kpi_user_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     star = Star.open(spark, folder)
     facts = {
         "fct_orders": star.order_headers,
-        "fct_order_items": star.order_lines,
+        "fct_order_items": star.line_buyers(),
         "fct_pageviews": star.page_views,
         "fct_sessions": star.fct_sessions,
     }
@@ -126,7 +135,7 @@ def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's buying and browsing side by side."""
     star = Star.open(spark, folder)
     # The order fact keeps only the day of an order, so its time comes from staging.
-    timed_sales = orders.with_sale(star.stg_orders, star.stg_order_items)
+    timed_sales = orders.with_line_totals(star.stg_orders, star.stg_order_items)
     return customers.customer_profile(star.user_attributes, timed_sales, star.fct_sessions)
 
 

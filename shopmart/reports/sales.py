@@ -47,12 +47,27 @@ def aov_by_month(orders: DataFrame) -> DataFrame:
     return months.withColumn("aov", ratio("total_sale", "order_count"))
 
 
+def sales_by_calendar_day(lines: DataFrame, dates: DataFrame) -> DataFrame:
+    """Every day of the date dimension, with zeros where nothing was sold."""
+    daily = lines.groupBy(F.col("created_date_key").alias("date_key")).agg(
+        line_count().alias("line_count"), line_total("sale_price").alias("gmv")
+    )
+    return dates.join(daily, "date_key", "left").fillna(0, ["line_count", "gmv"])
+
+
 def profit_by_hierarchy(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Subtotals down the product hierarchy; `level` tells them from null attributes."""
     sold = lines.groupBy("product_id").agg(*sales_measures()).join(products, "product_id", "left")
+    # Spark's rollup of no rows has no grand total, so a row of zeros always joins them.
+    zeros = lines.limit(0).agg(*sales_measures())
     level = len(HIERARCHY) - F.bit_count(F.grouping_id())
-    totals = sold.rollup(*HIERARCHY).agg(level.alias("level"), *[F.sum(m).alias(m) for m in _SALES])
-    return totals.select("level", *HIERARCHY, *_SALES)
+    return (
+        union_all([sold, zeros])
+        .rollup(*HIERARCHY)
+        .agg(level.alias("level"), *[F.sum(name).alias(name) for name in _SALES])
+        .where("level = 0 or line_count > 0")
+        .select("level", *HIERARCHY, *_SALES)
+    )
 
 
 def discount_rate(lines: DataFrame, products: DataFrame) -> DataFrame:

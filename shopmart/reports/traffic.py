@@ -150,12 +150,15 @@ def funnel_dropoff(funnel: DataFrame) -> DataFrame:
 
 
 def product_view_ranking(page_views: DataFrame, count: int) -> DataFrame:
-    viewed = (
-        page_views.where(F.col("viewed_product_id") != "")
-        .groupBy("viewed_product_id")
-        .agg(F.count(F.lit(1)).alias("views"), F.count_distinct("session_id").alias("sessions"))
+    """Distinct sessions are costly to count, so that is only done for the `count` winners."""
+    viewed = page_views.where(F.col("viewed_product_id") != "")
+    views = viewed.groupBy("viewed_product_id").agg(F.count(F.lit(1)).alias("views"))
+    winners = top(views, count, F.desc("views"), F.asc("viewed_product_id"))
+    return (
+        viewed.join(winners, "viewed_product_id")
+        .groupBy(*winners.columns)
+        .agg(F.count_distinct("session_id").alias("sessions"))
     )
-    return top(viewed, count, F.desc("views"), F.asc("viewed_product_id"))
 
 
 def department_page_views(page_views: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ class EventLog:
     def append(self, feed: DataFrame) -> None:
         """Parse and store the lines of `feed`; a line_id stored before is skipped."""
         if self.lines.exists():
-            feed = feed.join(self.lines.read().select("line_id"), "line_id", "left_anti")
+            stored = self.lines.read(matching=feed.select("line_id"))
+            feed = feed.join(stored, "line_id", "left_anti")
         self.lines.append(parse_event_lines(feed))
 
     def events(self) -> DataFrame:

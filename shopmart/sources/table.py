@@ -68,9 +68,10 @@ class Table:
         return version is not None and version.step is not None and step <= version.step
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as of now, or only those `matching` values of some of the key columns.
+        """The rows as of now; later writes do not change the returned DataFrame.
 
-        Later writes do not change the returned DataFrame.
+        With `matching`, only the rows that equal one of its rows in its columns. If the table
+        is upserted, those must be key columns.
         """
         version = self._existing()
         if matching is not None:
@@ -144,6 +145,13 @@ class Table:
             if stored != incoming:
                 raise SchemaChanged(f"{self.path} holds {stored} but was given {incoming}")
 
+    def folder(self) -> str:
+        """Where a table that was only ever replaced now lies as plain Parquet."""
+        version = self._existing()
+        if version.changes:
+            raise ValueError(f"{self.path} has changes that only `read` applies")
+        return self._located(version.base)
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped runs, for a retention job to expire."""
         version = self._current()
@@ -164,9 +172,13 @@ class Table:
         return self._scan(T.StructType([*version.columns, *_CHANGE_FIELDS]), *folders)
 
     def _scan(self, schema: T.StructType, *folders: str) -> DataFrame:
-        paths = [name if "/" in name else f"{self.path}/{name}" for name in folders]
+        paths = map(self._located, folders)
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
 
+    def _located(self, folder: str) -> str:
+        """A linked folder is known by its whole path, and the table's own by their names."""
+        return folder if "/" in folder else f"{self.path}/{folder}"
+
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         name = f"data-{uuid.uuid4().hex}"
         if partition_by:

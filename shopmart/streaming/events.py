@@ -35,7 +35,7 @@ def ingest_lines(events: Table, parsed: DataFrame, step: int, quarantine: Table)
             return
         fresh = accepted_events(lines).distinct()
         if events.exists():
-            stored = events.read(matching=lines.select("id"))
+            stored = events.read(matching=lines.select("id").distinct())
             same = [fresh[name].eqNullSafe(stored[name]) for name in fresh.columns]
             fresh = fresh.join(stored, same, "left_anti")
         events.append(fresh, step)

@@ -30,12 +30,24 @@ def test_sampling_finds_hot_keys_and_no_others(spark):
     assert skew.hot_keys(keys, "id") == []
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_one(spark, lopsided, as_if_large, how):
-    other = spark.createDataFrame(enumerate([0, 0, None, 5, 5000]), "partner long, key long")
+@pytest.fixture
+def partners(spark):
+    return spark.createDataFrame(enumerate([0, 0, None, 5000, *[5] * 9]), "partner long, key long")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_a_plain_one(lopsided, partners, as_if_large, how):
     assert set(skew.hot_keys(lopsided, "key")) == {0, None}
-    joined = skew.salted_join(lopsided, other, "key", how)
-    assert rows(joined) == rows(lopsided.join(other, "key", how))
+    joined = skew.salted_join(lopsided, partners, "key", how)
+    assert rows(joined) == rows(lopsided.join(partners, "key", how))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("key", ["key", ["key", "part"]])
+def test_salted_join_with_hot_keys_on_both_sides(lopsided, partners, as_if_large, how, key):
+    left, right = (side.withColumn("part", F.lit(1)) for side in (partners, lopsided))
+    joined = skew.salted_join(left, right, key, how, hot_in_other=skew.hot_keys(right, key))
+    assert rows(joined) == rows(left.join(right, key, how))
 
 
 def test_salted_join_spreads_a_hot_key_over_tasks(spark, lopsided, as_if_large):

@@ -85,3 +85,9 @@ def test_large_facts_are_partitioned_by_date(spark, messy, tmp_path, monkeypatch
     lines = warehouse.build(spark, messy, str(tmp_path)).fct_order_items
     assert_as_defined(lines, messy, "fct_order_items")
     assert "PartitionFilters" in plan(lines.where("created_date_key = 20240101"))
+
+
+def test_published_marts_are_visible_to_other_sessions(spark, messy, built):
+    spark.sql("create database marts")
+    warehouse.publish(Star.open(spark, built), "marts")
+    assert_as_defined(spark.newSession().table("marts.fct_sessions"), messy, "fct_sessions")
