@@ -1,8 +1,7 @@
 """The tables of users seen in events or orders, from which inferred users come.
 
-They are merged past a high-water mark: a run only looks at rows later than everything stored,
-a filter that reaches the Parquet scan. The price is that late rows are lost for good, which
-`late_rows` measures and a full refresh repairs.
+They are merged past a high-water mark: a run only aggregates rows later than everything stored.
+The price is that late rows are lost, which `late_rows` measures and a full refresh repairs.
 """
 
 from __future__ import annotations

@@ -5,10 +5,9 @@ with activity as (
     union all
     select 'orders', batch_no, user_id, created_at from raw_orders where order_id is not null
 )
-select
-    *,
-    max(created_at) over (
-        partition by source order by batch_no range between unbounded preceding and 1 preceding
-    ) as mark,
-    ifnull(created_at <= mark, false) as is_late
-from activity
+select *, ifnull(created_at <= mark, false) as is_late
+from activity, lateral (
+    select max(earlier.created_at) as mark
+    from activity as earlier
+    where earlier.source = activity.source and earlier.batch_no < activity.batch_no
+)

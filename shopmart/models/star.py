@@ -199,7 +199,7 @@ class Star:
 
     @_stored_in()
     def fct_pageviews(self) -> DataFrame:
-        return web.page_view_fact(self.int_events_uri_parsed)
+        return web.page_view_fact(self.int_events_uri_parsed, self._huge_sessions)
 
     @_stored_in()
     def fct_sessions(self) -> DataFrame:
@@ -207,7 +207,7 @@ class Star:
 
     @_stored_in()
     def fct_purchase_funnels(self) -> DataFrame:
-        return web.funnel_fact(self.funnel_hits)
+        return web.funnel_fact(self.funnel_hits, self._huge_sessions)
 
     # Narrow forms of the marts for reports. A warehouse answers them from the stored mart;
     # on raw tables they skip the joins and windows whose columns the report would not use.
@@ -259,3 +259,7 @@ class Star:
     @cached_property
     def _huge_orders(self) -> list[int]:
         return hot_keys(self.stg_order_items, "order_id")
+
+    @cached_property
+    def _huge_sessions(self) -> list[str]:
+        return hot_keys(self.stg_events, "session_id")

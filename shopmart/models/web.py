@@ -1,7 +1,8 @@
 """The web facts: page views, sessions and funnel steps.
 
 An automated visitor can put millions of events into one session, so such a session is only
-ever aggregated and never goes through a window.
+ever aggregated and never goes through a window. `huge_sessions` are their ids, if the caller
+already knows them.
 """
 
 from __future__ import annotations
@@ -77,10 +78,11 @@ def page_views(parsed: DataFrame) -> DataFrame:
     return parsed.where(is_page_view()).withColumn("created_date_key", date_key("created_at"))
 
 
-def page_view_fact(parsed: DataFrame) -> DataFrame:
+def page_view_fact(parsed: DataFrame, huge_sessions: Sequence[str] | None = None) -> DataFrame:
     """One row per page view. The exit is the session's last page view, not its last event."""
     number = F.col("sequence_number")
-    views = with_group_values(parsed.where(is_page_view()), "session_id", {"last": F.max(number)})
+    views = parsed.where(is_page_view())
+    views = with_group_values(views, "session_id", {"last": F.max(number)}, huge_sessions)
     # What follows from a row's own columns is derived here, so that the shuffle need not carry it.
     return views.select(
         "event_id",

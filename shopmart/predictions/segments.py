@@ -13,6 +13,10 @@ from shopmart.sources.scratch import materialized
 
 # Counts and money are heavy-tailed, so they are compared by their logarithms.
 AXES = ["double(recency_days)", "log1p(frequency)", "log1p(greatest(monetary, 0))"]
+
+# The grid reaches this many standard deviations from the mean. Customers beyond count at its
+# edge, so that an automated account does not win a segment to itself.
+GRID_REACH = 4
 CELLS_PER_DEVIATION = 8
 
 
@@ -32,15 +36,19 @@ def with_segments(customers: DataFrame, count: int, seed: int) -> DataFrame:
 
 
 def _standardized(customers: DataFrame) -> list[Column]:
-    deviations = customers.selectExpr(*[f"stddev_pop({axis})" for axis in AXES]).first()
-    return [F.expr(axis) / (spread or 1.0) for axis, spread in zip(AXES, deviations, strict=True)]
+    moments = customers.selectExpr(*[f"array(avg({axis}), stddev_pop({axis}))" for axis in AXES])
+    return [
+        (F.expr(axis) - (mean or 0.0)) / (deviation or 1.0)
+        for axis, (mean, deviation) in zip(AXES, moments.first(), strict=True)
+    ]
 
 
 def _centers(
     customers: DataFrame, point: Sequence[Column], count: int, seed: int
 ) -> list[list[float]]:
-    grid = customers.groupBy(*[F.rint(axis * CELLS_PER_DEVIATION) for axis in point]).agg(
-        F.array(*[F.avg(axis) for axis in point]).alias("mean"), F.count(F.lit(1)).alias("weight")
+    on_grid = [F.least(F.greatest(axis, F.lit(-GRID_REACH)), F.lit(GRID_REACH)) for axis in point]
+    grid = customers.groupBy(*[F.rint(axis * CELLS_PER_DEVIATION) for axis in on_grid]).agg(
+        F.array(*map(F.avg, on_grid)).alias("mean"), F.count(F.lit(1)).alias("weight")
     )
     with materialized(grid.select("mean", "weight").sortWithinPartitions("mean")) as cells:
         centers = [cell.mean for cell in cells.take(count + 1)]

@@ -43,11 +43,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return text.select([_typed(field, path).alias(field.name) for field in schema])
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write a new folder of CSV files from which `read_csv` gets the same rows back."""
     times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
     spelled = rows.withColumns({name: F.col(name).cast("string") for name in times})
-    spelled.write.options(**_DIALECT).csv(path)
+    spelled.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def _is_row_per_line(spark: SparkSession, path: str) -> bool:

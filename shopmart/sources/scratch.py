@@ -27,6 +27,18 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """Make an empty folder that lasts until the end of the block."""
+    folder = scratch_folder(spark, name)
+    try:
+        yield folder
+    finally:
+        filesystem, location = files.locate(spark, folder)
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into scratch space and read them back.
 
@@ -39,13 +51,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the copy is given up at the end of the block."""
-    folder = scratch_folder(rows.sparkSession, "step")
-    try:
+    with temporary_folder(rows.sparkSession, "step") as folder:
         yield _write_and_read(rows, folder)
-    finally:
-        filesystem, location = files.locate(rows.sparkSession, folder)
-        filesystem.delete(location, True)
-        filesystem.cancelDeleteOnExit(location)
 
 
 def _write_and_read(rows: DataFrame, empty_folder: str) -> DataFrame:

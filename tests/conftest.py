@@ -5,12 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from shopmart.incremental import merge
-from shopmart.operators import combine, skew
 from shopmart.session import build_session
-from shopmart.sources import csv_files
 from shopmart.sources.scratch import CHECKPOINT_DIR
 from tests import shop
+from tests.support import routes_for_large_data
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests run far from UTC.
@@ -45,16 +45,9 @@ def messy(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small tables down the routes that only large ones take."""
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 3)
-    monkeypatch.setattr(combine, "FEW_KEYS_BYTES", 0)
-    monkeypatch.setattr(merge, "REWRITTEN_UP_TO_BYTES", 0)
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with routes_for_large_data(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

@@ -11,10 +11,12 @@ from unittest.mock import patch
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shopmart import sql_definitions
-from shopmart.sources import files
+from shopmart.incremental import merge
+from shopmart.operators import combine, skew
+from shopmart.sources import csv_files, files
 from shopmart.sources.schemas import SCHEMAS
 
 
@@ -65,6 +67,29 @@ def plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+@contextmanager
+def routes_for_large_data(spark: SparkSession) -> Iterator[None]:
+    """Send small tables down the routes that only large ones take."""
+    with (
+        patch.multiple(skew, SMALL_INPUT_BYTES=0, MIN_HOT_ROWS=3),
+        patch.multiple(combine, FEW_KEYS_BYTES=0),
+        patch.multiple(merge, REWRITTEN_UP_TO_BYTES=0),
+        patch.multiple(csv_files, WHOLE_FILE_BYTES=0),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield
+
+
 @contextmanager
 def stopped_at(table: str, commits_allowed: int = 0, just_after: bool = False) -> Iterator[None]:
     """Expect the block to die at a commit to `table`: just before it, or just after."""

@@ -14,7 +14,7 @@ from shopmart.operators.components import component_roots
 from shopmart.operators.pairs import recurring_pairs
 from shopmart.operators.sampling import uniform_sample
 from shopmart.operators.successors import count_successors
-from tests.support import assert_same, in_order, rows
+from tests.support import assert_same, in_order, rows, setting
 
 
 @pytest.fixture
@@ -51,12 +51,9 @@ def test_salted_join_with_hot_keys_on_both_sides(lopsided, partners, as_if_large
 
 
 def test_salted_join_spreads_a_hot_key_over_tasks(spark, lopsided, as_if_large):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
         joined = skew.salted_join(lopsided, spark.range(200).toDF("key"), "key", "left")
         placed = joined.select("key", F.spark_partition_id()).collect()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len({task for key, task in placed if key == 0}) >= 3
 
 

@@ -9,16 +9,15 @@ from shopmart.models import jobs as models
 from shopmart.models.star import MARTS, Star
 from shopmart.plans.dashboards import DASHBOARDS
 from shopmart.reports import jobs as reports
-from tests.support import plan
+from tests.support import plan, setting
 
 KPIS = [report for shown in DASHBOARDS.values() for report in shown]
 
 
 @pytest.fixture
 def star(spark, messy):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield Star.from_raw(spark, messy)
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield Star.from_raw(spark, messy)
 
 
 def operators(frame) -> list[str]:

@@ -13,7 +13,7 @@ from shopmart.sources.feed import parse_event_lines
 from shopmart.sources.raw import read_deliveries, stream_raw
 from shopmart.sources.schemas import SchemaChanged
 from tests import shop
-from tests.support import rows, stopped_at
+from tests.support import rows, setting, stopped_at
 
 COLUMNS = "id long, note string, price float, at timestamp_ntz"
 
@@ -62,15 +62,12 @@ def test_csv_without_a_declared_column_is_refused(spark, tmp_path):
 
 def test_large_csv_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, as_if_large):
     plain = "id,note,price,at\n" + '1,"a,b",1,\n' * 2000
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
         for content, is_split in [(plain + "2,,,\n", True), (plain + '2,"a\nb",,\n', False)]:
             table = read(spark, csv_file(tmp_path, content))
             found = table.selectExpr("id", "spark_partition_id()").collect()
             assert len(found) == 2001
             assert (len({task for _, task in found}) > 1) == is_split
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 @pytest.mark.parametrize("reader", [read_deliveries, stream_raw])
