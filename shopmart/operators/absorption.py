@@ -75,6 +75,9 @@ def _solve(moves: DataFrame, tolerance: float, cycles: int) -> DataFrame | None:
         moves.join(states.selectExpr("state as target", "id as next_id"), "target")
         .join(states, "state")
         .selectExpr("id", "next_id", "count / weight as share")
+        # With a state's edges side by side, each step sums them up before its shuffle.
+        .hint("rebalance", "id")
+        .sortWithinPartitions("id")
     )
     vector = states.selectExpr(
         "id", "weight", "0D as chance", "won / weight as residual_0", "1D as walking_0"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.models.dimensions import PINNED_TODAY
 from shopmart.models.star import Star
-from shopmart.quality import expectations, suite
+from shopmart.quality import expectations, suite, tracking
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +64,8 @@ def check_order_item_count(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str, today: date = PINNED_TODAY) -> DataFrame:
     """Every data test with its failures; on raw tables, a dry run before they are loaded."""
     return suite.report(Star.open(spark, folder, today))
+
+
+def tracking_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the tracker breaks what the web facts assume about its URIs and sessions."""
+    return tracking.audit(Star.open(spark, folder).int_events_uri_parsed)

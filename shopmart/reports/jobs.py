@@ -244,6 +244,11 @@ def kpi_funnel_dropoff(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.funnel_dropoff(Star.open(spark, folder).funnel_hits)
 
 
+def funnel_step_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many seconds into their session the typical and the slow visitor reach each step."""
+    return traffic.funnel_step_times(Star.open(spark, folder).fct_purchase_funnels)
+
+
 def kpi_product_view_ranking(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:
     """The most viewed product numbers, as they are spelt in the URI."""
     return traffic.product_view_ranking(Star.open(spark, folder).page_views, count)

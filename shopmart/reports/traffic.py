@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.functions.dates import date_of_key, day_of, iso_year_week, year_month
+from shopmart.functions.dates import date_of_key, day_of, iso_year_week, quotient, year_month
 from shopmart.functions.measures import ratio
 from shopmart.models import web
 from shopmart.models.vocabulary import FUNNEL_STEP_NUMBERS
 from shopmart.operators.absorption import winning_chances
 from shopmart.operators.combine import union_all
-from shopmart.operators.ranking import top
+from shopmart.operators.ranking import top, with_weight_before
 from shopmart.operators.successors import count_successors
 from shopmart.sources.scratch import materialize
 
@@ -149,6 +149,25 @@ def funnel_dropoff(funnel: DataFrame) -> DataFrame:
     )
 
 
+def funnel_step_times(funnel: DataFrame) -> DataFrame:
+    """Exact quantiles, read off a histogram that has one row per step and second."""
+    seconds = F.col("time_from_session_start_sec")
+    histogram = funnel.groupBy("step_no", seconds).count()
+    ranked = with_weight_before(
+        materialize(histogram), ["step_no"], quotient(seconds, 3600), [seconds], F.col("count")
+    )
+
+    def quantile(percent: int) -> Column:
+        covered = 100 * (F.col("weight_before") + F.col("count"))
+        return F.min(F.when(covered >= percent * F.col("group_weight"), seconds))
+
+    return ranked.groupBy("step_no", web.step_name(F.col("step_no")).alias("step_name")).agg(
+        F.sum("count").alias("visits"),
+        quantile(50).alias("median_sec"),
+        quantile(90).alias("p90_sec"),
+    )
+
+
 def product_view_ranking(page_views: DataFrame, count: int) -> DataFrame:
     """Distinct sessions are costly to count, so that is only done for the `count` winners."""
     viewed = page_views.where(F.col("viewed_product_id") != "")
