@@ -1,10 +1,10 @@
 -- The calendar as of the year 2026.
 select
-    year(d) * 10000 + month(d) * 100 + day(d) as date_key,
+    strftime(d, '%Y%m%d')::int as date_key,
     d::date as date,
-    year(d) as year,
-    month(d) as month,
-    day(d) as day,
+    year(d)::int as year,
+    month(d)::int as month,
+    day(d)::int as day,
     printf('%d-W%02d', isoyear(d), week(d)) as iso_year_week,
     left(d::varchar, 7) as year_month,
     strftime(d, '%A') as day_of_week_en,

@@ -91,12 +91,13 @@ def warehouse_test_run(
 def bi_dashboard_refresh(
     spark: SparkSession, folder: str, output: str | None = None, today: date = PINNED_TODAY
 ) -> DataFrame:
-    """Write the tables of all five dashboards into the warehouse, and list their sizes.
+    """Write the tables of all five dashboards from the stored marts, and list their sizes.
 
-    `folder` is a built warehouse, or raw tables to build one from.
+    `folder` is a built warehouse, or raw tables to build one from. The tables go to `dashboards`
+    under `output`, or else under the warehouse.
     """
     built = _built(spark, folder, output, today)
-    return dashboards.refresh(spark, built, f"{built}/dashboards")
+    return dashboards.refresh(spark, built, f"{output or built}/dashboards")
 
 
 def append_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

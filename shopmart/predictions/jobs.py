@@ -35,21 +35,30 @@ def customer_segments(
 def session_purchase_model(
     spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """For each session from `cutoff` on, the chance at its first event that it will buy."""
+    """For each session from `cutoff` on, the chance at its first event that it will buy.
+
+    `purchased` says whether it then did.
+    """
     return propensity.session_purchase(Star.open(spark, folder).stg_events, cutoff)
 
 
 def repeat_purchase_model(
     spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF, days: int = 180
 ) -> DataFrame:
-    """For each customer as of `cutoff`, the chance of another order within `days`."""
+    """For each customer as of `cutoff`, the chance of another order within `days`.
+
+    `ordered_again` says whether one then came.
+    """
     return propensity.repeat_purchase(Star.open(spark, folder).order_headers, cutoff, days)
 
 
 def product_recommendations(
     spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF, count: int = 10
 ) -> DataFrame:
-    """For each customer as of `cutoff`, the products that they are most likely to buy next."""
+    """For each customer as of `cutoff`, the products that they are most likely to buy next.
+
+    Only catalogue products that the customer had not bought by then are recommended.
+    """
     star = Star.open(spark, folder)
     lines = star.sold_lines(by_user=True)
     early = lines.where(F.col("created_date_key") < date_key(F.lit(cutoff)))

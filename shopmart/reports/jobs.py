@@ -25,7 +25,10 @@ EXAMPLE_REQUEST = adhoc.Request(
 
 
 def kpi_gmv_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines sold and gross merchandise value per month."""
+    """Lines sold and gross merchandise value per month.
+
+    A line belongs to the month in which it was created, which may not be that of its order.
+    """
     return sales.gmv_by_month(Star.open(spark, folder).sold_lines())
 
 
@@ -35,7 +38,11 @@ def kpi_aov_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_profit_by_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales and gross profit by department, category and brand, with all subtotals."""
+    """Sales and gross profit by department, category and brand, with all subtotals.
+
+    `level` runs from 0, the grand total, to 3, a single brand. Products that the catalogue lacks
+    count under null attributes, so every level adds up to the same totals.
+    """
     star = Star.open(spark, folder)
     return sales.profit_by_hierarchy(star.sold_lines(with_units=True), star.dim_products)
 
@@ -53,7 +60,10 @@ def kpi_sales_by_center(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_top_products(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:
-    """The products that sold the most units."""
+    """The products that sold the most units.
+
+    Ties go to the lowest id. A product that the catalogue lacks competes too.
+    """
     star = Star.open(spark, folder)
     return sales.top_products(star.sold_lines(), star.dim_products, count)
 
@@ -79,36 +89,57 @@ def sales_cube(spark: SparkSession, folder: str, output: str | None = None) -> D
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of products that share orders, and how much more often than by chance."""
+    """Pairs of products that share orders, and how much more often than by chance.
+
+    A pair is listed if it is in two orders or more. An order counts once however often it was sent,
+    and so does a product however many units of it the order holds.
+    """
     star = Star.open(spark, folder)
     return sales.bought_together(star.stg_order_items, star.stg_orders)
 
 
 def kpi_new_vs_repeat(spark: SparkSession, folder: str) -> DataFrame:
-    """Each month's orders, split into customers' first orders and repeat orders."""
+    """Each month's orders, split into customers' first orders and repeat orders.
+
+    An order that was sent several times counts once, at its earliest time.
+    """
     return customers.new_vs_repeat(Star.open(spark, folder).order_headers)
 
 
 def kpi_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """The share of each first-order cohort that buys in each later month."""
+    """The share of each first-order cohort that buys in each later month.
+
+    A customer's cohort is the month of their first order, so retention starts at 1.
+    """
     return customers.cohort_retention(Star.open(spark, folder).order_headers)
 
 
 def kpi_ltv(spark: SparkSession, folder: str) -> DataFrame:
-    """Lifetime orders, sales and gross profit of every customer."""
+    """Lifetime orders, sales and gross profit of every customer.
+
+    Orders are counted by distinct id. Profit covers the lines that have both a price and a cost.
+    """
     star = Star.open(spark, folder)
     lines = star.sold_lines(by_user=True, with_units=True)
     return customers.lifetime_value(star.order_headers, lines)
 
 
 def kpi_rfm(spark: SparkSession, folder: str) -> DataFrame:
-    """Every customer's recency, frequency and monetary value, each scored from 1 to 5."""
+    """Every customer's recency, frequency and monetary value, each scored from 1 to 5.
+
+    A score is the fifth of all customers in which the value falls, 5 being the most recent,
+    frequent or valuable. Equal values score alike, so the fifths may be uneven.
+    """
     order_sales = Star.open(spark, folder).order_sales
     return customers.rfm_scores(customers.recency_frequency_monetary(order_sales))
 
 
 def kpi_purchase_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders, buyers and sales by the channel through which the buyer signed up."""
+    """Orders, buyers and sales by the channel through which the buyer signed up.
+
+    Orders are counted by distinct id. Buyers without a known channel are listed as (unknown), so no
+    sale is lost for lack of an account.
+    """
     star = Star.open(spark, folder)
     return customers.purchase_by_channel(star.order_sales, star.user_attributes)
 
@@ -132,7 +163,10 @@ def user_month_summary(spark: SparkSession, folder: str, output: str | None = No
 
 
 def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Every user's buying and browsing side by side."""
+    """Every user's buying and browsing side by side.
+
+    Users without orders or visits show zeros and null times. The unknown user has no row.
+    """
     star = Star.open(spark, folder)
     # The order fact keeps only the day of an order, so its time comes from staging.
     timed_sales = orders.with_line_totals(star.stg_orders, star.stg_order_items)
@@ -140,13 +174,20 @@ def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of user ids that probably belong to one person or household."""
+    """Groups of user ids that probably belong to one person or household.
+
+    Users are linked by an equal email or a shared session, through chains of any length. A group is
+    named by its lowest user id.
+    """
     star = Star.open(spark, folder)
     return customers.linked_accounts(star.raw("users"), star.stg_events)
 
 
 def kpi_dead_stock(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:
-    """The products in stock that sold the fewest units."""
+    """The products in stock that sold the fewest units.
+
+    Among equally slow products, those with the most unsold units come first.
+    """
     star = Star.open(spark, folder)
     return stock.dead_stock(star.fct_inventory_items, star.sold_lines(), count)
 
@@ -175,7 +216,10 @@ def inventory_month_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """Every catalogue product's views, sales and remaining stock side by side."""
+    """Every catalogue product's views, sales and remaining stock side by side.
+
+    A viewed number is read as an id, so /product/007 is a view of product 7.
+    """
     star = Star.open(spark, folder)
     return stock.product_performance(
         star.dim_products, star.page_views, star.sold_lines(), star.fct_inventory_items
@@ -200,7 +244,10 @@ def kpi_center_efficiency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shipping_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines waiting to be shipped at each centre on each day."""
+    """The lines waiting to be shipped at each centre on each day.
+
+    A line that is not cancelled waits from the day it is created up to the day before it ships.
+    """
     star = Star.open(spark, folder)
     lines = star.staged_sold_lines(with_units=True)
     return operations.shipping_backlog(lines, star.stg_order_items)
@@ -218,19 +265,29 @@ def kpi_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Users active in the last 1, 7 and 30 days of every date, and the stickiness."""
+    """Users active in the last 1, 7 and 30 days of every date, and the stickiness.
+
+    Stickiness is the share of the month's users who came that day. Dates without events are listed
+    too.
+    """
     return traffic.rolling_active_users(Star.open(spark, folder).stg_events)
 
 
 def approx_active_users(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store daily user sketches, and estimate weekly and monthly users from them alone."""
+    """Store daily user sketches, and estimate weekly and monthly users from them alone.
+
+    Each traffic source has its own figures. Their standard error is below 1%.
+    """
     sketches = traffic.daily_user_sketches(Star.open(spark, folder).stg_events)
     stored = output_table(spark, output, "daily_user_sketches").replace(sketches)
     return traffic.active_users_from_sketches(stored)
 
 
 def kpi_sessions_cvr(spark: SparkSession, folder: str) -> DataFrame:
-    """Sessions and conversion rate per day, with logged-out visits as a series of their own."""
+    """Sessions and conversion rate per day, with logged-out visits as a series of their own.
+
+    A session converts if it has a purchase event, even one that it later cancels.
+    """
     return traffic.sessions_cvr(Star.open(spark, folder).fct_sessions)
 
 
@@ -240,7 +297,11 @@ def kpi_bounce_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_funnel_dropoff(spark: SparkSession, folder: str) -> DataFrame:
-    """Sessions that reach and that leave at each of the five steps to a purchase."""
+    """Sessions that reach and that leave at each of the five steps to a purchase.
+
+    A session leaves at a step if it never reaches the very next one. Steps can be skipped, so a
+    later step may have more sessions than an earlier one.
+    """
     return traffic.funnel_dropoff(Star.open(spark, folder).funnel_hits)
 
 
@@ -267,17 +328,27 @@ def department_page_views(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_pages(
     spark: SparkSession, folder: str, share: float = 0.002, error: float = 0.001
 ) -> DataFrame:
-    """The pages that take at least `share` of all page views, with estimated counts."""
+    """The pages that take at least `share` of all page views, with estimated counts.
+
+    Counts are off by less than `error` times all views, and no page below `share - error` appears.
+    """
     return traffic.frequent_pages(Star.open(spark, folder).page_views, share, error)
 
 
 def page_purchase_chance(spark: SparkSession, folder: str, tolerance: float = 1e-4) -> DataFrame:
-    """The value of each page: the chance that the way from it ends in a purchase."""
+    """The value of each page: the chance that the way from it ends in a purchase.
+
+    The way follows the moves observed within sessions. Each value is within `tolerance` of the
+    exact solution.
+    """
     return traffic.page_purchase_chance(Star.open(spark, folder).stg_events, tolerance)
 
 
 def bi_adhoc_query(
     spark: SparkSession, folder: str, request: adhoc.Request = EXAMPLE_REQUEST
 ) -> DataFrame:
-    """Answer an analyst's request for measures by dimensions under filters."""
+    """Answer an analyst's request for measures by dimensions under filters.
+
+    `shopmart.reports.adhoc` lists what can be asked for.
+    """
     return adhoc.answer(Star.open(spark, folder), request)

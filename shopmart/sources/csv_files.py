@@ -11,7 +11,7 @@ from shopmart.sources import files
 from shopmart.sources.schemas import SchemaChanged
 
 # Files up to this size are not worth the extra pass that tells whether they can be split.
-WHOLE_FILE_BYTES = 1 << 30
+WHOLE_FILE_BYTES = 256 << 20
 
 _DIALECT = {
     "header": True,

@@ -73,4 +73,6 @@ def _read(spark: SparkSession, folder: str, table: str, schema: T.StructType) ->
     path = parquet_path(folder, table)
     if files.exists(spark, path):
         return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    if not files.exists(spark, csv_path(folder, table)):
+        raise FileNotFoundError(f"neither {path} nor {csv_path(folder, table)} exists")
     return read_csv(spark, csv_path(folder, table), schema)

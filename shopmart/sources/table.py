@@ -150,7 +150,7 @@ class Table:
         version = self._existing()
         if version.changes:
             raise ValueError(f"{self.path} has changes that only `read` applies")
-        return self._located(version.base)
+        return files.absolute(self.spark, self._located(version.base))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped runs, for a retention job to expire."""

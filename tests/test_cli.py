@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -33,3 +35,8 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert set(cli.all_jobs()) <= set(capsys.readouterr().out.split())
+
+
+def test_the_job_list_in_the_docs_is_complete():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(cli.all_jobs())

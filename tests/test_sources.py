@@ -1,5 +1,6 @@
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -77,6 +78,11 @@ def test_parquet_without_a_declared_column_is_refused(spark, tmp_path, reader):
         reader(spark, str(tmp_path), "events")
 
 
+def test_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="orders.csv"):
+        read_deliveries(spark, str(tmp_path), "orders")
+
+
 def test_feed_accepts_only_well_formed_lines(spark):
     broken = [None, "", LINE + ",extra", LINE[2:], LINE.replace("abc", '""')]
     broken += [LINE.replace("5,7,1", ids) for ids in (",7,1", "5,guest,1", f"5,{2**63},1", "5,7,")]
@@ -110,3 +116,11 @@ def test_scratch_copies_lie_in_the_shared_folder_and_are_given_up(spark):
         assert folder.parent == Path(urlparse(shared).path)
         assert copy.count() == 3
     assert not folder.exists()
+
+
+def test_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
+        scratch.scratch_folder(cluster, "step")

@@ -48,6 +48,12 @@ def test_stream_ends_as_if_it_had_seen_everything_at_once(spark, tmp_path, as_if
     assert_as_defined(result, tmp_path, job.__name__)
 
 
+def test_small_funnel_table_is_revised_just_the_same(spark, tmp_path):
+    job = jobs.stream_purchase_funnel
+    result = feed_with_stops(spark, tmp_path, job, STREAMED_TABLES[job])
+    assert_as_defined(result, tmp_path, job.__name__)
+
+
 def test_daily_activity_counts_late_events_once(spark, tmp_path):
     result = feed_with_stops(spark, tmp_path, jobs.stream_dau, "daily_activity")
     # The sketch is exact for so few users.

@@ -10,13 +10,14 @@ from shopmart.models.dimensions import PINNED_TODAY
 from shopmart.models.star import MARTS, STAGING_VIEWS, Star
 from shopmart.plans import dashboards, jobs, warehouse
 from shopmart.quality.suite import DataTestsFailed
+from shopmart.reports import adhoc
 from shopmart.sources.csv_files import write_csv
 from shopmart.sources.raw import csv_path, read_raw
 from shopmart.sources.schemas import EXPORTS, SchemaChanged
 from shopmart.sources.table import Table
 from tests import shop
 from tests.shop import at
-from tests.support import assert_as_defined, plan, rows, stopped_at
+from tests.support import assert_as_defined, assert_same, plan, rows, stopped_at
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +56,12 @@ def test_other_reports_read_the_warehouse_too(spark, messy, built, name):
     assert_as_defined(all_jobs()[name](spark, built), messy, name)
 
 
+def test_ad_hoc_answers_are_the_same_from_stored_marts(spark, messy, built, as_if_large):
+    request = adhoc.Request(["gmv", "page_views"], ["user_type", "category", "is_weekend"])
+    stored, derived = (adhoc.answer(Star.open(spark, each), request) for each in (built, messy))
+    assert_same(stored.collect(), derived.collect())
+
+
 def test_strict_test_run_names_the_failed_tests(spark, built):
     with pytest.raises(DataTestsFailed, match="fct_orders accepted_values status: 2"):
         jobs.warehouse_test_run(spark, built, strict=True)
