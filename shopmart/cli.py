@@ -19,7 +19,8 @@ from shopmart.quality import jobs as quality
 from shopmart.quality.suite import DataTestsFailed
 from shopmart.reports import jobs as reports
 from shopmart.reports.adhoc import Request
-from shopmart.session import build_session
+from shopmart.session import build_session, size_shuffles
+from shopmart.sources import files
 from shopmart.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
@@ -45,8 +46,10 @@ def all_jobs() -> dict[str, Job]:
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     job, master, save, rows = (options.pop(name) for name in ("job", "master", "save", "rows"))
+    spark = build_session(master)
+    size_shuffles(spark, files.total_size(spark, options["folder"]))
     try:
-        result = job(build_session(master), **options)
+        result = job(spark, **options)
     except DataTestsFailed as verdict:
         print(verdict, file=sys.stderr)
         return 1

@@ -18,8 +18,8 @@ from shopmart.sources.table import Table
 
 def merge_sessions(table: Table, events: DataFrame, step: int) -> None:
     """Add staged events to their sessions, however long ago those began."""
-    parts = web.session_parts(web.parsed_events(events))
-    merge(table, parts, web.combine_sessions, web.SESSION_KEY, step)
+    summaries = web.session_summaries(web.parsed_events(events))
+    merge(table, summaries, web.combine_sessions, web.SESSION_KEY, step)
 
 
 def merged_session_fact(table: Table) -> DataFrame:
@@ -37,7 +37,7 @@ def merge_orders(table: Table, headers: DataFrame, lines_with_units: DataFrame,
         "order_id", "sale_price as order_total_sale", "inventory_item_cost as order_total_cost"
     )
     parts = [headers.select("order_id", F.struct(DELIVERY, *columns).alias("header")), amounts]
-    merge(table, union_all(parts), _combine_orders, ["order_id"], step)
+    merge(table, _combine_orders(union_all(parts)), _combine_orders, ["order_id"], step)
 
 
 def merged_order_fact(table: Table) -> DataFrame:

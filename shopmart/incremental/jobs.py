@@ -13,6 +13,7 @@ from shopmart.incremental import accounts, facts, seen_users
 from shopmart.models import dimensions, orders, staging
 from shopmart.models.star import SEEN_USER_TABLES, Star
 from shopmart.operators.combine import union_all
+from shopmart.session import setting
 from shopmart.sources.raw import delivery, delivery_numbers, read_deliveries, read_raw
 from shopmart.sources.schemas import DELIVERY
 from shopmart.sources.scratch import materialized
@@ -98,6 +99,9 @@ def merge_fct_sessions(spark: SparkSession, folder: str, output: str | None = No
     """The session fact over all events, revising only the sessions that a delivery touches."""
     table = output_table(spark, output, "merged_sessions")
     events = staging.events(read_deliveries(spark, folder, "events"))
-    for number in delivery_numbers(events):
-        facts.merge_sessions(table, delivery(events, number), number)
+    # Spark splits a scan by the size of all files, of which a later delivery is a small part.
+    splits = 8 * spark.sparkContext.defaultParallelism
+    with setting(spark, "spark.sql.files.minPartitionNum", str(splits)):
+        for number in delivery_numbers(events):
+            facts.merge_sessions(table, delivery(events, number), number)
     return facts.merged_session_fact(table)

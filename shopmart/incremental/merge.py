@@ -16,28 +16,26 @@ REWRITTEN_UP_TO_BYTES = 32 << 20
 
 def merge(
     table: Table,
-    parts: DataFrame,
+    incoming: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     key: Sequence[str],
     step: int | None = None,
     scope: Sequence[str] | None = None,
 ) -> None:
-    """Make the table what `combine` would give for all parts so far, unless it holds `step`.
+    """Combine `incoming` rows, one per `key`, with the stored ones, unless the table holds `step`.
 
-    `combine` returns one row per `key` and must accept its own result among the parts. The new
-    parts are reduced, combined with the stored rows that they touch, and only those are
-    written. A part touches the rows with its key, or with its values of the key columns in
-    `scope` if that is given. Fails, changing nothing, if the table has another schema.
+    `combine` reduces stored and incoming rows to one per key again. It is given, and the table
+    is written, only what the incoming rows touch: the rows with their key, or with their values
+    of the key columns in `scope`. Fails, changing nothing, if the table has another schema.
     """
     if step is not None and table.has_applied(step):
         return
-    incoming = combine(parts)
     if not table.exists():
         table.replace(incoming, step)
         return
     table.require_schema(incoming)
     if input_bytes(table.history()) <= REWRITTEN_UP_TO_BYTES:
-        table.replace(combine(table.read().select(parts.columns).unionByName(parts)), step)
+        table.replace(combine(table.read().unionByName(incoming)), step)
         return
     with materialized(incoming) as incoming:
         touched = table.read(matching=incoming.select(*(scope or key)))

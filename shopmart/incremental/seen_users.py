@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmart.incremental.merge import merge
-from shopmart.models.dimensions import combine_sightings, sightings
+from shopmart.models.dimensions import seen_users
 from shopmart.sources.raw import delivery, delivery_numbers
 from shopmart.sources.schemas import DELIVERY
 from shopmart.sources.table import Table
@@ -26,11 +26,11 @@ def merge_seen_users(table: Table, activity: DataFrame, step: int | None = None)
     every row that is taken is later than all that is stored.
     """
     if table.exists():
-        table.require_schema(combine_sightings(sightings(activity)))
+        table.require_schema(seen_users(activity))
         # A user's last time only ever grows, so superseded rows cannot raise the mark.
         mark = table.history().selectExpr(f"coalesce(max(last_seen_at), {EARLIEST_MARK})")
         activity = activity.where(F.col("created_at") > mark.scalar())
-    merge(table, sightings(activity), combine_sightings, ["user_id"], step)
+    merge(table, seen_users(activity), _combine, ["user_id"], step)
 
 
 def merge_deliveries(table: Table, activity: DataFrame) -> None:
@@ -66,3 +66,9 @@ def late_rows(activity: DataFrame) -> DataFrame:
             F.count_if("lost").alias("lost_users"),
         )
     )
+
+
+def _combine(seen: DataFrame) -> DataFrame:
+    return seen.groupBy("user_id").agg(
+        F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")
+    )

@@ -54,22 +54,13 @@ def products(staged: DataFrame) -> DataFrame:
     )
 
 
-def sightings(activity: DataFrame) -> DataFrame:
-    """Each event or order that names a user, as both the first and last sight of them."""
-    return activity.where("user_id is not null").selectExpr(
-        "user_id", "created_at as first_seen_at", "created_at as last_seen_at"
-    )
-
-
-def combine_sightings(seen: DataFrame) -> DataFrame:
-    return seen.groupBy("user_id").agg(
-        F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")
-    )
-
-
 def seen_users(activity: DataFrame) -> DataFrame:
     """When each user first and last appears in events or orders."""
-    return combine_sightings(sightings(activity))
+    return (
+        activity.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min("created_at").alias("first_seen_at"), F.max("created_at").alias("last_seen_at"))
+    )
 
 
 def registered_users(accounts: DataFrame) -> DataFrame:

@@ -98,8 +98,8 @@ def page_view_fact(parsed: DataFrame, huge_sessions: Sequence[str] | None = None
     )
 
 
-def session_parts(parsed: DataFrame) -> DataFrame:
-    """Each event as a session of its own, ready to be combined with others or a stored one.
+def session_summaries(parsed: DataFrame) -> DataFrame:
+    """One row per session and user, in a form that can be combined with later summaries.
 
     A picked value travels with the time and id of its event, which settle first and last.
     """
@@ -108,20 +108,22 @@ def session_parts(parsed: DataFrame) -> DataFrame:
         value = F.col(column)
         return F.when(value.isNotNull(), F.struct("created_at", "event_id", value.alias("value")))
 
-    return parsed.select(
-        *SESSION_KEY,
-        F.col("created_at").alias("started_at"),
-        F.col("created_at").alias("ended_at"),
-        F.col("event_id").isNotNull().cast("long").alias("event_count"),
-        F.when(is_page_view(), 1).otherwise(0).cast("long").alias("page_view_count"),
-        *[F.col("event_type").eqNullSafe(kind).alias(f"has_{kind}") for kind in _FLAGGED_TYPES],
-        *[timed(source).alias(name) for name, source in _PICKED_FROM.items()],
+    of_one_event = {
+        "started_at": F.col("created_at"),
+        "ended_at": F.col("created_at"),
+        "event_count": F.lit(1),
+        "page_view_count": F.when(is_page_view(), 1).otherwise(0),
+        **{f"has_{kind}": F.col("event_type").eqNullSafe(kind) for kind in _FLAGGED_TYPES},
+        **{name: timed(source) for name, source in _PICKED_FROM.items()},
+    }
+    return parsed.groupBy(*SESSION_KEY).agg(
+        *[combine(of_one_event[name]).alias(name) for name, combine in _SESSION_FIGURES.items()]
     )
 
 
-def combine_sessions(parts: DataFrame) -> DataFrame:
-    """One row per session and user, in the same form as the parts."""
-    return parts.groupBy(*SESSION_KEY).agg(
+def combine_sessions(summaries: DataFrame) -> DataFrame:
+    """Several summaries of a session as one."""
+    return summaries.groupBy(*SESSION_KEY).agg(
         *[combine(name).alias(name) for name, combine in _SESSION_FIGURES.items()]
     )
 
@@ -140,7 +142,7 @@ def as_session_fact(sessions: DataFrame) -> DataFrame:
 
 def session_fact(parsed: DataFrame) -> DataFrame:
     """One row per session and user, so a visit that logs in midway gives two."""
-    return as_session_fact(combine_sessions(session_parts(parsed)))
+    return as_session_fact(session_summaries(parsed))
 
 
 def step_name(step_no: Column) -> Column:

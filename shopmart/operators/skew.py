@@ -105,7 +105,9 @@ def with_group_values(
     per_hot_key = crowded.groupBy(F.col(key).alias("_key")).agg(
         *[value.alias(name) for name, value in aggregates.items()]
     )
-    joined = crowded.join(F.broadcast(per_hot_key), F.col(key).eqNullSafe(F.col("_key")), "left")
+    # With a plain equality Spark can drop the join if nothing uses its columns.
+    same_key = F.expr(f"{key} {'<=>' if None in hot else '='} _key")
+    joined = crowded.join(F.broadcast(per_hot_key), same_key, "left")
     return rows.where(~is_hot).withColumns(windowed).unionByName(joined.drop("_key"))
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Parquet grows several times over in a shuffle; this much of it still sorts in one task's memory.
+INPUT_BYTES_PER_PARTITION = 64 << 20
+# Beyond this many partitions, keeping track of shuffle blocks costs more than spilling does.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -38,10 +46,31 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def size_shuffles(spark: SparkSession, data_bytes: int) -> None:
+    """Give shuffles enough partitions for this much data, unless their number is configured."""
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        needed = min(data_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(needed, 2 * spark.sparkContext.defaultParallelism))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle can be spread over."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(adaptive or spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -29,6 +29,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    filesystem, location = locate(spark, path)
+    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
+
+
 def mean_file_size(spark: SparkSession, path: str) -> int:
     filesystem, location = locate(spark, path)
     summary = filesystem.getContentSummary(location)

@@ -55,7 +55,7 @@ def revise_funnels(table: Table, hits: DataFrame, step: int) -> None:
     sources = [hits, table.history()] if table.exists() else [hits]
     huge = [session for rows in sources for session in hot_keys(rows, "session_id")]
     funnels = partial(web.funnel_fact, huge_sessions=huge)
-    merge(table, hits, funnels, web.FUNNEL_KEY, step, scope=["session_id"])
+    merge(table, funnels(hits), funnels, web.FUNNEL_KEY, step, scope=["session_id"])
 
 
 def revise_sessions(table: Table, events: DataFrame, step: int) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopmart import sql_definitions
 from shopmart.incremental import merge
 from shopmart.operators import combine, skew
+from shopmart.session import setting
 from shopmart.sources import csv_files, files
 from shopmart.sources.schemas import SCHEMAS
 
@@ -67,16 +68,6 @@ def plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 @contextmanager
 def routes_for_large_data(spark: SparkSession) -> Iterator[None]:
     """Send small tables down the routes that only large ones take."""

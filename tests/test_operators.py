@@ -14,7 +14,8 @@ from shopmart.operators.components import component_roots
 from shopmart.operators.pairs import recurring_pairs
 from shopmart.operators.sampling import uniform_sample
 from shopmart.operators.successors import count_successors
-from tests.support import assert_same, in_order, rows, setting
+from shopmart.session import setting
+from tests.support import assert_same, in_order, rows
 
 
 @pytest.fixture

@@ -9,7 +9,8 @@ from shopmart.models import jobs as models
 from shopmart.models.star import MARTS, Star
 from shopmart.plans.dashboards import DASHBOARDS
 from shopmart.reports import jobs as reports
-from tests.support import plan, setting
+from shopmart.session import setting
+from tests.support import plan
 
 KPIS = [report for shown in DASHBOARDS.values() for report in shown]
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import types as T
 
 from shopmart.plans import jobs
+from shopmart.session import setting
 from shopmart.sources import scratch
 from shopmart.sources.csv_files import read_csv, write_csv
 from shopmart.sources.event_log import EventLog
@@ -14,7 +15,7 @@ from shopmart.sources.feed import parse_event_lines
 from shopmart.sources.raw import read_deliveries, stream_raw
 from shopmart.sources.schemas import SchemaChanged
 from tests import shop
-from tests.support import rows, setting, stopped_at
+from tests.support import rows, stopped_at
 
 COLUMNS = "id long, note string, price float, at timestamp_ntz"
 
