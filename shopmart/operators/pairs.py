@@ -73,6 +73,7 @@ def _sorted_list(column: str) -> Column:
 
 
 def _count_small_baskets(members: DataFrame) -> DataFrame:
+    """Gathers each basket into a list, which is safe because none exceeds the size limit."""
     baskets = members.groupBy("basket").agg(_sorted_list("item").alias("items"))
     pairs = _ordered_pairs(baskets.select("items"), "items", "a", "b")
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("baskets"))
@@ -81,6 +82,10 @@ def _count_small_baskets(members: DataFrame) -> DataFrame:
 def _add_large_baskets(
     counts: DataFrame, members: DataFrame, sizes: DataFrame, block_size: int
 ) -> DataFrame:
+    """Complete the `counts` from small baskets with the `members` of the large ones.
+
+    An item's `holders` are its large baskets, of which there are no more than the size limit.
+    """
     holders = materialize(members.groupBy("item").agg(_sorted_list("basket").alias("holders")))
     overlapping = _pairs_in_overlaps(holders, sizes, block_size).withColumn("baskets", F.lit(0))
     pairs = union_all([counts, overlapping]).groupBy("a", "b").agg(F.sum("baskets").alias("small"))

@@ -1,16 +1,19 @@
-with cells as (
-    select 'stg_users' as model, to_json(v) as cells from stg_users as v
-    union all select 'stg_products', to_json(v) from stg_products as v
-    union all select 'stg_orders', to_json(v) from stg_orders as v
-    union all select 'stg_order_items', to_json(v) from stg_order_items as v
-    union all select 'stg_inventory_items', to_json(v) from stg_inventory_items as v
-    union all select 'stg_distribution_centers', to_json(v) from stg_distribution_centers as v
-    union all select 'stg_events', to_json(v) from stg_events as v
+with counts as (
+    select 'stg_users' as model, count(*) as row_count, count(columns(*)) from stg_users
+    union all by name
+    select 'stg_products' as model, count(*) as row_count, count(columns(*)) from stg_products
+    union all by name
+    select 'stg_orders' as model, count(*) as row_count, count(columns(*)) from stg_orders
+    union all by name
+    select 'stg_order_items' as model, count(*) as row_count, count(columns(*)) from stg_order_items
+    union all by name
+    select 'stg_inventory_items' as model, count(*) as row_count, count(columns(*))
+    from stg_inventory_items
+    union all by name
+    select 'stg_distribution_centers' as model, count(*) as row_count, count(columns(*))
+    from stg_distribution_centers
+    union all by name
+    select 'stg_events' as model, count(*) as row_count, count(columns(*)) from stg_events
 )
-select
-    model,
-    column_name,
-    count(*) as row_count,
-    count(*) filter ((cells ->> column_name) is null) as null_count
-from (select *, unnest(json_keys(cells)) as column_name from cells)
-group by all
+select model, column_name, row_count, row_count - filled as null_count
+from (unpivot counts on columns(* exclude (model, row_count)) into name column_name value filled)

@@ -59,7 +59,7 @@ def profit_by_hierarchy(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Subtotals down the product hierarchy; `level` tells them from null attributes."""
     sold = lines.groupBy("product_id").agg(*sales_measures()).join(products, "product_id", "left")
     # Spark's rollup of no rows has no grand total, so a row of zeros always joins them.
-    zeros = lines.limit(0).agg(*sales_measures())
+    zeros = lines.sparkSession.range(1, numPartitions=1).select([F.lit(0).alias(m) for m in _SALES])
     level = len(HIERARCHY) - F.bit_count(F.grouping_id())
     return (
         union_all([sold, zeros])
