@@ -87,7 +87,8 @@ def merge_fct_orders(spark: SparkSession, folder: str, output: str | None = None
     lines = staging.order_items(read_deliveries(spark, folder, "order_items"))
     units = staging.inventory_items(read_raw(spark, folder, "inventory_items"))
     pending = [n for n in delivery_numbers(headers, lines) if not table.has_applied(n)]
-    costed = orders.with_units(lines.where(F.col(DELIVERY).isin(pending)), units)
+    new_lines = lines.where(F.col(DELIVERY).isin(pending))
+    costed = orders.with_units(new_lines, units, few_lines=table.exists())
     amounts = costed.select("order_id", DELIVERY, "sale_price", "inventory_item_cost")
     with materialized(amounts) as amounts:
         for number in pending:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.dates import date_key, days_between
 from shopmart.functions.measures import total
+from shopmart.operators.combine import having_keys
 from shopmart.operators.skew import hot_keys, salted_join
 
 ORDER_FACT = [
@@ -69,11 +70,14 @@ def headers(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_units(lines: DataFrame, units: DataFrame) -> DataFrame:
+def with_units(lines: DataFrame, units: DataFrame, few_lines: bool = False) -> DataFrame:
     """Add each line's stock unit and the profit on it; all null if the unit is missing.
 
-    Profit uses what this very unit cost, since purchase prices change over time.
+    Profit uses what this very unit cost, since purchase prices change over time. With
+    `few_lines`, as a later delivery brings, only the units that they name are shuffled.
     """
+    if few_lines:
+        units = having_keys(units, lines.select("inventory_item_id").distinct())
     unit = units.selectExpr(
         "inventory_item_id as _unit",
         "inventory_item_id",

@@ -100,8 +100,10 @@ class Star:
         return cls(spark, raw, today, folder, stored)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, today: date | None = None) -> Star:
+    def open(cls, spark: SparkSession, folder: Source, today: date | None = None) -> Star:
         """The models of a built warehouse, or else of a folder of raw tables."""
+        if isinstance(folder, Star):
+            return folder
         if cls.is_built(spark, folder):
             return cls.from_warehouse(spark, folder)
         return cls.from_raw(spark, folder, today)
@@ -263,3 +265,7 @@ class Star:
     @cached_property
     def _huge_sessions(self) -> list[str]:
         return hot_keys(self.stg_events, "session_id")
+
+
+# A folder of raw tables, a warehouse, or models that are already open and can be shared.
+Source = str | Star

@@ -35,7 +35,7 @@ def hot_keys(rows: DataFrame, key: Key) -> list:
     There are fewer of them than twice the number of partitions, however large the data. Finding
     them runs a job over the key, so ask the table and not a join built on it.
     """
-    if rows.isStreaming or input_bytes(rows) < SMALL_INPUT_BYTES:
+    if input_bytes(rows) < SMALL_INPUT_BYTES:
         return []
     most = 2 * shuffle_partitions(rows.sparkSession)
     rate = min(SAMPLE_HITS / MIN_HOT_ROWS, 1.0)
@@ -70,7 +70,8 @@ def salted_join(
 
     The rows of a hot key are salted by the partition that they come from, which a repeated task
     reproduces exactly, and their partners are offered to every salt. `hot` may bring the hot keys
-    of `rows` if they are known. Inner and left joins also take those of the other side.
+    of `rows` if they are known. Inner and left joins also take those of the other side. Filter
+    first: Spark does not push a later filter below the salt.
     """
     if hot_in_other and how not in ("inner", "left"):
         raise ValueError(f"a {how} join cannot spread the keys of its other side")

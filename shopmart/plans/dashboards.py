@@ -6,12 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmart.models.star import Source, Star
 from shopmart.operators.combine import union_all
 from shopmart.reports import jobs as reports
 from shopmart.session import map_concurrently
 from shopmart.sources.table import Table
 
-Report = Callable[[SparkSession, str], DataFrame]
+Report = Callable[[SparkSession, Source], DataFrame]
 
 DASHBOARDS: dict[str, list[Report]] = {
     "sales": [
@@ -54,12 +55,17 @@ DASHBOARDS: dict[str, list[Report]] = {
 
 
 def refresh(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
-    """Replace the table `<output>/<dashboard>/<kpi>` of every report, and list their sizes."""
+    """Replace the table `<output>/<dashboard>/<kpi>` of every report, and list their sizes.
+
+    The marts are opened once, so their files are listed once and all reports see one state.
+    """
+    star = Star.from_warehouse(spark, warehouse)
+    star.create_views()
 
     def write(panel: tuple[str, Report]) -> DataFrame:
         dashboard, report = panel
         table = Table(spark, f"{output}/{dashboard}/{report.__name__}")
-        return table.replace(report(spark, warehouse)).selectExpr(
+        return table.replace(report(spark, star)).selectExpr(
             f"'{dashboard}' as dashboard", f"'{report.__name__}' as kpi", "count(*) as row_count"
         )
 

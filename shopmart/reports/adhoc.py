@@ -7,7 +7,7 @@ results are laid side by side.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -162,15 +162,21 @@ def _aggregate(star: Star, name: str, request: Request) -> DataFrame:
     if missing:
         raise ValueError(f"{measures} come from {name}, which has no {sorted(missing)}")
 
-    rows = star[name].where(fact.rows)
+    def filtered(rows: DataFrame, attributes: Iterable[str]) -> DataFrame:
+        for attribute in attributes:
+            if attribute in request.filters:
+                rows = rows.where(_matches(F.col(attribute), request.filters[attribute]))
+        return rows
+
+    # Spark moves no filter below a salt, so each is applied as soon as its column exists.
+    rows = filtered(star[name].where(fact.rows), fact.attributes)
     for dimension, foreign_key in fact.keys.items():
         columns = [f"{c} as {each}" for each, c in ATTRIBUTES[dimension].items() if each in wanted]
         if columns:
             members = star[dimension].selectExpr(f"{DIMENSIONS[dimension]} as _key", *columns)
             keyed = rows.withColumn("_key", F.expr(foreign_key))
             rows = salted_join(keyed, members, "_key", "left", _hot_members(star, name, dimension))
-    for attribute, allowed in request.filters.items():
-        rows = rows.where(_matches(F.col(attribute), allowed))
+            rows = filtered(rows, ATTRIBUTES[dimension])
     aggregates = [F.expr(fact.measures[measure]).alias(measure) for measure in measures]
     return rows.groupBy(*request.dimensions).agg(*aggregates)
 

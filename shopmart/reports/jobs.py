@@ -1,7 +1,8 @@
 """Jobs that produce one report.
 
 `folder` is a built warehouse, whose stored marts are read, or a folder of raw tables, from
-which only the models that the report needs are derived.
+which only the models that the report needs are derived. Reports that must agree with each other
+can be given one open `Star` instead.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.models import orders
 from shopmart.models.dimensions import PINNED_TODAY
-from shopmart.models.star import Star
+from shopmart.models.star import Source, Star
 from shopmart.reports import adhoc, customers, operations, sales, stock, traffic
 from shopmart.sources.table import output_table
 
@@ -24,7 +25,7 @@ EXAMPLE_REQUEST = adhoc.Request(
 )
 
 
-def kpi_gmv_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_gmv_by_month(spark: SparkSession, folder: Source) -> DataFrame:
     """Lines sold and gross merchandise value per month.
 
     A line belongs to the month in which it was created, which may not be that of its order.
@@ -32,12 +33,12 @@ def kpi_gmv_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return sales.gmv_by_month(Star.open(spark, folder).sold_lines())
 
 
-def kpi_aov_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_aov_by_month(spark: SparkSession, folder: Source) -> DataFrame:
     """Average order value per month; an order without lines is worth 0."""
     return sales.aov_by_month(Star.open(spark, folder).order_sales)
 
 
-def kpi_profit_by_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_profit_by_hierarchy(spark: SparkSession, folder: Source) -> DataFrame:
     """Sales and gross profit by department, category and brand, with all subtotals.
 
     `level` runs from 0, the grand total, to 3, a single brand. Products that the catalogue lacks
@@ -47,19 +48,19 @@ def kpi_profit_by_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     return sales.profit_by_hierarchy(star.sold_lines(with_units=True), star.dim_products)
 
 
-def kpi_discount_rate(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_discount_rate(spark: SparkSession, folder: Source) -> DataFrame:
     """How far selling prices lie below catalogue prices, per category."""
     star = Star.open(spark, folder)
     return sales.discount_rate(star.sold_lines(), star.dim_products)
 
 
-def kpi_sales_by_center(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_sales_by_center(spark: SparkSession, folder: Source) -> DataFrame:
     """Sales and gross profit of the centre that held each sold unit."""
     star = Star.open(spark, folder)
     return sales.sales_by_center(star.sold_lines(with_units=True), star.dim_distribution_centers)
 
 
-def kpi_top_products(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:
+def kpi_top_products(spark: SparkSession, folder: Source, count: int = 100) -> DataFrame:
     """The products that sold the most units.
 
     Ties go to the lowest id. A product that the catalogue lacks competes too.
@@ -68,19 +69,19 @@ def kpi_top_products(spark: SparkSession, folder: str, count: int = 100) -> Data
     return sales.top_products(star.sold_lines(), star.dim_products, count)
 
 
-def kpi_purchase_vs_orders(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_purchase_vs_orders(spark: SparkSession, folder: Source) -> DataFrame:
     """Purchase events beside orders for each day, to watch how far tracking is from the books."""
     star = Star.open(spark, folder)
     return sales.purchases_against_orders(star.stg_events, star.stg_orders)
 
 
-def sales_calendar(spark: SparkSession, folder: str, today: date = PINNED_TODAY) -> DataFrame:
+def sales_calendar(spark: SparkSession, folder: Source, today: date = PINNED_TODAY) -> DataFrame:
     """Sales on every day of the calendar, to compare weekdays, weekends and ISO weeks."""
     star = Star.open(spark, folder, today)
     return sales.sales_by_calendar_day(star.sold_lines(), star.dim_date)
 
 
-def sales_cube(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def sales_cube(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Store sales, profit and buyers for every mix of month, country, department and centre."""
     star = Star.open(spark, folder)
     lines = star.sold_lines(by_user=True, with_units=True)
@@ -88,7 +89,7 @@ def sales_cube(spark: SparkSession, folder: str, output: str | None = None) -> D
     return output_table(spark, output, "sales_cube").replace(cube)
 
 
-def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, folder: Source) -> DataFrame:
     """Pairs of products that share orders, and how much more often than by chance.
 
     A pair is listed if it is in two orders or more. An order counts once however often it was sent,
@@ -98,7 +99,7 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return sales.bought_together(star.stg_order_items, star.stg_orders)
 
 
-def kpi_new_vs_repeat(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_new_vs_repeat(spark: SparkSession, folder: Source) -> DataFrame:
     """Each month's orders, split into customers' first orders and repeat orders.
 
     An order that was sent several times counts once, at its earliest time.
@@ -106,7 +107,7 @@ def kpi_new_vs_repeat(spark: SparkSession, folder: str) -> DataFrame:
     return customers.new_vs_repeat(Star.open(spark, folder).order_headers)
 
 
-def kpi_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_cohort_retention(spark: SparkSession, folder: Source) -> DataFrame:
     """The share of each first-order cohort that buys in each later month.
 
     A customer's cohort is the month of their first order, so retention starts at 1.
@@ -114,7 +115,7 @@ def kpi_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.cohort_retention(Star.open(spark, folder).order_headers)
 
 
-def kpi_ltv(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_ltv(spark: SparkSession, folder: Source) -> DataFrame:
     """Lifetime orders, sales and gross profit of every customer.
 
     Orders are counted by distinct id. Profit covers the lines that have both a price and a cost.
@@ -124,7 +125,7 @@ def kpi_ltv(spark: SparkSession, folder: str) -> DataFrame:
     return customers.lifetime_value(star.order_headers, lines)
 
 
-def kpi_rfm(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_rfm(spark: SparkSession, folder: Source) -> DataFrame:
     """Every customer's recency, frequency and monetary value, each scored from 1 to 5.
 
     A score is the fifth of all customers in which the value falls, 5 being the most recent,
@@ -134,7 +135,7 @@ def kpi_rfm(spark: SparkSession, folder: str) -> DataFrame:
     return customers.rfm_scores(customers.recency_frequency_monetary(order_sales))
 
 
-def kpi_purchase_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_purchase_by_channel(spark: SparkSession, folder: Source) -> DataFrame:
     """Orders, buyers and sales by the channel through which the buyer signed up.
 
     Orders are counted by distinct id. Buyers without a known channel are listed as (unknown), so no
@@ -144,7 +145,7 @@ def kpi_purchase_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     return customers.purchase_by_channel(star.order_sales, star.user_attributes)
 
 
-def kpi_user_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_user_type_mix(spark: SparkSession, folder: Source) -> DataFrame:
     """How much of each fact belongs to registered, inferred and unknown users."""
     star = Star.open(spark, folder)
     facts = {
@@ -156,13 +157,13 @@ def kpi_user_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     return customers.user_type_mix(star.user_attributes, facts)
 
 
-def user_month_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def user_month_summary(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Store each customer's orders, sales and profit per month, with sales to date."""
     summary = customers.user_month_summary(Star.open(spark, folder).fct_orders)
     return output_table(spark, output, "user_month_summary").replace(summary)
 
 
-def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
+def customer_profile(spark: SparkSession, folder: Source) -> DataFrame:
     """Every user's buying and browsing side by side.
 
     Users without orders or visits show zeros and null times. The unknown user has no row.
@@ -173,7 +174,7 @@ def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_profile(star.user_attributes, timed_sales, star.fct_sessions)
 
 
-def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def linked_accounts(spark: SparkSession, folder: Source) -> DataFrame:
     """Groups of user ids that probably belong to one person or household.
 
     Users are linked by an equal email or a shared session, through chains of any length. A group is
@@ -183,7 +184,7 @@ def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return customers.linked_accounts(star.raw("users"), star.stg_events)
 
 
-def kpi_dead_stock(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:
+def kpi_dead_stock(spark: SparkSession, folder: Source, count: int = 100) -> DataFrame:
     """The products in stock that sold the fewest units.
 
     Among equally slow products, those with the most unsold units come first.
@@ -192,30 +193,30 @@ def kpi_dead_stock(spark: SparkSession, folder: str, count: int = 100) -> DataFr
     return stock.dead_stock(star.fct_inventory_items, star.sold_lines(), count)
 
 
-def kpi_stock_age(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_stock_age(spark: SparkSession, folder: Source) -> DataFrame:
     """How long sold and unsold units stay in stock, per category."""
     star = Star.open(spark, folder)
     return stock.stock_age(star.fct_inventory_items, star.dim_products)
 
 
-def kpi_unsold_units(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_unsold_units(spark: SparkSession, folder: Source) -> DataFrame:
     """Number and cost of the unsold units in each centre."""
     star = Star.open(spark, folder)
     return stock.unsold_units(star.fct_inventory_items, star.dim_distribution_centers)
 
 
-def kpi_inventory_turnover(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_inventory_turnover(spark: SparkSession, folder: Source) -> DataFrame:
     """Cost of the units sold against cost of the units still held, per category."""
     star = Star.open(spark, folder)
     return stock.inventory_turnover(star.fct_inventory_items, star.dim_products)
 
 
-def inventory_month_end(spark: SparkSession, folder: str) -> DataFrame:
+def inventory_month_end(spark: SparkSession, folder: Source) -> DataFrame:
     """Each centre's stock on hand, its value and its mean age at every month end."""
     return stock.stock_at_month_ends(Star.open(spark, folder).fct_inventory_items)
 
 
-def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+def product_performance(spark: SparkSession, folder: Source) -> DataFrame:
     """Every catalogue product's views, sales and remaining stock side by side.
 
     A viewed number is read as an id, so /product/007 is a view of product 7.
@@ -226,24 +227,24 @@ def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def kpi_cancel_return_rate(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_cancel_return_rate(spark: SparkSession, folder: Source) -> DataFrame:
     """The share of each month's orders that were cancelled or returned."""
     return operations.cancel_return_rate(Star.open(spark, folder).order_headers)
 
 
-def kpi_delivery_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_delivery_lead_time(spark: SparkSession, folder: Source) -> DataFrame:
     """Mean calendar days from order to shipping and to delivery, per month."""
     return operations.delivery_lead_time(Star.open(spark, folder).order_headers)
 
 
-def kpi_center_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_center_efficiency(spark: SparkSession, folder: Source) -> DataFrame:
     """How much of its demand each centre has shipped, and how fast."""
     star = Star.open(spark, folder)
     lines = star.sold_lines(with_units=True)
     return operations.center_efficiency(lines, star.dim_distribution_centers)
 
 
-def shipping_backlog(spark: SparkSession, folder: str) -> DataFrame:
+def shipping_backlog(spark: SparkSession, folder: Source) -> DataFrame:
     """The lines waiting to be shipped at each centre on each day.
 
     A line that is not cancelled waits from the day it is created up to the day before it ships.
@@ -253,18 +254,18 @@ def shipping_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return operations.shipping_backlog(lines, star.stg_order_items)
 
 
-def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_lead_time_quantiles(spark: SparkSession, folder: Source) -> DataFrame:
     """Estimated median and tail of the hours to delivery, per centre."""
     lines = Star.open(spark, folder).staged_sold_lines(with_units=True)
     return operations.lead_time_quantiles(lines)
 
 
-def kpi_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_active_users(spark: SparkSession, folder: Source) -> DataFrame:
     """Exact numbers of logged-in users per day, ISO week and month."""
     return traffic.active_users(Star.open(spark, folder).stg_events)
 
 
-def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, folder: Source) -> DataFrame:
     """Users active in the last 1, 7 and 30 days of every date, and the stickiness.
 
     Stickiness is the share of the month's users who came that day. Dates without events are listed
@@ -273,7 +274,9 @@ def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.rolling_active_users(Star.open(spark, folder).stg_events)
 
 
-def approx_active_users(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def approx_active_users(
+    spark: SparkSession, folder: Source, output: str | None = None
+) -> DataFrame:
     """Store daily user sketches, and estimate weekly and monthly users from them alone.
 
     Each traffic source has its own figures. Their standard error is below 1%.
@@ -283,7 +286,7 @@ def approx_active_users(spark: SparkSession, folder: str, output: str | None = N
     return traffic.active_users_from_sketches(stored)
 
 
-def kpi_sessions_cvr(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_sessions_cvr(spark: SparkSession, folder: Source) -> DataFrame:
     """Sessions and conversion rate per day, with logged-out visits as a series of their own.
 
     A session converts if it has a purchase event, even one that it later cancels.
@@ -291,12 +294,12 @@ def kpi_sessions_cvr(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.sessions_cvr(Star.open(spark, folder).fct_sessions)
 
 
-def kpi_bounce_rate(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_bounce_rate(spark: SparkSession, folder: Source) -> DataFrame:
     """The share of sessions with exactly one page view, per traffic source."""
     return traffic.bounce_rate(Star.open(spark, folder).fct_sessions)
 
 
-def kpi_funnel_dropoff(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_funnel_dropoff(spark: SparkSession, folder: Source) -> DataFrame:
     """Sessions that reach and that leave at each of the five steps to a purchase.
 
     A session leaves at a step if it never reaches the very next one. Steps can be skipped, so a
@@ -305,28 +308,28 @@ def kpi_funnel_dropoff(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.funnel_dropoff(Star.open(spark, folder).funnel_hits)
 
 
-def funnel_step_times(spark: SparkSession, folder: str) -> DataFrame:
+def funnel_step_times(spark: SparkSession, folder: Source) -> DataFrame:
     """How many seconds into their session the typical and the slow visitor reach each step."""
     return traffic.funnel_step_times(Star.open(spark, folder).fct_purchase_funnels)
 
 
-def kpi_product_view_ranking(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:
+def kpi_product_view_ranking(spark: SparkSession, folder: Source, count: int = 100) -> DataFrame:
     """The most viewed product numbers, as they are spelt in the URI."""
     return traffic.product_view_ranking(Star.open(spark, folder).page_views, count)
 
 
-def kpi_landing_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_landing_exit_pages(spark: SparkSession, folder: Source) -> DataFrame:
     """How often each page is viewed, starts a session and ends one."""
     return traffic.landing_exit_pages(Star.open(spark, folder).fct_pageviews)
 
 
-def department_page_views(spark: SparkSession, folder: str) -> DataFrame:
+def department_page_views(spark: SparkSession, folder: Source) -> DataFrame:
     """Views, sessions and users of each department, category and brand page."""
     return traffic.department_page_views(Star.open(spark, folder).page_views)
 
 
 def approx_frequent_pages(
-    spark: SparkSession, folder: str, share: float = 0.002, error: float = 0.001
+    spark: SparkSession, folder: Source, share: float = 0.002, error: float = 0.001
 ) -> DataFrame:
     """The pages that take at least `share` of all page views, with estimated counts.
 
@@ -335,7 +338,7 @@ def approx_frequent_pages(
     return traffic.frequent_pages(Star.open(spark, folder).page_views, share, error)
 
 
-def page_purchase_chance(spark: SparkSession, folder: str, tolerance: float = 1e-4) -> DataFrame:
+def page_purchase_chance(spark: SparkSession, folder: Source, tolerance: float = 1e-4) -> DataFrame:
     """The value of each page: the chance that the way from it ends in a purchase.
 
     The way follows the moves observed within sessions. Each value is within `tolerance` of the
@@ -345,7 +348,7 @@ def page_purchase_chance(spark: SparkSession, folder: str, tolerance: float = 1e
 
 
 def bi_adhoc_query(
-    spark: SparkSession, folder: str, request: adhoc.Request = EXAMPLE_REQUEST
+    spark: SparkSession, folder: Source, request: adhoc.Request = EXAMPLE_REQUEST
 ) -> DataFrame:
     """Answer an analyst's request for measures by dimensions under filters.
 

@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmart.models import dimensions, orders, staging, web
+from shopmart.models import dimensions, staging, web
 from shopmart.reports import traffic
 from shopmart.sources.feed import parse_event_lines
 from shopmart.sources.raw import read_raw, stream_raw
@@ -94,8 +94,8 @@ def stream_daily_sales(
     lines = staging.order_items(stream_raw(spark, folder, "order_items"))
     units = staging.inventory_items(read_raw(spark, folder, "inventory_items"))
     headers = staging.orders(stream_raw(spark, folder, "orders"))
-    parts = sales.order_parts(headers, orders.with_units(lines, units))
-    run_stream(parts, table, partial(sales.add_sales, arrivals=arrivals), every)
+    add_sales = partial(sales.add_sales, arrivals=arrivals, units=units)
+    run_stream(sales.order_parts(headers, lines), table, add_sales, every)
     return table.read()
 
 

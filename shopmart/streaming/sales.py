@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.dates import day_of
 from shopmart.functions.measures import total
+from shopmart.models.orders import with_units
 from shopmart.operators.combine import union_all
 from shopmart.sources.table import Table
 
@@ -19,17 +20,19 @@ CELL = ["date", "product_distribution_center_id"]
 FIGURES = ["line_count", "gmv", "gross_profit"]
 
 
-def order_parts(orders: DataFrame, lines_with_units: DataFrame) -> DataFrame:
+def order_parts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Both streams as one; a row without a date is an order header."""
-    lines = lines_with_units.withColumn("date", day_of("created_at"))
-    amounts = lines.select("order_id", *CELL, "sale_price", "gross_profit")
-    return union_all([amounts, orders.select("order_id")])
+    day = day_of("created_at").alias("date")
+    priced = lines.select("order_id", day, "inventory_item_id", "sale_price")
+    return union_all([priced, orders.select("order_id")])
 
 
-def add_sales(daily: Table, parts: DataFrame, step: int, arrivals: Table) -> None:
+def add_sales(daily: Table, parts: DataFrame, step: int, arrivals: Table, units: DataFrame) -> None:
     """Record a micro-batch of `order_parts`, and add the sales it completes to `daily`."""
     if not arrivals.has_applied(step):
-        summed = parts.groupBy("order_id", *CELL).agg(
+        lines = with_units(parts.where("date is not null"), units, few_lines=arrivals.exists())
+        both = union_all([lines, parts.where("date is null")])
+        summed = both.groupBy("order_id", *CELL).agg(
             F.count(F.lit(1)).alias("line_count"),
             total("sale_price").alias("gmv"),
             total("gross_profit").alias("gross_profit"),

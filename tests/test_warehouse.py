@@ -87,11 +87,16 @@ def test_late_user_reaches_the_facts_but_needs_a_full_refresh_for_the_dimension(
     assert rows(users, "user_id", "last_seen_at") == [*merged, (3, at(days=-365))]
 
 
-def test_large_facts_are_partitioned_by_date(spark, messy, tmp_path, monkeypatch):
+def test_large_facts_are_partitioned_by_date(spark, messy, tmp_path, monkeypatch, as_if_large):
     monkeypatch.setattr(warehouse, "PARTITIONED_FROM_BYTES", 0)
-    lines = warehouse.build(spark, messy, str(tmp_path)).fct_order_items
-    assert_as_defined(lines, messy, "fct_order_items")
-    assert "PartitionFilters" in plan(lines.where("created_date_key = 20240101"))
+    star = warehouse.build(spark, messy, str(tmp_path))
+    assert_as_defined(star.fct_order_items, messy, "fct_order_items")
+    assert "PartitionFilters" in plan(star.fct_order_items.where("created_date_key = 20240101"))
+
+    request = adhoc.Request(["orders"], ["country"], {"year": 2023, "status": "Complete"})
+    answer = plan(adhoc.answer(star, request))
+    assert "dynamicpruningexpression(created_date_key" in answer
+    assert "EqualTo(status,Complete)" in answer
 
 
 def test_published_marts_are_visible_to_other_sessions(spark, messy, built):
