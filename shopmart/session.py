@@ -18,7 +18,7 @@ INPUT_BYTES_PER_PARTITION = 64 << 20
 # Beyond this many partitions, keeping track of shuffle blocks costs more than spilling does.
 MAX_SHUFFLE_PARTITIONS = 100_000
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -62,15 +62,15 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 def size_shuffles(spark: SparkSession, data_bytes: int) -> None:
     """Give shuffles enough partitions for this much data, unless their number is configured."""
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         needed = min(data_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, max(needed, 2 * spark.sparkContext.defaultParallelism))
+        spark.conf.set(SHUFFLE_PARTITIONS, max(needed, 2 * spark.sparkContext.defaultParallelism))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle can be spread over."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get(_SHUFFLE_PARTITIONS))
+    return int(adaptive or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def input_bytes(rows: DataFrame) -> int:

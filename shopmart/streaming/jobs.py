@@ -19,6 +19,9 @@ from shopmart.sources.table import Table, output_table
 from shopmart.streaming import events, sales
 from shopmart.streaming.runner import run_stream
 
+# State with one row per day needs few stores, however many events are summed up into it.
+DAILY_STATE_PARTITIONS = 8
+
 
 def stream_event_ingest(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
@@ -61,7 +64,7 @@ def stream_dau(
     """Exact event counts and estimated active users per day."""
     table = output_table(spark, output, "daily_activity")
     daily = traffic.daily_activity(stream_raw(spark, folder, "events"))
-    run_stream(daily, table, partial(_store_updates, key="date"), every)
+    run_stream(daily, table, partial(_store_updates, key="date"), every, DAILY_STATE_PARTITIONS)
     return table.read()
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
+from shopmart.session import SHUFFLE_PARTITIONS, setting
 from shopmart.sources.table import Table
 
 
@@ -14,20 +16,25 @@ def run_stream(
     table: Table,
     apply_batch: Callable[[Table, DataFrame, int], None],
     every: str | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Call `apply_batch(table, batch, step)` for each micro-batch of `rows`.
 
     Without `every` this takes what has arrived since the last run and returns; with an interval
     such as "1 minute" it goes on until it is stopped. The checkpoint lies in the table's folder.
     After a stop Spark repeats the last micro-batch under the same step, which `apply_batch`
-    must skip if the table already holds it.
+    must skip if the table already holds it. `partitions` overrides the session's number of
+    shuffle partitions, each of which gets a state store.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(lambda batch, step: apply_batch(table, batch, step))
         .option("checkpointLocation", f"{table.path}/checkpoint")
         .trigger(**trigger)
-        .start()
     )
+    # A stream keeps the settings that it started with.
+    spark = rows.sparkSession
+    with setting(spark, SHUFFLE_PARTITIONS, str(partitions)) if partitions else nullcontext():
+        query = writer.start()
     query.awaitTermination()
