@@ -6,17 +6,19 @@ ever removes.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmart.session import setting
 from shopmart.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """Make an empty folder that lasts until the application ends."""
@@ -34,9 +36,7 @@ def temporary_folder(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        filesystem, location = files.locate(spark, folder)
-        filesystem.delete(location, True)
-        filesystem.cancelDeleteOnExit(location)
+        _release(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -55,15 +55,39 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, folder)
 
 
+class Passes:
+    """The state of an iteration: storing a pass gives up the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark, previous = rows.sparkSession, self._folder
+        self._folder = scratch_folder(spark, "pass")
+        stored = _write_and_read(rows, self._folder)
+        if previous:
+            _release(spark, previous)
+        return stored
+
+
 def _write_and_read(rows: DataFrame, empty_folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(empty_folder)
+    # Nothing reads the shuffles behind a stored result again.
+    with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+        rows.write.mode("append").parquet(empty_folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
 
 
+def _release(spark: SparkSession, folder: str) -> None:
+    filesystem, location = files.locate(spark, folder)
+    filesystem.delete(location, True)
+    filesystem.cancelDeleteOnExit(location)
+
+
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder, or else the warehouse folder, which executors must share as well."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    return tempfile.gettempdir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
