@@ -49,15 +49,19 @@ def matching_names(spark: SparkSession, pattern: str, last: int | None = None) -
     return [entries[index].getPath().getName() for index in range(first, count)]
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     filesystem, location = locate(spark, path)
     stream = filesystem.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. Fails if it already exists."""
     filesystem, location = locate(spark, path)
