@@ -6,6 +6,7 @@ import random
 import re
 import string
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shopmart.llm.words import WORD
@@ -48,3 +49,27 @@ def documents(spark, rows, partitions=3):
 
 def with_clashing_columns(table):
     return table.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
+
+
+def embeddings(spark, rows):
+    """A table from (vec_id, vector) rows."""
+    listed = [(n, v.tolist() if isinstance(v, np.ndarray) else v) for n, v in rows]
+    return spark.createDataFrame(listed, "vec_id long, embedding array<float>")
+
+
+def unusable_vectors(length):
+    rest = [1.0] * (length - 1)
+    return [None, [], [0.0] * length, [None, *rest], [np.nan, *rest], [np.inf, *rest], rest]
+
+
+def cosine_matrix(vectors):
+    units = vectors.astype(np.float64) / np.linalg.norm(vectors.astype(np.float64), axis=1)[:, None]
+    return units @ units.T
+
+
+def lowest_reachable(nodes, links):
+    lowest = {node: node for node in nodes}
+    while apart := [(a, b) for a, b in links if lowest[a] != lowest[b]]:
+        for a, b in apart:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    return lowest
