@@ -87,3 +87,13 @@ def whole_groups(batches: Batches, keys: Sequence[str], size: int) -> Iterator[p
             last_key = [column[end - 1] for column in columns]
     if held:
         yield pa.concat_batches(held)
+
+
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Merge the sets of each pair. `root` gives each element the lowest element of its set."""
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+    return root
