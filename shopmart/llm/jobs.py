@@ -2,16 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.llm import substrings
+from shopmart.llm import (
+    boilerplate,
+    context_mixing,
+    embedding_duplicates,
+    importance,
+    mixing,
+    near_duplicates,
+    neighbours,
+    personal_data,
+    pieces,
+    substrings,
+    unigrams,
+    web_pages,
+)
+from shopmart.llm.lattice import Vocabulary
+from shopmart.operators.skew import lookup
+
+# Sources weigh 5, 2 and 1 in turn, and share 150% of all words; no document comes more than twice.
+MIX = {"weights": (5, 2, 1), "budget": 1.5, "epochs": 2}
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that are labelled as good and not as toxic."""
+    labels = read_table(spark, folder, "labels")
+    return labels.where("quality = 1 and toxic is distinct from 1").select("doc_id")
+
+
+def piece_vocabulary(spark: SparkSession, model: str | None = None) -> Vocabulary:
+    """The SentencePiece `model`, by default the one in the folder that TOKENIZER_DIR names."""
+    return pieces.load_vocabulary(spark, model or f"file:{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of its certain personal data, and a list of all spans."""
+
+    def listing(spans: Column | str) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    certain = F.filter("spans", lambda span: span["certain"])
+    return personal_data.find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *[count_of(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        F.sha2(listing(certain), 256).alias("base_sha256"),
+        listing("spans").alias("spans"),
+    )
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words lie in a run of 20 seen before, and a digest of the others."""
     cleaned = substrings.remove_repeats(read_table(spark, folder, "documents"), window=20)
@@ -19,3 +71,79 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log10 probability by context mixing and by the add-one word model.
+
+    One document in seven, chosen by a checksum of its id, is held out of training.
+    """
+    docs = read_table(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    training = docs.where(~held_out)
+    base = unigrams.score(docs, training).dropDuplicates(["key"])
+    return lookup(context_mixing.score(docs, context_mixing.train(training)), base, "key").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        (-F.col("bits") * math.log10(2)).alias("score"),
+        "n_bytes",
+        "bits_per_byte",
+    )
+
+
+def sampled_segmentations(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Two distinct SentencePiece segmentations of each document, each decoded again as a check."""
+    docs = read_table(spark, folder, "documents")
+    return pieces.sample_segmentations(docs, piece_vocabulary(spark, model))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its words the training mix takes, beside its source's target."""
+    turns = mixing.schedule(read_table(spark, folder, "documents"), **MIX)
+    taken = F.sum(F.when(F.col("is_taken"), F.col("size")).otherwise(0))
+    return (
+        turns.groupBy("row", "doc_id", "size", "source_size", "target", "source")
+        .agg(taken.alias("taken"))
+        .select("doc_id", "size", "source_size", "target", "taken", "source")
+    )
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings, among all, of each one whose id is divisible by 50."""
+    embeddings = read_table(spark, folder, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 50 == 0)
+    return neighbours.search(neighbours.build_index(embeddings), queries, count=5)
+
+
+def site_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page, its visible text without the lines that are boilerplate on its host."""
+    stripped = boilerplate.strip_site_lines(
+        read_table(spark, folder, "pages"),
+        site=web_pages.host(F.col("url")),
+        text=web_pages.visible_text(F.col("html")),
+        carry=["page_id"],
+    )
+    return stripped.selectExpr("row.page_id", "site as host", "text", "n_lines", "n_dropped")
+
+
+def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group of near copies on four-word shingles, and whether it is the one kept."""
+    groups = near_duplicates.components(read_table(spark, folder, "documents"), shingle_words=4)
+    return groups.selectExpr(
+        "doc_id", "n_shingles", "component_id", "doc_id <=> component_id as kept"
+    )
+
+
+def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much it resembles the trusted ones, and whether resampling keeps it."""
+    docs = read_table(spark, folder, "documents")
+    return importance.resample(docs, trusted_ids(spark, folder)).drop("key")
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding, its links at a cosine of 0.95, its group, and whether it is the one kept."""
+    return embedding_duplicates.components(read_table(spark, folder, "embeddings"), threshold=0.95)
