@@ -1,13 +1,14 @@
 """Selecting good documents by importance resampling.
 
-Two bag-of-n-grams models are fitted on hashed words and word pairs, one to a trusted target and
-one to the raw corpus. A document's weight is the ratio of its probabilities under them, and the
-Gumbel top-k trick draws documents in proportion to it without replacement. See Xie et al., "Data
-Selection for Language Models via Importance Resampling" (2023).
+Two bag-of-n-grams models are fitted on hashed words, word pairs and word endings, one to a trusted
+target and one to the raw corpus. A document's weight is the ratio of its probabilities under them,
+and the Gumbel top-k trick draws documents in proportion to it without replacement. See Xie et al.,
+"Data Selection for Language Models via Importance Resampling" (2023).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.llm.arrays import Batches, numbers, run_sums
+from shopmart.llm.arrays import Batches, mix, numbers, run_sums
 from shopmart.llm.frames import (
     KEY_TYPE,
     keyed_rows,
@@ -34,6 +35,8 @@ def resample(
     docs: DataFrame,
     target_ids: DataFrame,
     size: int | None = None,
+    min_ratio: float = 0.75,
+    reference_words: int = 256,
     seed: int = 0,
     bucket_bits: int = 20,
     max_target_rows: int = 500_000,
@@ -41,9 +44,10 @@ def resample(
     """For each row: `key`, `doc_id`, `log_weight`, `perturbed`, its `rank` by that, and `kept`.
 
     The target is the documents whose `doc_id` is in `target_ids`. At most `max_target_rows` ids,
-    chosen by hash, are used and broadcast; the raw model covers every whole text. The `size`
-    highest ranks are kept. By default that is as many as there are documents that the target
-    model explains better than the raw one.
+    chosen by hash, are used and broadcast; the raw model covers every whole text. A document's
+    log ratio is scaled to a length of `reference_words`, so that long texts do not take both ends
+    of the ranking. The `size` highest ranks are kept. By default that is as many as there are
+    documents whose words are on average at least `min_ratio` times as likely in the target.
 
     A null text or one without words has no weight and is never kept. Without any target text all
     weights are 1, and the default keeps all other documents. Rows with equal id and text share
@@ -56,14 +60,15 @@ def resample(
         .join(F.broadcast(ids.withColumn("is_target", F.lit(True))), "doc_id", "left")
         .fillna({"is_target": False})
     )
-    weighted = materialize(_log_weights(texts, _fit_log_ratios(texts, 1 << bucket_bits)))
+    log_ratios = _fit_log_ratios(texts, 1 << bucket_bits)
+    weighted = materialize(_log_weights(texts, log_ratios, reference_words))
 
     uniform = (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 12) + 0.5) * 2.0**-52
     candidates = weighted.where("log_weight is not null").groupBy("key").agg(
         F.max("log_weight").alias("log_weight")
     )
     if size is None:
-        size = candidates.where("log_weight >= 0").count()
+        size = candidates.where(F.col("log_weight") >= reference_words * math.log(min_ratio)).count()
     perturbed = candidates.select(
         "key", (F.col("log_weight") - F.log(-F.log(uniform))).alias("perturbed")
     )
@@ -80,8 +85,9 @@ def keep_resampled(docs: DataFrame, target_ids: DataFrame, size: int | None = No
 
 
 def _buckets(block: pa.RecordBatch, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each word and of the pair that it starts, and the offsets of the texts.
+    """The buckets of each word, of the pair that it starts and of its ending; the texts' offsets.
 
+    An ending is the last two bytes, which tell shouting and symbols even on words never seen before.
     The n-grams of target documents fall into a second set of buckets after the first.
     """
     words = Words.of(block["text"])
@@ -89,8 +95,11 @@ def _buckets(block: pa.RecordBatch, buckets: int) -> tuple[np.ndarray, np.ndarra
     pairs = ngram_hashes(singles, 2)
     last = words.offsets[1:][words.counts > 0] - 1
     pairs[last] = ~singles[last]
+    before_last = words.data[np.maximum(words.ends - 2, words.starts)].astype(np.int64)
+    endings = mix(before_last << 8 | words.data[words.ends - 1])
     shift = np.repeat(numbers(block["is_target"]) * buckets, words.counts)
-    return (np.stack([singles, pairs]).view(np.int64) & (buckets - 1)) + shift, words.offsets
+    hashes = np.stack([singles, pairs, endings]).view(np.int64)
+    return (hashes & (buckets - 1)) + shift, words.offsets
 
 
 def _fit_log_ratios(texts: DataFrame, buckets: int) -> np.ndarray:
@@ -113,14 +122,14 @@ def _fit_log_ratios(texts: DataFrame, buckets: int) -> np.ndarray:
     return np.log((observed + PRIOR_COUNT) / (expected + PRIOR_COUNT)).astype(np.float32).ravel()
 
 
-def _log_weights(texts: DataFrame, log_ratios: np.ndarray) -> DataFrame:
+def _log_weights(texts: DataFrame, log_ratios: np.ndarray, reference_words: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(log_ratios)
 
     def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             buckets, offsets = _buckets(block, len(shared.value) // 2)
-            weights = run_sums(shared.value.take(buckets).sum(axis=0), offsets)
-            weights = pa.array(weights, mask=np.diff(offsets) == 0)
+            totals, words = run_sums(shared.value.take(buckets).sum(axis=0), offsets), np.diff(offsets)
+            weights = pa.array(totals * reference_words / np.maximum(words, 1), mask=words == 0)
             yield block.select(["key", "doc_id"]).append_column("log_weight", weights)
 
     return texts.mapInArrow(weigh, f"key {KEY_TYPE}, doc_id long, log_weight double")
