@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.operators.skew import lookup, salted_join
-from shopmart.sources.scratch import materialize
+from shopmart.sources.scratch import Passes, materialize
 
 
 def links_within(members: DataFrame, group: str, node: str) -> DataFrame:
@@ -28,9 +28,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     The lowest nodes themselves get no row.
     """
     ends = [F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")]
-    edges = materialize(edges.select(ends).where("high != low").distinct())
+    passes = Passes()
+    edges = passes.store(edges.select(ends).where("high != low").distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = passes.store(_small_star(_large_star(edges)).distinct())
     return edges.toDF("node", "root")
 
 

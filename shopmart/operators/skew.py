@@ -15,13 +15,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.session import input_bytes, shuffle_partitions
+from shopmart.session import shuffle_partitions
 
 # One column or several. The hot values of several columns are given as their hash.
 Key = str | Sequence[str]
 
-# One task copes with a whole input of this size, or with this many rows of one key.
-SMALL_INPUT_BYTES = 16 << 20
+# One task copes with this many rows of one key.
 MIN_HOT_ROWS = 50_000
 # A key with MIN_HOT_ROWS rows is expected in the sample this often.
 SAMPLE_HITS = 50
@@ -35,8 +34,6 @@ def hot_keys(rows: DataFrame, key: Key) -> list:
     There are fewer of them than twice the number of partitions, however large the data. Finding
     them runs a job over the key, so ask the table and not a join built on it.
     """
-    if input_bytes(rows) < SMALL_INPUT_BYTES:
-        return []
     most = 2 * shuffle_partitions(rows.sparkSession)
     rate = min(SAMPLE_HITS / MIN_HOT_ROWS, 1.0)
     leaders = (

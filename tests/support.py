@@ -72,7 +72,7 @@ def plan(frame: DataFrame) -> str:
 def routes_for_large_data(spark: SparkSession) -> Iterator[None]:
     """Send small tables down the routes that only large ones take."""
     with (
-        patch.multiple(skew, SMALL_INPUT_BYTES=0, MIN_HOT_ROWS=3),
+        patch.multiple(skew, MIN_HOT_ROWS=3),
         patch.multiple(combine, FEW_KEYS_BYTES=0),
         patch.multiple(merge, REWRITTEN_UP_TO_BYTES=0),
         patch.multiple(csv_files, WHOLE_FILE_BYTES=0),
