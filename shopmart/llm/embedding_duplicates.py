@@ -17,16 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.llm.arrays import Batches, lists, numbers, offsets_of, owners, ranges, unite
+from shopmart.llm.frames import bounded_sample
 from shopmart.llm.pruned_graph import expand_range, greedy_search, medoid, robust_prune
-from shopmart.llm.vectors import (
-    bounded_sample,
-    checked_vectors,
-    chunks,
-    cosines,
-    matrix,
-    scaled,
-    unit,
-)
+from shopmart.llm.vectors import checked_vectors, chunks, cosines, matrix, scaled, unit
 from shopmart.operators.components import component_roots
 from shopmart.operators.skew import lookup
 from shopmart.sources.scratch import materialize
@@ -70,8 +63,9 @@ def components(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    sample = unit(scaled(bounded_sample(nodes, "fingerprint", sample_rows, 0)["vector"], length))
-    codebooks = _fit_codebooks(sample, nodes.count() * overlap / SHARD_ROWS, threshold)
+    sample = bounded_sample(nodes, "fingerprint", sample_rows).select("vector").toArrow()
+    shards = nodes.count() * overlap / SHARD_ROWS
+    codebooks = _fit_codebooks(unit(scaled(sample["vector"], length)), shards, threshold)
     partners = _true_partners(nodes, length, threshold, audit_rows)
     while True:
         found = materialize(_search(_shard_graphs(nodes, codebooks, overlap), length, threshold))
@@ -235,7 +229,7 @@ def _adjacency(block: pa.Table) -> np.ndarray:
 
 def _true_partners(nodes: DataFrame, length: int, threshold: float, audit_rows: int) -> DataFrame:
     """For those of a sample of nodes that have any: how many others are in range, by brute force."""
-    sample = bounded_sample(nodes, "fingerprint", audit_rows, 1)
+    sample = bounded_sample(nodes, "fingerprint", audit_rows, seed=1).toArrow()
     ids, directions = numbers(sample["node"]), unit(scaled(sample["vector"], length)).T
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:

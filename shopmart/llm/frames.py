@@ -48,6 +48,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
+def bounded_sample(rows: DataFrame, id_column: str, size: int, seed: int = 0) -> DataFrame:
+    """The `size` rows whose unique id has the lowest hash, or all rows if there are fewer.
+
+    A filter that keeps about twice as many comes first, so the final sort does not grow.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(id_column, F.lit(seed)), 1) * 2.0**-63
+    return rows.where(draw * rows.count() <= 2 * size + 100).orderBy(draw).limit(size)
+
+
 def with_running_totals(
     rows: DataFrame, order: Sequence[Column | str], values: Mapping[str, Column]
 ) -> DataFrame:

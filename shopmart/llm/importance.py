@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shopmart.llm.arrays import Batches, mix, numbers, run_sums
 from shopmart.llm.frames import (
     KEY_TYPE,
+    bounded_sample,
     keyed_rows,
     keyed_texts,
     sum_over_tasks,
@@ -54,7 +55,7 @@ def resample(
     one draw and one rank. A null id is never a target, and other columns are ignored.
     """
     ids = target_ids.select(F.col("doc_id").cast("long")).dropna().distinct()
-    ids = ids.orderBy(F.xxhash64("doc_id")).limit(max_target_rows)
+    ids = materialize(bounded_sample(ids, "doc_id", max_target_rows))
     texts = (
         keyed_texts(docs)
         .join(F.broadcast(ids.withColumn("is_target", F.lit(True))), "doc_id", "left")

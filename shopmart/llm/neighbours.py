@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmart.llm.arrays import Batches, lists, numbers, offsets_of, ranges, run_offsets
-from shopmart.llm.vectors import bounded_sample, checked_vectors, chunks, cosines, scaled, unit
+from shopmart.llm.frames import bounded_sample
+from shopmart.llm.vectors import checked_vectors, chunks, cosines, scaled, unit
 from shopmart.sources.scratch import materialize
 
 BLOCK_ROWS = 8192
@@ -60,7 +61,7 @@ def build_index(embeddings: DataFrame, sample_rows: int = 10_000) -> PartitionIn
     the smallest vector stands for all. Other columns are ignored.
     """
     vectors, length = _distinct_vectors(embeddings)
-    sample = bounded_sample(vectors, "vec_id", sample_rows, seed=0)["vector"]
+    sample = bounded_sample(vectors, "vec_id", sample_rows).toArrow()["vector"]
     sample = np.unique(unit(scaled(sample, length)).astype(np.float32), axis=0)
     parts = min(math.isqrt(vectors.count()), len(sample) // _SAMPLE_ROWS_PER_PART)
     if parts > 1:
@@ -92,7 +93,7 @@ def search(
     """
     router, sizes, length = index.router, index.sizes, len(index.router.weights)
     queries, _ = _distinct_vectors(queries, length)
-    audited = bounded_sample(queries, "vec_id", audit_queries, seed=1)
+    audited = bounded_sample(queries, "vec_id", audit_queries, seed=1).toArrow()
     probes, audited_recall = _calibrate(index, audited, count, recall)
 
     def probed_parts(column: pa.Array) -> pa.Array:

@@ -24,11 +24,6 @@ def checked_vectors(table: DataFrame, length: int | None = None) -> tuple[DataFr
     return table.select(F.col("vec_id").cast("long"), checked.alias("vector")), length
 
 
-def bounded_sample(rows: DataFrame, id_column: str, size: int, seed: int) -> pa.Table:
-    """At most `size` rows, chosen by the hash of their id so that every run takes the same."""
-    return rows.orderBy(F.xxhash64(id_column, F.lit(seed))).limit(size).toArrow()
-
-
 def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return numbers(whole.flatten()).reshape(-1, width)
