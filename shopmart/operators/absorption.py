@@ -1,28 +1,34 @@
 """The chance that a walk along observed transitions ends in a win.
 
 The chances solve x = b + P x, where P holds the shares of moves between states and b the share
-of direct wins. One step of the plain iteration is a join and an aggregation. It crawls when
-walks are long, so every few steps the iterates are combined into the one with the least residual
-(reduced rank extrapolation; Eddy, 1979). Only a small matrix of their inner products leaves the
-cluster.
+of direct wins. One step of the plain iteration is a join and an aggregation, and it crawls when
+walks are long. Two things shorten it. Chains of states with few ways out, as pagination and
+crawlers leave them, are first bridged by repeated doubling. And every few steps the iterates are
+combined into the one with the least residual (reduced rank extrapolation; Eddy, 1979). Only a
+small matrix of their inner products leaves the cluster.
 """
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, count
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.operators.combine import union_all
-from shopmart.operators.components import component_roots
-from shopmart.sources.scratch import materialize
+from shopmart.operators.skew import lookup
+from shopmart.sources.scratch import Passes, materialize
 
 STEPS_PER_CYCLE = 5
-CYCLES_BEFORE_MERGING = 5
-MAX_CYCLES = 2000
-
+# A state is thin if it leads to at most this many other states.
+THIN_TARGETS = 4
+# Doubling ends once no thin state passes more than this share of its walks to thin states.
+THIN_SHARE = 0.75
+
+# The ids of the two ends of a walk.
+_WIN, _LOSS = -1, -2
+_CYCLES_WITHOUT_PROGRESS = 50
 # What each step multiplies by P: the residual, and the share of walks that have not ended yet.
 _ITERATED = ("residual", "walking")
 
@@ -34,65 +40,73 @@ def winning_chances(moves: DataFrame, tolerance: float) -> DataFrame:
     them, as a win if `wins` is true. The moves must come from complete walks, so that each
     target is a state and each state leads to an end.
     """
-    chances = _solve(moves, tolerance, CYCLES_BEFORE_MERGING)
-    if chances is not None:
-        return chances
-
-    # Long runs without a choice, as a crawler leaves them, are what remains slow. All states
-    # of such a run have the chance of the state it leads to, so they can be merged.
-    roots = component_roots(_forced_moves(moves))
-
-    def merged(rows: DataFrame, column: str) -> DataFrame:
-        joined = rows.join(roots.toDF(column, "root"), column, "left")
-        return joined.withColumn(column, F.coalesce("root", column)).drop("root")
-
-    chances = _solve(materialize(merged(merged(moves, "state"), "target")), tolerance, MAX_CYCLES)
-    if chances is None:
-        raise ArithmeticError(f"the chances did not settle within {MAX_CYCLES} cycles")
-    members = roots.join(materialize(chances).toDF("root", "chance"), "root")
-    return union_all([chances, members.selectExpr("node as state", "chance")])
-
+    moves = moves.where("state is distinct from target")
+    totals = moves.groupBy("state").agg(F.sum("count").alias("weight"))
+    states = materialize(totals.withColumn("id", F.monotonically_increasing_id()))
+    edges = _bridge_thin_states(
+        moves.join(states.selectExpr("state as target", "id as next_id"), "target", "left")
+        .join(states, "state")
+        .selectExpr("id", f"ifnull(next_id, if(wins, {_WIN}, {_LOSS})) as next_id", "count as share")
+    )
+    wins = edges.where(F.col("next_id") == _WIN)
+    start = states.join(wins, "id", "left").selectExpr(
+        "id", "weight", "0D as chance", "ifnull(share, 0D) as residual_0", "1D as walking_0"
+    )
+    solved = _iterate(start, edges.where("next_id >= 0"), tolerance)
+    named = solved.join(states.select("id", "state"), "id")
+    return named.selectExpr("state", "least(greatest(chance, 0), 1) as chance")
 
-def _leaving(moves: DataFrame) -> DataFrame:
-    """Staying on a state only delays the outcome, so such moves can be left out."""
-    return moves.where("state is distinct from target")
 
+def _normalized(edges: DataFrame) -> DataFrame:
+    """Shares that add up to 1. Staying on a state only delays the outcome, so that is left out."""
+    summed = edges.where("id != next_id").groupBy("id", "next_id").agg(F.sum("share").alias("share"))
+    totals = summed.groupBy("id").agg(
+        F.sum("share").alias("total"),
+        (F.count_if(F.col("next_id") >= 0) <= THIN_TARGETS).alias("is_thin"),
+    )
+    return lookup(summed, totals, "id").selectExpr("id", "next_id", "share / total as share", "is_thin")
 
-def _forced_moves(moves: DataFrame) -> DataFrame:
-    """The states that were only ever left for one and the same target."""
-    is_forced = F.expr("count(target) = count(*) and min(target) = max(target) as is_forced")
-    ways_out = _leaving(moves).groupBy("state").agg(F.min("target").alias("target"), is_forced)
-    return ways_out.where("is_forced").select("state", "target")
 
+def _bridge_thin_states(edges: DataFrame) -> DataFrame:
+    """Let each thin state move straight to where its thin targets lead, which keeps its chance.
 
-def _solve(moves: DataFrame, tolerance: float, cycles: int) -> DataFrame | None:
-    moves = _leaving(moves)
-    totals = moves.groupBy("state").agg(
-        F.expr("sum(count) as weight"), F.expr("sum(if(wins, count, 0)) as won")
-    )
-    states = materialize(totals.withColumn("id", F.monotonically_increasing_id()))
-    edges = materialize(
-        moves.join(states.selectExpr("state as target", "id as next_id"), "target")
-        .join(states, "state")
-        .selectExpr("id", "next_id", "count / weight as share")
-        # With a state's edges side by side, each step sums them up before its shuffle.
-        .hint("rebalance", "id")
-        .sortWithinPartitions("id")
-    )
-    vector = states.selectExpr(
-        "id", "weight", "0D as chance", "won / weight as residual_0", "1D as walking_0"
-    )
-    for cycle in range(1, cycles + 1):
+    Each pass doubles the reach along a chain. Only thin states gain edges, so those stay few.
+    """
+    passes = Passes()
+    edges = passes.store(_normalized(edges))
+    while True:
+        thin = edges.where("is_thin")
+        onward = thin.selectExpr("id as next_id", "next_id as further_id", "share as further_share")
+        paths = thin.join(onward, "next_id", "left")
+        passed_on = paths.groupBy("id").agg(F.expr("sum(share * further_share) as passed"))
+        if passed_on.where(F.col("passed") > THIN_SHARE).isEmpty():
+            return edges
+        bridged = paths.selectExpr(
+            "id", "ifnull(further_id, next_id) as next_id", "share * ifnull(further_share, 1) as share"
+        )
+        edges = passes.store(edges.where("not is_thin").unionByName(_normalized(bridged)))
+
+
+def _iterate(vector: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
+    passes, mean_walk, least_error, best_cycle = Passes(), np.inf, np.inf, 0
+    for cycle in count(1):
         for step in range(STEPS_PER_CYCLE):
-            vector = materialize(_with_next_power(vector, edges, step))
+            vector = passes.store(_with_next_power(vector, edges, step))
         vector = _extrapolated(vector)
         residual, walking = vector.selectExpr("max(abs(residual_0))", "max(walking_0)").first()
+        if not residual:
+            return vector
         # If at most the share `walking` of the walks from any state outlasts k steps, a walk
         # takes k / (1 - walking) steps at most on average, and each adds at most the residual.
-        if not residual or residual * cycle * STEPS_PER_CYCLE <= tolerance * (1 - walking):
-            named = vector.join(states.select("id", "state"), "id")
-            return named.selectExpr("state", "least(greatest(chance, 0), 1) as chance")
-    return None
+        if walking < 1:
+            mean_walk = min(mean_walk, cycle * STEPS_PER_CYCLE / (1 - walking))
+        error = residual * mean_walk
+        if error <= tolerance:
+            return vector
+        if error < least_error or mean_walk == np.inf:
+            least_error, best_cycle = error, cycle
+        elif cycle - best_cycle >= _CYCLES_WITHOUT_PROGRESS:
+            raise ArithmeticError(f"the chances cannot be brought within {tolerance}")
 
 
 def _with_next_power(vector: DataFrame, edges: DataFrame, power: int) -> DataFrame:
