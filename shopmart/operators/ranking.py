@@ -36,12 +36,12 @@ def first_per_group(
 def first_free_places(taken: DataFrame, group: Sequence[str], count: int) -> DataFrame:
     """For each group, the `count` lowest numbers from 0 that are no `place` of its rows.
 
-    Taken places are folded into 64-bit words. A gap can only begin in the first word, in one
-    with a taken place or in the word after it, so a group's places never meet in one task.
+    Taken places are folded into 64-bit words. The wanted places lie in those words, or in the few
+    after them or at the start, so a group's places never meet in one task.
     """
-    if count > 64:
-        raise ValueError("at most 64 free places can be asked for")
-    marks = "stack(3, 0L, 0L, place div 64, shiftleft(1L, int(place % 64)), place div 64 + 1, 0L)"
+    spare = [f"{n}L, 0L, place div 64 + {n + 1}, 0L" for n in range(-(-count // 64))]
+    cells = ", ".join(["place div 64, shiftleft(1L, int(place % 64))", *spare])
+    marks = f"stack({1 + 2 * len(spare)}, {cells})"
     open_words = (
         taken.selectExpr(*group, f"{marks} as (word, bits)")
         .groupBy(*group, "word")

@@ -6,21 +6,20 @@ of the fit run over a summary and not over every session or customer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.functions.dates import date_of_key
-from shopmart.operators.ranking import first_per_group
 from shopmart.sources.scratch import materialize, materialized
 
-# This many common values of a session attribute get a coefficient of their own. Rarer and
-# unseen ones are predicted like an average session.
-VALUES_PER_ATTRIBUTE = 24
+# Every value of a session attribute gets a coefficient, found by its hash among this many.
+HASHED_FEATURES = 1 << 16
 
 _SESSION_ATTRIBUTES = ["traffic_source", "browser_name", "event_type", "login"]
 _CUSTOMER_ATTRIBUTES = ["order_days", "weeks_silent", "months_known"]
@@ -45,11 +44,8 @@ def session_purchase(events: DataFrame, cutoff: date) -> DataFrame:
         .select("session_id", "first_event.*", "purchased", "label")
     )
     past = sessions.where(is_past).groupBy(*_SESSION_ATTRIBUTES, "label").count()
-    with materialized(past) as examples:
-        chance = _fit(examples, _indicators(examples, _SESSION_ATTRIBUTES))
-    return sessions.where(~is_past).select(
-        "session_id", "purchased", chance.alias("purchase_probability")
-    )
+    judged = _with_chance(sessions.where(~is_past), past, _hashed_attributes)
+    return judged.selectExpr("session_id", "purchased", "chance as purchase_probability")
 
 
 def repeat_purchase(orders: DataFrame, cutoff: date, days: int) -> DataFrame:
@@ -65,12 +61,9 @@ def repeat_purchase(orders: DataFrame, cutoff: date, days: int) -> DataFrame:
         return snapshots.where(F.col("as_of") == F.lit(day))
 
     past = as_of(lately if as_of(year_ago).isEmpty() else year_ago)
-    features = [*map(F.log1p, _CUSTOMER_ATTRIBUTES), F.col("weeks_silent") / 52]
-    with materialized(past.groupBy(*_CUSTOMER_ATTRIBUTES, "label").count()) as examples:
-        chance = _fit(examples, features)
-    return as_of(cutoff).select(
-        "user_id", F.col("label").alias("ordered_again"), chance.alias("repeat_probability")
-    )
+    examples = past.groupBy(*_CUSTOMER_ATTRIBUTES, "label").count()
+    judged = _with_chance(as_of(cutoff), examples, _customer_features)
+    return judged.selectExpr("user_id", "label as ordered_again", "chance as repeat_probability")
 
 
 def _customers_as_of(orders: DataFrame, snapshot_days: Sequence[date], days: int) -> DataFrame:
@@ -98,30 +91,33 @@ def _customers_as_of(orders: DataFrame, snapshot_days: Sequence[date], days: int
     )
 
 
-def _indicators(examples: DataFrame, attributes: Sequence[str]) -> list[Column]:
-    """A 0-or-1 feature for each common value, null included, of each text attribute."""
-    values = examples.unpivot("count", list(attributes), "attribute", "value")
-    counted = values.groupBy("attribute", "value").agg(F.sum("count").alias("count"))
-    order = [F.desc("count"), F.asc("value")]
-    common = first_per_group(counted, ["attribute"], order, VALUES_PER_ATTRIBUTE).collect()
-    return [
-        F.col(row.attribute).eqNullSafe(row.value).cast("double")
-        for row in sorted(common, key=lambda row: (row.attribute, row.rank))
-    ]
-
-
-def _fit(examples: DataFrame, features: Sequence[Column]) -> Column:
-    """The chance of a true `label`, learned from examples that each stand for `count` rows."""
-    outcomes = dict(examples.groupBy("label").agg(F.sum("count")).collect())
-    if len(outcomes) < 2:
-        # Nothing tells the rows apart, which leaves Laplace's rule of succession.
-        return F.lit((outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2))
-    # A standard normal prior on each coefficient keeps rare values near the average.
-    regression = LogisticRegression(
-        weightCol="count", regParam=1 / sum(outcomes.values()), standardization=False
+def _hashed_attributes(sessions: DataFrame) -> DataFrame:
+    """The hasher skips nulls, so a null is given a spelling that no value has."""
+    spelled = {name: F.expr(f"ifnull('=' || {name}, '')") for name in _SESSION_ATTRIBUTES}
+    hasher = FeatureHasher(
+        numFeatures=HASHED_FEATURES, inputCols=_SESSION_ATTRIBUTES, outputCol="features"
     )
-    vectors = array_to_vector(F.array(*features)).alias("features")
-    model = regression.fit(examples.select(vectors, F.col("label").cast("double"), "count"))
-    weights = model.coefficients.toArray().tolist()
-    margin = sum(feature * weight for feature, weight in zip(features, weights, strict=True))
-    return 1 / (1 + F.exp(-margin - model.intercept))
+    return hasher.transform(sessions.withColumns(spelled))
+
+
+def _customer_features(customers: DataFrame) -> DataFrame:
+    features = F.array(*map(F.log1p, _CUSTOMER_ATTRIBUTES), F.col("weeks_silent") / 52)
+    return customers.withColumn("features", array_to_vector(features))
+
+
+def _with_chance(
+    rows: DataFrame, examples: DataFrame, with_features: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the `chance` of a true `label`, learned from examples that each stand for `count` rows."""
+    with materialized(examples) as examples:
+        outcomes = dict(examples.groupBy("label").agg(F.sum("count")).collect())
+        seen = sum(outcomes.values())
+        if len(outcomes) < 2:
+            # Nothing tells the rows apart, which leaves Laplace's rule of succession.
+            return rows.withColumn("chance", F.lit((outcomes.get(True, 0) + 1) / (seen + 2)))
+        # A standard normal prior on each coefficient keeps rare values near the average.
+        regression = LogisticRegression(weightCol="count", regParam=1 / seen, standardization=False)
+        labelled = with_features(examples).select("features", F.col("label").cast("double"), "count")
+        model = regression.fit(labelled)
+    chance = vector_to_array(F.col("probability"))[1]
+    return model.transform(with_features(rows)).withColumn("chance", chance)

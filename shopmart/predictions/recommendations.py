@@ -37,9 +37,10 @@ def recommend(purchases: DataFrame, products: DataFrame, count: int) -> DataFram
     owned = salted_join(owned, favourites, "user_id", "inner", hot_keys(purchases, "user_id"))
     on_own_shelves = owned.where(category.isNull() | (category == F.col("favourite")))
 
+    # Nearly everyone asks for the first places of the whole catalogue.
+    wanted = materialize(first_free_places(on_own_shelves, ["user_id", "shelf"], count))
     candidates = (
-        first_free_places(on_own_shelves, ["user_id", "shelf"], count)
-        .join(shelves, ["shelf", "place"])
+        salted_join(wanted, shelves, ["shelf", "place"], "inner")
         .repartition("user_id")
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"))

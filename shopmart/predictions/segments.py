@@ -9,15 +9,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.session import map_concurrently
 from shopmart.sources.scratch import materialized
 
 # Counts and money are heavy-tailed, so they are compared by their logarithms.
 AXES = ["double(recency_days)", "log1p(frequency)", "log1p(greatest(monetary, 0))"]
 
-# The grid reaches this many standard deviations from the mean. Customers beyond count at its
-# edge, so that an automated account does not win a segment to itself.
-GRID_REACH = 4
 CELLS_PER_DEVIATION = 8
+# K-means can settle in a poor optimum, so the best of this many starts is taken.
+STARTS = 3
 
 
 def with_segments(customers: DataFrame, count: int, seed: int) -> DataFrame:
@@ -46,14 +46,18 @@ def _standardized(customers: DataFrame) -> list[Column]:
 def _centers(
     customers: DataFrame, point: Sequence[Column], count: int, seed: int
 ) -> list[list[float]]:
-    on_grid = [F.least(F.greatest(axis, F.lit(-GRID_REACH)), F.lit(GRID_REACH)) for axis in point]
-    grid = customers.groupBy(*[F.rint(axis * CELLS_PER_DEVIATION) for axis in on_grid]).agg(
-        F.array(*map(F.avg, on_grid)).alias("mean"), F.count(F.lit(1)).alias("weight")
+    grid = customers.groupBy(*[F.rint(axis * CELLS_PER_DEVIATION) for axis in point]).agg(
+        F.array(*map(F.avg, point)).alias("mean"), F.count(F.lit(1)).alias("weight")
     )
     with materialized(grid.select("mean", "weight").sortWithinPartitions("mean")) as cells:
         centers = [cell.mean for cell in cells.take(count + 1)]
         if len(centers) > count:
-            means = KMeans(k=count, seed=seed, weightCol="weight", maxIter=60, tol=0.005)
-            model = means.fit(cells.withColumn("features", array_to_vector("mean")))
-            centers = [center.tolist() for center in model.clusterCenters()]
+            points = cells.withColumn("features", array_to_vector("mean"))
+            starts = [
+                KMeans(k=count, seed=seed + start, weightCol="weight", maxIter=60, tol=0.005)
+                for start in range(STARTS)
+            ]
+            models = map_concurrently(cells.sparkSession, lambda means: means.fit(points), starts)
+            best = min(models, key=lambda model: model.summary.trainingCost)
+            centers = [center.tolist() for center in best.clusterCenters()]
     return sorted(centers, key=lambda center: center[-1]) or [[0.0] * len(point)]

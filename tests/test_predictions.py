@@ -95,6 +95,38 @@ def test_segments_are_tight_and_customers_sit_in_the_nearest(spark, large):
     assert ((points - means[found.segment]) ** 2).sum() <= 0.3 * (points**2).sum()
 
 
+def test_an_outlier_does_not_loosen_the_segments(spark, tmp_path):
+    buyers = [*range(3000), *[0] * 29]
+    orders = [
+        {"order_id": n, "user_id": user, "created_at": at(days=user % 365)}
+        for n, user in enumerate(buyers)
+    ]
+    lines = [{"order_id": n, "sale_price": 20.0 + n * 7 % 61} for n in range(len(buyers))]
+    raw = shop.write(tmp_path, orders=orders, order_items=lines)
+    found = jobs.customer_segments(spark, raw).toPandas()
+    points = np.c_[found.recency_days, np.log1p(found.frequency), np.log1p(found.monetary)]
+    points = (points - points.mean(0)) / points.std(0)
+    means = np.array([points[found.segment == segment].mean(0) for segment in range(5)])
+    assert ((points - means[found.segment]) ** 2).sum() <= 0.3 * (points**2).sum()
+
+
+def test_the_rarest_of_many_browsers_gets_its_own_rate(spark, tmp_path):
+    visits = [(f"browser {n}", visit % 10 == 0) for n in range(24) for visit in range(100)]
+    visits += [("rare", visit % 10 != 0) for visit in range(60)]
+    events = [
+        {"session_id": str(n), "browser": browser, "event_type": kind, "created_at": at(hours=hour)}
+        for n, (browser, buys) in enumerate(visits)
+        for hour, kind in enumerate(["home", "purchase"][: 1 + buys])
+    ]
+    events += [
+        {"session_id": name, "browser": name, "event_type": "home", "created_at": at(days=300)}
+        for name in ("browser 0", "rare")
+    ]
+    judged = jobs.session_purchase_model(spark, shop.write(tmp_path, events=events))
+    chances = dict(rows(judged, "session_id", "purchase_probability"))
+    assert chances == pytest.approx({"browser 0": 0.1, "rare": 0.9}, abs=0.1)
+
+
 def test_identical_customers_share_a_segment(spark, tmp_path):
     raw = shop.write(tmp_path, orders=[{"order_id": n, "user_id": n} for n in (1, 2, 3)])
     assert rows(jobs.customer_segments(spark, raw)) == [(n, 0, 1, 0.0, 0) for n in (1, 2, 3)]
