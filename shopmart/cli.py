@@ -29,6 +29,7 @@ Job = Callable[..., DataFrame]
 _PARSERS = {
     type(None): str,
     date: date.fromisoformat,
+    tuple: lambda text: tuple(text.split(",")),
     Request: lambda text: Request(**json.loads(text)),
 }
 

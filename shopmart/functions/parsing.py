@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _LOCAL_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _OFFSET = r"[+-][0-9]{2}(?::[0-9]{2})?"
 
@@ -42,6 +43,12 @@ def utc_time(text: Column) -> Column:
     )
 
 
+def finite_number(text: Column, data_type: T.DataType) -> Column:
+    """A plain decimal number that does not overflow; a cast alone takes `NaN` and `12f` too."""
+    value = text.try_cast(data_type)
+    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
+
+
 def strict_value(text: Column, data_type: T.DataType) -> Column:
     """`text` as `data_type`, allowing no padding, overflow, fraction or impossible date."""
     if isinstance(data_type, T.TimestampNTZType):

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.incremental.deliveries import arrivals
+from shopmart.incremental.merge import merge
 from shopmart.models.orders import lines_of_orders
 from shopmart.operators.combine import union_all
+from shopmart.operators.ranking import first_per_group
 from shopmart.operators.skew import lookup
-from shopmart.sources.raw import delivery, delivery_numbers
 from shopmart.sources.schemas import DELIVERY
 from shopmart.sources.table import Table
 
@@ -16,10 +18,14 @@ from shopmart.sources.table import Table
 def apply_updates(table: Table, initial: DataFrame, updates: DataFrame) -> None:
     """Overwrite stored accounts with the deliveries not yet applied; no history is kept."""
     if not table.exists():
-        table.replace(initial)
-    for number in delivery_numbers(updates):
-        if not table.has_applied(number):
-            table.upsert(delivery(updates, number).drop(DELIVERY), ["id"], number)
+        table.append(union_all([initial, updates.limit(0)]))
+    for arrival in arrivals(table, updates=updates):
+        merge(table, arrival.rows["updates"], latest_states, ["id"], **arrival.progress)
+
+
+def latest_states(states: DataFrame) -> DataFrame:
+    """Each account as its last delivery has it. The initial state has no delivery number."""
+    return first_per_group(states, ["id"], [F.desc_nulls_last(DELIVERY)]).drop("rank")
 
 
 def country_at_purchase(

@@ -1,7 +1,7 @@
 """The order and session facts, kept by upsert.
 
-Both are stored in a form whose rows can be combined with new ones, and are turned into the
-fact's columns when they are read.
+Beside the fact's columns a stored row has one that starts with `_`. It holds what is needed to
+combine the row with later ones, and the catalog views leave it out.
 """
 
 from __future__ import annotations
@@ -13,20 +13,28 @@ from shopmart.incremental.merge import merge
 from shopmart.models import orders, web
 from shopmart.operators.combine import union_all
 from shopmart.sources.schemas import DELIVERY
-from shopmart.sources.table import Table
+from shopmart.sources.table import Partitioning, Table, by_month
 
+SESSION_PARTITIONS = by_month("started_at")
+ORDER_PARTITIONS = Partitioning("created_date_key", "coalesce(created_date_key div 100, 0)")
+HAS_HEADER = "_header is not null"
 
-def merge_sessions(table: Table, events: DataFrame, step: int) -> None:
+_ORDER_TOTALS = ["order_total_sale", "order_total_cost"]
+
+
+def merge_sessions(table: Table, events: DataFrame, **progress: object) -> None:
     """Add staged events to their sessions, however long ago those began."""
-    summaries = web.session_summaries(web.parsed_events(events))
-    merge(table, summaries, web.combine_sessions, web.SESSION_KEY, step)
+    incoming = _stored_sessions(web.session_summaries(web.parsed_events(events)))
+    merge(table, incoming, _combine_sessions, web.SESSION_KEY, **progress)
 
 
 def merged_session_fact(table: Table) -> DataFrame:
-    return web.as_session_fact(table.read())
+    return table.read().drop("_picked")
 
 
-def merge_orders(table: Table, headers: DataFrame, lines_with_units: DataFrame, step: int) -> None:
+def merge_orders(
+    table: Table, headers: DataFrame, lines_with_units: DataFrame, **progress: object
+) -> None:
     """Apply one delivery: a header replaces an earlier one, and lines add to the totals.
 
     Lines may come before their order; their totals then wait in a row without a header. Of
@@ -36,16 +44,25 @@ def merge_orders(table: Table, headers: DataFrame, lines_with_units: DataFrame,
     amounts = lines_with_units.selectExpr(
         "order_id", "sale_price as order_total_sale", "inventory_item_cost as order_total_cost"
     )
-    parts = [headers.select("order_id", F.struct(DELIVERY, *columns).alias("header")), amounts]
-    merge(table, _combine_orders(union_all(parts)), _combine_orders, ["order_id"], step)
+    parts = [headers.select("order_id", F.struct(DELIVERY, *columns).alias("_header")), amounts]
+    merge(table, _combine_orders(union_all(parts)), _combine_orders, ["order_id"], **progress)
 
 
 def merged_order_fact(table: Table) -> DataFrame:
     """The order fact with one row for each order whose header has arrived."""
-    arrived = table.read().where("header is not null")
-    return orders.as_order_fact(arrived.select("*", "header.*"))
+    return table.read().where(HAS_HEADER).drop("_header")
+
+
+def _stored_sessions(summaries: DataFrame) -> DataFrame:
+    return web.as_session_fact(summaries.withColumn("_picked", F.struct(*web.PICKED_FROM)))
+
+
+def _combine_sessions(stored: DataFrame) -> DataFrame:
+    summaries = stored.drop(*web.PICKED_FROM).select("*", "_picked.*")
+    return _stored_sessions(web.combine_sessions(summaries))
 
 
 def _combine_orders(parts: DataFrame) -> DataFrame:
-    totals = [F.sum(name).alias(name) for name in ("order_total_sale", "order_total_cost")]
-    return parts.groupBy("order_id").agg(F.max("header").alias("header"), *totals)
+    totals = [F.sum(name).alias(name) for name in _ORDER_TOTALS]
+    combined = parts.groupBy("order_id").agg(F.max("_header").alias("_header"), *totals)
+    return orders.as_order_fact(combined.select("*", "_header.*"), also=["_header"])

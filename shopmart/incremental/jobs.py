@@ -1,7 +1,8 @@
 """Jobs that apply the deliveries in a folder of raw tables to tables under `output`.
 
-A job applies, in order, the deliveries that its table does not hold yet, so it can be run
-after every delivery and again after a stop. It returns the table as it then stands.
+A job applies, in order, what its table does not hold yet of each delivery, so it can be run
+whenever files have landed and again after a stop. It returns the table as it then stands. With a
+`database`, a view there follows the table.
 """
 
 from __future__ import annotations
@@ -9,31 +10,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.incremental import accounts, facts, seen_users
+from shopmart.incremental import accounts, facts, history, seen_users
+from shopmart.incremental.deliveries import arrivals
 from shopmart.models import dimensions, orders, staging
 from shopmart.models.star import SEEN_USER_TABLES, Star
 from shopmart.operators.combine import union_all
 from shopmart.session import setting
-from shopmart.sources.raw import delivery, delivery_numbers, read_deliveries, read_raw
+from shopmart.sources.raw import delivery, read_deliveries, read_raw
 from shopmart.sources.schemas import DELIVERY
 from shopmart.sources.scratch import materialized
-from shopmart.sources.table import output_table
+from shopmart.sources.table import by_id_range, output_table
 
 
 def int_users_inferred_in_events(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Users seen in events with their first and last time; late events are not counted."""
-    table = output_table(spark, output, "int_users_inferred_in_events")
+    name = "int_users_inferred_in_events"
+    table = output_table(spark, output, name, seen_users.PARTITIONS, database)
     seen_users.merge_deliveries(table, read_deliveries(spark, folder, "events"))
     return table.read()
 
 
 def int_users_inferred_in_orders(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Users seen in orders with their first and last time; late orders are not counted."""
-    table = output_table(spark, output, "int_users_inferred_in_orders")
+    name = "int_users_inferred_in_orders"
+    table = output_table(spark, output, name, seen_users.PARTITIONS, database)
     seen_users.merge_deliveries(table, staging.orders(read_deliveries(spark, folder, "orders")))
     return table.read()
 
@@ -52,13 +56,15 @@ def late_row_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def dim_users_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def dim_users_refresh(
+    spark: SparkSession, folder: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
     """The user dimension after all account updates, with each user's type at the initial load.
 
     An arriving account promotes an inferred user, and a changed email can demote another.
     """
     star = Star.from_raw(spark, folder)
-    stored = output_table(spark, output, "accounts")
+    stored = output_table(spark, output, "accounts", by_id_range("id"))
     updates = read_deliveries(spark, folder, "user_updates")
     accounts.apply_updates(stored, star.raw("users"), updates)
     named = union_all(star[view].select("user_id") for view in SEEN_USER_TABLES.values())
@@ -67,7 +73,26 @@ def dim_users_refresh(spark: SparkSession, folder: str, output: str | None = Non
         previous = dimensions.users(star.stg_users, seen)
         types = previous.selectExpr("user_id", "user_type as previous_user_type")
         refreshed = current.join(types, "user_id", "left")
-        return output_table(spark, output, "dim_users").replace(refreshed)
+        return output_table(spark, output, "dim_users", database=database).replace(refreshed)
+
+
+def dim_users_history(
+    spark: SparkSession, folder: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Every version of each user, with the deliveries from and up to which it was valid.
+
+    Facts can so be reported by what a user was at the time. A version ends when an attribute or
+    the user's type changes, or when the user leaves the dimension.
+    """
+    table = output_table(spark, output, "dim_users_history", history.PARTITIONS, database)
+    visitors = read_deliveries(spark, folder, "events").select("user_id", DELIVERY)
+    buyers = read_deliveries(spark, folder, "orders").selectExpr(
+        "if(order_id is null, null, user_id) as user_id", DELIVERY
+    )
+    updates = read_deliveries(spark, folder, "user_updates")
+    initial = read_raw(spark, folder, "users")
+    history.apply_deliveries(table, initial, updates, visitors.unionByName(buyers))
+    return table.read()
 
 
 def order_country_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,29 +105,35 @@ def order_country_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def merge_fct_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def merge_fct_orders(
+    spark: SparkSession, folder: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
     """An order fact with one row per order: its latest header and the totals of all its lines."""
-    table = output_table(spark, output, "merged_orders")
+    table = output_table(spark, output, "merged_orders", facts.ORDER_PARTITIONS)
+    if database:
+        table.publish(f"{database}.merged_orders", facts.HAS_HEADER)
     headers = staging.orders(read_deliveries(spark, folder, "orders"))
     lines = staging.order_items(read_deliveries(spark, folder, "order_items"))
     units = staging.inventory_items(read_raw(spark, folder, "inventory_items"))
-    pending = [n for n in delivery_numbers(headers, lines) if not table.has_applied(n)]
-    new_lines = lines.where(F.col(DELIVERY).isin(pending))
-    costed = orders.with_units(new_lines, units, few_lines=table.exists())
-    amounts = costed.select("order_id", DELIVERY, "sale_price", "inventory_item_cost")
-    with materialized(amounts) as amounts:
-        for number in pending:
-            facts.merge_orders(table, delivery(headers, number), delivery(amounts, number), number)
+    if pending := list(arrivals(table, headers=headers, lines=lines)):
+        costed = orders.with_units(union_all(each.rows["lines"] for each in pending), units)
+        amounts = costed.select("order_id", DELIVERY, "sale_price", "inventory_item_cost")
+        with materialized(amounts) as amounts:
+            for each in pending:
+                own_amounts = delivery(amounts, each.number)
+                facts.merge_orders(table, each.rows["headers"], own_amounts, **each.progress)
     return facts.merged_order_fact(table)
 
 
-def merge_fct_sessions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def merge_fct_sessions(
+    spark: SparkSession, folder: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
     """The session fact over all events, revising only the sessions that a delivery touches."""
-    table = output_table(spark, output, "merged_sessions")
+    table = output_table(spark, output, "merged_sessions", facts.SESSION_PARTITIONS, database)
     events = staging.events(read_deliveries(spark, folder, "events"))
     # Spark splits a scan by the size of all files, of which a later delivery is a small part.
     splits = 8 * spark.sparkContext.defaultParallelism
     with setting(spark, "spark.sql.files.minPartitionNum", str(splits)):
-        for number in delivery_numbers(events):
-            facts.merge_sessions(table, delivery(events, number), number)
+        for arrival in arrivals(table, events=events):
+            facts.merge_sessions(table, arrival.rows["events"], **arrival.progress)
     return facts.merged_session_fact(table)

@@ -6,37 +6,26 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from shopmart.session import input_bytes
 from shopmart.sources.scratch import materialized
 from shopmart.sources.table import Table
 
-# Up to this size it is cheaper to write a table anew than to look for the rows to change.
-REWRITTEN_UP_TO_BYTES = 32 << 20
-
 
 def merge(
     table: Table,
     incoming: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     key: Sequence[str],
-    step: int | None = None,
-    scope: Sequence[str] | None = None,
+    **progress: object,
 ) -> None:
-    """Combine `incoming` rows, one per `key`, with the stored ones, unless the table holds `step`.
+    """Replace the stored rows that share a `key` with `incoming` ones by `combine` of both.
 
-    `combine` reduces stored and incoming rows to one per key again. It is given, and the table
-    is written, only what the incoming rows touch: the rows with their key, or with their values
-    of the key columns in `scope`. Fails, changing nothing, if the table has another schema.
+    Only the partitions that hold such rows are rewritten. Creates the table if needed, and
+    fails, changing nothing, if it has another schema.
     """
-    if step is not None and table.has_applied(step):
-        return
     if not table.exists():
-        table.replace(incoming, step)
+        table.append(incoming, **progress)
         return
     table.require_schema(incoming)
-    if input_bytes(table.history()) <= REWRITTEN_UP_TO_BYTES:
-        table.replace(combine(table.read().unionByName(incoming)), step)
-        return
     with materialized(incoming) as incoming:
-        touched = table.read(matching=incoming.select(*(scope or key)))
-        table.upsert(combine(touched.unionByName(incoming)), key, step)
+        keys = incoming.select(*key)
+        table.revise(keys, lambda stored: combine(stored.unionByName(incoming)), **progress)

@@ -6,37 +6,60 @@ The price is that late rows are lost, which `late_rows` measures and a full refr
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmart.incremental.deliveries import DeliveryChanged, arrivals
 from shopmart.incremental.merge import merge
 from shopmart.models.dimensions import seen_users
-from shopmart.sources.raw import delivery, delivery_numbers
 from shopmart.sources.schemas import DELIVERY
-from shopmart.sources.table import Table
+from shopmart.sources.table import Table, by_id_range
+
+PARTITIONS = by_id_range("user_id")
 
 # The mark of a table that has no rows yet.
-EARLIEST_MARK = "timestamp_ntz '1900-01-01'"
+EARLIEST_MARK = datetime(1900, 1, 1)
+
+
+def high_water_mark(table: Table, activity: DataFrame) -> datetime | None:
+    """The latest stored time; None if there is no table. Fails if `activity` would not fit it."""
+    if not table.exists():
+        return None
+    table.require_schema(seen_users(activity))
+    return table.read().agg(F.max("last_seen_at")).first()[0] or EARLIEST_MARK
+
+
+def rows_past(activity: DataFrame, mark: datetime | str | None) -> DataFrame:
+    return activity if mark is None else activity.where(f"created_at > timestamp_ntz '{mark}'")
+
+
+def merge_seen_users(table: Table, taken: DataFrame, **progress: object) -> None:
+    """Insert the new users among the rows `taken` past a mark, and extend the stored ones."""
+    merge(table, seen_users(taken), _combine, ["user_id"], **progress)
 
 
-def merge_seen_users(table: Table, activity: DataFrame, step: int | None = None) -> None:
-    """Create the table from all of `activity`, or merge the rows past its mark into it.
+def merge_delivery(table: Table, activity: DataFrame, number: int, **progress: object) -> None:
+    """Merge a delivery, or a part of it, past the mark that stood when its first part came.
 
-    A new user is inserted with both times. A stored one only gets a new `last_seen_at`, because
-    every row that is taken is later than all that is stored.
+    A part may even come after later deliveries, unless it would have raised their mark.
     """
-    if table.exists():
-        table.require_schema(seen_users(activity))
-        # A user's last time only ever grows, so superseded rows cannot raise the mark.
-        mark = table.history().selectExpr(f"coalesce(max(last_seen_at), {EARLIEST_MARK})")
-        activity = activity.where(F.col("created_at") > mark.scalar())
-    merge(table, seen_users(activity), _combine, ["user_id"], step)
+    marks = dict(table.progress.get("marks", []))
+    later = [marks[each] for each in sorted(marks) if each > number]
+    if later and not rows_past(activity.dropna(subset="user_id"), later[0]).isEmpty():
+        raise DeliveryChanged(f"rows of delivery {number} pass the mark of a later one")
+    if number not in marks:
+        mark = later[0] if later else high_water_mark(table, activity)
+        marks[number] = mark and str(mark)
+    taken = rows_past(activity, marks[number])
+    merge_seen_users(table, taken, marks=list(marks.items()), **progress)
 
 
 def merge_deliveries(table: Table, activity: DataFrame) -> None:
-    """Merge the deliveries in `activity` that the table has not seen, one run for each."""
-    for number in delivery_numbers(activity):
-        merge_seen_users(table, delivery(activity, number), number)
+    """Merge what the table has not seen of the deliveries in `activity`, one run for each."""
+    for arrival in arrivals(table, activity=activity):
+        merge_delivery(table, arrival.rows["activity"], arrival.number, **arrival.progress)
 
 
 def late_rows(activity: DataFrame) -> DataFrame:

@@ -119,6 +119,12 @@ def fct_purchase_funnels(spark: SparkSession, folder: str, output: str | None =
     return _mart(spark, folder, output, "fct_purchase_funnels")
 
 
+def session_first_actions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Beside each row of the session fact, the times of its first cart, purchase and cancel."""
+    actions = web.first_actions(Star.from_raw(spark, folder).int_events_uri_parsed)
+    return output_table(spark, output, "session_first_actions").replace(actions)
+
+
 def inventory_as_of(spark: SparkSession, folder: str, as_of: date = date(2024, 6, 30)) -> DataFrame:
     """The stock unit fact as it stood at the end of the day `as_of`."""
     return inventory.unit_fact(Star.open(spark, folder).stg_inventory_items, as_of)

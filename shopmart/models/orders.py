@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.dates import date_key, days_between
 from shopmart.functions.measures import total
-from shopmart.operators.combine import having_keys
 from shopmart.operators.skew import hot_keys, salted_join
 
 ORDER_FACT = [
@@ -70,14 +69,11 @@ def headers(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_units(lines: DataFrame, units: DataFrame, few_lines: bool = False) -> DataFrame:
+def with_units(lines: DataFrame, units: DataFrame) -> DataFrame:
     """Add each line's stock unit and the profit on it; all null if the unit is missing.
 
-    Profit uses what this very unit cost, since purchase prices change over time. With
-    `few_lines`, as a later delivery brings, only the units that they name are shuffled.
+    Profit uses what this very unit cost, since purchase prices change over time.
     """
-    if few_lines:
-        units = having_keys(units, lines.select("inventory_item_id").distinct())
     unit = units.selectExpr(
         "inventory_item_id as _unit",
         "inventory_item_id",
@@ -111,10 +107,10 @@ def order_fact(orders: DataFrame, totals: DataFrame) -> DataFrame:
     return as_order_fact(salted_join(orders, totals, "order_id", "left"))
 
 
-def as_order_fact(orders_with_totals: DataFrame) -> DataFrame:
+def as_order_fact(orders_with_totals: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     filled = orders_with_totals.fillna(0.0, ["order_total_sale", "order_total_cost"])
     profit = F.col("order_total_sale") - F.col("order_total_cost")
-    return headers(filled).withColumn("order_gross_profit", profit).select(ORDER_FACT)
+    return headers(filled).withColumn("order_gross_profit", profit).select(*ORDER_FACT, *also)
 
 
 def lines_of_orders(

@@ -11,21 +11,37 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.text import email_domain, email_local
 from shopmart.operators.ranking import first_per_group
+from shopmart.sources.schemas import EXPORTS
+
+# The raw columns that get another name, or none.
+_RENAMED = {
+    "users": {"id": "user_id"},
+    "products": {"id": "product_id", "cost": "product_cost", "name": None},
+    "orders": {},
+    "order_items": {"id": "order_item_id"},
+    "inventory_items": {"id": "inventory_item_id", "cost": "inventory_item_cost"},
+    "distribution_centers": {
+        "id": "product_distribution_center_id",
+        "name": "product_distribution_center_name",
+    },
+    "events": {"id": "event_id", "browser": "browser_name"},
+}
+
+# The raw tables of which staging leaves rows out.
+THINNED_OUT = ["users", "orders"]
 
 
 def users(raw: DataFrame) -> DataFrame:
     """The newest account of each email address; accounts without one count as one address."""
     newest = first_per_group(raw, ["email"], [F.desc_nulls_last("created_at"), F.desc("id")])
     email = F.col("email")
-    return (
-        newest.drop("rank")
-        .withColumnRenamed("id", "user_id")
-        .withColumns({"email_domain": email_domain(email), "email_local": email_local(email)})
+    return _renamed(newest.drop("rank"), "users").withColumns(
+        {"email_domain": email_domain(email), "email_local": email_local(email)}
     )
 
 
 def products(raw: DataFrame) -> DataFrame:
-    return raw.withColumnsRenamed({"id": "product_id", "cost": "product_cost"}).drop("name")
+    return _renamed(raw, "products")
 
 
 def orders(raw: DataFrame) -> DataFrame:
@@ -33,18 +49,34 @@ def orders(raw: DataFrame) -> DataFrame:
 
 
 def order_items(raw: DataFrame) -> DataFrame:
-    return raw.withColumnRenamed("id", "order_item_id")
+    return _renamed(raw, "order_items")
 
 
 def inventory_items(raw: DataFrame) -> DataFrame:
-    return raw.withColumnsRenamed({"id": "inventory_item_id", "cost": "inventory_item_cost"})
+    return _renamed(raw, "inventory_items")
 
 
 def distribution_centers(raw: DataFrame) -> DataFrame:
-    return raw.withColumnsRenamed(
-        {"id": "product_distribution_center_id", "name": "product_distribution_center_name"}
-    )
+    return _renamed(raw, "distribution_centers")
 
 
 def events(raw: DataFrame) -> DataFrame:
-    return raw.withColumnsRenamed({"id": "event_id", "browser": "browser_name"})
+    return _renamed(raw, "events")
+
+
+def view_sql(table: str, raw: str) -> str:
+    """The staging of `table` as SQL over the query `raw`, since a catalog can only keep text."""
+    names = {column: _RENAMED[table].get(column, column) for column in EXPORTS[table].names}
+    columns = ", ".join(f"{old} as {new}" for old, new in names.items() if new)
+    if table == "orders":
+        return f"select {columns} from ({raw}) where order_id is not null"
+    if table == "users":
+        age = "row_number() over (partition by email order by created_at desc nulls last, id desc)"
+        parts = "get(split(email, '@'), 1) as email_domain, get(split(email, '@'), 0) as email_local"
+        return f"select {columns}, {parts} from (select *, {age} as rank from ({raw})) where rank = 1"
+    return f"select {columns} from ({raw})"
+
+
+def _renamed(raw: DataFrame, table: str) -> DataFrame:
+    renamed = {old: new for old, new in _RENAMED[table].items() if new}
+    return raw.drop(*_RENAMED[table].keys() - renamed).withColumnsRenamed(renamed)

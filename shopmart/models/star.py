@@ -13,7 +13,7 @@ from shopmart.operators.skew import hot_keys
 from shopmart.sources.event_log import EventLog
 from shopmart.sources.raw import read_raw
 from shopmart.sources.schemas import EXPORTS
-from shopmart.sources.table import Table
+from shopmart.sources.table import Partitioning, Table
 
 STAGING_VIEWS = [f"stg_{table}" for table in EXPORTS]
 
@@ -115,8 +115,8 @@ class Star:
     def __getitem__(self, model: str) -> DataFrame:
         return getattr(self, model)
 
-    def table(self, model: str) -> Table:
-        return Table(self.spark, f"{self.warehouse}/{model}")
+    def table(self, model: str, partitioning: Partitioning | None = None) -> Table:
+        return Table(self.spark, f"{self.warehouse}/{model}", partitioning)
 
     def create_views(self, models: Iterable[str] = (*STAGING_VIEWS, *MARTS)) -> None:
         """Make models available to Spark SQL under their names."""

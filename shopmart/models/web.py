@@ -29,7 +29,8 @@ from shopmart.operators.skew import hot_keys, with_group_values
 SESSION_KEY = ["session_id", "user_id"]
 FUNNEL_KEY = ["session_id", "user_id", "step_no"]
 
-_FLAGGED_TYPES = ["product", "cart", "purchase", "cancel"]
+_ACTION_TYPES = ["cart", "purchase", "cancel"]
+_FLAGGED_TYPES = ["product", *_ACTION_TYPES]
 
 # How the figures of a session's parts combine into those of the whole session.
 _SESSION_FIGURES = {
@@ -45,7 +46,7 @@ _SESSION_FIGURES = {
 }
 
 # Session attributes that are the first or last known value of an event column.
-_PICKED_FROM = {
+PICKED_FROM = {
     "landed_uri": "uri",
     "exited_uri": "uri",
     "traffic_source": "traffic_source",
@@ -114,7 +115,7 @@ def session_summaries(parsed: DataFrame) -> DataFrame:
         "event_count": F.lit(1),
         "page_view_count": F.when(is_page_view(), 1).otherwise(0),
         **{f"has_{kind}": F.col("event_type").eqNullSafe(kind) for kind in _FLAGGED_TYPES},
-        **{name: timed(source) for name, source in _PICKED_FROM.items()},
+        **{name: timed(source) for name, source in PICKED_FROM.items()},
     }
     return parsed.groupBy(*SESSION_KEY).agg(
         *[combine(of_one_event[name]).alias(name) for name, combine in _SESSION_FIGURES.items()]
@@ -132,7 +133,7 @@ def as_session_fact(sessions: DataFrame) -> DataFrame:
     outcomes = [F.when(F.col(f"has_{kind}"), name) for kind, name in SESSION_OUTCOMES.items()]
     return sessions.withColumns(
         {
-            **{name: F.col(name)["value"] for name in _PICKED_FROM},
+            **{name: F.col(name)["value"] for name in PICKED_FROM},
             "started_date_key": date_key("started_at"),
             "session_duration_sec": seconds_between("started_at", "ended_at"),
             "session_outcome": F.coalesce(*outcomes, F.lit(DEFAULT_OUTCOME)),
@@ -145,6 +146,15 @@ def session_fact(parsed: DataFrame) -> DataFrame:
     return as_session_fact(session_summaries(parsed))
 
 
+def first_actions(parsed: DataFrame) -> DataFrame:
+    """For each row of the session fact, when it first added to the cart, purchased and cancelled."""
+    firsts = [
+        F.min(F.when(F.col("event_type") == kind, F.col("created_at"))).alias(f"first_{kind}_at")
+        for kind in _ACTION_TYPES
+    ]
+    return parsed.groupBy(*SESSION_KEY).agg(F.min("created_at").alias("started_at"), *firsts)
+
+
 def step_name(step_no: Column) -> Column:
     return F.get(F.lit(FUNNEL_STEPS), step_no - 1)
 

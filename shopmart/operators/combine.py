@@ -1,46 +1,13 @@
-"""Unions, and picking the rows of a large table that a smaller one names."""
+"""Stacking DataFrames."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from shopmart.session import input_bytes
-
-# Spark broadcasts keys from an input of up to this size by itself.
-FEW_KEYS_BYTES = 10 << 20
-# A Bloom filter has at most this many 64-bit words, whatever the number of keys. It lets one
-# stranger in ten through at ten million keys, and gradually more beyond.
-BLOOM_WORDS = 1 << 20
+from pyspark.sql import DataFrame
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of `keys` in its columns.
-
-    Where the keys are too many to broadcast, a Bloom filter of them is broadcast instead, so
-    that most other rows are dropped before the shuffle of the exact join.
-    """
-    if input_bytes(keys) > FEW_KEYS_BYTES:
-        digest = F.xxhash64(*keys.columns)
-        word, mask = F.pmod(digest, F.lit(BLOOM_WORDS)), _bloom_mask(digest)
-        bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-        rows = rows.join(F.broadcast(bloom), passes, "left_semi")
-    return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
-
-
-def _bloom_mask(digest: Column) -> Column:
-    """Two bits of a word, chosen by the highest twelve bits of the digest."""
-    first, second = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, by).cast("int"))
-        for by in (52, 58)
-    )
-    return first.bitwiseOR(second)

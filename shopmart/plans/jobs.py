@@ -4,24 +4,32 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmart.models import staging
 from shopmart.models.dimensions import PINNED_TODAY
 from shopmart.models.star import MARTS, STAGING_VIEWS, Star
+from shopmart.operators.combine import union_all
 from shopmart.plans import dashboards, warehouse
 from shopmart.quality import suite
 from shopmart.session import map_concurrently
 from shopmart.sources.event_log import EventLog
-from shopmart.sources.raw import read_raw
+from shopmart.sources.raw import load_raw, read_raw
 from shopmart.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
 
 def staging_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Expose the seven staging views by name, and count the rows and nulls of every column."""
+    """Expose the seven staging views by name, and count the rows and nulls of every column.
+
+    A value that does not fit its type fails the job, even in a row that staging leaves out.
+    """
     star = Star.open(spark, folder)
+    for table in staging.THINNED_OUT:
+        star.raw(table).write.format("noop").mode("overwrite").save()
     map_concurrently(spark, lambda view: star.create_views([view]), STAGING_VIEWS)
     return warehouse.column_profile({view: star[view] for view in STAGING_VIEWS})
 
@@ -33,14 +41,19 @@ def warehouse_build(
     today: date = PINNED_TODAY,
     full_refresh: bool = False,
     database: str | None = None,
+    by_date: bool = False,
+    single_line: tuple[str, ...] = (),
 ) -> DataFrame:
     """Build the four dimensions and six facts, and count the rows of each.
 
     A later run merges newly seen users; `full_refresh` also finds those of late rows. With a
-    `database`, the marts also become views in the catalog.
+    `database`, the models also become views in the catalog. `by_date` partitions the facts by
+    day, and `single_line` names the CSV tables whose files may be split at any line break.
     """
     output = output or scratch_folder(spark, "warehouse")
-    star = warehouse.build(spark, folder, output, today, None, full_refresh, database)
+    star = warehouse.build(
+        spark, folder, output, today, None, full_refresh, database, by_date, single_line
+    )
     return warehouse.row_counts({mart: star[mart] for mart in MARTS})
 
 
@@ -51,20 +64,46 @@ def warehouse_incremental_run(
     today: date = PINNED_TODAY,
     full_refresh: bool = False,
     database: str | None = None,
+    by_date: bool = False,
+    single_line: tuple[str, ...] = (),
 ) -> DataFrame:
     """Append the event feed and run again, building the warehouse first if there is none.
 
     Returns each user of the user dimension with the times at which events showed them.
     """
     output = output or scratch_folder(spark, "warehouse")
+    build = partial(
+        warehouse.build, spark, folder, output, today, by_date=by_date, single_line=single_line
+    )
     if not Star.is_built(spark, output):
-        warehouse.build(spark, folder, output, today)
-    feed = read_raw(spark, folder, "event_feed")
-    star = warehouse.build(spark, folder, output, today, feed, full_refresh, database)
+        build()
+    star = build(read_raw(spark, folder, "event_feed"), full_refresh, database)
     members = star.dim_users.select("user_id", "user_type")
     return members.join(star.int_users_inferred_in_events, "user_id", "left")
 
 
+def warehouse_publish(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    today: date = PINNED_TODAY,
+    database: str = "shopmart",
+) -> DataFrame:
+    """Run the warehouse, and publish its staging views, tables of seen users and marts by name.
+
+    Returns each `model` with its `layer` and the `row_count` that plain SQL finds in a new session.
+    """
+    output = output or scratch_folder(spark, "warehouse")
+    warehouse.build(spark, folder, output, today, database=database)
+    reader, columns = spark.newSession(), ["model", "layer", "row_count"]
+    counts = union_all(
+        reader.sql(f"select '{model}', '{layer}', count(*) from {database}.{model}").toDF(*columns)
+        for layer, models in warehouse.PUBLISHED.items()
+        for model in models
+    )
+    return spark.createDataFrame(counts.collect(), counts.schema)
+
+
 def warehouse_test_run(
     spark: SparkSession,
     folder: str,
@@ -108,9 +147,9 @@ def append_events(spark: SparkSession, folder: str, output: str | None = None) -
     """
     stored = EventLog(spark, output or scratch_folder(spark, "events"))
     if not stored.exported.exists():
-        stored.exported.replace(read_raw(spark, folder, "events"))
+        load_raw(stored.exported, folder, "events")
     stored.append(read_raw(spark, folder, "event_feed"))
-    return stored.lines.read().drop("csv_line")
+    return stored.lines.read().drop("csv_line", "_digest")
 
 
 def _built(spark: SparkSession, folder: str, output: str | None, today: date) -> str:

@@ -6,26 +6,25 @@ was stopped is simply started again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmart.incremental.seen_users import merge_seen_users
-from shopmart.models.star import FACTS, MARTS, SEEN_USER_TABLES, Star
+from shopmart.incremental import seen_users
+from shopmart.models import staging
+from shopmart.models.star import FACTS, MARTS, SEEN_USER_TABLES, STAGING_VIEWS, Star
 from shopmart.operators.combine import union_all
-from shopmart.session import input_bytes, map_concurrently
-from shopmart.sources import files
+from shopmart.session import map_concurrently
 from shopmart.sources.event_log import EventLog
-from shopmart.sources.raw import parquet_path, read_raw, require_columns
+from shopmart.sources.raw import load_raw
 from shopmart.sources.schemas import EXPORTS
-from shopmart.sources.table import Table
+from shopmart.sources.table import Partitioning, Table
 
-# A fact built from this much input is partitioned by its date; a smaller one would only be
-# cut into tiny files.
-PARTITIONED_FROM_BYTES = 256 << 30
+# The models that the catalog gets, by layer.
+PUBLISHED = {"staging": STAGING_VIEWS, "intermediate": list(SEEN_USER_TABLES), "mart": MARTS}
 
 # Independent chains of stages, which run side by side. A stage reads the stored tables of the
 # stage before it.
@@ -45,22 +44,27 @@ def build(
     feed: DataFrame | None = None,
     full_refresh: bool = False,
     database: str | None = None,
+    by_date: bool = False,
+    single_line: Collection[str] = (),
 ) -> Star:
     """Bring the `warehouse` folder up to date with the raw tables in `source`.
 
     The lines of a `feed` are appended to the events first. The tables of seen users are merged
     into, or rebuilt with `full_refresh`, and all marts are replaced. `today` sets the end of the
     date dimension. Afterwards this session can query the staging views and the marts by name,
-    and any session finds the marts in the catalog's `database` if one is given.
+    and any session finds the published models in the catalog's `database` if one is given.
+
+    Large shops should set `by_date`, which gives each fact a partition per day, and name in
+    `single_line` the CSV tables without line breaks in their fields, whose files can be split.
     """
-    map_concurrently(spark, partial(_load, spark, source, warehouse), EXPORTS)
+    map_concurrently(spark, partial(_load, spark, source, warehouse, single_line), EXPORTS)
     if feed is not None:
         EventLog(spark, warehouse).append(feed)
 
     def run(chain: list[list[str]]) -> None:
         for stored, models in pairwise([[], *chain]):
             star = Star.from_warehouse(spark, warehouse, today, stored)
-            map_concurrently(spark, partial(_store, star, full_refresh), models)
+            map_concurrently(spark, partial(_store, star, full_refresh, by_date), models)
 
     map_concurrently(spark, run, _CHAINS)
     built = Star.from_warehouse(spark, warehouse)
@@ -71,12 +75,29 @@ def build(
 
 
 def publish(star: Star, database: str) -> None:
-    """Point a permanent view in the catalog at each stored mart, for BI tools to query."""
-    for mart in MARTS:
-        columns, folder = ", ".join(star[mart].columns), star.table(mart).folder()
-        star.spark.sql(
-            f"create or replace view {database}.{mart} as select {columns} from parquet.`{folder}`"
-        )
+    """Give each published model a permanent view, which any SQL client of the catalog can read."""
+    star.spark.sql(f"create database if not exists {database}")
+
+    def define(model: str) -> None:
+        if model in STAGING_VIEWS:
+            name = model.removeprefix("stg_")
+            is_log = name == "events"
+            raw = EventLog(star.spark, star.warehouse) if is_log else star.table(f"raw_{name}")
+            query = staging.view_sql(name, raw.sql())
+        else:
+            query = star.table(model).sql()
+        star.spark.sql(f"create or replace view {database}.{model} as {query}")
+
+    map_concurrently(star.spark, define, [model for layer in PUBLISHED.values() for model in layer])
+
+
+def unseen_activity(star: Star, model: str) -> DataFrame:
+    """The rows past the mark of a table of seen users. Earlier months of events are not read."""
+    activity = star[SEEN_USER_TABLES[model]]
+    mark = seen_users.high_water_mark(star.table(model), activity)
+    if SEEN_USER_TABLES[model] == "stg_events":
+        activity = EventLog(star.spark, star.warehouse).events(since=mark)
+    return seen_users.rows_past(activity, mark)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -100,21 +121,20 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return profiles.select("model", "column_name", "row_count", "null_count")
 
 
-def _load(spark: SparkSession, source: str, warehouse: str, name: str) -> None:
-    """CSV is parsed once and stored, since several models read it. Parquet is used in place."""
-    table, path = Table(spark, f"{warehouse}/raw_{name}"), parquet_path(source, name)
-    if files.exists(spark, path):
-        require_columns(spark, path, EXPORTS[name])
-        table.link(path, EXPORTS[name])
-    else:
-        table.replace(read_raw(spark, source, name))
+def _load(
+    spark: SparkSession, source: str, warehouse: str, single_line: Collection[str], name: str
+) -> None:
+    is_log = name == "events"
+    table = EventLog(spark, warehouse).exported if is_log else Table(spark, f"{warehouse}/raw_{name}")
+    load_raw(table, source, name, multi_line=name not in single_line)
 
 
-def _store(star: Star, full_refresh: bool, model: str) -> None:
-    table = star.table(model)
-    if model in SEEN_USER_TABLES and not full_refresh:
-        merge_seen_users(table, star[SEEN_USER_TABLES[model]])
-    elif model in FACTS and input_bytes(star[model]) >= PARTITIONED_FROM_BYTES:
-        table.replace(star[model], partition_by=FACTS[model])
+def _store(star: Star, full_refresh: bool, by_date: bool, model: str) -> None:
+    if model not in SEEN_USER_TABLES:
+        layout = Partitioning(FACTS[model]) if by_date and model in FACTS else None
+        star.table(model, layout).replace(star[model])
+    elif full_refresh:
+        star.table(model, seen_users.PARTITIONS).replace(star[model])
     else:
-        table.replace(star[model])
+        table = star.table(model, seen_users.PARTITIONS)
+        seen_users.merge_seen_users(table, unseen_activity(star, model))

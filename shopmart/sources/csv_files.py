@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopmart.functions.parsing import utc_time
-from shopmart.sources import files
+from shopmart.functions.parsing import finite_number, utc_time
 from shopmart.sources.schemas import SchemaChanged
 
-# Files up to this size are not worth the extra pass that tells whether they can be split.
-WHOLE_FILE_BYTES = 256 << 20
-
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -25,22 +23,25 @@ _DIALECT = {
 _NULL_MARKER = "\x00null\x00"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV file, or a folder of them, into the declared columns.
+def read_csv(
+    spark: SparkSession, path: str | Sequence[str], schema: T.StructType, multi_line: bool = True
+) -> DataFrame:
+    """Read CSV files with one header and one kind of line end into the declared columns.
 
     Columns are found by name and others are ignored. A line with the wrong number of fields
-    or a value that does not fit its type fails the read. Large files are split among tasks
-    unless a field holds a line break; export a table with such fields as many files.
+    or a value that does not fit its type fails the read. With `multi_line` a field may hold line
+    breaks, and each file is read by one task; without it large files are split among tasks.
     """
-    is_large = files.mean_file_size(spark, path) > WHOLE_FILE_BYTES
-    splittable = is_large and _is_row_per_line(spark, path)
-    text = spark.read.options(**_DIALECT, nullValue=_NULL_MARKER).csv(
-        path, multiLine=not splittable, mode="FAILFAST", enforceSchema=False
-    )
-    missing = [name for name in schema.names if name not in text.columns]
-    if missing:
-        raise SchemaChanged(f"{path} lacks the columns {missing}")
-    return text.select([_typed(field, path).alias(field.name) for field in schema])
+    options, ends_in_return = _options(spark, path, multi_line)
+    return _declared_columns(spark.read.options(**options).csv(path), schema, ends_in_return)
+
+
+def stream_csv(spark: SparkSession, path: str, schema: T.StructType, **trigger: object) -> DataFrame:
+    """Like `read_csv`, for files as they land. They must have the header of those now there."""
+    options, ends_in_return = _options(spark, path, multi_line=True)
+    header = spark.read.options(**options).csv(path).schema
+    text = spark.readStream.schema(header).options(**options, **trigger).csv(path)
+    return _declared_columns(text, schema, ends_in_return)
 
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
@@ -50,20 +51,40 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> Non
     spelled.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
-def _is_row_per_line(spark: SparkSession, path: str) -> bool:
-    """A line break within a field leaves a line with an odd number of quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def _options(spark: SparkSession, path: str | Sequence[str], multi_line: bool) -> tuple[dict, bool]:
+    """The reader's options, and whether they leave a carriage return at the end of each row.
+
+    Told that rows end in CRLF, the parser would also rewrite CRLF within quoted text. So rows are
+    ended at the line feed alone, and a line that is then only a carriage return is skipped.
+    """
+    options = {**_DIALECT, "nullValue": _NULL_MARKER, "mode": "FAILFAST", "enforceSchema": False}
+    if not multi_line:
+        return options, False
+    header = spark.read.text(path, lineSep="\n").first()
+    options |= {"multiLine": True, "lineSep": "\n", "comment": "\r"}
+    return options, header is not None and header.value.endswith("\r")
+
+
+def _declared_columns(text: DataFrame, schema: T.StructType, ends_in_return: bool) -> DataFrame:
+    columns = {name.removesuffix("\r"): F.col(f"`{name}`") for name in text.columns}
+    if ends_in_return:
+        name, last = columns.popitem()
+        columns[name] = F.when(last != "\r", F.regexp_replace(last, r"\r\z", ""))
+    missing = [name for name in schema.names if name not in columns]
+    if missing:
+        raise SchemaChanged(f"CSV files with the header {list(columns)} lack the columns {missing}")
+    return text.select([_typed(columns[field.name], field).alias(field.name) for field in schema])
 
 
-def _typed(field: T.StructField, path: str) -> Column:
-    text = F.col(field.name)
+def _typed(text: Column, field: T.StructField) -> Column:
     if isinstance(field.dataType, T.StringType):
         return text
     if isinstance(field.dataType, T.TimestampNTZType):
         # Some exporters spell the zone out.
         value = utc_time(F.replace(text, F.lit(" UTC")))
+    elif isinstance(field.dataType, T.FractionalType):
+        value = finite_number(text, field.dataType)
     else:
         value = text.try_cast(field.dataType)
-    problem = f"{path}: column {field.name} must be {field.dataType.simpleString()} but holds "
+    problem = f"CSV column {field.name} must be {field.dataType.simpleString()} but holds "
     return F.when(text != "", F.coalesce(value, F.raise_error(F.concat(F.lit(problem), text))))

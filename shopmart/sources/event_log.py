@@ -1,11 +1,14 @@
-"""The stored raw events: the last export plus everything appended from the feed."""
+"""The stored raw events: the exports plus everything appended from the feed, both by month."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopmart.sources.feed import accepted_events, parse_event_lines, rejected_lines
-from shopmart.sources.table import Table
+from shopmart.sources.feed import EVENT, accepted_events, parse_event_lines, rejected_lines
+from shopmart.sources.table import PART, Table, by_month
 
 
 class EventLog:
@@ -16,22 +19,35 @@ class EventLog:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.exported = Table(spark, f"{folder}/raw_events")
-        self.lines = Table(spark, f"{folder}/raw_event_lines")
+        self.exported = Table(spark, f"{folder}/raw_events", by_month("created_at"))
+        self.lines = Table(spark, f"{folder}/raw_event_lines", by_month("created_at"))
 
     def append(self, feed: DataFrame) -> None:
-        """Parse and store the lines of `feed`; a line_id stored before is skipped."""
+        """Parse and store the lines of `feed`, but none whose number and text were stored before.
+
+        So a repeated run adds nothing, and another feed may number its lines from 1 again.
+        """
+        identity = ["line_id", "_digest"]
+        feed = feed.withColumn("_digest", F.xxhash64("csv_line"))
         if self.lines.exists():
-            stored = self.lines.read(matching=feed.select("line_id"))
-            feed = feed.join(stored, "line_id", "left_anti")
-        self.lines.append(parse_event_lines(feed))
+            feed = feed.join(self.lines.read().select(identity), identity, "left_anti")
+        self.lines.append(parse_event_lines(feed, identity))
 
-    def events(self) -> DataFrame:
-        exported = self.exported.read()
+    def events(self, since: datetime | None = None) -> DataFrame:
+        """All events, or only those from the month of `since` on."""
+        months = None if since is None else F.col(PART) >= since.year * 100 + since.month
+        exported = self.exported.read(months)
         if not self.lines.exists():
             return exported
-        return exported.unionByName(accepted_events(self.lines.read()))
+        return exported.unionByName(accepted_events(self.lines.read(months)))
+
+    def sql(self) -> str:
+        """A plain query for all events as of now."""
+        if not self.lines.exists():
+            return self.exported.sql()
+        appended = f"select {', '.join(EVENT.names)} from ({self.lines.sql('accepted')})"
+        return f"{self.exported.sql()} union all {appended}"
 
     def quarantine(self) -> DataFrame:
         """The malformed lines with their line_id."""
-        return rejected_lines(self.lines.read())
+        return rejected_lines(self.lines.read().drop("_digest"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,14 @@ EVENT = EXPORTS["events"]
 REQUIRED = ["id", "sequence_number", "session_id", "created_at"]
 
 
-def parse_event_lines(lines: DataFrame) -> DataFrame:
+def parse_event_lines(lines: DataFrame, identity: Sequence[str] = ("line_id",)) -> DataFrame:
     """Parse each `csv_line` against the event schema, with times in UTC.
 
     A line is `accepted` if it has exactly the event's fields, the required ones are filled,
     and every filled one fits its type. An accepted line has the event columns filled, and a
-    rejected one keeps its `csv_line` instead.
+    rejected one keeps its `csv_line` instead. Both keep the columns of their `identity`.
     """
-    split = lines.select("line_id", "csv_line", csv_fields(F.col("csv_line")).alias("fields"))
+    split = lines.select(*identity, "csv_line", csv_fields(F.col("csv_line")).alias("fields"))
     text = {name: F.get("fields", index) for index, name in enumerate(EVENT.names)}
     typed = split.withColumns(
         {field.name: strict_value(text[field.name], field.dataType) for field in EVENT}
@@ -30,7 +32,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
         well_formed &= F.col(name).isNotNull()
     accepted = F.col("accepted")
     return typed.withColumn("accepted", well_formed).select(
-        "line_id",
+        *identity,
         F.when(~accepted, F.col("csv_line")).alias("csv_line"),
         accepted,
         *[F.when(accepted, F.col(name)).alias(name) for name in EVENT.names],
@@ -42,4 +44,4 @@ def accepted_events(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where("not accepted").select("line_id", "csv_line")
+    return parsed.where("not accepted").drop("accepted", *EVENT.names)

@@ -34,19 +34,17 @@ def total_size(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
 
 
-def mean_file_size(spark: SparkSession, path: str) -> int:
-    filesystem, location = locate(spark, path)
-    summary = filesystem.getContentSummary(location)
-    return summary.getLength() // max(summary.getFileCount(), 1)
+def data_files(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The size and modification time of each file with content that Spark would read at `path`."""
+    found = spark.read.format("binaryFile").load(path).where("length > 0")
+    listing = found.selectExpr("path", "array(length, unix_millis(modificationTime))")
+    return dict(listing.collect())
 
 
-def matching_names(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
-    """Sorted names of the entries that match a glob pattern, or only the `last` ones."""
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Sorted names of the entries that match a glob pattern."""
     filesystem, location = locate(spark, pattern)
-    entries = filesystem.globStatus(location)
-    count = 0 if entries is None else len(entries)
-    first = 0 if last is None else max(count - last, 0)
-    return [entries[index].getPath().getName() for index in range(first, count)]
+    return [entry.getPath().getName() for entry in filesystem.globStatus(location) or []]
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopmart.operators.combine import union_all
 from shopmart.sources import files
-from shopmart.sources.csv_files import read_csv
+from shopmart.sources.csv_files import read_csv, stream_csv
 from shopmart.sources.schemas import DELIVERY, SCHEMAS, SchemaChanged, with_delivery
+from shopmart.sources.table import Table
 
 
 def parquet_path(folder: str, table: str) -> str:
@@ -37,29 +37,54 @@ def read_deliveries(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return _read(spark, folder, table, schema)
 
 
-def delivery_numbers(*tables: DataFrame) -> list[int]:
-    """The deliveries in any of the tables, in order of arrival.
+def load_raw(stored: Table, folder: str, table: str, multi_line: bool = True) -> None:
+    """Bring a stored copy of a raw table up to date, so that all models see one state of it.
 
-    Tables without rows count as an empty delivery 0, so that a job still creates its table.
+    The copy records the files that it holds. Further files are appended; if a recorded one has
+    changed or gone, the table was exported anew and is copied again.
     """
-    numbers = union_all(table.select(DELIVERY) for table in tables).distinct()
-    return sorted(row[DELIVERY] for row in numbers.collect()) or [0]
+    spark, schema, path = stored.spark, SCHEMAS[table], _located(stored.spark, folder, table)
+    landed, loaded = files.data_files(spark, path), stored.progress.get("files", {})
+    has_grown = bool(loaded) and all(landed.get(name) == state for name, state in loaded.items())
+    paths = sorted(set(landed) - set(loaded) if has_grown else landed)
+    if has_grown and not paths:
+        return
+    if path == csv_path(folder, table):
+        rows = read_csv(spark, paths or path, schema, multi_line)
+    else:
+        require_columns(spark, path, schema)
+        rows = spark.read.schema(schema).parquet(*paths)
+    (stored.append if has_grown else stored.replace)(rows, files=landed)
+
+
+def delivery_numbers(table: DataFrame) -> list[int]:
+    """The deliveries in order of arrival; an empty delivery 0 if there are no rows."""
+    return sorted(row[DELIVERY] for row in table.select(DELIVERY).distinct().collect()) or [0]
 
 
 def delivery(table: DataFrame, number: int) -> DataFrame:
     return table.where(F.col(DELIVERY) == number)
 
 
-def stream_raw(spark: SparkSession, folder: str, table: str, deliveries: bool = False) -> DataFrame:
-    """The Parquet files of a raw table as a stream that picks up new files as they land."""
+def stream_raw(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    files_per_step: int | None = None,
+    deliveries: bool = False,
+) -> DataFrame:
+    """The Parquet or CSV files of a raw table as a stream that picks up new files as they land."""
     schema = with_delivery(table) if deliveries else SCHEMAS[table]
-    path = parquet_path(folder, table)
-    if files.mean_file_size(spark, path) > 0:
-        require_columns(spark, path, schema)
+    watched = path = _located(spark, folder, table)
+    trigger = {"maxFilesPerTrigger": files_per_step} if files_per_step else {}
     if files.is_file(spark, path):
         # A file stream watches a folder or a pattern, so a single file is named by a pattern.
-        path = f"{folder}/{{raw_{table}.parquet}}"
-    return spark.readStream.schema(schema).parquet(path)
+        watched = f"{folder}/{{{path.rpartition('/')[2]}}}"
+    if path == csv_path(folder, table):
+        return stream_csv(spark, watched, schema, **trigger)
+    if files.total_size(spark, path) > 0:
+        require_columns(spark, path, schema)
+    return spark.readStream.schema(schema).options(**trigger).parquet(watched)
 
 
 def require_columns(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -69,10 +94,16 @@ def require_columns(spark: SparkSession, path: str, schema: T.StructType) -> Non
         raise SchemaChanged(f"{path} lacks the columns {sorted(missing)}")
 
 
+def _located(spark: SparkSession, folder: str, table: str) -> str:
+    paths = parquet_path(folder, table), csv_path(folder, table)
+    for path in paths:
+        if files.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"neither {' nor '.join(paths)} exists")
+
+
 def _read(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:
-    path = parquet_path(folder, table)
-    if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
-    if not files.exists(spark, csv_path(folder, table)):
-        raise FileNotFoundError(f"neither {path} nor {csv_path(folder, table)} exists")
-    return read_csv(spark, csv_path(folder, table), schema)
+    path = _located(spark, folder, table)
+    if path == csv_path(folder, table):
+        return read_csv(spark, path, schema)
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)

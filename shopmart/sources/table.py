@@ -1,141 +1,143 @@
-"""A Parquet table that is replaced, appended to or upserted without ever being half-written.
+"""Plain Parquet folders behind a commit pointer, so that no reader sees half a write.
 
-Plain Parquet has no MERGE, and overwriting a folder destroys the old rows before the new ones
-exist. So every write goes to a new Parquet folder and then publishes a small numbered JSON
-file that lists the folders in use. A run that stops earlier has changed nothing. One job at a
-time may write to a table.
+Overwriting a folder destroys the old rows before the new ones exist. So every write goes to a new
+folder, and then publishes a small numbered JSON file that names the partitions in use. A run that
+stops earlier has changed nothing. To change rows, the partitions that hold them are rewritten.
+One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
-import dataclasses
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopmart.operators.combine import having_keys
-from shopmart.session import input_bytes
 from shopmart.sources import files
 from shopmart.sources.schemas import SchemaChanged
-from shopmart.sources.scratch import scratch_folder
+from shopmart.sources.scratch import materialized, scratch_folder
 
-# Readers open every folder of changes, so this many of them are folded together.
-MAX_CHANGE_FOLDERS = 12
-# Folding rewrites the whole table only once the changes are this large next to it.
-REWRITE_SHARE = 0.25
+PART = "part"
 
-# Changed rows carry these two columns. They read as null in the base.
-_CHANGE_FIELDS = [
-    T.StructField("_removed", T.BooleanType()),
-    T.StructField("_version", T.IntegerType()),
-]
 
+@dataclass(frozen=True)
+class Partitioning:
+    """Partitions by the integer `column`, or by an integer SQL `expression` of it named PART."""
 
-@dataclasses.dataclass(frozen=True)
+    column: str
+    expression: str | None = None
+
+    @property
+    def name(self) -> str:
+        return PART if self.expression else self.column
+
+    def value(self) -> Column:
+        return F.expr(self.expression or self.column)
+
+
+def by_month(column: str) -> Partitioning:
+    return Partitioning(column, f"coalesce(year({column}) * 100 + month({column}), 0)")
+
+
+def by_id_range(column: str) -> Partitioning:
+    """Runs of consecutive ids share a partition; however sparse the ids, there are 256 at most."""
+    return Partitioning(column, f"coalesce(pmod({column} div 4096, 256), 0)")
+
+
+@dataclass(frozen=True)
 class _Version:
     number: int
     schema: dict
-    base: str
-    changes: Sequence[str] = ()
-    key: Sequence[str] = ()
-    step: int | None = None
+    partitioning: dict | None
+    # The partitions in use of each write. An unpartitioned write has the one partition "".
+    writes: dict[str, list[str]]
+    progress: dict
 
     @property
     def columns(self) -> T.StructType:
         return T.StructType.fromJson(self.schema)
 
+    @property
+    def layout(self) -> Partitioning | None:
+        return Partitioning(**self.partitioning) if self.partitioning else None
+
 
 class Table:
-    """The table at `path`.
+    """The table at `path`, which gets the given `partitioning` when it is created or replaced.
 
-    Writes take an optional `step`, the number of the delivery or micro-batch that they apply.
-    It is committed with the rows, so `has_applied` tells a repeated run what to skip.
+    Writes take `progress`, JSON values that are committed with the rows, such as the `step` of a
+    stream. It tells a repeated run what to skip.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
         self.spark = spark
         self.path = path
+        self.partitioning = partitioning
+        self._known: _Version | None = None
+        self._view: tuple[str, str] | None = None
 
     def exists(self) -> bool:
-        return bool(self._newest_version_file())
+        return self._current() is not None
 
-    def has_applied(self, step: int) -> bool:
+    @property
+    def progress(self) -> dict:
         version = self._current()
-        return version is not None and version.step is not None and step <= version.step
+        return version.progress if version else {}
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as of now; later writes do not change the returned DataFrame.
+    def has_applied(self, step: int) -> bool:
+        return step <= self.progress.get("step", step - 1)
 
-        With `matching`, only the rows that equal one of its rows in its columns. If the table
-        is upserted, those must be key columns.
-        """
-        version = self._existing()
-        if matching is not None:
-            history = self._history(version, version.base, *version.changes)
-            return _live(_newest(having_keys(history, matching), version.key))
-        rows = self._scan(version.columns, version.base)
-        if not version.changes:
-            return rows
-        changes = self._history(version, *version.changes)
-        if version.key:
-            rows = rows.join(changes, list(version.key), "left_anti").select(rows.columns)
-        return rows.unionByName(_live(_newest(changes, version.key)))
-
-    def history(self) -> DataFrame:
-        """The rows, and perhaps some that they replaced. Unlike `read` this never shuffles."""
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The rows as of now, or those of the `partitions` whose PART meets a condition."""
         version = self._existing()
-        return _live(self._history(version, version.base, *version.changes))
+        return self._scan(version, version.writes, partitions)
 
-    def replace(
-        self, rows: DataFrame, step: int | None = None, partition_by: str | None = None
-    ) -> DataFrame:
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of `keys` in its columns. Only their partitions are read."""
+        return _join(self._rows_of(self._partitions_with(keys)), keys, "left_semi")
+
+    def replace(self, rows: DataFrame, **progress: object) -> DataFrame:
         """Make `rows` the whole table, whatever it held, and read them back."""
-        base = self._write(rows, partition_by)
-        self._publish_base(base, rows.schema, step)
-        return self._scan(rows.schema, base)
-
-    def link(self, parquet_path: str, schema: T.StructType) -> None:
-        """Make Parquet files that lie elsewhere the whole table, without copying them."""
-        self._publish_base(files.absolute(self.spark, parquet_path), schema)
-
-    def append(self, rows: DataFrame, step: int | None = None) -> None:
-        """Add rows, creating the table if needed."""
-        self.upsert(rows, key=(), step=step)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        step: int | None = None,
-        removed: DataFrame | None = None,
-    ) -> None:
-        """Let `rows` take the place of stored rows with their key, and drop the `removed` keys.
+        self._commit(rows, self.partitioning, {}, progress)
+        return self.read()
 
-        Keys must be unique and not null. Only the given rows are written, so the cost follows
-        the size of the change. Creates the table if needed, and fails if its schema differs.
-        """
+    def append(self, rows: DataFrame, **progress: object) -> None:
+        """Add rows without touching any stored file, creating the table if needed."""
+        self.rewrite((), rows, **progress)
+
+    def rewrite(self, partitions: Collection[object], rows: DataFrame, **progress: object) -> None:
+        """Drop the `partitions` and add `rows`, in one step. Fails if the schema differs."""
         version = self._current()
         if version is None:
-            self.replace(rows, step)
+            self._commit(rows, self.partitioning, {}, progress)
+            return
+        self.require_schema(rows)
+        dropped = set(map(str, partitions))
+        kept = _chosen(version.writes, lambda part: part not in dropped)
+        self._commit(rows, version.layout, kept, {**version.progress, **progress})
+
+    def revise(
+        self, keys: DataFrame, revised: Callable[[DataFrame], DataFrame], **progress: object
+    ) -> None:
+        """Put `revised(rows)` in the place of the stored rows that match `keys`."""
+        partitions = self._partitions_with(keys)
+        stored = self._rows_of(partitions)
+        changed = revised(_join(stored, keys, "left_semi"))
+        self.require_schema(changed)
+        self.rewrite(partitions, changed.unionByName(_join(stored, keys, "left_anti")), **progress)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], **progress: object) -> None:
+        """Let `rows` take the place of stored rows with their key, creating the table if needed."""
+        if not self.exists():
+            self.append(rows, **progress)
             return
         self.require_schema(rows)
-        if version.changes and list(version.key) != list(key):
-            raise SchemaChanged(f"{self.path} has the key {list(version.key)}, not {list(key)}")
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            gone = removed.select(*key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        number = version.number + 1
-        folders = [*version.changes, self._write(changes.withColumn("_version", F.lit(number)))]
-        step = version.step if step is None else step
-        version = dataclasses.replace(version, number=number, changes=folders, key=key, step=step)
-        self._publish(version)
-        if len(folders) >= MAX_CHANGE_FOLDERS:
-            self._fold(version)
+        with materialized(rows) as rows:
+            self.revise(rows.select(*key), lambda _: rows, **progress)
 
     def require_schema(self, rows: DataFrame) -> None:
         """Fail if the table exists with other columns or types than `rows`."""
@@ -145,55 +147,98 @@ class Table:
             if stored != incoming:
                 raise SchemaChanged(f"{self.path} holds {stored} but was given {incoming}")
 
-    def folder(self) -> str:
-        """Where a table that was only ever replaced now lies as plain Parquet."""
+    def sql(self, where: str = "true") -> str:
+        """A plain query for the rows as of now, without the columns that start with `_`."""
         version = self._existing()
-        if version.changes:
-            raise ValueError(f"{self.path} has changes that only `read` applies")
-        return files.absolute(self.spark, self._located(version.base))
+        shown = [field for field in version.columns if not field.name.startswith("_")]
+        names, root = ", ".join(field.name for field in shown), files.absolute(self.spark, self.path)
+        selects = []
+        for write, parts in version.writes.items():
+            select = f"select {names} from parquet.`{root}/data/write={write}` where ({where})"
+            is_derived = version.layout and version.layout.expression
+            selects.append(f"{select} and {PART} in ({', '.join(parts)})" if is_derived else select)
+        nulls = [f"cast(null as {field.dataType.simpleString()}) as {field.name}" for field in shown]
+        return " union all ".join(selects) or f"select {', '.join(nulls)} where false"
+
+    def publish(self, view: str, where: str = "true") -> None:
+        """Point a permanent view in the catalog at the table, now and after each write from here."""
+        self._view = view, where
+        if self.exists():
+            self.spark.sql(f"create or replace view {view} as {self.sql(where)}")
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped runs, for a retention job to expire."""
-        version = self._current()
-        used = {version.base, *version.changes} if version else set()
-        names = files.matching_names(self.spark, f"{self.path}/data-*")
-        return [f"{self.path}/{name}" for name in names if name not in used]
-
-    def _fold(self, version: _Version) -> None:
-        base = self._history(version, version.base)
-        changes = self._history(version, *version.changes)
-        if input_bytes(changes) >= REWRITE_SHARE * input_bytes(base):
-            self.replace(self.read().hint("rebalance"), version.step)
-        else:
-            folded = self._write(_newest(changes, version.key).hint("rebalance"))
-            self._publish(dataclasses.replace(version, number=version.number + 1, changes=[folded]))
-
-    def _history(self, version: _Version, *folders: str) -> DataFrame:
-        return self._scan(T.StructType([*version.columns, *_CHANGE_FIELDS]), *folders)
-
-    def _scan(self, schema: T.StructType, *folders: str) -> DataFrame:
-        paths = map(self._located, folders)
-        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
-
-    def _located(self, folder: str) -> str:
-        """A linked folder is known by its whole path, and the table's own by their names."""
-        return folder if "/" in folder else f"{self.path}/{folder}"
-
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        name = f"data-{uuid.uuid4().hex}"
-        if partition_by:
+        version, unused = self._current(), []
+        for name in files.matching_names(self.spark, f"{self.path}/data/write=*"):
+            write = name.partition("=")[2]
+            if version is None or write not in version.writes:
+                unused.append(self._folder(write))
+                continue
+            parts = set(self._written_parts(write, version.layout)) - set(version.writes[write])
+            unused += [self._folder(write, version.layout, part) for part in sorted(parts)]
+        return unused
+
+    def _partitions_with(self, keys: DataFrame) -> set[str]:
+        """They follow from the keys if those hold the partition column, else from a scan of keys."""
+        layout = self._existing().layout
+        if layout is None:
+            return {""}
+        holders = keys if layout.column in keys.columns else _join(self.read(), keys, "left_semi")
+        return {str(row[0]) for row in holders.select(layout.value()).distinct().collect()}
+
+    def _rows_of(self, partitions: Collection[str]) -> DataFrame:
+        version = self._existing()
+        return self._scan(version, _chosen(version.writes, lambda part: part in partitions))
+
+    def _scan(self, version: _Version, writes: dict, condition: Column | None = None) -> DataFrame:
+        folders = [self._folder(w, version.layout, part) for w in writes for part in writes[w]]
+        reader = self.spark.read.option("basePath", f"{self.path}/data")
+        rows = reader.schema(version.columns.add("write", "string")).parquet(*folders)
+        if condition is not None and folders:
+            rows = rows.where(condition)
+        return rows.selectExpr(*version.columns.names)
+
+    def _folder(self, write: str, layout: Partitioning | None = None, part: str = "") -> str:
+        folder = f"{self.path}/data/write={write}"
+        return f"{folder}/{layout.name}={part}" if layout else folder
+
+    def _written_parts(self, write: str, layout: Partitioning | None) -> list[str]:
+        if layout is None:
+            return [""]
+        names = files.matching_names(self.spark, self._folder(write, layout, "*"))
+        return [name.partition("=")[2] for name in names]
+
+    def _commit(
+        self, rows: DataFrame, layout: Partitioning | None, kept: dict, progress: dict
+    ) -> None:
+        write, schema, previous = uuid.uuid4().hex, rows.schema.jsonValue(), self._current()
+        if layout:
             # Few files per partition, and a partition too large for one task is split.
-            rows = rows.hint("rebalance", partition_by)
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
-        return name
-
-    def _newest_version_file(self) -> str | None:
-        names = files.matching_names(self.spark, f"{self.path}/versions/*.json", last=1)
-        return f"{self.path}/versions/{names[0]}" if names else None
+            rows = rows.withColumn(layout.name, layout.value()).hint("rebalance", layout.name)
+        rows.write.parquet(self._folder(write), partitionBy=layout and layout.name)
+        writes = _chosen({**kept, write: self._written_parts(write, layout)}, lambda _: True)
+        number = previous.number + 1 if previous else 1
+        version = _Version(number, schema, layout and asdict(layout), writes, progress)
+        files.publish_text(self.spark, self._version_file(number), json.dumps(asdict(version)))
+        if self._view:
+            self.publish(*self._view)
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
 
     def _current(self) -> _Version | None:
-        path = self._newest_version_file()
-        return _Version(**json.loads(files.read_text(self.spark, path))) if path else None
+        """Versions are numbered without gaps, so the last is found by galloping and not listing."""
+        known = number = self._known.number if self._known else 0
+        stride = 1
+        while stride:
+            if files.exists(self.spark, self._version_file(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        if number > known:
+            text = files.read_text(self.spark, self._version_file(number))
+            self._known = _Version(**json.loads(text))
+        return self._known
 
     def _existing(self) -> _Version:
         version = self._current()
@@ -201,29 +246,28 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return version
 
-    def _publish_base(self, base: str, schema: T.StructType, step: int | None = None) -> None:
-        version = self._current()
-        number = version.number + 1 if version else 1
-        self._publish(_Version(number, schema.jsonValue(), base, step=step))
-
-    def _publish(self, version: _Version) -> None:
-        path = f"{self.path}/versions/{version.number:010d}.json"
-        files.publish_text(self.spark, path, json.dumps(dataclasses.asdict(version)))
 
+def output_table(
+    spark: SparkSession,
+    output: str | None,
+    name: str,
+    partitioning: Partitioning | None = None,
+    database: str | None = None,
+) -> Table:
+    """The table `name` in the folder `output`, or in new scratch space if none is given.
 
-def output_table(spark: SparkSession, output: str | None, name: str) -> Table:
-    """The table `name` in the folder `output`, or in new scratch space if none is given."""
-    return Table(spark, f"{output or scratch_folder(spark, name)}/{name}")
+    With a `database`, a view of the same name there follows the table.
+    """
+    table = Table(spark, f"{output or scratch_folder(spark, name)}/{name}", partitioning)
+    if database:
+        table.publish(f"{database}.{name}")
+    return table
 
 
-def _newest(history: DataFrame, key: Sequence[str]) -> DataFrame:
-    if not key:
-        return history
-    # A key has at most one row in each of the few folders.
-    newest_first = Window.partitionBy(*key).orderBy(F.desc_nulls_last("_version"))
-    ranked = history.withColumn("_age", F.row_number().over(newest_first))
-    return ranked.where("_age = 1").drop("_age")
+def _chosen(writes: dict[str, list[str]], wanted: Callable[[str], bool]) -> dict[str, list[str]]:
+    chosen = {write: list(filter(wanted, parts)) for write, parts in writes.items()}
+    return {write: parts for write, parts in chosen.items() if parts}
 
 
-def _live(history: DataFrame) -> DataFrame:
-    return history.where("_removed is not true").drop("_removed", "_version")
+def _join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return rows.join(keys, keys.columns, how).select(rows.columns)

@@ -25,10 +25,15 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The definition as one statement, with the definitions that it reads from put in front."""
-    parts = ",\n".join(f"{part} as (\n{_texts()[part]})" for part in dict.fromkeys(_needed(name)))
-    return f"with {parts}\nselect * from {name}"
+    return with_definitions(f"select * from {name}")
 
 
-def _needed(name: str) -> list[str]:
-    sources = [source for source in _READS_FROM.findall(_texts()[name]) if source in _texts()]
-    return [*(part for source in sources for part in _needed(source)), name]
+def with_definitions(query: str) -> str:
+    """Any query over the definitions as one statement."""
+    parts = ",\n".join(f"{part} as (\n{_texts()[part]})" for part in dict.fromkeys(_needed(query)))
+    return f"with {parts}\n{query}"
+
+
+def _needed(query: str) -> list[str]:
+    sources = [source for source in _READS_FROM.findall(query) if source in _texts()]
+    return [part for source in sources for part in (*_needed(_texts()[source]), source)]

@@ -2,60 +2,64 @@
 
 Events come up to months late and none may be dropped, so no watermark could ever let Spark
 forget a session or an event. The stored table serves as the state instead: a micro-batch looks
-up the rows that it touches and writes only what changes.
+up the rows that it touches and rewrites only their partitions.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmart.incremental.merge import merge
-from shopmart.incremental.seen_users import merge_seen_users
-from shopmart.models import web
+from shopmart.incremental.seen_users import merge_delivery
+from shopmart.models import staging, web
 from shopmart.models.vocabulary import SESSION_TIMEOUT
 from shopmart.operators.sessions import activity_spans, number_sessions
-from shopmart.operators.skew import hot_keys
 from shopmart.sources.feed import accepted_events, rejected_lines
 from shopmart.sources.raw import delivery, delivery_numbers
 from shopmart.sources.scratch import materialized
-from shopmart.sources.table import Table
+from shopmart.sources.table import PART, Table
 
 TIMED_SESSION_KEY = ["user_id", "started_at"]
 
 
 def ingest_lines(events: Table, parsed: DataFrame, step: int, quarantine: Table) -> None:
     """Append the events not stored before, and set the malformed lines aside."""
+    if events.has_applied(step):
+        return
     with materialized(parsed) as lines:
-        if not quarantine.has_applied(step):
-            quarantine.append(rejected_lines(lines), step)
-        if events.has_applied(step):
-            return
+        _set_aside(quarantine, lines, step)
         fresh = accepted_events(lines).distinct()
         if events.exists():
-            stored = events.read(matching=lines.select("id").distinct())
+            stored = events.matching(accepted_events(lines).select("id", "created_at"))
             same = [fresh[name].eqNullSafe(stored[name]) for name in fresh.columns]
             fresh = fresh.join(stored, same, "left_anti")
-        events.append(fresh, step)
+        events.append(fresh, step=step)
+
+
+def add_page_views(table: Table, parsed: DataFrame, step: int, quarantine: Table) -> None:
+    """Add the page views among the lines, and work out the exits of their sessions anew."""
+    if table.has_applied(step):
+        return
+    with materialized(parsed) as lines:
+        _set_aside(quarantine, lines, step)
+        views = web.page_view_fact(web.parsed_events(staging.events(accepted_events(lines))))
+        merge(table, views, web.page_view_fact, ["session_id"], step=step)
 
 
 def infer_users(table: Table, activity: DataFrame, step: int) -> None:
     """Merge the deliveries of a micro-batch one by one.
 
-    The step need not be remembered: repeated rows lie at or before the mark and change nothing.
+    The step need not be remembered: rows that are merged again change nothing.
     """
     for number in delivery_numbers(activity):
-        merge_seen_users(table, delivery(activity, number))
+        merge_delivery(table, delivery(activity, number), number)
 
 
 def revise_funnels(table: Table, hits: DataFrame, step: int) -> None:
     """Work out the touched sessions anew from their stored steps and their new ones."""
-    sources = [hits, table.history()] if table.exists() else [hits]
-    huge = [session for rows in sources for session in hot_keys(rows, "session_id")]
-    funnels = partial(web.funnel_fact, huge_sessions=huge)
-    merge(table, funnels(hits), funnels, web.FUNNEL_KEY, step, scope=["session_id"])
+    if not table.has_applied(step):
+        merge(table, web.funnel_fact(hits), web.funnel_fact, ["session_id"], step=step)
 
 
 def revise_sessions(table: Table, events: DataFrame, step: int) -> None:
@@ -66,25 +70,39 @@ def revise_sessions(table: Table, events: DataFrame, step: int) -> None:
     if table.has_applied(step):
         return
     spans = activity_spans(events, "user_id", "created_at", SESSION_TIMEOUT).drop("slot")
-    if not table.exists():
-        table.replace(_as_sessions(number_sessions(spans, "user_id", SESSION_TIMEOUT)), step)
-        return
-    with materialized(spans) as spans:
-        stored = table.read(matching=spans.select("user_id"))
-        both = stored.selectExpr("*", "false as is_new").unionByName(
-            spans.selectExpr("*", "true as is_new")
-        )
+    with materialized(spans.withColumn("is_new", F.lit(True))) as spans:
+        if table.exists() and not spans.isEmpty():
+            nearby = _sessions_within_reach(table, spans).withColumn("is_new", F.lit(False))
+            spans = spans.unionByName(nearby)
         has_news = F.bool_or("is_new").over(Window.partitionBy("user_id", "session_no"))
-        touched = (
-            number_sessions(both, "user_id", SESSION_TIMEOUT)
-            .withColumn("has_news", has_news)
-            .where("has_news")
-        )
-        superseded = touched.where("not is_new and started_at > session_started_at")
-        table.upsert(_as_sessions(touched), TIMED_SESSION_KEY, step, removed=superseded)
+        numbered = number_sessions(spans, "user_id", SESSION_TIMEOUT)
+        with materialized(numbered.withColumn("has_news", has_news).where("has_news")) as touched:
+            _store_sessions(table, touched, step)
+
+
+def _set_aside(quarantine: Table, lines: DataFrame, step: int) -> None:
+    if not quarantine.has_applied(step):
+        quarantine.append(rejected_lines(lines), step=step)
+
+
+def _sessions_within_reach(table: Table, spans: DataFrame) -> DataFrame:
+    """The users' sessions from the months in which even the longest could start and meet a span."""
+    reach = SESSION_TIMEOUT.days + 1
+    first = f"trunc(date_sub(date(started_at), {table.progress['longest_days'] + reach}), 'month')"
+    last = f"date_add(date(ended_at), {reach})"
+    starts = spans.selectExpr(f"explode(sequence({first}, {last}, interval 1 month))").distinct()
+    months = [start.year * 100 + start.month for (start,) in starts.collect()]
+    return table.read(F.col(PART).isin(months)).join(spans, "user_id", "left_semi")
 
 
-def _as_sessions(numbered_spans: DataFrame) -> DataFrame:
-    return numbered_spans.groupBy("user_id", F.col("session_started_at").alias("started_at")).agg(
+def _store_sessions(table: Table, touched: DataFrame, step: int) -> None:
+    sessions = touched.groupBy("user_id", F.col("session_started_at").alias("started_at")).agg(
         F.max("ended_at").alias("ended_at"), F.sum("event_count").alias("event_count")
     )
+    days = touched.agg(F.max(F.datediff("ended_at", "session_started_at"))).first()[0] or 0
+    progress = {"step": step, "longest_days": max(days, table.progress.get("longest_days", 0))}
+    if table.exists():
+        superseded = touched.where("not is_new").select(TIMED_SESSION_KEY)
+        table.revise(superseded, lambda _: sessions, **progress)
+    else:
+        table.append(sessions, **progress)

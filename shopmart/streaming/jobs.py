@@ -1,7 +1,9 @@
 """Jobs that follow the files of a folder of raw tables and keep a table under `output` current.
 
 A job takes what has arrived since its last run with the same `output` and returns the table as
-it then stands. Given an interval in `every`, such as "1 minute", it keeps running instead.
+it then stands. Given an interval in `every`, such as "1 minute", it keeps running instead. A step
+takes at most `files_per_step` files and leaves the rest to the next. With a `database`, a view
+there follows the table.
 """
 
 from __future__ import annotations
@@ -10,93 +12,160 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmart.incremental import seen_users
 from shopmart.models import dimensions, staging, web
+from shopmart.models.star import Star
 from shopmart.reports import traffic
 from shopmart.sources.feed import parse_event_lines
 from shopmart.sources.raw import read_raw, stream_raw
 from shopmart.sources.schemas import DELIVERY
-from shopmart.sources.table import Table, output_table
+from shopmart.sources.table import Table, by_id_range, by_month, output_table
 from shopmart.streaming import events, sales
 from shopmart.streaming.runner import run_stream
 
+FILES_PER_STEP = 10_000
 # State with one row per day needs few stores, however many events are summed up into it.
 DAILY_STATE_PARTITIONS = 8
 
 
 def stream_event_ingest(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_step: int = FILES_PER_STEP,
+    database: str | None = None,
 ) -> DataFrame:
     """Typed events from the feed, each stored once; malformed lines go to `event_quarantine`."""
-    table = output_table(spark, output, "ingested_events")
-    quarantine = output_table(spark, output, "event_quarantine")
-    parsed = parse_event_lines(stream_raw(spark, folder, "event_feed"))
+    table = output_table(spark, output, "ingested_events", by_month("created_at"), database)
+    quarantine = output_table(spark, output, "event_quarantine", database=database)
+    parsed = parse_event_lines(stream_raw(spark, folder, "event_feed", files_per_step))
     run_stream(parsed, table, partial(events.ingest_lines, quarantine=quarantine), every)
     return table.read()
 
 
+def stream_csv_pageviews(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_step: int = FILES_PER_STEP,
+    database: str | None = None,
+    arrivals: str | None = None,
+) -> DataFrame:
+    """The page view fact over the raw events and the CSV files of event lines that arrive later.
+
+    The files land in `arrivals`, by default `arriving_events` in the folder. A later page moves
+    its session's exit. Header and malformed lines go to `pageview_quarantine` with their file.
+    """
+    table = output_table(spark, output, "streamed_pageviews", by_month("created_at"), database)
+    quarantine = output_table(spark, output, "pageview_quarantine", database=database)
+    if not table.exists():
+        table.append(Star.from_raw(spark, folder).fct_pageviews)
+    lines = (
+        spark.readStream.option("maxFilesPerTrigger", files_per_step)
+        .text(arrivals or f"{folder}/arriving_events")
+        .selectExpr("_metadata.file_name as file", "value as csv_line")
+    )
+    add_page_views = partial(events.add_page_views, quarantine=quarantine)
+    run_stream(parse_event_lines(lines, ["file"]), table, add_page_views, every)
+    return table.read()
+
+
 def stream_inferred_users(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_step: int = FILES_PER_STEP,
+    database: str | None = None,
 ) -> DataFrame:
     """Users seen in events, by the same merge as the scheduled run: late events are not counted.
 
-    Each delivery is one step of the merge, also where a micro-batch brings several.
+    Each delivery is merged past its own mark, however its files fall into micro-batches.
     """
-    table = output_table(spark, output, "streamed_inferred_users")
-    arriving = stream_raw(spark, folder, "events", deliveries=True)
+    table = output_table(spark, output, "streamed_inferred_users", seen_users.PARTITIONS, database)
+    arriving = stream_raw(spark, folder, "events", files_per_step, deliveries=True)
     activity = arriving.select("user_id", "created_at", DELIVERY)
     run_stream(activity, table, events.infer_users, every)
     return table.read()
 
 
 def stream_first_last_seen(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_step: int = FILES_PER_STEP,
+    database: str | None = None,
 ) -> DataFrame:
     """When each user was first and last seen; here late events do count."""
-    table = output_table(spark, output, "first_last_seen")
-    seen = dimensions.seen_users(stream_raw(spark, folder, "events"))
+    table = output_table(spark, output, "first_last_seen", seen_users.PARTITIONS, database)
+    seen = dimensions.seen_users(stream_raw(spark, folder, "events", files_per_step))
     run_stream(seen, table, partial(_store_updates, key="user_id"), every)
     return table.read()
 
 
 def stream_dau(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_step: int = FILES_PER_STEP,
+    database: str | None = None,
 ) -> DataFrame:
     """Exact event counts and estimated active users per day."""
-    table = output_table(spark, output, "daily_activity")
-    daily = traffic.daily_activity(stream_raw(spark, folder, "events"))
+    table = output_table(spark, output, "daily_activity", database=database)
+    daily = traffic.daily_activity(stream_raw(spark, folder, "events", files_per_step))
     run_stream(daily, table, partial(_store_updates, key="date"), every, DAILY_STATE_PARTITIONS)
     return table.read()
 
 
 def stream_sessionize(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_step: int = FILES_PER_STEP,
+    database: str | None = None,
 ) -> DataFrame:
     """The sessions of logged-in users by a 30-minute timeout, open ones included."""
-    table = output_table(spark, output, "timed_sessions")
-    activity = stream_raw(spark, folder, "events").select("user_id", "created_at")
+    table = output_table(spark, output, "timed_sessions", by_month("started_at"), database)
+    activity = stream_raw(spark, folder, "events", files_per_step).select("user_id", "created_at")
     run_stream(activity.where("user_id is not null"), table, events.revise_sessions, every)
     return table.read()
 
 
 def stream_purchase_funnel(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_step: int = FILES_PER_STEP,
+    database: str | None = None,
 ) -> DataFrame:
     """The funnel fact; a late event can clear a drop-out or move a session's start."""
-    table = output_table(spark, output, "streamed_purchase_funnels")
-    parsed = web.parsed_events(staging.events(stream_raw(spark, folder, "events")))
+    name = "streamed_purchase_funnels"
+    table = output_table(spark, output, name, by_month("reached_at"), database)
+    parsed = web.parsed_events(staging.events(stream_raw(spark, folder, "events", files_per_step)))
     run_stream(web.funnel_hits(parsed), table, events.revise_funnels, every)
     return table.read()
 
 
 def stream_daily_sales(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_step: int = FILES_PER_STEP,
+    database: str | None = None,
 ) -> DataFrame:
     """Lines, sales and gross profit per day and centre, whether order or lines come first."""
-    table = output_table(spark, output, "daily_sales")
-    arrivals = output_table(spark, output, "order_arrivals")
-    lines = staging.order_items(stream_raw(spark, folder, "order_items"))
+    table = output_table(spark, output, "daily_sales", database=database)
+    arrivals = output_table(spark, output, "order_arrivals", by_id_range("order_id"))
+    lines = staging.order_items(stream_raw(spark, folder, "order_items", files_per_step))
     units = staging.inventory_items(read_raw(spark, folder, "inventory_items"))
-    headers = staging.orders(stream_raw(spark, folder, "orders"))
+    headers = staging.orders(stream_raw(spark, folder, "orders", files_per_step))
     add_sales = partial(sales.add_sales, arrivals=arrivals, units=units)
     run_stream(sales.order_parts(headers, lines), table, add_sales, every)
     return table.read()
@@ -108,4 +177,4 @@ def _store_updates(table: Table, updated: DataFrame, step: int, key: str) -> Non
     A repeated step is written again: that changes no row, and Spark only saves the state of
     the aggregation when its rows are consumed.
     """
-    table.upsert(updated, [key], step)
+    table.upsert(updated, [key], step=step)

@@ -1,7 +1,7 @@
 """Daily sales from the two streams of orders and order lines.
 
 An order and its lines may arrive any time apart, so a stream-stream join would have to keep
-both streams in its state for ever. Here each micro-batch is summed up per order and appended
+both streams in its state for ever. Here each micro-batch is summed up per order and added
 to a table of arrivals, and the daily figures grow by the pairs that it completes.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.dates import day_of
 from shopmart.functions.measures import total
+from shopmart.incremental.merge import merge
 from shopmart.models.orders import with_units
 from shopmart.operators.combine import union_all
 from shopmart.sources.table import Table
@@ -30,23 +31,25 @@ def order_parts(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def add_sales(daily: Table, parts: DataFrame, step: int, arrivals: Table, units: DataFrame) -> None:
     """Record a micro-batch of `order_parts`, and add the sales it completes to `daily`."""
     if not arrivals.has_applied(step):
-        lines = with_units(parts.where("date is not null"), units, few_lines=arrivals.exists())
+        lines = with_units(parts.where("date is not null"), units)
         both = union_all([lines, parts.where("date is null")])
         summed = both.groupBy("order_id", *CELL).agg(
             F.count(F.lit(1)).alias("line_count"),
             total("sale_price").alias("gmv"),
             total("gross_profit").alias("gross_profit"),
         )
-        arrivals.append(summed.withColumn("step", F.lit(step).cast("long")), step)
+        stamped = summed.withColumn("step", F.lit(step).cast("long"))
+        merge(arrivals, stamped, lambda old_and_new: old_and_new, ["order_id"], step=step)
     if daily.has_applied(step):
         return
     if daily.exists():
-        new_orders = arrivals.read().where(F.col("step") == step).select("order_id")
-        sales = _completed(arrivals.read(matching=new_orders), step).unionByName(daily.read())
+        touched = arrivals.matching(parts.select("order_id"))
+        sales = _completed(touched, step).unionByName(daily.read())
     else:
         sales = _completed(arrivals.read(), step)
     # One row per day and centre is little enough to be written anew at every step.
-    daily.replace(sales.groupBy(*CELL).agg(*[F.sum(name).alias(name) for name in FIGURES]), step)
+    totals = sales.groupBy(*CELL).agg(*[F.sum(name).alias(name) for name in FIGURES])
+    daily.replace(totals, step=step)
 
 
 def _completed(arrivals: DataFrame, step: int) -> DataFrame:

@@ -57,6 +57,13 @@ def of_delivery(tables: dict[str, list[dict]], number: int) -> dict[str, list[di
     return {**tables, **chosen} if number == 1 else chosen
 
 
+def halves(tables: dict[str, list[dict]]) -> list[dict[str, list[dict]]]:
+    """A delivery as two sets of files. The tables that come only once are in the first."""
+    split = [name for name in tables if name in (*DELIVERED, "event_feed")]
+    first, second = ({name: tables[name][half::2] for name in split} for half in (0, 1))
+    return [{**tables, **first}, second]
+
+
 def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
     """A small shop in four deliveries whose values are drawn to collide."""
     draw = random.Random(seed)

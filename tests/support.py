@@ -14,10 +14,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmart import sql_definitions
-from shopmart.incremental import merge
-from shopmart.operators import combine, skew
+from shopmart.operators import skew
 from shopmart.session import setting
-from shopmart.sources import csv_files, files
+from shopmart.sources import files
 from shopmart.sources.schemas import SCHEMAS
 
 
@@ -70,12 +69,9 @@ def plan(frame: DataFrame) -> str:
 
 @contextmanager
 def routes_for_large_data(spark: SparkSession) -> Iterator[None]:
-    """Send small tables down the routes that only large ones take."""
+    """Treat a key with a few rows as hot, and let Spark broadcast nothing of its own accord."""
     with (
         patch.multiple(skew, MIN_HOT_ROWS=3),
-        patch.multiple(combine, FEW_KEYS_BYTES=0),
-        patch.multiple(merge, REWRITTEN_UP_TO_BYTES=0),
-        patch.multiple(csv_files, WHOLE_FILE_BYTES=0),
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
     ):
         yield

@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopmart.incremental import facts, jobs
+from shopmart.incremental.deliveries import DeliveryChanged
 from shopmart.incremental.seen_users import merge_seen_users
 from shopmart.models import staging
 from shopmart.models.star import Star
 from shopmart.sources.raw import read_deliveries
 from shopmart.sources.schemas import SchemaChanged
 from shopmart.sources.table import Table
+from shopmart.streaming import jobs as streaming
 from tests import shop
 from tests.shop import at
 from tests.support import assert_as_defined, rows, stopped_at
@@ -19,17 +21,20 @@ MERGED_TABLES = {
     jobs.merge_fct_orders: "merged_orders",
     jobs.merge_fct_sessions: "merged_sessions",
     jobs.dim_users_refresh: "accounts",
+    jobs.dim_users_history: "dim_users_history",
 }
 
 
 @pytest.mark.parametrize("job", MERGED_TABLES)
 def test_stopped_and_repeated_runs_neither_lose_nor_double(spark, tmp_path, as_if_large, job):
     tables, output = shop.messy_tables(seed=11), str(tmp_path / "out")
-    raw = shop.write(tmp_path, **shop.of_delivery(tables, 1))
+    first, second = shop.halves(shop.of_delivery(tables, 2))
+    shop.write(tmp_path, **shop.of_delivery(tables, 1))
+    raw = shop.deliver(tmp_path, **first)
     assert_as_defined(job(spark, raw, output), raw, job.__name__)
 
-    for number in (2, 3, 4):
-        shop.deliver(tmp_path, **shop.of_delivery(tables, number))
+    for arriving in (second, shop.of_delivery(tables, 3), shop.of_delivery(tables, 4)):
+        shop.deliver(tmp_path, **arriving)
     with stopped_at(MERGED_TABLES[job], commits_allowed=1):
         job(spark, raw, output)
     job(spark, raw, output)
@@ -56,11 +61,54 @@ def test_empty_table_takes_everything_after_1900(spark, tmp_path):
     assert rows(jobs.int_users_inferred_in_events(spark, raw), "user_id") == [(2,)]
 
 
-def test_large_table_has_only_its_touched_sessions_written(spark, tmp_path, as_if_large):
-    events = [{"session_id": name} for name in "abc"] + [{"session_id": "b", "batch_no": 2}]
-    jobs.merge_fct_sessions(spark, shop.write(tmp_path, events=events), str(tmp_path))
-    written = Table(spark, f"{tmp_path}/merged_sessions").history()
-    assert rows(written, "session_id", "event_count") == [("a", 1), ("b", 1), ("b", 2), ("c", 1)]
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (jobs.merge_fct_sessions, "merged_sessions"),
+        (jobs.merge_fct_orders, "merged_orders"),
+        (jobs.int_users_inferred_in_events, "int_users_inferred_in_events"),
+        (streaming.stream_purchase_funnel, "streamed_purchase_funnels"),
+        (streaming.stream_sessionize, "timed_sessions"),
+    ],
+)
+def test_small_step_rewrites_only_its_partition_and_the_view_follows(spark, tmp_path, job, table):
+    def activity(number, **values):
+        time = at(days=40 * number, minutes=len(values))
+        row = {"user_id": 10_000 * number, "created_at": time, "event_type": "home", **values}
+        return {**row, "session_id": str(number), "order_id": number}
+
+    def run(*arriving):
+        raw = shop.write(tmp_path, events=arriving, orders=arriving)
+        return job(spark, raw, str(tmp_path / "out"), database="default")
+
+    before = run(activity(1), activity(2), activity(3))
+    after = run(activity(3, batch_no=2, event_type="department", status="Shipped"))
+    assert len(before.inputFiles()) == len(after.inputFiles()) == 3
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 2
+    assert rows(spark.newSession().table(table)) == rows(after) != rows(before)
+
+
+@pytest.mark.parametrize("job", [jobs.int_users_inferred_in_events, streaming.stream_inferred_users])
+def test_all_parts_of_a_delivery_are_merged_past_the_same_mark(spark, tmp_path, job):
+    def run(batch_no, user_id, day):
+        event = {"batch_no": batch_no, "user_id": user_id, "created_at": at(days=day)}
+        return rows(job(spark, shop.deliver(tmp_path, events=[event]), f"{tmp_path}/out"), "user_id")
+
+    run(1, user_id=1, day=5)
+    assert run(1, user_id=2, day=1) == [(1,), (2,)]
+    run(2, user_id=3, day=9)
+    with pytest.raises(Exception, match="pass the mark of a later one"):
+        run(1, user_id=4, day=10)
+
+
+def test_applied_delivery_may_be_exported_anew_but_not_changed(spark, tmp_path):
+    def run(export, events):
+        raw = shop.write(tmp_path / export, events=[{}] * events)
+        return rows(jobs.merge_fct_sessions(spark, raw, f"{tmp_path}/out"), "event_count")
+
+    assert run("first", events=2) == run("again", events=2) == [(2,)]
+    with pytest.raises(DeliveryChanged):
+        run("changed", events=3)
 
 
 def test_changed_schema_fails_and_leaves_the_tables(spark, tmp_path, messy):

@@ -3,18 +3,20 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, count, islice, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopmart.operators import absorption, combine, ranking, skew
+from shopmart.operators import absorption, ranking, skew
 from shopmart.operators.components import component_roots
 from shopmart.operators.pairs import recurring_pairs
 from shopmart.operators.sampling import uniform_sample
 from shopmart.operators.successors import count_successors
 from shopmart.session import setting
+from shopmart.sources.scratch import Passes
 from tests.support import assert_same, in_order, rows
 
 
@@ -63,13 +65,6 @@ def test_group_values_equal_a_window(lopsided, as_if_large):
     assert rows(skew.with_group_values(lopsided, "key", {"total": F.sum("id")})) == rows(expected)
 
 
-@pytest.mark.parametrize("words", [1, 64])
-def test_bloom_filter_never_changes_the_rows_found(spark, as_if_large, monkeypatch, words):
-    monkeypatch.setattr(combine, "BLOOM_WORDS", words)
-    found = combine.having_keys(spark.range(5000), spark.range(0, 9000, 30))
-    assert rows(found) == [(key,) for key in range(0, 5000, 30)]
-
-
 def test_quantile_scores_rank_ties_alike(spark):
     draw = random.Random(3)
     values = [0] * 60 + [draw.randint(-10**6, 10**6) for _ in range(100)] + [10**15]
@@ -96,7 +91,8 @@ def test_weighted_quantiles_stay_within_their_rank_error(spark):
             assert below / row.total_weight - 1 / 200 <= share <= up_to / row.total_weight + 1 / 200
 
 
-def test_first_free_places(spark):
+@pytest.mark.parametrize("wanted", [10, 150])
+def test_first_free_places(spark, wanted):
     taken = {
         "none": [None],
         "few": [0, 2, 2, 63, 64, 10**12],
@@ -108,9 +104,9 @@ def test_first_free_places(spark):
     expected = [
         (name, place)
         for name, places in taken.items()
-        for place in islice((free for free in count() if free not in places), 10)
+        for place in islice((free for free in count() if free not in places), wanted)
     ]
-    assert rows(ranking.first_free_places(frame, ["name"], 10)) == sorted(expected)
+    assert rows(ranking.first_free_places(frame, ["name"], wanted)) == sorted(expected)
 
 
 def test_components_of_long_chains_and_hubs(spark):
@@ -169,8 +165,8 @@ def exact_chances(moves: Counter) -> dict[str, float]:
     return dict(zip(states, np.linalg.solve(system, wins), strict=True))
 
 
-@pytest.mark.parametrize("oddity", ["none", "endless loop", "crawler"])
-def test_winning_chances_solve_the_equations(spark, monkeypatch, oddity):
+@pytest.mark.parametrize("oddity", ["none", "endless loop", "crawler", "pagination"])
+def test_winning_chances_solve_the_equations(spark, oddity):
     draw, moves = random.Random(9), Counter()
     for _ in range(200):
         walk = [f"page {draw.randrange(25)}" for _ in range(draw.randint(1, 6))]
@@ -179,8 +175,11 @@ def test_winning_chances_solve_the_equations(spark, monkeypatch, oddity):
         moves.update({("a", "b"): 10**5, ("b", "a"): 10**5 - 2, ("b", "b"): 10**9})
         moves.update([("b", "win"), ("b", "page 1")])
     if oddity == "crawler":
-        monkeypatch.setattr(absorption, "CYCLES_BEFORE_MERGING", 1)
         moves.update(pairwise(["page 2", *(f"deep {n}" for n in range(300)), "win"]))
+    if oddity == "pagination":
+        pages = [f"list {n}" for n in range(300)]
+        moves.update(pairwise(["page 2", *(pages + pages[::-1]) * 400, "quit"]))
+        moves.update(pairwise(["page 3", *pages, "win"]))
     frame = spark.createDataFrame(
         [
             (state, None if target in ("win", "quit") else target, target == "win", n)
@@ -188,7 +187,9 @@ def test_winning_chances_solve_the_equations(spark, monkeypatch, oddity):
         ],
         "state string, target string, wins boolean, count long",
     )
-    chances = dict(rows(absorption.winning_chances(frame, 1e-4)))
+    with patch.object(Passes, "store", autospec=True, side_effect=Passes.store) as store:
+        chances = dict(rows(absorption.winning_chances(frame, 1e-4)))
+    assert store.call_count <= 30
     assert chances == pytest.approx(exact_chances(moves), abs=1e-4)
 
 

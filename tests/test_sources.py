@@ -13,7 +13,7 @@ from shopmart.sources.csv_files import read_csv, write_csv
 from shopmart.sources.event_log import EventLog
 from shopmart.sources.feed import parse_event_lines
 from shopmart.sources.raw import read_deliveries, stream_raw
-from shopmart.sources.schemas import SchemaChanged
+from shopmart.sources.schemas import EXPORTS, SchemaChanged
 from tests import shop
 from tests.support import rows, stopped_at
 
@@ -23,8 +23,8 @@ COLUMNS = "id long, note string, price float, at timestamp_ntz"
 LINE = '5,7,1,abc,2024-06-01 09:00:00+09,,"Port, Old",,00123,Fox,,/,home'
 
 
-def read(spark, path):
-    return read_csv(spark, str(path), T.StructType.fromDDL(COLUMNS))
+def read(spark, path, **options):
+    return read_csv(spark, str(path), T.StructType.fromDDL(COLUMNS), **options)
 
 
 def csv_file(folder: Path, content: str) -> Path:
@@ -32,7 +32,7 @@ def csv_file(folder: Path, content: str) -> Path:
     return folder / "table.csv"
 
 
-def test_csv_round_trip_keeps_every_value(spark, tmp_path, either_size):
+def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     # Made-up text that CSV readers tend to mangle.
     notes = ["", None, " padded ", "a,b", '"', 'say "hi"', "two\nlines", "cr\rlf\r\n", "007"]
     notes += ["back\\slash\\", '\\"', "null", "#hash", "\ttab", "日本語 \U0001f98a", "x" * 100_000]
@@ -50,7 +50,18 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert rows(read(spark, path)) == [(3, "hi", 1.5, datetime(2024, 1, 1, 9))]
 
 
-@pytest.mark.parametrize("line", ["2.5,a,1,", "1,a,cheap,", "1,a,1,2024-02-30 00:00:00", "1,a"])
+@pytest.mark.parametrize("header", ["id,price,at,note", '"id","price","at","note"'])
+def test_line_breaks_in_text_survive_crlf_row_ends(spark, tmp_path, header):
+    lines = [header, '1,,,"a\r\nb\nc"', "2,,,plain ", "3,,,", '4,,,""', ""]
+    table = read(spark, csv_file(tmp_path, "".join(f"{line}\r\n" for line in lines)))
+    assert rows(table, "id", "note") == [(1, "a\r\nb\nc"), (2, "plain "), (3, None), (4, "")]
+
+
+@pytest.mark.parametrize(
+    "line",
+    ["2.5,a,1,", "1,a,1,2024-02-30 00:00:00", "1,a"]
+    + [f"1,a,{price}," for price in ("cheap", "1e50", "12f", "NaN", "Infinity")],
+)
 def test_csv_value_that_does_not_fit_fails_the_read(spark, tmp_path, line):
     path = csv_file(tmp_path, f"id,note,price,at\n{line}\n")
     with pytest.raises(Exception, match="must be|MALFORMED"):
@@ -62,14 +73,22 @@ def test_csv_without_a_declared_column_is_refused(spark, tmp_path):
         read(spark, csv_file(tmp_path, "id,note,at\n1,a,\n"))
 
 
-def test_large_csv_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, as_if_large):
-    plain = "id,note,price,at\n" + '1,"a,b",1,\n' * 2000
+def test_csv_file_is_split_only_if_declared_free_of_line_breaks(spark, tmp_path):
+    path = csv_file(tmp_path, "id,note,price,at\n" + '1,"a,b",1,\n' * 2000)
     with setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
-        for content, is_split in [(plain + "2,,,\n", True), (plain + '2,"a\nb",,\n', False)]:
-            table = read(spark, csv_file(tmp_path, content))
-            found = table.selectExpr("id", "spark_partition_id()").collect()
-            assert len(found) == 2001
-            assert (len({task for _, task in found}) > 1) == is_split
+        for multi_line in (True, False):
+            found = read(spark, path, multi_line=multi_line).selectExpr("spark_partition_id()")
+            assert found.count() == 2000
+            assert (found.distinct().count() == 1) == multi_line
+
+
+def test_bad_value_fails_staging_even_in_an_order_without_an_id(spark, tmp_path):
+    order = {"user_id": "oops", "created_at": "never"}
+    for table, schema in EXPORTS.items():
+        line = ",".join(order.get(name, "") for name in schema.names) if table == "orders" else ""
+        (tmp_path / f"{table}.csv").write_text(f"{','.join(schema.names)}\n{line}")
+    with pytest.raises(Exception, match="user_id must be bigint but holds oops"):
+        jobs.staging_views(spark, str(tmp_path)).collect()
 
 
 @pytest.mark.parametrize("reader", [read_deliveries, stream_raw])
@@ -102,7 +121,8 @@ def test_append_stores_each_line_once_and_keeps_rejects(spark, tmp_path):
     with stopped_at("raw_event_lines"):
         jobs.append_events(spark, raw, output)
     jobs.append_events(spark, raw, output)
-    shop.deliver(tmp_path, event_feed=[{"line_id": 4, "csv_line": "6" + LINE[1:]}])
+    # A second feed, which numbers its lines from 1 again.
+    shop.deliver(tmp_path, event_feed=[{"line_id": 1, "csv_line": "6" + LINE[1:]}])
     assert jobs.append_events(spark, raw, output).count() == 4
 
     log = EventLog(spark, output)
@@ -119,6 +139,14 @@ def test_scratch_copies_lie_in_the_shared_folder_and_are_given_up(spark):
     assert not folder.exists()
 
 
+def test_a_pass_is_given_up_once_the_next_is_stored(spark):
+    passes = scratch.Passes()
+    first = passes.store(spark.range(3))
+    file = Path(urlparse(first.inputFiles()[0]).path)
+    assert rows(passes.store(first.selectExpr("id + 1 as id"))) == [(1,), (2,), (3,)]
+    assert not file.exists()
+
+
 def test_cluster_without_a_shared_folder_gets_no_local_one():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

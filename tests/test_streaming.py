@@ -1,10 +1,13 @@
 """Streams that are fed file by file, and stopped at the worst moments."""
 
+import shutil
 import threading
 import time
 
 import pytest
 
+from shopmart.sources.csv_files import write_csv
+from shopmart.sources.raw import read_raw
 from shopmart.sources.table import Table
 from shopmart.streaming import jobs
 from tests import shop
@@ -28,11 +31,18 @@ DAILY_ACTIVITY = """
 
 
 def feed_with_stops(spark, folder, job, table):
-    """Run once per delivery. One run dies before its commit, and one before Spark notes it."""
+    """Run four times, three of them in the middle of a delivery.
+
+    One run dies before its commit, and one before Spark notes it.
+    """
     tables, output = shop.messy_tables(seed=13), str(folder / "out")
     lines = [{**line, "line_id": number} for number, line in enumerate(tables["event_feed"])]
+    rest = {}
     for number in (1, 2, 3, 4):
+        shop.deliver(folder, **rest)
         arriving = {**shop.of_delivery(tables, number), "event_feed": lines[number - 1 :: 4]}
+        if number < 4:
+            arriving, rest = shop.halves(arriving)
         raw = shop.deliver(folder, **arriving)
         if number in (2, 3):
             with stopped_at(table, just_after=number == 3):
@@ -48,10 +58,40 @@ def test_stream_ends_as_if_it_had_seen_everything_at_once(spark, tmp_path, as_if
     assert_as_defined(result, tmp_path, job.__name__)
 
 
-def test_small_funnel_table_is_revised_just_the_same(spark, tmp_path):
-    job = jobs.stream_purchase_funnel
-    result = feed_with_stops(spark, tmp_path, job, STREAMED_TABLES[job])
-    assert_as_defined(result, tmp_path, job.__name__)
+def test_csv_arrivals_move_exits_in_steps_of_one_file(spark, tmp_path):
+    def arrive(name, *lines):
+        (tmp_path / "arriving_events").mkdir(exist_ok=True)
+        (tmp_path / "arriving_events" / name).write_text("\n".join(lines))
+
+    def line(number, event_type):
+        """A made-up event line of the session s."""
+        return f"{number},7,{number},s,2024-03-01 09:00:00+09,,,,,,,/,{event_type}"
+
+    stored = [{"event_type": "home"}, {"event_type": "home", "session_id": "other"}]
+    raw, output = shop.write(tmp_path, events=stored), str(tmp_path / "out")
+    arrive("a.csv", "id,user_id", line(3, "product"), line(4, "cart"))
+    with stopped_at("streamed_pageviews", commits_allowed=1, just_after=True):
+        jobs.stream_csv_pageviews(spark, raw, output)
+    arrive("b.csv", line(2, "department"))
+    arrive("c.csv", line(3, "product"))
+    views = jobs.stream_csv_pageviews(spark, raw, output, files_per_step=1)
+    assert rows(views, "session_id", "sequence_number", "created_date_key", "is_exit") == [
+        ("other", 1, 20240101, True),
+        ("s", 1, 20240101, False),
+        ("s", 2, 20240301, False),
+        *[("s", 3, 20240301, True)] * 2,
+    ]
+    assert Table(spark, f"{output}/streamed_pageviews").progress == {"step": 2}
+    assert rows(Table(spark, f"{output}/pageview_quarantine").read()) == [("a.csv", "id,user_id")]
+
+
+def test_streams_follow_csv_exports_too(spark, messy, tmp_path):
+    events, output = read_raw(spark, messy, "events"), str(tmp_path / "out")
+    for half in (0, 1):
+        write_csv(events.where(f"id % 2 = {half}"), f"{tmp_path}/half{half}")
+        shutil.copytree(tmp_path / f"half{half}", tmp_path / "events.csv", dirs_exist_ok=True)
+        result = jobs.stream_purchase_funnel(spark, str(tmp_path), output)
+    assert_as_defined(result, messy, "stream_purchase_funnel")
 
 
 def test_daily_activity_counts_late_events_once(spark, tmp_path):

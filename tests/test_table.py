@@ -1,17 +1,18 @@
 import random
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shopmart.sources import table as table_module
 from shopmart.sources.schemas import SchemaChanged
-from shopmart.sources.table import Table
+from shopmart.sources.table import Partitioning, Table
 from tests.support import rows
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"))
+    return Table(spark, str(tmp_path / "table"), Partitioning("key", "key div 10"))
 
 
 @pytest.fixture
@@ -33,12 +34,23 @@ def test_replace_does_not_disturb_earlier_readers(table, frame):
     assert len(table.unused_folders()) == 1
 
 
-def test_upsert_writes_only_the_changes(table, frame):
-    base_files = set(table.replace(frame((1, "a"), (2, "b"), (3, "c"))).inputFiles())
-    table.upsert(frame((2, None), (4, "d")), ["key"], removed=frame((3, "")))
-    assert rows(table.read()) == [(1, "a"), (2, None), (4, "d")]
-    assert rows(table.read(matching=frame((2, ""), (3, "")).select("key"))) == [(2, None)]
-    assert base_files < set(table.read().inputFiles())
+def test_upsert_rewrites_only_its_partitions_and_leaves_plain_parquet(table, frame):
+    before = set(table.replace(frame((1, "a"), (11, "b"), (12, "c"), (21, "d"))).inputFiles())
+    table.upsert(frame((12, None), (13, "e")), ["key"])
+    after = set(table.read().inputFiles())
+    assert [path.split("/")[-2] for path in before ^ after] == ["part=1", "part=1"]
+    assert [folder.split("/")[-1] for folder in table.unused_folders()] == ["part=1"]
+
+    stored = [pq.ParquetFile(urlparse(path).path).read().to_pylist() for path in after]
+    found = sorted(tuple(row.values()) for part in stored for row in part)
+    assert found == [(1, "a"), (11, "b"), (12, None), (13, "e"), (21, "d")]
+
+
+def test_matching_reads_only_the_partitions_that_hold_the_keys(table, frame):
+    table.replace(frame((1, "a"), (11, "b"), (12, "c")))
+    for column in ("key", "value"):
+        found = table.matching(frame((11, "b")).select(column))
+        assert rows(found) == [(11, "b")] and len(found.inputFiles()) == 1
 
 
 def test_failed_write_leaves_rows_and_step_as_they_were(table, frame):
@@ -50,27 +62,24 @@ def test_failed_write_leaves_rows_and_step_as_they_were(table, frame):
     assert table.has_applied(1) and not table.has_applied(2)
 
 
-def test_other_schema_or_key_is_refused(table, frame):
+def test_other_schema_is_refused(table, frame):
     table.replace(frame((1, "a")))
-    table.upsert(frame((2, "b")), ["key"])
     with pytest.raises(SchemaChanged):
         table.upsert(frame((1, "b")).withColumn("key", F.col("key").cast("int")), ["key"])
     with pytest.raises(SchemaChanged):
-        table.append(frame((1, "b")))
-    assert rows(table.read()) == [(1, "a"), (2, "b")]
-
-
-@pytest.mark.parametrize("rewrite_share", [0, 1000])
-def test_folding_keeps_the_rows_and_bounds_the_folders(table, frame, monkeypatch, rewrite_share):
-    monkeypatch.setattr(table_module, "MAX_CHANGE_FOLDERS", 3)
-    monkeypatch.setattr(table_module, "REWRITE_SHARE", rewrite_share)
-    draw, expected = random.Random(1), dict.fromkeys(range(6), "base")
-    table.replace(frame(*expected.items()))
-    for step in range(7):
-        gone, *changed = draw.sample(range(8), 3)
-        changes = dict.fromkeys(changed, f"step {step}")
-        table.upsert(frame(*changes.items()), ["key"], step, removed=frame((gone, "")))
-        expected = {key: value for key, value in {**expected, **changes}.items() if key != gone}
-    assert dict(rows(table.read())) == expected
-    assert table.has_applied(6)
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 3
+        table.append(frame((1, "b")).drop("value"))
+    assert rows(table.read()) == [(1, "a")]
+
+
+def test_a_view_follows_rows_that_move_between_partitions(spark, tmp_path, frame):
+    table = Table(spark, str(tmp_path / "table"), Partitioning("value", "length(value)"))
+    table.publish("default.followed")
+    table.replace(frame())
+    draw, expected = random.Random(1), {}
+    for step in range(5):
+        assert rows(spark.newSession().sql("select * from followed")) == sorted(expected.items())
+        changes = {key: "x" * draw.randrange(4) for key in draw.sample(range(8), 3)}
+        table.upsert(frame(*changes.items()), ["key"], step=step)
+        expected |= changes
+    reopened = Table(spark, table.path)
+    assert rows(reopened.read()) == sorted(expected.items()) and reopened.has_applied(4)

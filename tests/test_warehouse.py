@@ -1,5 +1,6 @@
 """Whole runs: building, running again, testing, and serving reports from stored marts."""
 
+import re
 from datetime import date
 
 import pytest
@@ -87,9 +88,9 @@ def test_late_user_reaches_the_facts_but_needs_a_full_refresh_for_the_dimension(
     assert rows(users, "user_id", "last_seen_at") == [*merged, (3, at(days=-365))]
 
 
-def test_large_facts_are_partitioned_by_date(spark, messy, tmp_path, monkeypatch, as_if_large):
-    monkeypatch.setattr(warehouse, "PARTITIONED_FROM_BYTES", 0)
-    star = warehouse.build(spark, messy, str(tmp_path))
+def test_facts_can_be_partitioned_by_date(spark, messy, tmp_path, as_if_large):
+    star = warehouse.build(spark, messy, str(tmp_path), by_date=True, database="by_date")
+    assert_as_defined(spark.table("by_date.fct_order_items"), messy, "fct_order_items")
     assert_as_defined(star.fct_order_items, messy, "fct_order_items")
     assert "PartitionFilters" in plan(star.fct_order_items.where("created_date_key = 20240101"))
 
@@ -99,7 +100,34 @@ def test_large_facts_are_partitioned_by_date(spark, messy, tmp_path, monkeypatch
     assert "EqualTo(status,Complete)" in answer
 
 
-def test_published_marts_are_visible_to_other_sessions(spark, messy, built):
-    spark.sql("create database marts")
+def test_published_models_are_visible_to_other_sessions(spark, messy, built):
     warehouse.publish(Star.open(spark, built), "marts")
-    assert_as_defined(spark.newSession().table("marts.fct_sessions"), messy, "fct_sessions")
+    for model in [*STAGING_VIEWS, "fct_sessions"]:
+        assert_as_defined(spark.newSession().table(f"marts.{model}"), messy, model)
+
+
+def test_the_mark_prunes_the_stored_events(spark, built):
+    unseen = warehouse.unseen_activity(Star.open(spark, built), "int_users_inferred_in_events")
+    assert re.search(r"PartitionFilters: .*part#\d+ >= 202\d{3}", plan(unseen))
+    assert unseen.isEmpty()
+
+
+def test_files_that_land_later_show_only_after_the_next_run(spark, tmp_path):
+    def publish():
+        counts = jobs.warehouse_publish(spark, str(tmp_path), f"{tmp_path}/out", database="runs")
+        return {row.model: row.row_count for row in counts.collect()}
+
+    shop.write(tmp_path, events=[{"user_id": 1}])
+    first = publish()
+    loaded = set(spark.table("runs.stg_events").inputFiles())
+    shop.deliver(tmp_path, events=[{"user_id": 2}, {"user_id": 3, "created_at": at(days=1)}])
+    assert spark.newSession().table("runs.stg_events").count() == 1
+    second = publish()
+    assert len(first) == 19 and loaded < set(spark.table("runs.stg_events").inputFiles())
+    # User 2 came at the mark, and so adds an event and a session but no member.
+    assert {model: second[model] - n for model, n in first.items() if second[model] != n} == {
+        "stg_events": 2,
+        "int_users_inferred_in_events": 1,
+        "dim_users": 1,
+        "fct_sessions": 2,
+    }
