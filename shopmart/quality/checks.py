@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from shopmart.functions.measures import line_count
 from shopmart.operators.combine import union_all
+from shopmart.sources.scratch import materialize
 
 
 def broken_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
@@ -71,12 +72,15 @@ def key_counts(rows: DataFrame, parents: Mapping[str, str]) -> DataFrame:
 
 
 def orphans(counts: DataFrame, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
-    """Those of the `key_counts` whose value is not among the one-column keys of their parent."""
-    known = union_all(
-        keys.toDF("value").withColumn("parent", F.lit(parent))
+    """Those of the `key_counts` whose value is not among the one-column keys of their parent.
+
+    Each parent is joined by itself, so that Spark can broadcast the small ones.
+    """
+    counts = materialize(counts)
+    return union_all(
+        counts.where(F.col("parent") == parent).join(keys.toDF("value"), "value", "left_anti")
         for parent, keys in parent_keys.items()
     )
-    return counts.join(known, ["value", "parent"], "left_anti")
 
 
 def item_count_mismatches(orders: DataFrame, lines: DataFrame) -> DataFrame:

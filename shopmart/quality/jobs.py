@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.models.dimensions import PINNED_TODAY
 from shopmart.models.star import Star
-from shopmart.quality import expectations, suite, tracking
+from shopmart.quality import expectations, reconciliation, suite, tracking
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +69,12 @@ def quality_report(spark: SparkSession, folder: str, today: date = PINNED_TODAY)
 def tracking_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How often the tracker breaks what the web facts assume about its URIs and sessions."""
     return tracking.audit(Star.open(spark, folder).int_events_uri_parsed)
+
+
+def stock_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The stock units on which order lines and stock records disagree, and what that costs.
+
+    The differences add up to the cost of goods sold by the lines less that by the stock.
+    """
+    star = Star.open(spark, folder)
+    return reconciliation.stock_against_sales(star.staged_sold_lines(), star.stg_inventory_items)

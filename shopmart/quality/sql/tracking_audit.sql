@@ -3,7 +3,8 @@ with sessions as (
         bool_or(event_type is not distinct from 'product') as session_views_a_product,
         count(distinct user_id) <= 1 as session_has_one_login_at_most,
         min(sequence_number) = 1 as session_starts_at_one,
-        max(sequence_number) = count(*) as session_ends_at_its_event_count
+        max(sequence_number) = count(distinct sequence_number) as session_skips_no_number,
+        count(*) = count(distinct sequence_number) as session_repeats_no_number
     from raw_events
     group by session_id
 ),

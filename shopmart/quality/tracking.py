@@ -26,7 +26,8 @@ ASSUMPTIONS = {
     "session_views_a_product": ("1", "count_if(event_type = 'product') = 0"),
     "session_has_one_login_at_most": ("1", f"min({_USER}) < max({_USER})"),
     "session_starts_at_one": ("1", "min(sequence_number) != 1"),
-    "session_ends_at_its_event_count": ("1", "max(sequence_number) != count(*)"),
+    "session_skips_no_number": ("1", "max(sequence_number) != count(distinct sequence_number)"),
+    "session_repeats_no_number": ("1", "count(*) != count(distinct sequence_number)"),
 }
 
 
