@@ -39,8 +39,8 @@ ATTRIBUTES = {
     "dim_distribution_centers": {"center": "product_distribution_center_name"},
 }
 
-# The dimensions that can outgrow a broadcast, with the key that most web rows have by design.
-_CATCH_ALL_MEMBERS = {"dim_users": UNKNOWN_USER, "dim_products": None}
+# The dimensions that can outgrow a broadcast.
+_GROWING_DIMENSIONS = ("dim_users", "dim_products")
 
 
 @dataclass(frozen=True)
@@ -182,12 +182,9 @@ def _aggregate(star: Star, name: str, request: Request) -> DataFrame:
 
 
 def _hot_members(star: Star, name: str, dimension: str) -> list:
-    """A stored fact is cheap to sample. A derived one is not, so only the obvious are named."""
-    if dimension not in _CATCH_ALL_MEMBERS:
+    if dimension not in _GROWING_DIMENSIONS:
         return []
-    if name in star.stored:
-        return hot_keys(star[name].selectExpr(f"{FACTS[name].keys[dimension]} as member"), "member")
-    return [_CATCH_ALL_MEMBERS[dimension]]
+    return hot_keys(star[name].selectExpr(f"{FACTS[name].keys[dimension]} as member"), "member")
 
 
 def _matches(value: Column, allowed: object) -> Column:

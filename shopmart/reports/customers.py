@@ -17,7 +17,7 @@ from shopmart.models.vocabulary import UNKNOWN_USER
 from shopmart.operators.combine import union_all
 from shopmart.operators.components import component_roots, links_within
 from shopmart.operators.ranking import with_quantile_scores
-from shopmart.operators.skew import lookup
+from shopmart.operators.skew import hot_keys, lookup, salted_join
 from shopmart.sources.scratch import materialize
 
 # The channel of buyers whose account, or its traffic source, is missing.
@@ -103,8 +103,9 @@ def rfm_scores(customers: DataFrame) -> DataFrame:
 
 def purchase_by_channel(orders: DataFrame, users: DataFrame) -> DataFrame:
     placed = orders.groupBy("user_id", "order_id").agg(total("order_total_sale").alias("sale"))
+    channels = users.select("user_id", "traffic_source")
     return (
-        placed.join(users.select("user_id", "traffic_source"), "user_id", "left")
+        salted_join(placed, channels, "user_id", "left", hot_keys(orders, "user_id"))
         .fillna(UNKNOWN_CHANNEL, "traffic_source")
         .groupBy("traffic_source")
         .agg(

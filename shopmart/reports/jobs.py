@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shopmart.models import orders
 from shopmart.models.dimensions import PINNED_TODAY
 from shopmart.models.star import Source, Star
-from shopmart.reports import adhoc, customers, operations, sales, stock, traffic
+from shopmart.operators.skew import hot_keys
+from shopmart.reports import adhoc, attribution, customers, operations, sales, stock, traffic
 from shopmart.sources.table import output_table
 
 # The question that `bi_adhoc_query` answers unless given another: selling beside browsing.
@@ -85,7 +86,8 @@ def sales_cube(spark: SparkSession, folder: Source, output: str | None = None) -
     """Store sales, profit and buyers for every mix of month, country, department and centre."""
     star = Star.open(spark, folder)
     lines = star.sold_lines(by_user=True, with_units=True)
-    cube = sales.sales_cube(lines, star.user_attributes, star.dim_products)
+    best_sellers = hot_keys(star.stg_order_items, "product_id")
+    cube = sales.sales_cube(lines, star.user_attributes, star.dim_products, best_sellers)
     return output_table(spark, output, "sales_cube").replace(cube)
 
 
@@ -338,6 +340,14 @@ def approx_frequent_pages(
     return traffic.frequent_pages(Star.open(spark, folder).page_views, share, error)
 
 
+def purchase_attribution(spark: SparkSession, folder: Source) -> DataFrame:
+    """Purchasing sessions per month, credited to sources by first touch, last touch and even shares.
+
+    The credit goes to all of a user's sessions since their previous purchase, however old.
+    """
+    return attribution.purchase_attribution(Star.open(spark, folder).fct_sessions)
+
+
 def page_purchase_chance(spark: SparkSession, folder: Source, tolerance: float = 1e-4) -> DataFrame:
     """The value of each page: the chance that the way from it ends in a purchase.
 

@@ -105,18 +105,22 @@ def top_products(lines: DataFrame, products: DataFrame, count: int) -> DataFrame
     return top(sold, count, F.desc("units"), F.asc("product_id"))
 
 
-def sales_cube(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+def sales_cube(
+    lines: DataFrame, users: DataFrame, products: DataFrame, best_sellers: list[int] | None = None
+) -> DataFrame:
     """Sales and exact buyer counts for every subset of the dimensions.
 
     `rolled_up` has a bit for each dimension left out, the first being the highest. A plain
     cube with a distinct count would shuffle sixteen copies of every row. Here each buyer's
     cells, of which even the busiest has few, meet in one task and are expanded only there.
     A buyer has one country, so buyers add up across countries and that step comes last.
+    `best_sellers` are the hot product ids, if the caller already knows them.
     """
     sums = [F.sum(name).alias(name) for name in _SALES]
     cell = ["rolled_up", *CUBE_DIMENSIONS]
+    departments = products.select("product_id", "department")
     bought = (
-        lines.join(products.select("product_id", "department"), "product_id", "left")
+        salted_join(lines, departments, "product_id", "left", best_sellers)
         .withColumns({"year_month": month_of_key("created_date_key"), "rolled_up": F.lit(0)})
         .groupBy("user_id", "rolled_up", "year_month", "department", CENTER)
         .agg(*sales_measures())

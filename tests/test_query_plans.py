@@ -8,7 +8,9 @@ from shopmart.incremental import jobs as incremental
 from shopmart.models import jobs as models
 from shopmart.models.star import MARTS, Star
 from shopmart.plans.dashboards import DASHBOARDS
+from shopmart.predictions import jobs as predictions
 from shopmart.reports import jobs as reports
+from shopmart.reports import sales
 from shopmart.session import setting
 from tests.support import plan
 
@@ -65,6 +67,17 @@ def test_hot_session_is_kept_out_of_the_window(star, as_if_large):
     assert "Not(EqualTo(session_id,session-1))" in plan(star.fct_pageviews)
 
 
+def test_best_seller_is_salted_in_the_sales_cube(star, as_if_large):
+    lines = star.sold_lines(by_user=True, with_units=True)
+    cube = plan(sales.sales_cube(lines, star.user_attributes, star.dim_products))
+    assert re.search(r"hashpartitioning\(product_id#\w+, _salt", cube)
+
+
+def test_first_places_of_a_shelf_are_salted_in_recommendations(spark, messy, as_if_large):
+    recommended = plan(predictions.product_recommendations(spark, messy))
+    assert re.search(r"hashpartitioning\(shelf#\w+, place#\w+, _salt", recommended)
+
+
 def test_filters_and_columns_reach_the_scan(spark, messy):
     funnel = plan(reports.kpi_funnel_dropoff(spark, messy))
     assert "PushedFilters: [In(event_type" in funnel
