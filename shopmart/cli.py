@@ -8,6 +8,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -36,16 +37,20 @@ _PARSERS = {
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name. Each takes a session and a folder, and returns a DataFrame."""
+    return jobs_of(plans, models, quality, incremental, streaming, reports, predictions)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
     return {
         name: job
-        for module in (plans, models, quality, incremental, streaming, reports, predictions)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
+    options = vars(_parser(jobs or all_jobs()).parse_args(arguments))
     job, master, save, rows = (options.pop(name) for name in ("job", "master", "save", "rows"))
     spark = build_session(master)
     size_shuffles(spark, files.total_size(spark, options["folder"]))
@@ -61,10 +66,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shopmart")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)

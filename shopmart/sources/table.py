@@ -154,7 +154,7 @@ class Table:
         names, root = ", ".join(field.name for field in shown), files.absolute(self.spark, self.path)
         selects = []
         for write, parts in version.writes.items():
-            select = f"select {names} from parquet.`{root}/data/write={write}` where ({where})"
+            select = f"select {names} from parquet.`{root}/data/write={write}` t where ({where})"
             is_derived = version.layout and version.layout.expression
             selects.append(f"{select} and {PART} in ({', '.join(parts)})" if is_derived else select)
         nulls = [f"cast(null as {field.dataType.simpleString()}) as {field.name}" for field in shown]

@@ -74,7 +74,7 @@ def test_best_seller_is_salted_in_the_sales_cube(star, as_if_large):
 
 
 def test_first_places_of_a_shelf_are_salted_in_recommendations(spark, messy, as_if_large):
-    recommended = plan(predictions.product_recommendations(spark, messy))
+    recommended = plan(predictions.product_recommendations(spark, messy, count=2))
     assert re.search(r"hashpartitioning\(shelf#\w+, place#\w+, _salt", recommended)
 
 
