@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,28 +21,9 @@ from shopmart.llm import (
     unigrams,
     web_pages,
 )
-from shopmart.llm.lattice import Vocabulary
+from shopmart.llm.inputs import MIX, piece_vocabulary, read_table, trusted_ids
 from shopmart.operators.skew import lookup
 
-# Sources weigh 5, 2 and 1 in turn, and share 150% of all words; no document comes more than twice.
-MIX = {"weights": (5, 2, 1), "budget": 1.5, "epochs": 2}
-PIECE_MODEL = "piece_bpe_32k.model"
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that are labelled as good and not as toxic."""
-    labels = read_table(spark, folder, "labels")
-    return labels.where("quality = 1 and toxic is distinct from 1").select("doc_id")
-
-
-def piece_vocabulary(spark: SparkSession, model: str | None = None) -> Vocabulary:
-    """The SentencePiece `model`, by default the one in the folder that TOKENIZER_DIR names."""
-    return pieces.load_vocabulary(spark, model or f"file:{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
-
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, counts and a digest of its certain personal data, and a list of all spans."""

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from shopmart.llm import jobs, pieces
+from shopmart.llm import inputs, pieces
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
 
@@ -39,7 +39,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     assert outputs[1].where("n_chars != length(text)").isEmpty()
     assert distinct == Counter(clean)
     assert set(mixed) <= set(clean) and set(mixed.values()) == {1, 2}
-    decoded = docs.select("doc_id", pieces.decode("ids", jobs.piece_vocabulary(spark)))
+    decoded = docs.select("doc_id", pieces.decode("ids", inputs.piece_vocabulary(spark)))
     assert Counter(decoded.collect()) == {row[:2]: 2 * times for row, times in mixed.items()}
 
 
