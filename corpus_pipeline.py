@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.llm import boilerplate, importance, jobs, mixing, near_duplicates, pieces
+from shopmart.llm import boilerplate, importance, inputs, mixing, near_duplicates, pieces
 from shopmart.sources.scratch import Passes
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what importance resampling draws towards the trusted documents; wordless ones go."""
-    return importance.keep_resampled(docs, jobs.trusted_ids(spark, sf_dir))
+    return importance.keep_resampled(docs, inputs.trusted_ids(spark, sf_dir))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,12 +35,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights, in training order. A document may come twice or never."""
-    return mixing.mix_sources(docs, **jobs.MIX)
+    return mixing.mix_sources(docs, **inputs.MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Two distinct SentencePiece segmentations of each row, or its only one."""
-    return pieces.sample_segmentations(docs, jobs.piece_vocabulary(spark))
+    return pieces.sample_segmentations(docs, inputs.piece_vocabulary(spark))
 
 
 STAGES = [
@@ -54,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table in the folder `sf_dir`."""
-    docs, stored = jobs.read_table(spark, sf_dir, "documents"), Passes()
+    docs, stored = inputs.read_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
         docs = stored.store(stage(spark, docs, sf_dir))
     return docs
