@@ -20,10 +20,13 @@ from shopmart.llm.arrays import Batches, numbers, owners, run_offsets, unite, wh
 from shopmart.operators.skew import lookup
 from shopmart.sources.scratch import materialize
 
-# Says which of the pairs (left[i], right[i]) of row numbers are linked.
+# What a test can say of a pair. A link that another group is sure to find is not returned again.
+UNLINKED, LINKED_ELSEWHERE, LINKED = 0, 1, 2
+
+# Judges the pairs (left[i], right[i]) of row numbers.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
-# Prepares that test from the rows' payloads and the offsets of the tiles that pairs stay within.
-TestFactory = Callable[[pa.Array, np.ndarray], PairTest]
+# Prepares that test from rows with `group` and `payload`, and the offsets of their tiles.
+TestFactory = Callable[[pa.RecordBatch, np.ndarray], PairTest]
 # Adds the column `payload` to rows that have a `node`.
 Payloads = Callable[[DataFrame], DataFrame]
 
@@ -44,10 +47,9 @@ def spanning_links(members: DataFrame, with_payload: Payloads, prepare: TestFact
         "group", "node", "group_rows", F.least(F.ceil(blocks), "group_rows").alias("blocks")
     )
     first = materialize(_solve(with_payload(_blocks_with_pivots(members)), prepare))
-    links = first.select("node", "root")
-    divided = first.where("settled is not null")
-    if not divided.where("not settled").isEmpty():
-        tiles = _tiles_of_unsettled(divided.join(members.where("blocks > 1"), ["group", "node"]))
+    links, unsettled = first.select("node", "root"), first.where("unsettled").drop("root")
+    if not unsettled.isEmpty():
+        tiles = _tiles_of_unsettled(members.where("blocks > 1"), unsettled)
         links = links.union(_solve(with_payload(tiles), prepare).select("node", "root"))
     return links.where("node != root")
 
@@ -68,18 +70,20 @@ def _blocks_with_pivots(members: DataFrame) -> DataFrame:
     )
 
 
-def _tiles_of_unsettled(members: DataFrame) -> DataFrame:
+def _tiles_of_unsettled(members: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Pair each block of unsettled members with every block. The unsettled blocks come first."""
-    unsettled = members.where("not settled").groupBy("group").agg(F.count("*").alias("open_rows"))
+    open_groups = unsettled.groupBy("group").agg(F.count("*").alias("open_rows"))
+    is_settled = F.col("unsettled").isNull()
     per_row = F.col("blocks") / F.col("group_rows")
     open_blocks = F.ceil(F.col("open_rows") * per_row)
     settled_blocks = F.ceil((F.col("group_rows") - F.col("open_rows")) * per_row)
     block = F.when(
-        F.col("settled"), open_blocks + F.pmod(F.xxhash64("node"), settled_blocks)
+        is_settled, open_blocks + F.pmod(F.xxhash64("node"), settled_blocks)
     ).otherwise(F.pmod(F.xxhash64("node"), open_blocks))
-    partners = open_blocks + F.when(F.col("settled"), 0).otherwise(settled_blocks)
+    partners = open_blocks + F.when(is_settled, 0).otherwise(settled_blocks)
     return (
-        lookup(members, unsettled, "group", "inner")
+        lookup(members, open_groups, "group", "inner")
+        .join(unsettled, ["group", "node"], "left")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
             "node",
@@ -98,7 +102,7 @@ def _solve(tiles: DataFrame, prepare: TestFactory) -> DataFrame:
         tiles.repartition(*_TILE)
         .sortWithinPartitions(*_TILE)
         .mapInArrow(
-            partial(_forests, prepare=prepare), "group long, node long, root long, settled boolean"
+            partial(_forests, prepare=prepare), "group long, node long, root long, unsettled boolean"
         )
     )
 
@@ -108,26 +112,20 @@ def _forests(batches: Batches, prepare: TestFactory) -> Iterator[pa.RecordBatch]
     for rows in whole_groups(batches, _TILE, 2 * BLOCK_BYTES):
         tiles = run_offsets(*[numbers(rows[column]) for column in _TILE])
         tile, side = owners(np.diff(tiles)), numbers(rows["side"])
-        nodes, first_row, node = np.unique(
-            numbers(rows["node"]), return_index=True, return_inverse=True
-        )
-        linked = prepare(rows["payload"], tiles)
-        root = np.arange(len(nodes))
+        node, judge = numbers(rows["node"]), prepare(rows, tiles)
+        root, returned_root = np.arange(len(rows)), np.arange(len(rows))
         for left, right in _pairs(tile):
-            apart = (root[node[left]] != root[node[right]]) & (side[left] != side[right])
+            apart = (root[left] != root[right]) & (side[left] != side[right])
             left, right = left[apart], right[apart]
-            found = linked(left, right)
-            root = unite(root, node[left[found]], node[right[found]])
-
-        main = _main_pivots(tile, node, np.flatnonzero(numbers(rows["pivot"])), linked)[tile]
-        reports = numbers(rows["reports"])
-        settled = pa.array((main >= 0) & (root[node] == root[main]), mask=~reports)
-        wanted = reports.copy()
-        wanted[first_row[root != np.arange(len(nodes))]] = True
+            verdict = judge(left, right)
+            root = unite(root, left[verdict != UNLINKED], right[verdict != UNLINKED])
+            returned_root = unite(returned_root, left[verdict == LINKED], right[verdict == LINKED])
+
+        main = _main_pivots(tile, node, np.flatnonzero(numbers(rows["pivot"])), judge)[tile]
+        unsettled = numbers(rows["reports"]) & ((main < 0) | (root != root[main]))
         yield pa.record_batch(
-            [rows["group"], rows["node"], nodes[root[node]], settled],
-            ["group", "node", "root", "settled"],
-        ).filter(wanted)
+            {"group": rows["group"], "node": node, "root": node[returned_root], "unsettled": unsettled}
+        ).filter(unsettled | (node != node[returned_root]))
 
 
 def _pairs(tile: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -140,16 +138,16 @@ def _pairs(tile: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _main_pivots(
-    tile: np.ndarray, node: np.ndarray, pivots: np.ndarray, linked: PairTest
+    tile: np.ndarray, node: np.ndarray, pivots: np.ndarray, judge: PairTest
 ) -> np.ndarray:
-    """For each tile, the pivot with most links to other pivots, or -1. A group's tiles agree."""
+    """Each tile's row of the pivot with most links to pivots, or -1. A group's tiles agree."""
     links = np.zeros(len(pivots), np.int64)
     for left, right in _pairs(tile[pivots]):
-        found = linked(pivots[left], pivots[right])
+        found = judge(pivots[left], pivots[right]) != UNLINKED
         links[left] += found
         links[right] += found
     ranked = pivots[np.lexsort((node[pivots], -links, tile[pivots]))]
     best = ranked[run_offsets(tile[ranked])[:-1]]
     main = np.full(tile[-1] + 1, -1)
-    main[tile[best]] = node[best]
+    main[tile[best]] = best
     return main

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shopmart.llm.arrays import Batches, lists, numbers, owners
 from shopmart.llm.frames import KEY_TYPE, keyed_rows, keyed_texts
-from shopmart.llm.linking import PairTest, spanning_links
+from shopmart.llm.linking import LINKED, LINKED_ELSEWHERE, UNLINKED, PairTest, spanning_links
 from shopmart.llm.signatures import Scheme, shingle_sets
 from shopmart.llm.words import text_blocks
 from shopmart.operators.components import component_roots
@@ -91,18 +91,27 @@ def hamming_links(nodes: DataFrame, scheme: Scheme) -> DataFrame:
     shared = keys.groupBy("group").agg(F.count("*").alias("group_rows")).where("group_rows > 1")
     members = materialize(lookup(keys, shared, "group", "inner"))
     payloads = nodes.select("node", F.col("signature").alias("payload"))
-
-    def prepare(payload: pa.Array, _: np.ndarray) -> PairTest:
-        rows = numbers(payload.flatten()).reshape(-1, scheme.chunks)
-        return lambda left, right: scheme.distances(rows[left], rows[right]) <= scheme.max_distance
-
     return spanning_links(
         members.withColumn("group_bytes", F.col("group_rows") * 8 * scheme.chunks),
         lambda rows: rows.join(payloads, "node"),
-        prepare,
+        partial(_hamming_test, scheme=scheme),
     )
 
 
+def _hamming_test(rows: pa.RecordBatch, tiles: np.ndarray, scheme: Scheme) -> PairTest:
+    """Near copies meet in most chunks, so a link is returned only from the first of them."""
+    signatures = numbers(rows["payload"].flatten()).reshape(-1, scheme.chunks)
+    own_chunk = numbers(rows["group"]) % scheme.chunks
+
+    def judge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        errors = scheme.chunk_distances(signatures[left], signatures[right])
+        is_first = (errors <= scheme.chunk_errors).argmax(axis=1) == own_chunk[left]
+        verdict = np.where(is_first, LINKED, LINKED_ELSEWHERE)
+        return np.where(errors.sum(axis=1) <= scheme.max_distance, verdict, UNLINKED)
+
+    return judge
+
+
 def _sketch(batches: Batches, shingle_words: int, scheme: Scheme) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         shingles, offsets = shingle_sets(block["text"], shingle_words)
@@ -141,10 +150,10 @@ def _confirmed_links(
 
 
 def _jaccard_test(
-    texts: pa.Array, tiles: np.ndarray, shingle_words: int, similarity: float
+    rows: pa.RecordBatch, tiles: np.ndarray, shingle_words: int, similarity: float
 ) -> PairTest:
     """Holds each set as a bit mask over the shingles that occur more than once in its tile."""
-    shingles, offsets = shingle_sets(texts, shingle_words)
+    shingles, offsets = shingle_sets(rows["payload"], shingle_words)
     sizes, masks = np.diff(offsets), []
     for start, end in pairwise(tiles):
         _, shingle, uses = np.unique(
@@ -158,9 +167,10 @@ def _jaccard_test(
         masks += [int.from_bytes(row) for row in packed]
     least = Fraction(str(similarity)).limit_denominator(10**6)
 
-    def linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def judge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = zip(left.tolist(), right.tolist())
         common = np.fromiter(((masks[a] & masks[b]).bit_count() for a, b in pairs), np.int64)
-        return common * least.denominator >= (sizes[left] + sizes[right] - common) * least.numerator
+        union = sizes[left] + sizes[right] - common
+        return np.where(common * least.denominator >= union * least.numerator, LINKED, UNLINKED)
 
-    return linked
+    return judge

@@ -61,23 +61,27 @@ class Scheme:
         signatures[filled] = packed.sum(axis=2)
         return signatures
 
-    def distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The number of differing symbols. Any differing bit is carried into its symbol's top bit."""
+    def chunk_distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The differing symbols of each chunk. A differing bit carries into its symbol's top bit."""
         top = sum(1 << self.bits * (place + 1) - 1 for place in range(self.symbols))
         below = (1 << self.bits * self.symbols) - 1 - top
         differing = left ^ right
-        return np.bitwise_count(((differing & below) + below | differing) & top).sum(axis=1)
+        return np.bitwise_count(((differing & below) + below | differing) & top)
 
     def index_keys(self, signed: DataFrame) -> DataFrame:
-        """For each `node`, a `group` for each chunk with each choice of errors blanked out."""
+        """For each `node`, a `group` for each chunk with each choice of errors blanked out.
+
+        The group's remainder by `chunks` is the place of its chunk.
+        """
         masks = [
             F.lit(~sum(((1 << self.bits) - 1) << self.bits * place for place in errors)).cast("long")
             for errors in combinations(range(self.symbols), self.chunk_errors)
         ]
+        digest = "xxhash64(mask, chunk & mask)"
         return (
             signed.select("node", F.posexplode("signature").alias("place", "chunk"))
             .withColumn("mask", F.explode(F.array(masks)))
-            .selectExpr("node", "xxhash64(place, mask, chunk & mask) as group")
+            .selectExpr("node", f"{digest} div {2 * self.chunks} * {self.chunks} + place as group")
         )
 
 
