@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.llm.arrays import Batches, numbers, owners, run_offsets, unite, whole_groups
-from shopmart.operators.skew import lookup
+from shopmart.operators.skew import salted_join
 from shopmart.sources.scratch import materialize
 
 # What a test can say of a pair. A link that another group is sure to find is not returned again.
@@ -35,6 +35,7 @@ BLOCK_BYTES = 2 << 20
 PIVOTS = 8
 
 _TILE = ["group", "low", "high"]
+_FOREST = "group long, node long, root long, unsettled boolean"
 
 
 def spanning_links(members: DataFrame, with_payload: Payloads, prepare: TestFactory) -> DataFrame:
@@ -55,6 +56,7 @@ def spanning_links(members: DataFrame, with_payload: Payloads, prepare: TestFact
 
 
 def _blocks_with_pivots(members: DataFrame) -> DataFrame:
+    """A tile for each block. A member of a divided group `reports` from its home block."""
     is_divided = F.col("blocks") > 1
     home = F.pmod(F.xxhash64("node"), F.col("blocks"))
     is_pivot = is_divided & (F.pmod(F.xxhash64("node", "group"), F.col("group_rows")) < PIVOTS)
@@ -82,7 +84,7 @@ def _tiles_of_unsettled(members: DataFrame, unsettled: DataFrame) -> DataFrame:
     ).otherwise(F.pmod(F.xxhash64("node"), open_blocks))
     partners = open_blocks + F.when(is_settled, 0).otherwise(settled_blocks)
     return (
-        lookup(members, open_groups, "group", "inner")
+        salted_join(members, open_groups, "group", "inner")
         .join(unsettled, ["group", "node"], "left")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
@@ -101,9 +103,7 @@ def _solve(tiles: DataFrame, prepare: TestFactory) -> DataFrame:
     return (
         tiles.repartition(*_TILE)
         .sortWithinPartitions(*_TILE)
-        .mapInArrow(
-            partial(_forests, prepare=prepare), "group long, node long, root long, unsettled boolean"
-        )
+        .mapInArrow(partial(_forests, prepare=prepare), _FOREST)
     )
 
 
@@ -123,9 +123,9 @@ def _forests(batches: Batches, prepare: TestFactory) -> Iterator[pa.RecordBatch]
 
         main = _main_pivots(tile, node, np.flatnonzero(numbers(rows["pivot"])), judge)[tile]
         unsettled = numbers(rows["reports"]) & ((main < 0) | (root != root[main]))
-        yield pa.record_batch(
-            {"group": rows["group"], "node": node, "root": node[returned_root], "unsettled": unsettled}
-        ).filter(unsettled | (node != node[returned_root]))
+        roots = node[returned_root]
+        forest = {"group": rows["group"], "node": node, "root": roots, "unsettled": unsettled}
+        yield pa.record_batch(forest).filter(unsettled | (node != roots))
 
 
 def _pairs(tile: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

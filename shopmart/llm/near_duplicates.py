@@ -24,13 +24,14 @@ from shopmart.llm.linking import LINKED, LINKED_ELSEWHERE, UNLINKED, PairTest, s
 from shopmart.llm.signatures import Scheme, shingle_sets
 from shopmart.llm.words import text_blocks
 from shopmart.operators.components import component_roots
-from shopmart.operators.skew import lookup
+from shopmart.operators.skew import hot_keys, salted_join
 from shopmart.sources.scratch import materialize
 
 # A scheme is refused if it would miss a pair right at the similarity threshold more often.
 MAX_MISS_CHANCE = 1e-4
 
 _BYTES_PER_SHINGLE = 8
+_SKETCH = f"key {KEY_TYPE}, doc_id long, n_shingles long, fingerprint binary, signature array<long>"
 
 
 def components(
@@ -48,12 +49,8 @@ def components(
     if scheme.miss_chance(similarity) > MAX_MISS_CHANCE:
         raise ValueError(f"{scheme} allows too few errors for a similarity of {similarity}")
     texts = keyed_texts(docs)
-    sketches = materialize(
-        texts.mapInArrow(
-            partial(_sketch, shingle_words=shingle_words, scheme=scheme),
-            f"key {KEY_TYPE}, doc_id long, n_shingles long, fingerprint binary, signature array<long>",
-        )
-    )
+    sketch = partial(_sketch, shingle_words=shingle_words, scheme=scheme)
+    sketches = materialize(texts.mapInArrow(sketch, _SKETCH))
     nodes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("fingerprint")
@@ -65,9 +62,10 @@ def components(
 
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = rooted.groupBy("root").agg(F.min(F.struct("key", "doc_id")).alias("first"))
-    labels = lookup(rooted, firsts, "root").select("fingerprint", "first")
+    labels = salted_join(rooted, firsts, "root", "left", hot_keys(roots, "root"))
+    labels = labels.select("fingerprint", "first")
     first = F.coalesce("first", F.struct("key", "doc_id"))
-    return sketches.join(labels, "fingerprint", "left").select(
+    return salted_join(sketches, labels, "fingerprint", "left").select(
         "key",
         "doc_id",
         "n_shingles",
@@ -86,10 +84,10 @@ def drop_near_duplicates(
 
 
 def hamming_links(nodes: DataFrame, scheme: Scheme) -> DataFrame:
-    """A spanning forest of all pairs of `node` whose `signature` is within the scheme's distance."""
+    """A spanning forest of all pairs of `node` whose `signature` is within `max_distance`."""
     keys = scheme.index_keys(nodes)
     shared = keys.groupBy("group").agg(F.count("*").alias("group_rows")).where("group_rows > 1")
-    members = materialize(lookup(keys, shared, "group", "inner"))
+    members = materialize(salted_join(keys, shared, "group", "inner"))
     payloads = nodes.select("node", F.col("signature").alias("payload"))
     return spanning_links(
         members.withColumn("group_bytes", F.col("group_rows") * 8 * scheme.chunks),
@@ -115,7 +113,7 @@ def _hamming_test(rows: pa.RecordBatch, tiles: np.ndarray, scheme: Scheme) -> Pa
 def _sketch(batches: Batches, shingle_words: int, scheme: Scheme) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         shingles, offsets = shingle_sets(block["text"], shingle_words)
-        fingerprints = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets.tolist())]
+        fingerprints = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets)]
         signatures = scheme.sign(shingles, offsets).ravel()
         yield pa.record_batch(
             {
@@ -143,7 +141,7 @@ def _confirmed_links(
         (F.sum("n_shingles") * _BYTES_PER_SHINGLE).alias("group_bytes"),
     )
     return spanning_links(
-        lookup(suspects.select("group", "node"), sizes, "group"),
+        salted_join(suspects.select("group", "node"), sizes, "group", "inner"),
         lambda rows: rows.join(suspects.select("node", "payload"), "node"),
         partial(_jaccard_test, shingle_words=shingle_words, similarity=similarity),
     )

@@ -56,13 +56,14 @@ class Scheme:
         factors = mix(np.arange(self.chunks * self.symbols)).astype(np.uint32) | 1
         minima = np.stack([np.minimum.reduceat(halves * each, starts) for each in factors], axis=1)
         symbols = (mix(minima) >> (64 - self.bits)).view(np.int64)
-        packed = symbols.reshape(-1, self.chunks, self.symbols) << self.bits * np.arange(self.symbols)
+        shifts = self.bits * np.arange(self.symbols)
+        packed = symbols.reshape(-1, self.chunks, self.symbols) << shifts
         signatures = np.zeros((len(filled), self.chunks), np.int64)
         signatures[filled] = packed.sum(axis=2)
         return signatures
 
     def chunk_distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The differing symbols of each chunk. A differing bit carries into its symbol's top bit."""
+        """The differing symbols per chunk. A differing bit carries into its symbol's top bit."""
         top = sum(1 << self.bits * (place + 1) - 1 for place in range(self.symbols))
         below = (1 << self.bits * self.symbols) - 1 - top
         differing = left ^ right
@@ -73,8 +74,9 @@ class Scheme:
 
         The group's remainder by `chunks` is the place of its chunk.
         """
+        symbol = (1 << self.bits) - 1
         masks = [
-            F.lit(~sum(((1 << self.bits) - 1) << self.bits * place for place in errors)).cast("long")
+            F.lit(~sum(symbol << self.bits * place for place in errors)).cast("long")
             for errors in combinations(range(self.symbols), self.chunk_errors)
         ]
         digest = "xxhash64(mask, chunk & mask)"

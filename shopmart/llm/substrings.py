@@ -33,11 +33,13 @@ from shopmart.llm.arrays import (
 from shopmart.llm.fm_index import FmIndex
 from shopmart.llm.frames import KEY_TYPE, keyed_texts
 from shopmart.llm.words import Words, from_bytes, ngram_hashes, text_blocks
-from shopmart.operators.skew import lookup
+from shopmart.operators.skew import salted_join
 from shopmart.sources.scratch import materialize
 
 # The windows of an anchor with more passages than this are dealt to the shards one by one.
 CROWDED_PASSAGES = 512
+# So many of the commonest anchors are salted when their counts are joined back.
+SALTED_ANCHORS = 128
 SHARD_BYTES = 2 << 20
 
 _REMEMBERED_PASSAGES = 200_000
@@ -91,10 +93,12 @@ def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
             yield pa.record_batch({"anchor": anchors, "digest": digests})
 
     anchors = texts.mapInArrow(list_anchors, "anchor long, digest long")
-    repeated = anchors.groupBy("anchor").count().where("count > 1")
+    repeated = materialize(anchors.groupBy("anchor").count().where("count > 1"))
     is_crowded = F.col("count") > CROWDED_PASSAGES
+    commonest = repeated.where(is_crowded).orderBy(F.desc("count"))
+    hot = [row.anchor for row in commonest.take(SALTED_ANCHORS)]
     return materialize(
-        lookup(anchors, repeated, "anchor", "inner")
+        salted_join(anchors, repeated, "anchor", "inner", hot)
         .groupBy("digest")
         .agg(
             F.collect_set(F.when(~is_crowded, F.col("anchor"))).alias("shared"),
