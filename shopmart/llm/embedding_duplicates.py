@@ -21,7 +21,7 @@ from shopmart.llm.frames import bounded_sample
 from shopmart.llm.pruned_graph import expand_range, greedy_search, medoid, robust_prune
 from shopmart.llm.vectors import checked_vectors, chunks, cosines, matrix, scaled, unit
 from shopmart.operators.components import component_roots
-from shopmart.operators.skew import lookup
+from shopmart.operators.skew import hot_keys, salted_join
 from shopmart.sources.scratch import materialize
 
 # The size that shards are meant to have, and the blocks that a larger one is cut into.
@@ -34,7 +34,7 @@ _ROUNDING_SLACK = 1e-4
 def components(
     embeddings: DataFrame,
     threshold: float = 0.95,
-    overlap: int = 3,
+    overlap: int = 6,
     recall: float = 0.98,
     sample_rows: int = 32_768,
     audit_rows: int = 1000,
@@ -75,9 +75,10 @@ def components(
         overlap *= 2
 
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
+    roots = component_roots(found.select("node", "root"))
     rooted = (
         nodes.join(totals, "node", "left")
-        .join(component_roots(found.select("node", "root")), "node", "left")
+        .join(roots, "node", "left")
         .select(
             "fingerprint",
             "first_id",
@@ -87,7 +88,8 @@ def components(
     )
     names = rooted.groupBy("root").agg(F.min("first_id").alias("name"))
     component = F.coalesce("name", "vec_id")
-    return rows.join(lookup(rooted, names, "root"), "fingerprint", "left").select(
+    labels = salted_join(rooted, names, "root", "left", hot_keys(roots, "root"))
+    return salted_join(rows, labels, ["fingerprint"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -129,7 +131,7 @@ def _nearest_centres(points: np.ndarray, centres: np.ndarray, count: int) -> tup
 
 
 def _shard_graphs(nodes: DataFrame, codebooks: list[np.ndarray], overlap: int) -> DataFrame:
-    """A row for each node and shard, with its `block` there and its `neighbours` from all shards."""
+    """A row for each node and shard, with its `block` there and `neighbours` from all shards."""
     length = sum(centres.shape[1] for centres in codebooks)
 
     def nearest_shards(column: pa.Array) -> pa.Array:
@@ -146,13 +148,14 @@ def _shard_graphs(nodes: DataFrame, codebooks: list[np.ndarray], overlap: int) -
         block = block.sort_by("node")
         source, target = robust_prune(unit(scaled(block["vector"], length)).astype(np.float32))
         offsets = offsets_of(np.bincount(source, minlength=len(block)))
-        return pa.table({"node": block["node"], "out": lists(offsets, numbers(block["node"])[target])})
+        ids = numbers(block["node"])
+        return pa.table({"node": ids, "out": lists(offsets, ids[target])})
 
     shards = F.arrow_udf(nearest_shards, "array<long>")("vector").alias("shards")
     members = materialize(nodes.select("node", "vector", "copies", shards))
     members = members.withColumn("shard", F.explode("shards"))
     blocks = members.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    members = members.join(materialize(blocks), "shard").withColumn(
+    members = salted_join(members, materialize(blocks), "shard", "inner").withColumn(
         "block", F.pmod(F.xxhash64("vector"), F.col("blocks"))
     )
     united = (
@@ -167,14 +170,16 @@ def _shard_graphs(nodes: DataFrame, codebooks: list[np.ndarray], overlap: int) -
 
 def _search(members: DataFrame, length: int, threshold: float) -> DataFrame:
     """Each member searches its own block and the earlier blocks of its shard."""
+
+    def search(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        return _search_tile(tile, *(part.as_py() for part in key), length, threshold)
+
     return (
         members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"searched": F.least("block", "other"), "asking": F.greatest("block", "other")})
+        .withColumn("searched", F.least("block", "other"))
+        .withColumn("asking", F.greatest("block", "other"))
         .groupBy("shard", "searched", "asking")
-        .applyInArrow(
-            lambda key, tile: _search_tile(tile, *(part.as_py() for part in key), length, threshold),
-            "node long, root long, partners long, links long",
-        )
+        .applyInArrow(search, "node long, root long, partners long, links long")
     )
 
 
@@ -228,7 +233,7 @@ def _adjacency(block: pa.Table) -> np.ndarray:
 
 
 def _true_partners(nodes: DataFrame, length: int, threshold: float, audit_rows: int) -> DataFrame:
-    """For those of a sample of nodes that have any: how many others are in range, by brute force."""
+    """For those of a sample of nodes that have any: the others in range, by brute force."""
     sample = bounded_sample(nodes, "fingerprint", audit_rows, seed=1).toArrow()
     ids, directions = numbers(sample["node"]), unit(scaled(sample["vector"], length)).T
 
@@ -247,5 +252,5 @@ def _true_partners(nodes: DataFrame, length: int, threshold: float, audit_rows:
 def _audit(found: DataFrame, partners: DataFrame) -> float:
     """The mean share of an audited node's partners that was found, so no crowd hides the pairs."""
     per_node = partners.join(found, "node", "left").groupBy("node", "expected")
-    shares = per_node.agg((F.coalesce(F.sum("partners"), F.lit(0)) / F.col("expected")).alias("share"))
+    shares = per_node.agg(F.expr("ifnull(sum(partners), 0) / expected as share"))
     return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
