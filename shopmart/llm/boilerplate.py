@@ -57,9 +57,8 @@ def strip_site_lines(
         .groupBy("site")
         .agg(F.collect_list("line").alias("template"))
     )
-    template = F.coalesce("template", F.array().cast("array<long>"))
     remaining = F.filter(
-        "lines", lambda line: ~F.coalesce(F.array_contains(template, _line_hash(line)), F.lit(False))
+        "lines", lambda line: ~F.array_contains("template", _line_hash(line)).eqNullSafe(True)
     )
     return (
         salted_join(split, templates, "site", "left", hot_keys(hashed, "site"))

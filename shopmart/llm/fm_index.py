@@ -26,7 +26,8 @@ class WaveletTree:
             packed.view(np.uint8)[: (len(values) + 7) // 8] = np.packbits(is_set, bitorder="little")
             set_before = offsets_of(np.bitwise_count(packed))
             # A cell holds 32 bits, and above them how many bits were set before it.
-            self._levels.append((shift, set_before[:-1] << 32 | packed, len(values) - set_before[-1]))
+            cells = set_before[:-1] << 32 | packed
+            self._levels.append((shift, cells, len(values) - set_before[-1]))
             values = np.concatenate([values.compress(~is_set), values.compress(is_set)])
 
     def descend(self, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -69,7 +69,8 @@ def resample(
         F.max("log_weight").alias("log_weight")
     )
     if size is None:
-        size = candidates.where(F.col("log_weight") >= reference_words * math.log(min_ratio)).count()
+        least_weight = reference_words * math.log(min_ratio)
+        size = candidates.where(F.col("log_weight") >= least_weight).count()
     perturbed = candidates.select(
         "key", (F.col("log_weight") - F.log(-F.log(uniform))).alias("perturbed")
     )
@@ -88,7 +89,7 @@ def keep_resampled(docs: DataFrame, target_ids: DataFrame, size: int | None = No
 def _buckets(block: pa.RecordBatch, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of each word, of the pair that it starts and of its ending; the texts' offsets.
 
-    An ending is the last two bytes, which tell shouting and symbols even on words never seen before.
+    An ending is the last two bytes, which tell shouting and symbols even on unseen words.
     The n-grams of target documents fall into a second set of buckets after the first.
     """
     words = Words.of(block["text"])
@@ -129,7 +130,8 @@ def _log_weights(texts: DataFrame, log_ratios: np.ndarray, reference_words: int)
     def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             buckets, offsets = _buckets(block, len(shared.value) // 2)
-            totals, words = run_sums(shared.value.take(buckets).sum(axis=0), offsets), np.diff(offsets)
+            totals = run_sums(shared.value.take(buckets).sum(axis=0), offsets)
+            words = np.diff(offsets)
             weights = pa.array(totals * reference_words / np.maximum(words, 1), mask=words == 0)
             yield block.select(["key", "doc_id"]).append_column("log_weight", weights)
 

@@ -111,7 +111,7 @@ def site_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its group of near copies on four-word shingles, and whether it is the one kept."""
+    """Per document, its group of near copies on four-word shingles, and whether it is kept."""
     groups = near_duplicates.components(read_table(spark, folder, "documents"), shingle_words=4)
     return groups.selectExpr(
         "doc_id", "n_shingles", "component_id", "doc_id <=> component_id as kept"

@@ -229,5 +229,5 @@ def candidates(text: str) -> list[dict]:
                     "features": [int(feature(*context)) for feature in FEATURES.values()],
                 }
             )
-    found = [each for each in found if each["certain"] or 1 in uncovered[each["start"] : each["end"]]]
-    return sorted(found, key=lambda each: (each["start"], each["kind"]))
+    found.sort(key=lambda span: (span["start"], span["kind"]))
+    return [s for s in found if s["certain"] or 1 in uncovered[s["start"] : s["end"]]]

@@ -50,7 +50,7 @@ class PieceTrie:
 
 
 class Lattice:
-    """Nodes are the bytes of the distinct stretches; a node's edges are the pieces that start there.
+    """Nodes are the bytes of the distinct stretches, and edges the pieces that start there.
 
     Each edge carries its exact probability given its node, so a walk along them draws a
     segmentation.
@@ -77,13 +77,15 @@ class Lattice:
     def _normalize(self, log_weights: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         """The backward pass, for all nodes equally far from the end of their stretch at once."""
         ahead = np.zeros(len(remaining) + 1)
-        by_distance = np.argsort(remaining.astype(np.min_scalar_type(remaining.max(initial=0))), kind="stable")
+        narrowed = remaining.astype(np.min_scalar_type(remaining.max(initial=0)))
+        by_distance = np.argsort(narrowed, kind="stable")
         edges = ranges(self.first_edge[by_distance], np.diff(self.first_edge)[by_distance])
         offsets = offsets_of(np.diff(self.first_edge)[by_distance])
         for start, end in pairwise(run_offsets(remaining[by_distance])):
             level = edges[offsets[start] : offsets[end]]
             through = log_weights[level] + ahead[self.target[level]]
-            ahead[by_distance[start:end]] = np.logaddexp.reduceat(through, offsets[start:end] - offsets[start])
+            firsts = offsets[start:end] - offsets[start]
+            ahead[by_distance[start:end]] = np.logaddexp.reduceat(through, firsts)
         return log_weights + ahead[self.target] - ahead[self.source]
 
     def _sibling_chances(self) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +96,8 @@ class Lattice:
         chance = np.exp(self.log_chance)
         dominant = np.flatnonzero(chance > 0.75)
         others = 1 - chance
-        others[dominant] = np.bincount(self.source, chance * (chance <= 0.75))[self.source[dominant]]
+        minor = np.bincount(self.source, chance * (chance <= 0.75))
+        others[dominant] = minor[self.source[dominant]]
         chance[self.first_edge[1:] - 1] = np.inf
         with np.errstate(divide="ignore"):
             return chance, np.log(others)
@@ -125,11 +128,16 @@ class Lattice:
             taken[offsets[walking] + step] = edge
         return taken, offsets
 
-    def finish_stretch(self, node: int, barred: Sequence[int], draw: np.random.Generator) -> list[int]:
+    def edges_from(self, node: int, barred: Sequence[int]) -> list[int]:
+        return [edge for edge in range(*self.first_edge[node : node + 2]) if edge not in barred]
+
+    def finish_stretch(
+        self, node: int, barred: Sequence[int], draw: np.random.Generator
+    ) -> list[int]:
         """A random walk from `node` to the end of its stretch that starts on no `barred` edge."""
         edges = []
         while node != _DONE:
-            options = [e for e in range(self.first_edge[node], self.first_edge[node + 1]) if e not in barred]
+            options = self.edges_from(node, barred)
             edges.append(max(options, key=lambda edge: self.log_chance[edge] + draw.gumbel()))
             node = self.target[edges[-1]]
         return edges
@@ -199,9 +207,7 @@ def perturbed_a_star(
         at = len(followed)
         mass = so_far[at:-1] + lattice.log_chance_of_others.take(path[at:])
         if barred:
-            node = lattice.source[barred[0]]
-            edges = range(lattice.first_edge[node], lattice.first_edge[node + 1])
-            untried = [edge for edge in edges if edge not in (*barred, path[at])]
+            untried = lattice.edges_from(lattice.source[barred[0]], (*barred, path[at]))
             mass[0] = so_far[at] + np.logaddexp.reduce(lattice.log_chance[untried])
         unbounded = mass - np.log(draw.standard_exponential(len(mass)))
         for _ in range(min(len(walks) - len(samples) + 1, len(mass))):

@@ -76,10 +76,14 @@ def schedule(
 def mix_sources(
     docs: DataFrame, weights: Weights, budget: float = 1.0, epochs: int = 1, seed: int = 0
 ) -> DataFrame:
-    """The rows that `schedule` takes, as often as it takes them and sorted into its order."""
+    """The rows that `schedule` takes, as often as it takes them and sorted into its order.
+
+    Of rows with equal id, text and source, one stands for all.
+    """
     turns = schedule(docs, weights, budget, epochs, seed).where("is_taken")
     turns = materialize(turns.select("key", _queue().alias("queue"), "position"))
-    rows = docs.select(document_key().alias("key"), _queue().alias("queue"), F.struct("*").alias("row"))
+    whole_row = F.struct("*").alias("row")
+    rows = docs.select(document_key().alias("key"), _queue().alias("queue"), whole_row)
     placed = rows.dropDuplicates(["key", "queue"]).join(turns, ["key", "queue"])
     return placed.orderBy("position", "key").select("row.*")
 

@@ -87,7 +87,7 @@ def search(
     """The `count` nearest found for each query: `query_id`, `rank`, `vec_id` and exact `score`.
 
     A query never finds the row with its own id, ties go to the smaller id, and all candidates are
-    returned if there are too few. Queries are chosen from their table as `build_index` chooses rows.
+    returned if there are too few. Odd queries are treated as `build_index` treats odd rows.
     Up to `audit_queries` of them are first answered by brute force over all rows. That sets
     `probes`, the fewest parts per query that reach `recall`, and gives `audited_recall`.
     """
@@ -102,7 +102,8 @@ def search(
         probed = (np.arange(len(sizes)) < probes) | (rows_before <= count)
         return lists(offsets_of(probed.sum(axis=1)), ranking[probed].astype(np.int32))
 
-    routed = queries.withColumn("part", F.explode(F.arrow_udf(probed_parts, "array<int>")("vector")))
+    parts = F.arrow_udf(probed_parts, "array<int>")("vector")
+    routed = queries.withColumn("part", F.explode(parts))
     # A part of any size is cut into blocks, and each meets the part's queries block by block.
     row_blocks = _of_own_part(sizes // BLOCK_ROWS + 1)
     query_blocks = _of_own_part(_rows_per_part(routed, len(sizes)) // BLOCK_QUERIES + 1)
@@ -178,7 +179,7 @@ def _neighbour_graph(sample: np.ndarray) -> np.ndarray:
 
 
 def _train_router(sample: np.ndarray, graph: np.ndarray, part: np.ndarray, parts: int) -> Router:
-    """Gradient descent with momentum towards the shares of the parts among each row's neighbours."""
+    """Gradient descent with momentum towards the parts' shares among each row's neighbours."""
     targets = np.zeros((len(sample), parts), np.float32)
     np.add.at(targets, (np.arange(len(sample))[:, None], part[graph]), 1 / graph.shape[1])
     centre = sample.mean(axis=0)
@@ -222,7 +223,8 @@ def _calibrate(
     truth = _best(index.rows.mapInArrow(brute_force, _FOUND), count).collect()
     if not truth:
         return 1, 1.0
-    turn = dict(zip(audited["vec_id"].to_pylist(), np.argsort(index.router.ranking(audited["vector"]))))
+    turns = np.argsort(index.router.ranking(audited["vector"]))
+    turn = dict(zip(audited["vec_id"].to_pylist(), turns))
     needed = np.sort([turn[row.query_id][row.part] + 1 for row in truth])
     probes = needed[max(math.ceil(recall * len(needed)), 1) - 1]
     return int(probes), float(np.mean(needed <= probes))
@@ -245,9 +247,8 @@ def _nearest(queries: pa.Table, rows: pa.Table, length: int, count: int) -> pa.T
         order = order[_place_in_run(query[order]) < count]
         found.append((query[order] + chunk.start, row[order], score[order]))
     query, row, score = (np.concatenate(column) for column in zip(*found))
-    return pa.table(
-        {"query_id": query_ids[query], "vec_id": ids[row], "part": rows["part"].take(row), "score": score}
-    )
+    columns = [query_ids[query], ids[row], rows["part"].take(row), score]
+    return pa.table(columns, ["query_id", "vec_id", "part", "score"])
 
 
 def _place_in_run(values: np.ndarray) -> np.ndarray:
@@ -256,4 +257,5 @@ def _place_in_run(values: np.ndarray) -> np.ndarray:
 
 def _best(found: DataFrame, count: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= count)
+    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
+    return ranked.where(F.col("rank") <= count)

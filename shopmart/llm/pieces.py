@@ -40,8 +40,8 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     byte_pieces = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
     if not all(model.is_byte(byte_pieces.tolist())):
         raise ValueError(f"{path} has no byte fallback, so it cannot encode every text")
-    special = [model.is_byte(ids), model.is_control(ids), model.is_unknown(ids), model.is_unused(ids)]
-    matchable = ~np.any(special, axis=0)
+    special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
+    matchable = ~np.any([is_special(ids) for is_special in special], axis=0)
     surfaces = [
         piece.replace(_SPACE_MARK, " ").encode() if is_text else b""
         for piece, is_text in zip(model.id_to_piece(ids), matchable)
@@ -81,8 +81,8 @@ def sample_segmentations(
             trie = trie or PieceTrie(vocabulary)
             yield _sample_block(block, trie, surfaces, samples)
 
-    seeded = keyed_texts(docs).select("doc_id", "text", F.xxhash64("key", F.lit(seed)).alias("seed"))
-    return seeded.mapInArrow(encode, _SAMPLES)
+    row_seed = F.xxhash64("key", F.lit(seed)).alias("seed")
+    return keyed_texts(docs).select("doc_id", "text", row_seed).mapInArrow(encode, _SAMPLES)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -116,7 +116,7 @@ def _sample_block(
     lattice = Lattice(trie, texts)
     seeds = mix(numbers(block["seed"]))
     walks = [lattice.walk(seeds + np.uint64(number)) for number in range(samples)]
-    searches = [perturbed_a_star(lattice, text, walks, seed) for text, seed in enumerate(seeds.tolist())]
+    searches = [perturbed_a_star(lattice, n, walks, seed) for n, seed in enumerate(seeds.tolist())]
 
     found = [sample for drawn, _ in searches for sample in drawn]
     per_text = np.array([len(drawn) for drawn, _ in searches])

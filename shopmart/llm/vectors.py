@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from shopmart.llm.arrays import numbers
 
+# Row numbers in a left and a right matrix.
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 def checked_vectors(table: DataFrame, length: int | None = None) -> tuple[DataFrame, int]:
     """`vec_id` and `vector`, and the vectors' length: the commonest one unless it is given.
@@ -30,7 +33,7 @@ def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def scaled(column: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
-    """The vectors in double precision, each scaled by a power of two so that no square overflows."""
+    """The vectors in double precision, scaled by powers of two so that no square overflows."""
     vectors = matrix(column, length).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
@@ -39,13 +42,13 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def cosines(left: np.ndarray, right: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def cosines(left: np.ndarray, right: np.ndarray, pairs: Pairs) -> np.ndarray:
     """The cosine of each pair of rows. Unlike a matrix product, it rounds equal pairs equally."""
     norms = np.linalg.norm(left, axis=1)[pairs[0]] * np.linalg.norm(right, axis=1)[pairs[1]]
     return dots(left, right, pairs) / norms
 
 
-def dots(left: np.ndarray, right: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def dots(left: np.ndarray, right: np.ndarray, pairs: Pairs) -> np.ndarray:
     products = np.empty(len(pairs[0]), left.dtype)
     for part in chunks(len(products), 2048):
         products[part] = (left[pairs[0][part]] * right[pairs[1][part]]).sum(axis=1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_HIDDEN = r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z))"
 # Elements that a browser sets on lines of their own.
 _BLOCK_TAGS = (
     "address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|header|hr|li"
@@ -31,7 +32,7 @@ def host(url: Column) -> Column:
 
 def visible_text(html: Column) -> Column:
     """The text without scripts, styles, comments and tags; block elements break the line."""
-    text = F.regexp_replace(html, r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z))", "")
+    text = F.regexp_replace(html, _HIDDEN, "")
     text = F.regexp_replace(text, rf"(?i)</?(?:{_BLOCK_TAGS})\b[^<>]*>", "\n")
     text = F.regexp_replace(text, r"<[A-Za-z/!?][^<>]*>", "")
     for entity, character in _ENTITIES.items():

@@ -95,7 +95,7 @@ class Words:
 
 
 def ngram_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
-    """The hash of the `length` words from each word on; meaningless where they pass a text's end."""
+    """The hash of the `length` words from each word on; meaningless past a text's end."""
     grams = word_hashes.copy()
     for step in range(1, length):
         grams *= np.uint64(0xD6E8FEB86659FD93)

@@ -25,7 +25,9 @@ def test_repeats_within_one_page_count_once(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "menu\nx", "s"), (1, "menu", "s"), (1, "menu", "s"), (2, None, "s"), (3, "", "s")]
+    rows = [
+        (None, "menu\nx", "s"), (1, "menu", "s"), (1, "menu", "s"), (2, None, "s"), (3, "", "s")
+    ]
     rows += [(4, "menu", None)] * 3
     assert stripped(spark, rows, min_pages=3) == [
         ("x", 2, 1),

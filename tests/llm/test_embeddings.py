@@ -48,7 +48,9 @@ def test_search_among_few_and_odd_rows(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 2.0]), (3, [0.0, 1.0]), (None, [1.0, 0.0])]
     table = with_clashing_columns(embeddings(spark, [*rows, *enumerate(unusable_vectors(2), 10)]))
     found = neighbours.search(neighbours.build_index(table), table.where("vec_id != 3")).collect()
-    assert sorted(row[:4] for row in found) == [(1, 1, 2, 0), (1, 2, 3, 0), (2, 1, 3, 1), (2, 2, 1, 0)]
+    assert sorted(row[:4] for row in found) == [
+        (1, 1, 2, 0), (1, 2, 3, 0), (2, 1, 3, 1), (2, 2, 1, 0)
+    ]
 
 
 def test_greedy_search_from_the_medoid_reaches_every_node():

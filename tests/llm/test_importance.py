@@ -37,5 +37,7 @@ def test_odd_rows_and_no_target(spark):
     rows = [(None, "a"), (1, "a b"), (1, "a b"), (2, None), (3, " "), (4, prose(1, 100_000))]
     result = importance.resample(documents(spark, rows), ids(spark, [None, 99])).orderBy("doc_id")
     weighted, wordless = (0, True), (None, False)
-    assert result.select("log_weight", "kept").collect() == [*[weighted] * 3, *[wordless] * 2, weighted]
+    assert result.select("log_weight", "kept").collect() == [
+        *[weighted] * 3, *[wordless] * 2, weighted
+    ]
     assert importance.resample(documents(spark, []), ids(spark, [])).collect() == []

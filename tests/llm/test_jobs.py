@@ -71,7 +71,7 @@ def test_resampling_agrees_with_the_labels(spark, folder, tables):
 
 def test_pages_lose_their_menus_and_keep_their_articles(spark, folder, tables):
     pages = jobs.site_line_dedup(spark, folder).toPandas()
-    count, characters = tables.sql("select count(*), sum(length(html)) from pages").fetchone()
+    count, characters = tables.sql("select count(*), sum(length(html)) from pages").fetchall()[0]
     assert len(pages) == count and pages.n_dropped.sum() > 0
     assert pages.text.str.len().sum() > 0.7 * characters
 

@@ -42,7 +42,9 @@ def test_learned_mixing_beats_an_even_mix(spark, model):
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, history):
     events = (int.from_bytes(history) << 8 | np.arange(256)).astype(np.uint64)
     predictors = context_mixing._predictors(model.counts, leave_out=0)
-    guess = context_mixing._predict(events, model.orders, predictors, model.weights, model.corrections)
+    guess = context_mixing._predict(
+        events, model.orders, predictors, model.weights, model.corrections
+    )
     chances = 1 / (1 + np.exp(guess.refined * (1 - 2 * guess.bits)))
     assert chances.prod(axis=0).sum() == pytest.approx(1, abs=1e-5)
 

@@ -42,7 +42,9 @@ def test_components_equal_brute_force(spark, small_blocks):
     texts += [f"{prose(3, 80)} {prose(100 + n, 4 + n)}" for n in range(40)]
     texts += [prose(4, 50), prose(4, 50).upper(), prose(4, 50).replace(" ", "\n\t")]
     texts += [None, "", " ", "", "one", "ONE", "one two", "É", "é", "a a a a a", "a a a a"]
-    texts += ["p q r s t u v", "p q r s t u v w", prose(5, 40_000), edited(prose(5, 40_000), 0, 500)]
+    texts += [
+        "p q r s t u v", "p q r s t u v w", prose(5, 40_000), edited(prose(5, 40_000), 0, 500)
+    ]
     random.Random(0).shuffle(texts)
     sets = [shingles(text, 4) for text in texts]
     links = [
@@ -71,7 +73,9 @@ def test_the_join_finds_exactly_the_signatures_within_its_distance(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 100), prose(2, 100)
-    rows = [(None, text), (4, text), (4, text), (9, text + " more"), (9, other), (None, prose(3, 9))]
+    rows = [
+        (None, text), (4, text), (4, text), (9, text + " more"), (9, other), (None, prose(3, 9))
+    ]
     table = with_clashing_columns(documents(spark, [*rows, (7, None), (8, None)]))
     kept = near_duplicates.drop_near_duplicates(table)
     assert kept.columns == table.columns

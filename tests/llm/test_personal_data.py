@@ -53,7 +53,9 @@ def test_expectation_maximisation_recovers_the_reliabilities():
     draw, reliabilities = np.random.default_rng(0), np.array([0.95, 0.8, 0.7, 0.55])
     truth = np.where(draw.random((20_000, 1)) < 0.2, 1, -1)
     votes = truth * np.where(draw.random((20_000, 4)) < reliabilities, 1, -1)
-    patterns, counts = np.unique(votes * (draw.random(votes.shape) < 0.8), axis=0, return_counts=True)
+    patterns, counts = np.unique(
+        votes * (draw.random(votes.shape) < 0.8), axis=0, return_counts=True
+    )
     found, share, _ = personal_data.estimate_reliabilities(patterns, counts, counts < 0)
     assert found == pytest.approx(reliabilities, abs=0.02)
     assert share == pytest.approx(0.2, abs=0.02)
@@ -80,5 +82,7 @@ def test_the_classifier_adds_supported_spans_and_leaves_look_alikes(spark):
 def test_odd_rows(spark):
     long = "a" * 200_000 + " " + "1" * 200_000 + " x@example.com"
     rows = [(None, "🙂 10.0.0.1"), (1, None), (2, ""), (3, long), (3, long)]
-    assert spans_found(spark, rows) == [[("ip", 2, 10)], [], [], *[[("email", 400_002, 400_015)]] * 2]
+    assert spans_found(spark, rows) == [
+        [("ip", 2, 10)], [], [], *[[("email", 400_002, 400_015)]] * 2
+    ]
     assert spans_found(spark, []) == []

@@ -27,7 +27,9 @@ def all_segmentations(vocabulary, text):
         heads = [size for size in range(1, len(rest) + 1) if rest[:size] in ids]
         return [(ids[rest[:n]], *tail) for n in heads for tail in cuts(rest[n:])] if rest else [()]
 
-    weights = {c: math.exp(vocabulary.log_weights[list(c)].sum()) for c in cuts(f" {text}".encode())}
+    weights = {
+        c: math.exp(vocabulary.log_weights[list(c)].sum()) for c in cuts(f" {text}".encode())
+    }
     total = sum(weights.values())
     return {cut: weight / total for cut, weight in weights.items()}
 
@@ -78,7 +80,9 @@ def test_the_row_and_the_seed_decide_the_draw(spark, vocabulary):
     rows = [(n, prose(1, 60)) for n in [None, 1, 2, 3]]
 
     def drawn(rows, **options):
-        return Counter((r.doc_id, *r.ids) for r in draw(spark, vocabulary, rows, **options).collect())
+        return Counter(
+            (r.doc_id, *r.ids) for r in draw(spark, vocabulary, rows, **options).collect()
+        )
 
     once = drawn(rows)
     assert len({sample[1:] for sample in once}) == 8
@@ -89,6 +93,8 @@ def test_the_row_and_the_seed_decide_the_draw(spark, vocabulary):
 
 def test_decoding_odd_ids(spark, vocabulary):
     stray_byte = int(vocabulary.byte_pieces[0xFF])
-    table = spark.createDataFrame([(None,), ([],), ([1, None, -4, 10**6, stray_byte],)], "ids array<int>")
+    table = spark.createDataFrame(
+        [(None,), ([],), ([1, None, -4, 10**6, stray_byte],)], "ids array<int>"
+    )
     decoded = table.select(pieces.decode("ids", vocabulary)).collect()
     assert [row[0] for row in decoded] == [None, "", "�"]

@@ -19,7 +19,9 @@ def folder(spark, tmp_path):
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     clean = [(n, prose(n, 200), "abc"[n % 3]) for n in range(60)]
     clean += [(None, prose(60, 200), None), (61, prose(61, 20_000), "a")]
-    rows = [(n, f"{text}\nka lo mi" if source == "b" else text, source) for n, text, source in clean]
+    rows = [
+        (n, f"{text}\nka lo mi" if source == "b" else text, source) for n, text, source in clean
+    ]
     rows += [rows[0], (62, rows[3][1] + " lo", "c")]
     # Made-up junk, and rows without words.
     rows += [(70, "BUY NOW!! " * 200, "a"), (71, None, "a"), (72, "", None)]
