@@ -72,8 +72,11 @@ def view_sql(table: str, raw: str) -> str:
         return f"select {columns} from ({raw}) where order_id is not null"
     if table == "users":
         age = "row_number() over (partition by email order by created_at desc nulls last, id desc)"
-        parts = "get(split(email, '@'), 1) as email_domain, get(split(email, '@'), 0) as email_local"
-        return f"select {columns}, {parts} from (select *, {age} as rank from ({raw})) where rank = 1"
+        return (
+            f"select {columns}, get(split(email, '@'), 1) as email_domain, "
+            "get(split(email, '@'), 0) as email_local "
+            f"from (select *, {age} as rank from ({raw})) where rank = 1"
+        )
     return f"select {columns} from ({raw})"
 
 

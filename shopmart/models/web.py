@@ -147,7 +147,7 @@ def session_fact(parsed: DataFrame) -> DataFrame:
 
 
 def first_actions(parsed: DataFrame) -> DataFrame:
-    """For each row of the session fact, when it first added to the cart, purchased and cancelled."""
+    """For each row of the session fact, the times of its first cart, purchase and cancel."""
     firsts = [
         F.min(F.when(F.col("event_type") == kind, F.col("created_at"))).alias(f"first_{kind}_at")
         for kind in _ACTION_TYPES

@@ -43,10 +43,11 @@ def winning_chances(moves: DataFrame, tolerance: float) -> DataFrame:
     moves = moves.where("state is distinct from target")
     totals = moves.groupBy("state").agg(F.sum("count").alias("weight"))
     states = materialize(totals.withColumn("id", F.monotonically_increasing_id()))
+    end = f"if(wins, {_WIN}, {_LOSS})"
     edges = _bridge_thin_states(
         moves.join(states.selectExpr("state as target", "id as next_id"), "target", "left")
         .join(states, "state")
-        .selectExpr("id", f"ifnull(next_id, if(wins, {_WIN}, {_LOSS})) as next_id", "count as share")
+        .selectExpr("id", f"ifnull(next_id, {end}) as next_id", "count as share")
     )
     wins = edges.where(F.col("next_id") == _WIN)
     start = states.join(wins, "id", "left").selectExpr(
@@ -59,12 +60,14 @@ def winning_chances(moves: DataFrame, tolerance: float) -> DataFrame:
 
 def _normalized(edges: DataFrame) -> DataFrame:
     """Shares that add up to 1. Staying on a state only delays the outcome, so that is left out."""
-    summed = edges.where("id != next_id").groupBy("id", "next_id").agg(F.sum("share").alias("share"))
+    leaving = edges.where("id != next_id")
+    summed = leaving.groupBy("id", "next_id").agg(F.sum("share").alias("share"))
     totals = summed.groupBy("id").agg(
         F.sum("share").alias("total"),
         (F.count_if(F.col("next_id") >= 0) <= THIN_TARGETS).alias("is_thin"),
     )
-    return lookup(summed, totals, "id").selectExpr("id", "next_id", "share / total as share", "is_thin")
+    joined = lookup(summed, totals, "id")
+    return joined.selectExpr("id", "next_id", "share / total as share", "is_thin")
 
 
 def _bridge_thin_states(edges: DataFrame) -> DataFrame:
@@ -82,7 +85,9 @@ def _bridge_thin_states(edges: DataFrame) -> DataFrame:
         if passed_on.where(F.col("passed") > THIN_SHARE).isEmpty():
             return edges
         bridged = paths.selectExpr(
-            "id", "ifnull(further_id, next_id) as next_id", "share * ifnull(further_share, 1) as share"
+            "id",
+            "ifnull(further_id, next_id) as next_id",
+            "share * ifnull(further_share, 1) as share",
         )
         edges = passes.store(edges.where("not is_thin").unionByName(_normalized(bridged)))
 

@@ -124,8 +124,10 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _load(
     spark: SparkSession, source: str, warehouse: str, single_line: Collection[str], name: str
 ) -> None:
-    is_log = name == "events"
-    table = EventLog(spark, warehouse).exported if is_log else Table(spark, f"{warehouse}/raw_{name}")
+    if name == "events":
+        table = EventLog(spark, warehouse).exported
+    else:
+        table = Table(spark, f"{warehouse}/raw_{name}")
     load_raw(table, source, name, multi_line=name not in single_line)
 
 

@@ -108,7 +108,7 @@ def _customer_features(customers: DataFrame) -> DataFrame:
 def _with_chance(
     rows: DataFrame, examples: DataFrame, with_features: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Add the `chance` of a true `label`, learned from examples that each stand for `count` rows."""
+    """Add the `chance` of a true `label`, learned from examples that stand for `count` rows."""
     with materialized(examples) as examples:
         outcomes = dict(examples.groupBy("label").agg(F.sum("count")).collect())
         seen = sum(outcomes.values())
@@ -117,7 +117,7 @@ def _with_chance(
             return rows.withColumn("chance", F.lit((outcomes.get(True, 0) + 1) / (seen + 2)))
         # A standard normal prior on each coefficient keeps rare values near the average.
         regression = LogisticRegression(weightCol="count", regParam=1 / seen, standardization=False)
-        labelled = with_features(examples).select("features", F.col("label").cast("double"), "count")
-        model = regression.fit(labelled)
+        labelled = examples.withColumn("label", F.col("label").cast("double"))
+        model = regression.fit(with_features(labelled))
     chance = vector_to_array(F.col("probability"))[1]
     return model.transform(with_features(rows)).withColumn("chance", chance)

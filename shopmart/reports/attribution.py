@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.dates import year_month
 from shopmart.models.vocabulary import UNKNOWN_USER
+from shopmart.models.web import SESSION_KEY
 from shopmart.operators.combine import union_all
 from shopmart.operators.ranking import with_weight_before
 
@@ -19,7 +20,7 @@ def purchase_attribution(sessions: DataFrame) -> DataFrame:
     A journey is a purchasing session and the user's sessions since their last purchase. It counts
     in the month of the purchase. A logged-out purchase is a journey alone.
     """
-    visits = sessions.select("user_id", "session_id", "started_at", "traffic_source", "has_purchase")
+    visits = sessions.select(*SESSION_KEY, "started_at", "traffic_source", "has_purchase")
     is_logged_out = F.col("user_id") == UNKNOWN_USER
     alone = visits.where(is_logged_out & F.col("has_purchase")).selectExpr(
         "started_at as purchased_at", "traffic_source", *[f"1 as {name}" for name in _CREDITS]
@@ -49,10 +50,11 @@ def _credits_within_journeys(visits: DataFrame) -> DataFrame:
         )
     )
     journey = Window.partitionBy("user_id", "weight_before")
+    opens_journey = F.col("first_visit") == F.min("first_visit").over(journey)
     return per_source.select(
         F.max("own_purchase").over(journey).alias("purchased_at"),
         "traffic_source",
-        (F.col("first_visit") == F.min("first_visit").over(journey)).cast("int").alias("first_touch"),
+        opens_journey.cast("int").alias("first_touch"),
         F.col("own_purchase").isNotNull().cast("int").alias("last_touch"),
         (F.col("visits") / F.sum("visits").over(journey)).alias("equal_share"),
     )

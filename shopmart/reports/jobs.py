@@ -341,7 +341,7 @@ def approx_frequent_pages(
 
 
 def purchase_attribution(spark: SparkSession, folder: Source) -> DataFrame:
-    """Purchasing sessions per month, credited to sources by first touch, last touch and even shares.
+    """Purchases per month, credited to traffic sources by first touch, last touch and even shares.
 
     The credit goes to all of a user's sessions since their previous purchase, however old.
     """

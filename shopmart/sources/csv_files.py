@@ -36,7 +36,9 @@ def read_csv(
     return _declared_columns(spark.read.options(**options).csv(path), schema, ends_in_return)
 
 
-def stream_csv(spark: SparkSession, path: str, schema: T.StructType, **trigger: object) -> DataFrame:
+def stream_csv(
+    spark: SparkSession, path: str, schema: T.StructType, **trigger: object
+) -> DataFrame:
     """Like `read_csv`, for files as they land. They must have the header of those now there."""
     options, ends_in_return = _options(spark, path, multi_line=True)
     header = spark.read.options(**options).csv(path).schema

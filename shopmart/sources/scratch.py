@@ -6,6 +6,7 @@ ever removes.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -84,10 +85,10 @@ def _release(spark: SparkSession, folder: str) -> None:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    """The checkpoint folder, or else the warehouse folder, which executors must share as well."""
+    """The checkpoint folder. Only a session that is one process may do without."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    return f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    return tempfile.gettempdir()

@@ -151,17 +151,18 @@ class Table:
         """A plain query for the rows as of now, without the columns that start with `_`."""
         version = self._existing()
         shown = [field for field in version.columns if not field.name.startswith("_")]
-        names, root = ", ".join(field.name for field in shown), files.absolute(self.spark, self.path)
+        names = ", ".join(field.name for field in shown)
+        root = files.absolute(self.spark, self.path)
         selects = []
         for write, parts in version.writes.items():
             select = f"select {names} from parquet.`{root}/data/write={write}` t where ({where})"
             is_derived = version.layout and version.layout.expression
             selects.append(f"{select} and {PART} in ({', '.join(parts)})" if is_derived else select)
-        nulls = [f"cast(null as {field.dataType.simpleString()}) as {field.name}" for field in shown]
+        nulls = [f"cast(null as {each.dataType.simpleString()}) as {each.name}" for each in shown]
         return " union all ".join(selects) or f"select {', '.join(nulls)} where false"
 
     def publish(self, view: str, where: str = "true") -> None:
-        """Point a permanent view in the catalog at the table, now and after each write from here."""
+        """Point a permanent view in the catalog at the table, now and after each later write."""
         self._view = view, where
         if self.exists():
             self.spark.sql(f"create or replace view {view} as {self.sql(where)}")
@@ -179,7 +180,7 @@ class Table:
         return unused
 
     def _partitions_with(self, keys: DataFrame) -> set[str]:
-        """They follow from the keys if those hold the partition column, else from a scan of keys."""
+        """They follow from keys that hold the partition column, else from a scan of keys."""
         layout = self._existing().layout
         if layout is None:
             return {""}

@@ -88,11 +88,15 @@ def test_small_step_rewrites_only_its_partition_and_the_view_follows(spark, tmp_
     assert rows(spark.newSession().table(table)) == rows(after) != rows(before)
 
 
-@pytest.mark.parametrize("job", [jobs.int_users_inferred_in_events, streaming.stream_inferred_users])
+@pytest.mark.parametrize(
+    "job", [jobs.int_users_inferred_in_events, streaming.stream_inferred_users]
+)
 def test_all_parts_of_a_delivery_are_merged_past_the_same_mark(spark, tmp_path, job):
     def run(batch_no, user_id, day):
         event = {"batch_no": batch_no, "user_id": user_id, "created_at": at(days=day)}
-        return rows(job(spark, shop.deliver(tmp_path, events=[event]), f"{tmp_path}/out"), "user_id")
+        return rows(
+            job(spark, shop.deliver(tmp_path, events=[event]), f"{tmp_path}/out"), "user_id"
+        )
 
     run(1, user_id=1, day=5)
     assert run(1, user_id=2, day=1) == [(1,), (2,)]
