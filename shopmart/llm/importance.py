@@ -37,7 +37,7 @@ def resample(
     target_ids: DataFrame,
     size: int | None = None,
     min_ratio: float = 0.75,
-    reference_words: int = 256,
+    nominal_words: int = 256,
     seed: int = 0,
     bucket_bits: int = 20,
     max_target_rows: int = 500_000,
@@ -46,7 +46,7 @@ def resample(
 
     The target is the documents whose `doc_id` is in `target_ids`. At most `max_target_rows` ids,
     chosen by hash, are used and broadcast; the raw model covers every whole text. A document's
-    log ratio is scaled to a length of `reference_words`, so that long texts do not take both ends
+    log ratio is scaled to a length of `nominal_words`, so that long texts do not take both ends
     of the ranking. The `size` highest ranks are kept. By default that is as many as there are
     documents whose words are on average at least `min_ratio` times as likely in the target.
 
@@ -62,14 +62,14 @@ def resample(
         .fillna({"is_target": False})
     )
     log_ratios = _fit_log_ratios(texts, 1 << bucket_bits)
-    weighted = materialize(_log_weights(texts, log_ratios, reference_words))
+    weighted = materialize(_log_weights(texts, log_ratios, nominal_words))
 
     uniform = (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 12) + 0.5) * 2.0**-52
     candidates = weighted.where("log_weight is not null").groupBy("key").agg(
         F.max("log_weight").alias("log_weight")
     )
     if size is None:
-        least_weight = reference_words * math.log(min_ratio)
+        least_weight = nominal_words * math.log(min_ratio)
         size = candidates.where(F.col("log_weight") >= least_weight).count()
     perturbed = candidates.select(
         "key", (F.col("log_weight") - F.log(-F.log(uniform))).alias("perturbed")
@@ -124,7 +124,7 @@ def _fit_log_ratios(texts: DataFrame, buckets: int) -> np.ndarray:
     return np.log((observed + PRIOR_COUNT) / (expected + PRIOR_COUNT)).astype(np.float32).ravel()
 
 
-def _log_weights(texts: DataFrame, log_ratios: np.ndarray, reference_words: int) -> DataFrame:
+def _log_weights(texts: DataFrame, log_ratios: np.ndarray, nominal_words: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(log_ratios)
 
     def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -132,7 +132,7 @@ def _log_weights(texts: DataFrame, log_ratios: np.ndarray, reference_words: int)
             buckets, offsets = _buckets(block, len(shared.value) // 2)
             totals = run_sums(shared.value.take(buckets).sum(axis=0), offsets)
             words = np.diff(offsets)
-            weights = pa.array(totals * reference_words / np.maximum(words, 1), mask=words == 0)
+            weights = pa.array(totals * nominal_words / np.maximum(words, 1), mask=words == 0)
             yield block.select(["key", "doc_id"]).append_column("log_weight", weights)
 
     return texts.mapInArrow(weigh, f"key {KEY_TYPE}, doc_id long, log_weight double")

@@ -132,7 +132,7 @@ def search(
 def balanced_parts(sample: np.ndarray, graph: np.ndarray, parts: int) -> np.ndarray:
     """Cut few edges of `graph`: start from even geometric cuts, then propagate labels.
 
-    In each round half of the nodes may move to the part that most of their neighbours are in,
+    In each pass half of the nodes may move to the part that most of their neighbours are in,
     those that gain most first, as far as that part has room.
     """
     part = np.zeros(len(sample), np.int64)

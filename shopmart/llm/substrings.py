@@ -129,7 +129,7 @@ def _anchor_runs(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndar
 def _cut_passages(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
     """The passages for the shards, and, without text, those already known to be repeats."""
     earliest: dict[bytes, tuple] = {}
-    for block in text_blocks(batches):
+    for block in text_blocks(map(_without_repeated_rows, batches)):
         words = Words.of(block["text"])
         hashes = words.hashes()
         anchors, _, first, count = _anchor_runs(words, hashes, window)
@@ -150,6 +150,17 @@ def _cut_passages(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
         yield _passage_rows(block, words, None, starts, ends - starts)
 
 
+def _without_repeated_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch.take(_distinct_in_order(*batch["key"].flatten()))
+
+
+def _distinct_in_order(*columns: pa.Array) -> np.ndarray:
+    """One row number for each combination of values, in ascending order of the values."""
+    values = [numbers(column) for column in columns]
+    order = np.lexsort(values[::-1])
+    return order[run_offsets(*[each[order] for each in values])[:-1]]
+
+
 def _seen_earlier(
     earliest: dict, block: pa.RecordBatch, words: Words, first: np.ndarray, count: np.ndarray
 ) -> np.ndarray:
@@ -198,9 +209,7 @@ def _search_shards(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
 
 def _repeated_intervals(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Index the distinct passages in corpus order, and stream each passage past those before it."""
-    place = [numbers(column) for column in (*shard["key"].flatten(), shard["start"])]
-    order = np.lexsort(place[::-1])
-    shard = shard.take(order[run_offsets(*[column[order] for column in place])[:-1]])
+    shard = shard.take(_distinct_in_order(*shard["key"].flatten(), shard["start"]))
 
     distinct = shard["passage"].dictionary_encode()
     split = pc.ascii_split_whitespace(distinct.dictionary)

@@ -24,7 +24,7 @@ def test_unlabelled_prose_stays_and_junk_goes(spark):
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     table = documents(spark, [(n, "good" if n % 2 else "poor") for n in range(20_000)])
     target = ids(spark, [n for n in range(6000) if n % 2 or n % 4 == 0])
-    result = importance.resample(table, target, 1000, reference_words=1).orderBy("doc_id").collect()
+    result = importance.resample(table, target, 1000, nominal_words=1).orderBy("doc_id").collect()
     # "good" is 2/3 of the target and 1/2 of the corpus, as a word, a pair and an ending.
     assert result[1].log_weight == pytest.approx(3 * math.log(4 / 3), abs=0.01)
     assert result[0].log_weight == pytest.approx(3 * math.log(2 / 3), abs=0.01)
