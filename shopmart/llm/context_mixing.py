@@ -72,7 +72,7 @@ def train(
                 np.add.at(counts, slots.ravel(), np.tile(repeats, 8))
         return counts
 
-    counts = sum_over_tasks(texts, count, 2 * cells).astype(np.float32).reshape(cells, 2)
+    counts = sum_over_tasks(texts, count, 2 * cells).reshape(cells, 2)
     shared = docs.sparkSession.sparkContext.broadcast(_predictors(counts, leave_out=1))
     start = np.concatenate([np.full(len(orders) * _GATES, 1 / len(orders)), np.zeros(_MAP_CELLS)])
 

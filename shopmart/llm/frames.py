@@ -6,6 +6,7 @@ struct. So no extra input column can clash with a working column.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -13,13 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.llm.arrays import Batches, lists, numbers
+from shopmart.llm.arrays import Batches
 from shopmart.sources.scratch import materialize
 
 KEY_TYPE = "struct<id: long, digest: long>"
 
 _LAST_ID = (1 << 63) - 1
 _STRIPE_CELLS = 1 << 14
+_STRIPES = "start long, cells binary, values binary"
+_PARTITIONS_PER_RUN = 1024
 
 
 def document_key() -> Column:
@@ -65,7 +68,8 @@ def with_running_totals(
     The rows are range-partitioned and stored, which fixes the ranges. Each range is summed by
     itself and shifted by the totals of those before it: one broadcast row per partition.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         ranged.groupBy("_range")
@@ -85,33 +89,41 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """Add up the vectors of `size` numbers that `vector_of` makes from each partition.
 
-    The non-zero cells are shuffled in stripes and summed by the executors, so exactly one vector
-    is collected, however many partitions there are.
+    The non-zero cells are shuffled in stripes, and summed first for runs of partitions and then
+    overall. So one vector is collected, in single precision, however many partitions there are.
     """
 
     def scatter(batches: Batches) -> Iterator[pa.RecordBatch]:
         vector = vector_of(batches).ravel()
-        for start in range(0, size, _STRIPE_CELLS):
-            cells = np.flatnonzero(vector[start : start + _STRIPE_CELLS])
-            if len(cells):
-                ends = np.array([0, len(cells)])
-                values = lists(ends, vector[start + cells].astype(np.float64))
-                cells = lists(ends, cells.astype(np.int16))
-                yield pa.record_batch({"start": [start], "cells": cells, "values": values})
-
-    def gather(batches: Batches) -> Iterator[pa.RecordBatch]:
-        stripes: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for start, cells, values in zip(*batch.columns):
-                if start.as_py() not in stripes:
-                    stripes[start.as_py()] = np.zeros(_STRIPE_CELLS)
-                stripes[start.as_py()][numbers(cells.values)] += numbers(values.values)
-        for start, stripe in stripes.items():
-            yield pa.record_batch({"start": [start], "stripe": [stripe.tobytes()]})
-
-    parts = rows.mapInArrow(scatter, "start long, cells array<short>, values array<double>")
-    summed = parts.repartition("start").mapInArrow(gather, "start long, stripe binary")
-    total = np.zeros(size + _STRIPE_CELLS)
-    for start, stripe in summed.collect():
-        total[start : start + _STRIPE_CELLS] = np.frombuffer(stripe)
-    return total[:size]
+        starts = range(0, size, _STRIPE_CELLS)
+        yield _stripe_rows({start: vector[start : start + _STRIPE_CELLS] for start in starts})
+
+    summed = (
+        rows.mapInArrow(scatter, _STRIPES)
+        .withColumn("run", F.floor(F.spark_partition_id() / _PARTITIONS_PER_RUN))
+        .repartition("start", "run")
+        .mapInArrow(_add_stripes, _STRIPES)
+        .repartition("start")
+        .mapInArrow(_add_stripes, _STRIPES)
+    )
+    total = np.zeros(size, np.float32)
+    for start, cells, values in summed.collect():
+        total[start:][np.frombuffer(cells, np.uint16)] = np.frombuffer(values, np.float32)
+    return total
+
+
+def _add_stripes(batches: Batches) -> Iterator[pa.RecordBatch]:
+    stripes = defaultdict(lambda: np.zeros(_STRIPE_CELLS))
+    for batch in batches:
+        for start, cells, values in zip(batch["start"], batch["cells"], batch["values"]):
+            places = np.frombuffer(cells.as_buffer(), np.uint16)
+            stripes[start.as_py()][places] += np.frombuffer(values.as_buffer(), np.float32)
+    yield _stripe_rows(stripes)
+
+
+def _stripe_rows(stripes: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    filled = {start: np.flatnonzero(stripe) for start, stripe in stripes.items() if stripe.any()}
+    cells = [places.astype(np.uint16).tobytes() for places in filled.values()]
+    values = [stripes[start][filled[start]].astype(np.float32).tobytes() for start in filled]
+    schema = pa.schema({"start": pa.int64(), "cells": pa.binary(), "values": pa.binary()})
+    return pa.record_batch([list(filled), cells, values], schema)

@@ -64,17 +64,25 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
 
 def _count_tokens(batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _BLOCK_BYTES):
-        yield pa.record_batch(_tokens(block["text"]).flatten().value_counts().flatten(), ["token", "uses"])
+        tokens, uses = _tokens(block["text"]).flatten().value_counts().flatten()
+        yield pa.record_batch({"token": tokens, "uses": uses})
+
+
+def _commonest(counts: DataFrame) -> DataFrame:
+    """At most BROADCAST_TOKENS, cut at a level of frequency. There are some hundred levels."""
+    short = counts.where(F.octet_length("token") <= BROADCAST_TOKEN_BYTES)
+    level = F.floor(8 * F.log2("uses"))
+    tokens = 0
+    for at_level, count in sorted(short.groupBy(level).count().collect(), reverse=True):
+        tokens += count
+        if tokens > BROADCAST_TOKENS:
+            return short.where(level > at_level)
+    return short
 
 
 def _score_common_tokens(texts: DataFrame, counts: DataFrame) -> DataFrame:
     """Settle the commonest tokens in place, which leaves no hot key for the join of the `rare`."""
-    commonest = (
-        counts.where(F.octet_length("token") <= BROADCAST_TOKEN_BYTES)
-        .orderBy(F.desc("uses"), "token")
-        .limit(BROADCAST_TOKENS)
-    )
-    shared = texts.sparkSession.sparkContext.broadcast(commonest.toArrow())
+    shared = texts.sparkSession.sparkContext.broadcast(_commonest(counts).toArrow())
 
     def settle(batches: Batches) -> Iterator[pa.RecordBatch]:
         common = shared.value["token"].combine_chunks().cast(pa.string())
