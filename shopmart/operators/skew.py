@@ -11,6 +11,7 @@ it goes by compressed bytes, in which a billion copies of one row hardly show.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 def hot_keys(rows: DataFrame, key: Key) -> list:
     """The values of `key`, null included, that would fill half a shuffle partition alone.
 
-    There are fewer of them than twice the number of partitions, however large the data. Finding
-    them runs a job over the key, so ask the table and not a join built on it.
+    They come commonest first, and are fewer than twice the partitions, however large the data.
+    Finding them runs a job over the key, so ask the table and not a join built on it.
     """
     most = 2 * shuffle_partitions(rows.sparkSession)
     rate = min(SAMPLE_HITS / MIN_HOT_ROWS, 1.0)
@@ -120,15 +121,29 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: Key, how: str = "left") ->
 
 
 def _salted(rows: DataFrame, key: Key, spread: Sequence, repeated: Sequence) -> DataFrame:
-    salts = shuffle_partitions(rows.sparkSession)
-    own_salt = F.when(is_among(key, spread), F.spark_partition_id() % salts).otherwise(0)
+    partitions = shuffle_partitions(rows.sparkSession)
+    own_salt = F.spark_partition_id() % _salt_count(key, spread, partitions) if spread else F.lit(0)
     salted = rows.withColumn("_salt", own_salt)
     if not repeated:
         return salted
-    last_salt = F.when(_can_match(key, repeated), salts - 1).otherwise(F.col("_salt"))
+    highest = _salt_count(key, repeated, partitions) - 1
+    last_salt = F.when(_can_match(key, repeated), highest).otherwise(F.col("_salt"))
     return salted.withColumn("_salt", F.explode(F.sequence("_salt", last_salt)))
 
 
+def _salt_count(key: Key, values: Sequence, partitions: int) -> Column:
+    """The nth commonest key holds at most 1/n of the rows, and gets about 2/n of the partitions.
+
+    So the copies of the partners do not multiply with the number of hot keys.
+    """
+    ends = [2 << tier for tier in range((len(values) - 1).bit_length() or 1)]
+    counts = [
+        F.when(is_among(key, values[start:end]), max(2 * partitions // end, 2))
+        for start, end in pairwise([0, *ends])
+    ]
+    return F.coalesce(*counts, F.lit(1))
+
+
 def _can_match(key: Key, values: Sequence) -> Column:
     """Like `is_among`, but a null joins nothing."""
     matches = is_among(key, values)

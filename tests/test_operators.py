@@ -60,6 +60,14 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark, lopsided, as_if_large):
     assert len({task for key, task in placed if key == 0}) >= 3
 
 
+def test_partners_of_many_hot_keys_are_not_copied_to_every_partition(spark):
+    with setting(spark, "spark.sql.shuffle.partitions", "1024"):
+        copies = skew._salted(spark.range(2000), "id", spread=[], repeated=list(range(1024)))
+    per_key = dict(copies.groupBy("id").count().collect())
+    assert all(per_key[rank] >= 1024 / (rank + 1) for rank in range(1024))
+    assert sum(per_key.values()) < 13 * 1024
+
+
 def test_group_values_equal_a_window(lopsided, as_if_large):
     expected = lopsided.withColumn("total", F.sum("id").over(Window.partitionBy("key")))
     assert rows(skew.with_group_values(lopsided, "key", {"total": F.sum("id")})) == rows(expected)
