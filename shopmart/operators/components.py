@@ -19,7 +19,7 @@ def links_within(members: DataFrame, group: str, node: str) -> DataFrame:
     members = members.select(group, node).dropna()
     ends = members.groupBy(group).agg(F.min(node).alias("lowest"), F.max(node).alias("highest"))
     shared = materialize(ends.where("lowest < highest").drop("highest"))
-    return salted_join(members, shared, group, "inner").select(node, "lowest")
+    return salted_join(members, shared, group, "inner").select(node, "lowest").distinct()
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = [F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")]
     passes = Passes()
-    edges = passes.store(edges.select(ends).where("high != low").distinct())
+    edges = passes.store(edges.select(ends).where("high != low"))
     while not _is_star_forest(edges):
         edges = passes.store(_small_star(_large_star(edges)).distinct())
     return edges.toDF("node", "root")
