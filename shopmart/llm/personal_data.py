@@ -30,6 +30,8 @@ from shopmart.sources.scratch import materialize
 PRIOR_RELIABILITY = 0.85
 PRIOR_SHARE = 0.3
 PRIOR_STRENGTH = 20.0
+# However many look-alikes there are, two labelers that agree can still carry a span.
+MIN_SHARE = 0.05
 
 _ITERATIONS = 100
 _CANDIDATE = pa.struct(
@@ -121,19 +123,20 @@ def estimate_reliabilities(
 ) -> tuple[np.ndarray, float, np.ndarray]:
     """How often each labeler is right when it votes, the share of true spans, and the soft labels.
 
-    Certain candidates count as true. No labeler is taken to be worse than chance, and a doubtful
+    Certain candidates count as true. A vote says something about its labeler only where there is
+    other evidence to hold it against. No labeler is taken to be worse than chance, and a doubtful
     candidate that nobody votes for is not taken to be likelier true than false.
     """
     reliability, share = np.full(votes.shape[1], PRIOR_RELIABILITY), PRIOR_SHARE
-    doubtful = counts * ~certain
+    doubtful, comparable = counts * ~certain, counts * (certain | ((votes != 0).sum(axis=1) > 1))
     for _ in range(_ITERATIONS):
         labels = np.where(certain, 1.0, _sigmoid(_logit(share) + votes @ _logit(reliability)))
-        right = (counts * labels) @ (votes > 0) + (counts * (1 - labels)) @ (votes < 0)
-        cast = counts @ (votes != 0)
+        right = (comparable * labels) @ (votes > 0) + (comparable * (1 - labels)) @ (votes < 0)
+        cast = comparable @ (votes != 0)
         reliability = (right + PRIOR_STRENGTH * PRIOR_RELIABILITY) / (cast + PRIOR_STRENGTH)
         reliability = np.maximum(reliability, 0.5)
         true_spans = doubtful @ labels + PRIOR_STRENGTH * PRIOR_SHARE
-        share = min(true_spans / (doubtful.sum() + PRIOR_STRENGTH), PRIOR_SHARE)
+        share = np.clip(true_spans / (doubtful.sum() + PRIOR_STRENGTH), MIN_SHARE, PRIOR_SHARE)
     return reliability, share, labels
 
 

@@ -61,6 +61,16 @@ def test_expectation_maximisation_recovers_the_reliabilities():
     assert share == pytest.approx(0.2, abs=0.02)
 
 
+@pytest.mark.parametrize("size", [10, 10**7])
+def test_verdicts_do_not_drift_with_the_size_of_the_corpus(size):
+    def verdicts(votes, counts):
+        votes, counts = np.array(votes), np.array(counts)
+        return list(personal_data.estimate_reliabilities(votes, counts, counts < 0)[2] > 0.5)
+
+    assert verdicts([[1, 0]], [size]) == [True]
+    assert verdicts([[-1, 0], [1, 1]], [size, 1]) == [False, True]
+
+
 def test_the_classifier_adds_supported_spans_and_leaves_look_alikes(spark):
     cases = {
         "write to Dr. Maria Sampleton today": ("name", "Maria Sampleton"),
