@@ -38,7 +38,9 @@ _TILE = ["group", "low", "high"]
 _FOREST = "group long, node long, root long, unsettled boolean"
 
 
-def spanning_links(members: DataFrame, with_payload: Payloads, prepare: TestFactory) -> DataFrame:
+def spanning_links(
+    members: DataFrame, hot_groups: list[int], with_payload: Payloads, prepare: TestFactory
+) -> DataFrame:
     """Edges (`node`, `root`) that connect just what the test connects within each group.
 
     `members` has `group` and `node`, and the group's `group_rows` and payload `group_bytes`.
@@ -50,7 +52,7 @@ def spanning_links(members: DataFrame, with_payload: Payloads, prepare: TestFact
     first = materialize(_solve(with_payload(_blocks_with_pivots(members)), prepare))
     links, unsettled = first.select("node", "root"), first.where("unsettled").drop("root")
     if not unsettled.isEmpty():
-        tiles = _tiles_of_unsettled(members.where("blocks > 1"), unsettled)
+        tiles = _tiles_of_unsettled(members.where("blocks > 1"), unsettled, hot_groups)
         links = links.union(_solve(with_payload(tiles), prepare).select("node", "root"))
     return links.where("node != root")
 
@@ -72,7 +74,7 @@ def _blocks_with_pivots(members: DataFrame) -> DataFrame:
     )
 
 
-def _tiles_of_unsettled(members: DataFrame, unsettled: DataFrame) -> DataFrame:
+def _tiles_of_unsettled(members: DataFrame, unsettled: DataFrame, hot: list[int]) -> DataFrame:
     """Pair each block of unsettled members with every block. The unsettled blocks come first."""
     open_groups = unsettled.groupBy("group").agg(F.count("*").alias("open_rows"))
     is_settled = F.col("unsettled").isNull()
@@ -84,7 +86,7 @@ def _tiles_of_unsettled(members: DataFrame, unsettled: DataFrame) -> DataFrame:
     ).otherwise(F.pmod(F.xxhash64("node"), open_blocks))
     partners = open_blocks + F.when(is_settled, 0).otherwise(settled_blocks)
     return (
-        salted_join(members, open_groups, "group", "inner")
+        salted_join(members, open_groups, "group", "inner", hot)
         .join(unsettled, ["group", "node"], "left")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(

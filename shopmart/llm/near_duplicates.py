@@ -19,18 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.llm.arrays import Batches, lists, numbers, owners
+from shopmart.llm.forests import merged_roots
 from shopmart.llm.frames import KEY_TYPE, keyed_rows, keyed_texts
 from shopmart.llm.linking import LINKED, LINKED_ELSEWHERE, UNLINKED, PairTest, spanning_links
 from shopmart.llm.signatures import Scheme, shingle_sets
 from shopmart.llm.words import text_blocks
-from shopmart.operators.components import component_roots
 from shopmart.operators.skew import hot_keys, salted_join
 from shopmart.sources.scratch import materialize
 
 # A scheme is refused if it would miss a pair right at the similarity threshold more often.
 MAX_MISS_CHANCE = 1e-4
 
-_BYTES_PER_SHINGLE = 8
 _SKETCH = f"key {KEY_TYPE}, doc_id long, n_shingles long, fingerprint binary, signature array<long>"
 
 
@@ -57,8 +56,8 @@ def components(
         .agg(F.min(F.struct("key", "doc_id", "n_shingles", "signature")).alias("first"))
         .select("fingerprint", "first.*", F.monotonically_increasing_id().alias("node"))
     )
-    clusters = component_roots(hamming_links(nodes, scheme))
-    roots = component_roots(_confirmed_links(texts, nodes, clusters, shingle_words, similarity))
+    clusters = merged_roots(hamming_links(nodes, scheme))
+    roots = merged_roots(_confirmed_links(texts, nodes, clusters, shingle_words, similarity))
 
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = rooted.groupBy("root").agg(F.min(F.struct("key", "doc_id")).alias("first"))
@@ -87,10 +86,12 @@ def hamming_links(nodes: DataFrame, scheme: Scheme) -> DataFrame:
     """A spanning forest of all pairs of `node` whose `signature` is within `max_distance`."""
     keys = scheme.index_keys(nodes)
     shared = keys.groupBy("group").agg(F.count("*").alias("group_rows")).where("group_rows > 1")
-    members = materialize(salted_join(keys, shared, "group", "inner"))
+    hot = hot_keys(keys, "group")
+    members = materialize(salted_join(keys, shared, "group", "inner", hot))
     payloads = nodes.select("node", F.col("signature").alias("payload"))
     return spanning_links(
         members.withColumn("group_bytes", F.col("group_rows") * 8 * scheme.chunks),
+        hot,
         lambda rows: rows.join(payloads, "node"),
         partial(_hamming_test, scheme=scheme),
     )
@@ -131,17 +132,18 @@ def _confirmed_links(
 ) -> DataFrame:
     clustered = clusters.union(clusters.select("root", "root").distinct()).toDF("node", "group")
     suspects = materialize(
-        clustered.join(nodes.select("node", "key", "n_shingles"), "node")
+        clustered.join(nodes.select("node", "key"), "node")
         .join(texts, "key")
-        .select("group", "node", "n_shingles", F.col("text").alias("payload"))
+        .selectExpr("group", "node", "text as payload", "octet_length(text) as bytes")
         .dropDuplicates(["node"])
     )
     sizes = suspects.groupBy("group").agg(
-        F.count("*").alias("group_rows"),
-        (F.sum("n_shingles") * _BYTES_PER_SHINGLE).alias("group_bytes"),
+        F.count("*").alias("group_rows"), F.sum("bytes").alias("group_bytes")
     )
+    hot = hot_keys(clusters, "root")
     return spanning_links(
-        salted_join(suspects.select("group", "node"), sizes, "group", "inner"),
+        salted_join(suspects.select("group", "node"), sizes, "group", "inner", hot),
+        hot,
         lambda rows: rows.join(suspects.select("node", "payload"), "node"),
         partial(_jaccard_test, shingle_words=shingle_words, similarity=similarity),
     )

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shopmart.llm import linking, near_duplicates
+from shopmart.llm import forests, linking, near_duplicates
 from shopmart.llm.signatures import Scheme
 from tests.llm.corpus import (
     documents,
@@ -33,6 +33,7 @@ def edited(text, seed, changes):
 def small_blocks(monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_ROWS", 10)
     monkeypatch.setattr(linking, "PIVOTS", 3)
+    monkeypatch.setattr(forests, "EDGES_PER_TASK", 40)
 
 
 def test_components_equal_brute_force(spark, small_blocks):
