@@ -32,7 +32,8 @@ def document_key() -> Column:
     """
     doc_id = F.col("doc_id").cast("long")
     digest = F.xxhash64(doc_id, text_or_empty())
-    return F.struct(F.coalesce(doc_id, F.lit(_LAST_ID)).alias("id"), digest.alias("digest"))
+    # With the very type that a stored key has, a join to one needs no cast and no second shuffle.
+    return F.struct(F.coalesce(doc_id, F.lit(_LAST_ID)), digest).cast(KEY_TYPE)
 
 
 def text_or_empty() -> Column:
