@@ -19,6 +19,7 @@ from shopmart.sources.scratch import materialize
 
 KEY_TYPE = "struct<id: long, digest: long>"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LAST_ID = (1 << 63) - 1
 _STRIPE_CELLS = 1 << 14
 _STRIPES = "start long, cells binary, values binary"
@@ -41,7 +42,12 @@ def text_or_empty() -> Column:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """`key`, `doc_id` and `text`, with a null text made empty."""
+    """`key`, `doc_id` and `text`, with a null text made empty, for tasks that run Python.
+
+    Unless the session has its own limit, this sets one on the size of the batches that they get.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES, 4 << 20)
     return docs.select(
         document_key().alias("key"), F.col("doc_id").cast("long"), text_or_empty().alias("text")
     )
