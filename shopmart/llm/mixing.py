@@ -36,40 +36,18 @@ def schedule(
     `is_taken`. A null text has size 0, a null source is a source, and a null or repeated id is a
     document like any other. Other columns are ignored.
     """
-    given = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not given or min(given) <= 0 or budget < 0 or epochs < 1:
-        raise ValueError("weights and epochs must be positive, and the budget not negative")
-    sized = materialize(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            document_key().alias("key"),
-            F.col("doc_id").cast("long"),
-            _queue().alias("queue"),
-            F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"),
-        )
-    )
-    words = budget * (sized.agg(F.sum("size")).first()[0] or 0)
-    sources = materialize(_with_targets(_weighted_sources(sized, weights), words, epochs))
-
-    offered = sized.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
-    shuffled = ["queue", "epoch", F.xxhash64("key", "epoch", F.lit(seed)), "row"]
-    queued = with_running_totals(offered, shuffled, {"queued": F.col("size")})
-    own_words = F.col("queued") - epochs * F.col("words_of_earlier_sources")
-    timed = salted_join(queued, sources, "queue", "inner", hot_keys(sized, "queue")).withColumn(
-        "finish", own_words / F.col("weight")
-    )
-    order = [F.asc_nulls_last("finish"), *shuffled]
-    return with_running_totals(timed, order, {"position": F.col("size")}).select(
+    turns, sources, words = _queue_up(docs, weights, budget, epochs, seed)
+    return turns.select(
         "row",
         "key",
         "doc_id",
         _source().alias("source"),
         "size",
         "source_size",
-        "target",
+        _target(sources, words, epochs).alias("target"),
         "epoch",
         "position",
-        (F.col("finish").isNotNull() & (F.col("position") <= words)).alias("is_taken"),
+        "is_taken",
     )
 
 
@@ -80,14 +58,46 @@ def mix_sources(
 
     Of rows with equal id, text and source, one stands for all.
     """
-    turns = schedule(docs, weights, budget, epochs, seed).where("is_taken")
-    turns = materialize(turns.select("key", _queue().alias("queue"), "position"))
+    turns, _, _ = _queue_up(docs, weights, budget, epochs, seed)
+    turns = materialize(turns.where("is_taken").select("key", "queue", "position"))
     whole_row = F.struct("*").alias("row")
     rows = docs.select(document_key().alias("key"), _queue().alias("queue"), whole_row)
     placed = rows.dropDuplicates(["key", "queue"]).join(turns, ["key", "queue"])
     return placed.orderBy("position", "key").select("row.*")
 
 
+def _queue_up(
+    docs: DataFrame, weights: Weights, budget: float, epochs: int, seed: int
+) -> tuple[DataFrame, DataFrame, float]:
+    """Each row's turns in the queue, the weighted sources, and the budget in words."""
+    given = list(weights.values() if isinstance(weights, Mapping) else weights)
+    if not given or min(given) <= 0 or budget < 0 or epochs < 1:
+        raise ValueError("weights and epochs must be positive, and the budget not negative")
+    sized = materialize(
+        docs.select(
+            F.monotonically_increasing_id().alias("row"),
+            document_key().alias("key"),
+            F.col("doc_id").cast("long"),
+            _queue().alias("queue"),
+            F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"),
+        )
+    )
+    words = budget * (sized.agg(F.sum("size")).first()[0] or 0)
+    sources = materialize(_weighted_sources(sized, weights))
+
+    offered = sized.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    shuffled = ["queue", "epoch", F.xxhash64("key", "epoch", F.lit(seed)), "row"]
+    queued = with_running_totals(offered, shuffled, {"queued": F.col("size")})
+    own_words = F.col("queued") - epochs * F.col("words_of_earlier_sources")
+    timed = salted_join(queued, sources, "queue", "inner", hot_keys(sized, "queue")).withColumn(
+        "finish", own_words / F.col("weight")
+    )
+    order = [F.asc_nulls_last("finish"), *shuffled]
+    placed = with_running_totals(timed, order, {"position": F.col("size")})
+    is_taken = F.col("finish").isNotNull() & (F.col("position") <= words)
+    return placed.withColumn("is_taken", is_taken), sources, words
+
+
 def _queue() -> Column:
     """The source as a key that is never null, and that sorts a null source last."""
     return F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
@@ -117,8 +127,8 @@ def _weighted_sources(sized: DataFrame, weights: Weights) -> DataFrame:
     )
 
 
-def _with_targets(sources: DataFrame, words: float, epochs: int) -> DataFrame:
-    """Add what each source would give if words could be split: its share, up to all it has.
+def _target(sources: DataFrame, words: float, epochs: int) -> Column:
+    """What a row's source would give if words could be split: its share, up to all it has.
 
     Sources run dry in the order of supply per weight. Assuming that just the first n do gives a
     time at which the budget is spent, and the true time is the latest of these.
@@ -132,5 +142,4 @@ def _with_targets(sources: DataFrame, words: float, epochs: int) -> DataFrame:
     )
     weight_left = F.greatest(total_weight - F.col("weight_so_far") + weight, weight)
     end_time = drying.agg(F.max((words - F.col("supplied") + supply) / weight_left)).first()[0]
-    target = F.least(supply, F.coalesce(weight * (end_time or 0.0), F.lit(0.0)))
-    return sources.withColumn("target", target)
+    return F.least(supply, F.coalesce(weight * (end_time or 0.0), F.lit(0.0)))
