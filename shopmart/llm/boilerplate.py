@@ -6,8 +6,6 @@ footer of a small site goes however rare it is in the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +16,7 @@ _BLANKS = " \t\x0b\x0c\r"
 
 
 def strip_site_lines(
-    pages: DataFrame,
-    site: Column,
-    text: Column,
-    carry: Sequence[str] = ("*",),
-    max_share: float = 0.02,
-    min_pages: int = 4,
+    pages: DataFrame, site: Column, text: Column, max_share: float = 0.02, min_pages: int = 4
 ) -> DataFrame:
     """For each input `row`: its `site`, `text` without boilerplate, `n_lines` and `n_dropped`.
 
@@ -32,11 +25,11 @@ def strip_site_lines(
     are compared without surrounding blanks; blank lines and the order of the others stay.
 
     A null text stays null and has no lines, but counts as a page, as does each repeated row. Pages
-    with a null site are left alone. Texts of any length are read whole. `row` is a struct of the
-    input columns to `carry`, whatever their names.
+    with a null site are left alone. Texts of any length are read whole. `row` is a struct of all
+    input columns, whatever their names.
     """
     split = pages.select(
-        F.struct(*carry).alias("row"),
+        F.struct("*").alias("row"),
         site.cast("string").alias("site"),
         F.split(text, "\n").alias("lines"),
     )

@@ -23,6 +23,7 @@ from shopmart.llm import (
 )
 from shopmart.llm.inputs import MIX, piece_vocabulary, read_table, trusted_ids
 from shopmart.operators.skew import lookup
+from shopmart.sources.scratch import materialize
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,12 +102,13 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per web page, its visible text without the lines that are boilerplate on its host."""
-    stripped = boilerplate.strip_site_lines(
-        read_table(spark, folder, "pages"),
-        site=web_pages.host(F.col("url")),
-        text=web_pages.visible_text(F.col("html")),
-        carry=["page_id"],
+    pages = read_table(spark, folder, "pages").select(
+        "page_id",
+        web_pages.host(F.col("url")).alias("host"),
+        web_pages.visible_text(F.col("html")).alias("text"),
     )
+    # The operator reads its input twice, and taking the markup out is most of the work.
+    stripped = boilerplate.strip_site_lines(materialize(pages), F.col("host"), F.col("text"))
     return stripped.selectExpr("row.page_id", "site as host", "text", "n_lines", "n_dropped")
 
 

@@ -32,9 +32,13 @@ def host(url: Column) -> Column:
 
 def visible_text(html: Column) -> Column:
     """The text without scripts, styles, comments and tags; block elements break the line."""
-    text = F.regexp_replace(html, _HIDDEN, "")
-    text = F.regexp_replace(text, rf"(?i)</?(?:{_BLOCK_TAGS})\b[^<>]*>", "\n")
-    text = F.regexp_replace(text, r"<[A-Za-z/!?][^<>]*>", "")
+    lines = F.split(F.regexp_replace(html, _HIDDEN, ""), rf"</?(?i:{_BLOCK_TAGS})\b[^<>]*>")
+    return F.array_join(F.array_remove(F.transform(lines, _without_markup), ""), "\n")
+
+
+def _without_markup(line: Column) -> Column:
+    """Most lines have none, and are spared the replacements."""
+    plain = F.regexp_replace(line, r"<[A-Za-z/!?][^<>]*>", "")
     for entity, character in _ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.array_join(F.array_remove(F.split(text, "\n"), ""), "\n")
+        plain = F.replace(plain, F.lit(entity), F.lit(character))
+    return F.when(line.contains("<") | line.contains("&"), plain).otherwise(line)
