@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.llm.arrays import Batches, lists, numbers, offsets_of, owners, ranges, unite
+from shopmart.llm.forests import merged_roots
 from shopmart.llm.frames import bounded_sample
 from shopmart.llm.pruned_graph import expand_range, greedy_search, medoid, robust_prune
 from shopmart.llm.vectors import checked_vectors, chunks, cosines, matrix, scaled, unit
-from shopmart.operators.components import component_roots
 from shopmart.operators.skew import hot_keys, salted_join
 from shopmart.sources.scratch import materialize
 
@@ -75,7 +75,7 @@ def components(
         overlap *= 2
 
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = component_roots(found.select("node", "root"))
+    roots = merged_roots(found.select("node", "root"))
     rooted = (
         nodes.join(totals, "node", "left")
         .join(roots, "node", "left")
