@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shopmart.llm.arrays import Batches, lists, numbers, offsets_of, owners, ranges, unite
 from shopmart.llm.forests import merged_roots
 from shopmart.llm.frames import bounded_sample
-from shopmart.llm.pruned_graph import expand_range, greedy_search, medoid, robust_prune
+from shopmart.llm.pruned_graph import expand_range, greedy_search, medoid, robust_prune, short_edges
 from shopmart.llm.vectors import checked_vectors, chunks, cosines, matrix, scaled, unit
 from shopmart.operators.skew import hot_keys, salted_join
 from shopmart.sources.scratch import materialize
@@ -199,12 +199,13 @@ def _search_tile(
 
     if len(stored):
         adjacency, start = _adjacency(tile.slice(0, len(stored))), medoid(stored)
+        reversible = short_edges(stored, adjacency, reach)
         for chunk in chunks(len(queries), 256):
             asked = queries[chunk]
             seeds = greedy_search(stored, adjacency, start, units[asked])
             if searched == asking:
                 seeds = np.column_stack([seeds, asked])
-            query, right = expand_range(stored, adjacency, seeds, units[asked], reach)
+            query, right = expand_range(stored, adjacency, reversible, seeds, units[asked], reach)
             left = asked[query]
             left, right = left[left > right], right[left > right]
             verified = cosines(vectors, vectors, (left, right)) >= threshold

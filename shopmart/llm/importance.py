@@ -65,9 +65,7 @@ def resample(
     weighted = materialize(_log_weights(texts, log_ratios, nominal_words))
 
     uniform = (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 12) + 0.5) * 2.0**-52
-    candidates = weighted.where("log_weight is not null").groupBy("key").agg(
-        F.max("log_weight").alias("log_weight")
-    )
+    candidates = weighted.groupBy("key").agg(F.max("log_weight").alias("log_weight")).dropna()
     if size is None:
         least_weight = nominal_words * math.log(min_ratio)
         size = candidates.where(F.col("log_weight") >= least_weight).count()

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from shopmart.llm.vectors import chunks, dots
+from shopmart.llm.arrays import run_offsets
+from shopmart.llm.vectors import Pairs, chunks, dots
 
 # (alpha, most edges) of each pruning pass. With alpha 1 a node keeps an edge that leads nearer to
 # any other node, so greedy search cannot get stuck. The lenient pass adds short cuts.
@@ -72,10 +73,28 @@ def greedy_search(
     return beam
 
 
+def short_edges(units: np.ndarray, adjacency: np.ndarray, least: float) -> Pairs:
+    """The sources and targets of the edges whose cosine is at least `least`, by source."""
+    source, place = np.nonzero(adjacency != np.arange(len(units))[:, None])
+    target = adjacency[source, place]
+    is_short = dots(units, units, (source, target)) >= least
+    return source[is_short], target[is_short]
+
+
 def expand_range(
-    units: np.ndarray, adjacency: np.ndarray, seeds: np.ndarray, queries: np.ndarray, least: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The (query, node) pairs that can be reached from the seeds without falling below `least`."""
+    units: np.ndarray,
+    adjacency: np.ndarray,
+    reversible: Pairs,
+    seeds: np.ndarray,
+    queries: np.ndarray,
+    least: float,
+) -> Pairs:
+    """The (query, node) pairs that can be reached from the seeds without falling below `least`.
+
+    The `reversible` edges are also followed backwards: many near copies all point at their
+    original, whose bounded degree lets it point back at only a few.
+    """
+    runs = run_offsets(reversible[0])[:-1]
     seen = np.zeros((len(queries), len(units)), bool)
     within, touched = seen.copy(), seen.copy()
     np.put_along_axis(touched, seeds, True, axis=1)
@@ -86,4 +105,6 @@ def expand_range(
         within[query, node] = True
         for part in chunks(len(node), 8192):
             touched[query[part, None], adjacency[node[part]]] = True
+        points_inside = np.logical_or.reduceat(within[:, reversible[1]], runs, axis=1)
+        touched[:, reversible[0][runs]] |= points_inside
     return np.nonzero(within)

@@ -82,6 +82,13 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch):
     ]
 
 
+def test_near_copies_that_all_point_at_their_original_find_each_other(spark):
+    original = cloud(1, 64)
+    vectors = np.vstack([original + 0.1 * cloud(400, 64, seed=1), original])
+    result = embedding_duplicates.components(embeddings(spark, enumerate(vectors))).collect()
+    assert {(row.n_links, row.component_id) for row in result} == {(400, 0)}
+
+
 def test_a_failed_audit_widens_the_overlap(spark, monkeypatch):
     monkeypatch.setattr(embedding_duplicates, "SHARD_ROWS", 30)
     vectors = np.vstack([cloud(200), cloud(200) + 0.25 * cloud(200, seed=1)])
