@@ -4,14 +4,19 @@ Every bit is predicted by one counter for each of several hashed contexts. A mix
 log-odds with weights chosen by a gate, and an adaptive probability map refines the sum. See
 Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005).
 
-Counters add up, so they are summed over the whole training text. Mixer and map are then learned
+Contexts of a few bytes share one table, which is broadcast. They alone predict a word's stem, its
+first bytes. For the ending the whole word so far is a further context, whose counters grow with the
+corpus and stay in shards. No context of an ending reaches outside its word, so an ending is coded
+once for each distinct word.
+
+Counters add up, so they are summed over the whole training text. Mixers and maps are then learned
 online: each task predicts its text and corrects itself, a few thousand bytes at a time, and the
 tasks' results are averaged. Scoring changes nothing, so no text's score depends on its neighbours.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,23 +25,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.llm.arrays import Batches, mix, numbers, run_sums
+from shopmart.llm import tokens
+from shopmart.llm.arrays import Batches, numbers, run_sums
+from shopmart.llm.bit_mixer import ByteContexts, Evidence, Mixer, count_bits, events_of
 from shopmart.llm.frames import KEY_TYPE, keyed_texts, sum_over_tasks
+from shopmart.llm.word_prefixes import Shard, ShardedWords
 from shopmart.llm.words import LOW_BYTES, in_word, text_blocks, to_bytes
+from shopmart.operators.skew import lookup
+from shopmart.sources.scratch import materialize
+
+# What a mixer is to learn from one partition: evidence, and how often each of its events occurs.
+Lessons = Iterator[tuple[Evidence, np.ndarray]]
 
 _END = ord("\n")
 _BLOCK_BYTES = 4 << 20
 _STEP_EVENTS = 2048
 _MIN_STEPS_PER_BLOCK = 32
-_PRIOR_COUNT = 0.4
-# Log-odds are held as 16-bit integers in steps of this size.
-_LOG_ODDS_UNIT = np.float32(1 / 512)
-_CONFIDENCE_LEVELS = 12
-_GATES = 8 * _CONFIDENCE_LEVELS
-_MAP_BUCKETS = 16
-_MAP_CELLS = 256 * _MAP_BUCKETS
-_MIXER_RATE, _MAP_RATE = 0.08, 0.02
-_BIT_PLACES = np.arange(8)[:, None]
 
 
 @dataclass(frozen=True)
@@ -45,8 +49,9 @@ class ContextMixer:
 
     orders: tuple[int, ...]
     counts: np.ndarray
-    weights: np.ndarray
-    corrections: np.ndarray
+    words: ShardedWords
+    stem_mixer: Mixer
+    ending_mixer: Mixer
 
 
 def train(
@@ -54,83 +59,114 @@ def train(
 ) -> ContextMixer:
     """Learn from every whole text of `docs`. Without any, each bit is given even odds.
 
-    `orders` are the context lengths in bytes. All contexts share 2 ** `table_bits` cells, which
-    bounds what is collected and broadcast.
+    `orders` are the lengths of the short contexts in bytes, and the longest is that of a stem.
+    They share 2 ** `table_bits` cells, which bounds what is collected and broadcast.
     """
     orders = tuple(sorted(orders))
-    if not orders or orders[0] < 0 or orders[-1] > 7:
-        raise ValueError("contexts are 0 to 7 bytes long")
+    if not orders or orders[0] < 0 or not 1 <= orders[-1] <= 7:
+        raise ValueError("contexts are 0 to 7 bytes long, and the longest at least 1")
     texts = keyed_texts(docs).select("text")
-    cells = 1 << table_bits
+    cells, history = 1 << table_bits, orders[-1]
 
     def count(batches: Batches) -> np.ndarray:
-        counts = np.zeros(2 * cells, np.int64)
-        for events, repeats in _steps(batches, orders[-1]):
-            outcomes = _outcomes(events)
-            for order in orders:
-                slots = _slots(events, outcomes, order, cells)
-                np.add.at(counts, slots.ravel(), np.tile(repeats, 8))
+        counts = np.zeros((cells, 2), np.int64)
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            events, repeats = _tally(_events(block["text"], history)[0])
+            for step in _steps(len(events)):
+                count_bits(counts, events[step], repeats[step], orders)
         return counts
 
+    words = ShardedWords(tokens.count(docs), history)
     counts = sum_over_tasks(texts, count, 2 * cells).reshape(cells, 2)
-    shared = docs.sparkSession.sparkContext.broadcast(_predictors(counts, leave_out=1))
-    start = np.concatenate([np.full(len(orders) * _GATES, 1 / len(orders)), np.zeros(_MAP_CELLS)])
+    short = docs.sparkSession.sparkContext.broadcast(ByteContexts(counts, orders, leave_out=1))
 
-    def learn(batches: Batches) -> np.ndarray:
-        learner = _Learner(orders, shared.value, start)
-        seen = 0
-        for events, repeats in _steps(batches, orders[-1]):
-            learner.update(events, repeats)
-            seen += repeats.sum()
-        return np.append(learner.parameters.astype(np.float64), 1) * seen
-
-    summed = sum_over_tasks(texts, learn, len(start) + 1)
-    shared.destroy()
-    learned = (summed[:-1] / summed[-1] if summed[-1] else start).astype(np.float32)
-    return ContextMixer(orders, counts, *_split(learned))
+    def stems(batches: Batches) -> Lessons:
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            events, in_stem, _ = _events(block["text"], history)
+            events, repeats = _tally(events[in_stem])
+            for step in _steps(len(events)):
+                yield short.value.evidence(events[step]), repeats[step]
+
+    def endings(batches: Batches) -> Lessons:
+        shard = Shard(batches, history)
+        for _, wanted in shard.wanted():
+            for step in _steps(len(wanted.events)):
+                agreeing, differing = shard.counts(wanted, step)
+                evidence = short.value.evidence(wanted.events[step])
+                yield evidence.with_counts(agreeing - 1, differing), wanted.uses[step]
+
+    even = [1] * len(orders)
+    stem_mixer = _learn(texts, stems, Mixer.untrained(even))
+    # The word so far includes all the short contexts, so it starts with twice their weight.
+    word_first = Mixer.untrained([*even, 2 * sum(even)])
+    ending_mixer = _learn(words.deal(words.counts), endings, word_first)
+    short.destroy()
+    return ContextMixer(orders, counts, words, stem_mixer, ending_mixer)
 
 
 def score(docs: DataFrame, model: ContextMixer) -> DataFrame:
     """For each row: `key`, `doc_id`, `n_bytes`, total `bits` and `bits_per_byte`.
 
-    What is coded is the text's words, with A-Z lowered and one space between them, and then an
-    end mark. So a null or empty text is one byte. Repeated rows are each scored, ids may be null,
-    and other columns are ignored.
+    What is coded is the text's words, with A-Z lowered and one space after each, and then an end
+    mark. So a null or empty text is one byte. Texts and words of any length are read whole.
+    Repeated rows are each scored, ids may be null, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_predictors(model.counts, leave_out=0))
-    orders, weights, corrections = model.orders, model.weights, model.corrections
+    contexts = ByteContexts(model.counts, model.orders, leave_out=0)
+    short = docs.sparkSession.sparkContext.broadcast(contexts)
+    history, stem_mixer, ending_mixer = model.orders[-1], model.stem_mixer, model.ending_mixer
 
-    def code(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def code_stems(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
-            events, event_at, offsets = _events(block["text"], orders[-1])
-            nats = np.empty(len(events), np.float32)
-            for first in range(0, len(events), _STEP_EVENTS):
-                step = slice(first, first + _STEP_EVENTS)
-                guess = _predict(events[step], orders, shared.value, weights, corrections)
-                against = np.minimum(guess.refined * (1 - 2 * guess.bits), 80)
-                nats[step] = np.log1p(np.exp(against)).sum(axis=0)
-            yield pa.record_batch(
-                {
-                    "key": block["key"],
-                    "doc_id": block["doc_id"],
-                    "n_bytes": np.diff(offsets),
-                    "bits": run_sums(nats[event_at], offsets) / np.log(2),
-                }
-            )
-
-    coded = keyed_texts(docs).mapInArrow(
-        code, f"key {KEY_TYPE}, doc_id long, n_bytes long, bits double"
+            events, in_stem, offsets = _events(block["text"], history)
+            encoded = pa.array(events[in_stem]).dictionary_encode()
+            events = numbers(encoded.dictionary)
+            bits, bits_at = np.empty(len(events), np.float32), np.zeros(len(in_stem), np.float32)
+            for step in _steps(len(events)):
+                bits[step] = stem_mixer.bits(short.value.evidence(events[step]))
+            bits_at[in_stem] = bits[numbers(encoded.indices)]
+            sums = {"n_bytes": np.diff(offsets), "bits": run_sums(bits_at, offsets)}
+            yield pa.record_batch({"key": block["key"], "doc_id": block["doc_id"], **sums})
+
+    def code_endings(batches: Batches) -> Iterator[pa.RecordBatch]:
+        shard = Shard(batches, history)
+        for words, wanted in shard.wanted():
+            bits = np.empty(len(wanted.events), np.float32)
+            for step in _steps(len(bits)):
+                evidence = short.value.evidence(wanted.events[step])
+                bits[step] = ending_mixer.bits(evidence.with_counts(*shard.counts(wanted, step)))
+            value = run_sums(bits, wanted.offsets) + np.log2(numbers(words["parts"]))
+            yield pa.record_batch({"token": words["text"], "uses": words["uses"], "value": value})
+
+    dealt = model.words.deal(tokens.count(docs))
+    per_word = materialize(dealt.mapInArrow(code_endings, "token string, uses long, value double"))
+    stems = keyed_texts(docs).mapInArrow(
+        code_stems, f"key {KEY_TYPE}, doc_id long, n_bytes long, bits double"
+    )
+    return (
+        lookup(stems, tokens.totals(docs, per_word).dropDuplicates(["key"]), "key")
+        .selectExpr("key", "doc_id", "n_bytes", "bits + total as bits")
+        .withColumn("bits_per_byte", F.col("bits") / F.col("n_bytes"))
     )
-    return coded.withColumn("bits_per_byte", F.col("bits") / F.col("n_bytes"))
 
 
-def _events(texts: pa.Array, history: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct events, the event at each byte, and the offsets of the texts.
+def _learn(rows: DataFrame, lessons: Callable[[Batches], Lessons], start: Mixer) -> Mixer:
+    """Let a mixer learn in each partition, and average them by the bytes that they saw."""
 
-    An event is a byte and the `history` bytes before it, as one integer. Equal events get equal
-    predictions, so each is worked out once for a block.
-    """
-    data, offsets = to_bytes(pc.ascii_lower(pc.ascii_trim_whitespace(texts)))
+    def learn(batches: Batches) -> np.ndarray:
+        mixer, seen = Mixer(start.parameters), 0
+        for evidence, repeats in lessons(batches):
+            mixer.update(evidence, repeats)
+            seen += repeats.sum()
+        return np.append(mixer.parameters.astype(np.float64), 1) * seen
+
+    summed = sum_over_tasks(rows, learn, len(start.parameters) + 1)
+    return Mixer(summed[:-1] / summed[-1]) if summed[-1] else start
+
+
+def _events(texts: pa.Array, history: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The event at each coded byte, whether it is in a stem or an end mark; the texts' offsets."""
+    spaced = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
+    data, offsets = to_bytes(pc.ascii_lower(pc.ascii_ltrim_whitespace(spaced)))
     blanks = np.flatnonzero(~in_word(data))
     surplus = blanks[1:][np.diff(blanks) == 1]
     data = data.copy()
@@ -139,106 +175,21 @@ def _events(texts: pa.Array, history: int) -> tuple[np.ndarray, np.ndarray, np.n
     data = np.insert(np.delete(data, surplus), offsets[1:], _END)
     offsets += np.arange(len(offsets))
 
-    padded = np.concatenate([np.zeros(7, np.uint8), data])
-    events = np.ndarray(len(data), ">u8", padded, strides=(1,)) & LOW_BYTES[history + 1]
+    events, in_stem = events_of(data, history), np.zeros(len(data), bool)
+    is_gap = np.concatenate([np.ones(history, bool), ~in_word(data)])
     for place in range(history):
         events[offsets[:-1][np.diff(offsets) > place] + place] &= LOW_BYTES[place + 1]
-    distinct = pa.array(events).dictionary_encode()
-    return numbers(distinct.dictionary), numbers(distinct.indices), offsets
-
-
-def _steps(batches: Batches, history: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All events and how often each occurs, in small steps that each cut across a block."""
-    for block in text_blocks(batches, _BLOCK_BYTES):
-        events, event_at, _ = _events(block["text"], history)
-        repeats = np.bincount(event_at)
-        stride = max(-(-len(events) // _STEP_EVENTS), _MIN_STEPS_PER_BLOCK)
-        for first in range(stride):
-            yield events[first::stride].copy(), repeats[first::stride].copy()
-
+        in_stem |= is_gap[place : place + len(data)]
+    return events, in_stem, offsets
 
-def _outcomes(events: np.ndarray) -> np.ndarray:
-    """For each of a byte's eight bits: a leading 1, the bits before it, and the bit itself."""
-    return (events.view(np.int64) & 0xFF | 0x100) >> (7 - _BIT_PLACES)
 
+def _tally(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct events and how often each occurs. Equal events get equal predictions."""
+    distinct, repeats = pa.array(events).value_counts().flatten()
+    return numbers(distinct), numbers(repeats)
 
-def _slots(events: np.ndarray, outcomes: np.ndarray, order: int, cells: int) -> np.ndarray:
-    """The places of the outcomes in the flattened counts. A context's cells lie together."""
-    context = mix(events >> 8 & LOW_BYTES[order] | np.uint64(order << 56)).view(np.int64)
-    return (2 * (context & (cells - 1)) + outcomes) & (2 * cells - 1)
 
-
-def _predictors(counts: np.ndarray, leave_out: int) -> tuple[np.ndarray, np.ndarray]:
-    """The log-odds and confidence for each slot.
-
-    While the mixer learns, the very bit to be predicted is left out of its counter. Otherwise a
-    context seen only once would look infallible.
-    """
-    log_odds = np.empty(counts.shape, np.int16)
-    for bit in (0, 1):
-        zeros = np.maximum(counts[:, 0] - leave_out * (1 - bit), 0) + _PRIOR_COUNT
-        ones = np.maximum(counts[:, 1] - leave_out * bit, 0) + _PRIOR_COUNT
-        log_odds[:, bit] = np.rint(np.log(ones / zeros) / _LOG_ODDS_UNIT)
-    evidence = np.log2(np.maximum(counts[:, 0] + counts[:, 1] - leave_out, 0) + 1)
-    confidence = np.minimum(evidence, _CONFIDENCE_LEVELS - 1).astype(np.uint8)
-    return log_odds.ravel(), confidence
-
-
-@dataclass(frozen=True)
-class _Prediction:
-    """The steps of a prediction, each with a row for every bit place and a column for an event."""
-
-    bits: np.ndarray
-    inputs: list[np.ndarray]
-    gate: np.ndarray
-    mixed: np.ndarray
-    map_cell: np.ndarray
-    refined: np.ndarray
-
-
-def _predict(
-    events: np.ndarray,
-    orders: Sequence[int],
-    predictors: tuple[np.ndarray, np.ndarray],
-    weights: np.ndarray,
-    corrections: np.ndarray,
-) -> _Prediction:
-    log_odds, confidence = predictors
-    outcomes = _outcomes(events)
-    slots = [_slots(events, outcomes, order, len(confidence)) for order in orders]
-    inputs = [log_odds.take(each) * _LOG_ODDS_UNIT for each in slots]
-    gate = _BIT_PLACES * _CONFIDENCE_LEVELS + confidence.take(slots[-1] >> 1)
-    mixed = sum(row.take(gate) * each for row, each in zip(weights, inputs))
-    bucket = np.clip(mixed + _MAP_BUCKETS // 2, 0, _MAP_BUCKETS - 1).astype(np.int64)
-    map_cell = (outcomes >> 1) * _MAP_BUCKETS + bucket
-    bits = (outcomes & 1).astype(np.float32)
-    return _Prediction(bits, inputs, gate, mixed, map_cell, mixed + corrections.take(map_cell))
-
-
-def _split(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Views of the mixer's weights, one row for each context, and of the map's corrections."""
-    return parameters[:-_MAP_CELLS].reshape(-1, _GATES), parameters[-_MAP_CELLS:]
-
-
-class _Learner:
-    """Online gradient descent on the coding cost, with AdaGrad step sizes."""
-
-    def __init__(self, orders: Sequence[int], predictors: tuple, start: np.ndarray) -> None:
-        self._orders, self._predictors = orders, predictors
-        self.parameters = start.astype(np.float32)
-        self._squares = np.ones(len(start))
-        self._rates = np.repeat([_MIXER_RATE, _MAP_RATE], [len(start) - _MAP_CELLS, _MAP_CELLS])
-
-    def update(self, events: np.ndarray, repeats: np.ndarray) -> None:
-        guess = _predict(events, self._orders, self._predictors, *_split(self.parameters))
-        mixer_error, map_error = (
-            (guess.bits - (1 + np.tanh(log_odds / 2)) / 2) * repeats.astype(np.float32)
-            for log_odds in (guess.mixed, guess.refined)
-        )
-        gate = guess.gate.ravel()
-        gradient = np.concatenate(
-            [np.bincount(gate, (mixer_error * each).ravel(), _GATES) for each in guess.inputs]
-            + [np.bincount(guess.map_cell.ravel(), map_error.ravel(), _MAP_CELLS)]
-        )
-        self._squares += gradient**2
-        self.parameters += self._rates * gradient / np.sqrt(self._squares)
+def _steps(events: int) -> list[slice]:
+    """Small steps that each cut across a block."""
+    stride = max(-(-events // _STEP_EVENTS), _MIN_STEPS_PER_BLOCK)
+    return [slice(first, None, stride) for first in range(min(stride, events))]

@@ -61,9 +61,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
-    training = docs.where(~held_out)
-    base = unigrams.score(docs, training).dropDuplicates(["key"])
-    return lookup(context_mixing.score(docs, context_mixing.train(training)), base, "key").select(
+    model = context_mixing.train(docs.where(~held_out))
+    base = unigrams.score(docs, model.words.counts).dropDuplicates(["key"])
+    return lookup(context_mixing.score(docs, model), base, "key").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

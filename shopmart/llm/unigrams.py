@@ -3,105 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.llm.arrays import Batches, lists, numbers, run_sums
-from shopmart.llm.frames import KEY_TYPE, keyed_texts
-from shopmart.llm.words import text_blocks
-from shopmart.operators.skew import lookup
-from shopmart.sources.scratch import materialize
+from shopmart.llm import tokens
 
-# So many of the commonest tokens, of so many bytes at most, are broadcast. The rest are joined.
-BROADCAST_TOKENS = 1 << 18
-BROADCAST_TOKEN_BYTES = 64
 
-_BLOCK_BYTES = 8 << 20
-
-
-def score(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """For each row of `docs`: `key`, `n_tokens`, `n_known`, `train_tokens` and `base_score`.
 
     Tokens are the words with A-Z lowered and one end mark, so a null or empty text has one.
-    The score is the sum of log10((c + 1) / (N + V + 1)), where `training` holds the token c
-    times, N tokens in all and V distinct ones. Repeated rows count each time.
+    The score is the sum of log10((c + 1) / (N + V + 1)), where the `counts` from `tokens.count`
+    hold the token c times, N tokens in all and V distinct ones. Repeated rows are each scored.
     """
-    counts = materialize(
-        keyed_texts(training)
-        .select("text")
-        .mapInArrow(_count_tokens, "token string, uses long")
-        .groupBy("token")
-        .agg(F.sum("uses").alias("uses"))
-    )
     total, distinct = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
-    partial = materialize(_score_common_tokens(keyed_texts(docs), counts))
-    rare = (
-        partial.select("row", F.explode("rare").alias("token"))
-        .join(counts, "token")
-        .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("uses") + 1)).alias("rare_logs"))
-    )
-    logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return lookup(partial.drop("rare"), rare, "row").select(
+    return tokens.totals(docs, counts.withColumn("value", F.log10(F.col("uses") + 1))).select(
         "key",
         "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
+        (F.col("total") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
     )
-
-
-def _tokens(texts: pa.Array) -> pa.ListArray:
-    """The end mark is the empty string, which splitting leaves after a final space."""
-    ended = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
-    return pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(ended)))
-
-
-def _count_tokens(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, _BLOCK_BYTES):
-        tokens, uses = _tokens(block["text"]).flatten().value_counts().flatten()
-        yield pa.record_batch({"token": tokens, "uses": uses})
-
-
-def _commonest(counts: DataFrame) -> DataFrame:
-    """At most BROADCAST_TOKENS, cut at a level of frequency. There are some hundred levels."""
-    short = counts.where(F.octet_length("token") <= BROADCAST_TOKEN_BYTES)
-    level = F.floor(8 * F.log2("uses"))
-    tokens = 0
-    for at_level, count in sorted(short.groupBy(level).count().collect(), reverse=True):
-        tokens += count
-        if tokens > BROADCAST_TOKENS:
-            return short.where(level > at_level)
-    return short
-
-
-def _score_common_tokens(texts: DataFrame, counts: DataFrame) -> DataFrame:
-    """Settle the commonest tokens in place, which leaves no hot key for the join of the `rare`."""
-    shared = texts.sparkSession.sparkContext.broadcast(_commonest(counts).toArrow())
-
-    def settle(batches: Batches) -> Iterator[pa.RecordBatch]:
-        common = shared.value["token"].combine_chunks().cast(pa.string())
-        logs = np.append(np.log10(shared.value["uses"].to_numpy() + 1), 0)
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            tokens = _tokens(block["text"])
-            offsets = numbers(tokens.offsets).astype(np.int64)
-            place = numbers(pc.index_in(tokens.flatten(), value_set=common).fill_null(-1))
-            rare = np.flatnonzero(place < 0)
-            rare_offsets = np.searchsorted(rare, offsets)
-            yield pa.record_batch(
-                {
-                    "key": block["key"],
-                    "n_tokens": np.diff(offsets),
-                    "known": np.diff(offsets - rare_offsets),
-                    "logs": run_sums(logs[place], offsets),
-                    "rare": lists(rare_offsets, tokens.flatten().take(rare)),
-                }
-            )
-
-    schema = f"key {KEY_TYPE}, n_tokens long, known long, logs double, rare array<string>"
-    return texts.mapInArrow(settle, schema).withColumn("row", F.monotonically_increasing_id())

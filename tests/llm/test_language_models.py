@@ -1,10 +1,14 @@
 import math
+import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shopmart.llm import context_mixing, unigrams
+from shopmart.llm import context_mixing, tokens, unigrams, word_prefixes
+from shopmart.llm.bit_mixer import ByteContexts, Mixer
 from shopmart.llm.frames import keyed_texts
 from tests.llm.corpus import documents, lowered, prose, with_clashing_columns, words_of
 
@@ -30,10 +34,16 @@ def test_held_out_prose_is_cheap_and_foreign_text_dear(spark, model):
     assert backwards.bits_per_byte > 3 * fresh.bits_per_byte
 
 
-def test_learned_mixing_beats_an_even_mix(spark, model):
-    even = context_mixing.ContextMixer(
-        model.orders, model.counts, np.full_like(model.weights, 0.25), 0 * model.corrections
-    )
+def shard_of(known, wanted):
+    rows = [{"text": word, "uses": uses, "is_wanted": False} for word, uses in known.items()]
+    rows += [{"text": word, "uses": 1, "is_wanted": True} for word in wanted]
+    table = pa.Table.from_pylist([{**row, "part": 0} for row in rows])
+    return word_prefixes.Shard(table.to_batches(100), stem_bytes=4)
+
+
+@pytest.mark.parametrize(("mixer", "inputs"), [("stem_mixer", 4), ("ending_mixer", 5)])
+def test_learned_mixing_beats_an_even_mix(spark, model, mixer, inputs):
+    even = replace(model, **{mixer: Mixer.untrained([1] * inputs)})
     rows = [(1, prose(999, 5000))]
     assert coded(spark, model, rows)[0].bits < coded(spark, even, rows)[0].bits
 
@@ -41,42 +51,78 @@ def test_learned_mixing_beats_an_even_mix(spark, model):
 @pytest.mark.parametrize("history", [b" kal", b"zzzz"])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, history):
     events = (int.from_bytes(history) << 8 | np.arange(256)).astype(np.uint64)
-    predictors = context_mixing._predictors(model.counts, leave_out=0)
-    guess = context_mixing._predict(
-        events, model.orders, predictors, model.weights, model.corrections
-    )
-    chances = 1 / (1 + np.exp(guess.refined * (1 - 2 * guess.bits)))
-    assert chances.prod(axis=0).sum() == pytest.approx(1, abs=1e-5)
+    evidence = ByteContexts(model.counts, model.orders, leave_out=0).evidence(events)
+    assert np.exp2(-model.stem_mixer.bits(evidence)).sum() == pytest.approx(1, abs=1e-5)
+
+
+@pytest.mark.parametrize("word", ["lomi", "lomine", "zzzzz"])
+def test_the_chances_of_all_next_bytes_of_a_word_add_up_to_one(model, word):
+    shard = shard_of(Counter(words_of(prose(1, 5000))), [word])
+    ((_, ending),) = shard.wanted()
+    events = ending.events[-1] >> 8 << 8 | np.arange(256, dtype=np.uint64)
+    every_byte = replace(ending, events=events, prefixes=ending.prefixes[-1].repeat(256))
+    evidence = ByteContexts(model.counts, model.orders, leave_out=0).evidence(events)
+    bits = model.ending_mixer.bits(evidence.with_counts(*shard.counts(every_byte, slice(None))))
+    assert np.exp2(-bits).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_word_prefix_counts_equal_brute_force():
+    def bits_of(word):
+        return "".join(f"{byte:08b}" for byte in f"{word} ".encode())
+
+    def uses_of(beginning):
+        return sum(uses for word, uses in known.items() if bits_of(word).startswith(beginning))
+
+    known = Counter(word for word in [*words_of(prose(1, 2000)), "lomié"] if len(word) >= 4)
+    wanted = ["lomi", "lomine", "lomiè", "unseen"]
+    shard = shard_of(known, wanted)
+    found = np.hstack([shard.counts(endings, slice(None)) for _, endings in shard.wanted()])
+    beginnings = [bits[:end] for bits in map(bits_of, wanted) for end in range(33, len(bits) + 1)]
+    opposites = [bits[:-1] + str(1 - int(bits[-1])) for bits in beginnings]
+    assert found[0].T.ravel().tolist() == list(map(uses_of, beginnings))
+    assert found[1].T.ravel().tolist() == list(map(uses_of, opposites))
+
+
+def test_a_crowded_stem_is_divided_and_its_words_are_still_learned(spark, monkeypatch):
+    monkeypatch.setattr(word_prefixes, "SHARD_BYTES", 2000)
+    # Made-up links, which the few cells for short contexts cannot tell apart.
+    links = [f"http://{random.Random(n).randbytes(8).hex()}" for n in range(512)]
+    rows = list(enumerate(links))
+    crowded = context_mixing.train(documents(spark, rows * 20), table_bits=12)
+    dealt = crowded.words.deal(crowded.words.counts.limit(0))
+    assert crowded.words.shards == 6 == dealt.select("part").distinct().count()
+    bits = np.array([row.bits for row in coded(spark, crowded, rows)])
+    assert 0.25 < np.exp2(-bits).sum() <= 1
 
 
 def test_every_training_bit_is_counted(model):
-    training_bytes = sum(len(text) + 1 for _, text in TRAINING)
+    training_bytes = sum(len(f"{text} ") + 1 for _, text in TRAINING)
     assert model.counts.sum(dtype=np.float64) == 8 * len(model.orders) * training_bytes
 
 
 def test_odd_rows_and_independence_from_neighbours(spark, model):
     rows = [(None, "lo mi"), (1, " LO\t\n mi "), (1, " LO\t\n mi "), (2, None), (3, ""), (4, "É")]
-    rows += [(5, prose(5, 200_000))]
+    rows += [(5, prose(5, 200_000) + "w" * 100_000)]
     result = coded(spark, model, rows, partitions=1)
-    assert [row.n_bytes for row in result] == [6, 6, 6, 1, 1, 3, len(rows[-1][1]) + 1]
+    assert [row.n_bytes for row in result] == [7, 7, 7, 1, 1, 4, len(rows[-1][1]) + 2]
     (alone,) = coded(spark, model, rows[:1])
     assert [row.bits for row in result[:3]] == pytest.approx([alone.bits] * 3)
 
 
 def test_without_training_text_a_byte_costs_eight_bits(spark):
     blank = context_mixing.train(documents(spark, []), table_bits=10)
-    assert coded(spark, blank, [(1, "abc")])[0].bits_per_byte == pytest.approx(8)
+    assert coded(spark, blank, [(1, "abc abcdefg")])[0].bits_per_byte == pytest.approx(8)
     assert coded(spark, blank, []) == []
 
 
 @pytest.mark.parametrize("trained_on", [0, 25])
 def test_unigram_scores_equal_brute_force(spark, monkeypatch, trained_on):
-    monkeypatch.setattr(unigrams, "BROADCAST_TOKENS", 20)
+    monkeypatch.setattr(tokens, "BROADCAST_TOKENS", 20)
     rows = [(50, None), (51, ""), (52, " \n"), (53, "É é LO\x0blo " + "w" * 99), (54, "lo\xa0mi ")]
     rows += [(55, prose(1, 50))] * 2 + TRAINING[:30]
     counts = Counter(t for _, text in rows[:trained_on] for t in [*words_of(lowered(text)), None])
     table = with_clashing_columns(documents(spark, rows))
-    scores = unigrams.score(table, documents(spark, rows[:trained_on]))
+    scores = unigrams.score(table, tokens.count(documents(spark, rows[:trained_on])))
     result = scores.join(keyed_texts(table).distinct(), "key").collect()
     assert len(result) == len(rows)
     for row in result:
