@@ -38,17 +38,16 @@ class ShardedWords:
 
     def __init__(self, counts: DataFrame, stem_bytes: int) -> None:
         self.counts, self._stem_bytes = counts, stem_bytes
-        stemmed = self._with_stem(counts)
         shards = F.ceil(F.sum(F.octet_length("token")) / SHARD_BYTES)
-        self.shards = stemmed.agg(shards).first()[0] or 1
+        self.shards = counts.agg(shards).first()[0] or 1
         self._divided = materialize(
-            stemmed.groupBy("stem").agg(shards.alias("parts")).where("parts > 1")
+            self._with_stem(counts).groupBy("stem").agg(shards.alias("parts")).where("parts > 1")
         )
 
     def deal(self, wanted: DataFrame) -> DataFrame:
         """A partition for each `Shard`: its own words, then the `wanted` ones that fall to it.
 
-        `wanted` has the columns of `counts`. Words too short for an ending are left out.
+        `wanted` has the columns of `counts`. A word shorter than a stem has an empty ending.
         """
         known = self.counts.withColumn("is_wanted", F.lit(False))
         words = self._with_stem(known.unionByName(wanted.withColumn("is_wanted", F.lit(True))))
@@ -63,7 +62,7 @@ class ShardedWords:
 
     def _with_stem(self, words: DataFrame) -> DataFrame:
         stem = F.substring(F.col("token").cast("binary"), 1, self._stem_bytes)
-        return words.where(F.octet_length("token") >= self._stem_bytes).withColumn("stem", stem)
+        return words.withColumn("stem", stem)
 
 
 @dataclass(frozen=True)
