@@ -134,7 +134,7 @@ def score(docs: DataFrame, model: ContextMixer) -> DataFrame:
             for step in _steps(len(bits)):
                 evidence = short.value.evidence(wanted.events[step])
                 bits[step] = ending_mixer.bits(evidence.with_counts(*shard.counts(wanted, step)))
-            value = run_sums(bits, wanted.offsets) + np.log2(numbers(words["parts"]))
+            value = run_sums(bits, wanted.offsets) + shard.part_bits(words, wanted)
             yield pa.record_batch({"token": words["text"], "uses": words["uses"], "value": value})
 
     dealt = model.words.deal(tokens.count(docs))

@@ -4,8 +4,8 @@ A word's first few bytes are its stem. The others, and the space after them, are
 prefixes that lead into an ending begin with the stem, so words are sharded by stem, and a shard
 answers for its words alone. The more words there are, the more shards.
 
-A stem with too many words for one shard, such as "http", is divided by a hash of the whole word.
-Each part is then a model of its own, and a word pays the bits that name its part.
+A stem with very many words, such as "http", is divided by a hash of the whole word. Each part is
+then a model of its own, and a word first pays for its part, by that part's share of the stem.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ from shopmart.llm.words import text_blocks, to_bytes
 from shopmart.operators.skew import lookup
 from shopmart.sources.scratch import materialize
 
-# The bytes of distinct words that a shard is meant to hold.
+# The bytes of distinct words that a shard is meant to hold, and one part of a stem. Parts are dealt
+# by hash, so they must be much smaller than a shard for the shards to come out even.
 SHARD_BYTES = 1 << 20
+PART_BYTES = 1 << 16
 
 # How many leading bits two bytes have in common, by their exclusive or.
 _COMMON_BITS = np.array([8 - difference.bit_length() for difference in range(256)])
@@ -38,10 +40,13 @@ class ShardedWords:
 
     def __init__(self, counts: DataFrame, stem_bytes: int) -> None:
         self.counts, self._stem_bytes = counts, stem_bytes
-        shards = F.ceil(F.sum(F.octet_length("token")) / SHARD_BYTES)
-        self.shards = counts.agg(shards).first()[0] or 1
+        size = F.sum(F.octet_length("token"))
+        self.shards = counts.agg(F.ceil(size / SHARD_BYTES)).first()[0] or 1
         self._divided = materialize(
-            self._with_stem(counts).groupBy("stem").agg(shards.alias("parts")).where("parts > 1")
+            self._with_stem(counts)
+            .groupBy("stem")
+            .agg(F.ceil(size / PART_BYTES).alias("parts"), F.sum("uses").alias("stem_uses"))
+            .where("parts > 1")
         )
 
     def deal(self, wanted: DataFrame) -> DataFrame:
@@ -54,10 +59,10 @@ class ShardedWords:
         part = F.pmod(F.xxhash64("token"), F.col("parts")).alias("part")
         return (
             lookup(words, self._divided, "stem")
-            .fillna({"parts": 1})
+            .fillna({"parts": 1, "stem_uses": 0})
             .repartition(self.shards, "stem", part)
             .sortWithinPartitions("is_wanted")
-            .select(F.col("token").alias("text"), "uses", "is_wanted", part, "parts")
+            .select(F.col("token").alias("text"), "uses", "is_wanted", part, "parts", "stem_uses")
         )
 
     def _with_stem(self, words: DataFrame) -> DataFrame:
@@ -118,7 +123,16 @@ class Shard:
         for words in text_blocks(self._unread):
             yield words, Endings.of(words, self._stem_bytes)
 
-    def counts(self, endings: Endings, step: slice) -> tuple[np.ndarray, np.ndarray]:
+    def part_bits(self, words: pa.RecordBatch, endings: Endings) -> np.ndarray:
+        """What it costs each word to name its part of its stem; nothing if there is only one."""
+        parts, bits = numbers(words["parts"]), np.zeros(len(words))
+        divided = np.flatnonzero(parts > 1)
+        agreeing, differing = self.counts(endings, endings.offsets[divided])
+        all_parts = (numbers(words["stem_uses"]) + parts)[divided]
+        bits[divided] = np.log2(all_parts / (agreeing[0] + differing[0] + 1))
+        return bits
+
+    def counts(self, endings: Endings, step: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each bit of these bytes: how often known words went on with it, and against it."""
         prefixes, own = endings.prefixes[step], endings.events[step].astype(np.uint8)
         first = np.searchsorted(self._prefixes, prefixes)

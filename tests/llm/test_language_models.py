@@ -85,6 +85,7 @@ def test_word_prefix_counts_equal_brute_force():
 
 def test_a_crowded_stem_is_divided_and_its_words_are_still_learned(spark, monkeypatch):
     monkeypatch.setattr(word_prefixes, "SHARD_BYTES", 2000)
+    monkeypatch.setattr(word_prefixes, "PART_BYTES", 2000)
     # Made-up links, which the few cells for short contexts cannot tell apart.
     links = [f"http://{random.Random(n).randbytes(8).hex()}" for n in range(512)]
     rows = list(enumerate(links))
@@ -95,6 +96,13 @@ def test_a_crowded_stem_is_divided_and_its_words_are_still_learned(spark, monkey
     assert 0.25 < np.exp2(-bits).sum() <= 1
 
 
+def test_a_common_word_stays_cheap_when_its_stem_is_divided(spark, monkeypatch):
+    monkeypatch.setattr(word_prefixes, "PART_BYTES", 50)
+    rows = [(n, f"http{n}") for n in range(500)] + [(500, "http")] * 9500
+    divided = context_mixing.train(documents(spark, rows), table_bits=16)
+    assert 0 < coded(spark, divided, rows[-1:])[0].bits < 1
+
+
 def test_every_training_bit_is_counted(model):
     training_bytes = sum(len(f"{text} ") + 1 for _, text in TRAINING)
     assert model.counts.sum(dtype=np.float64) == 8 * len(model.orders) * training_bytes
