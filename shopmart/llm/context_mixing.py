@@ -29,8 +29,9 @@ from shopmart.llm import tokens
 from shopmart.llm.arrays import Batches, numbers, run_sums
 from shopmart.llm.bit_mixer import ByteContexts, Evidence, Mixer, count_bits, events_of
 from shopmart.llm.frames import KEY_TYPE, keyed_texts, sum_over_tasks
+from shopmart.llm.vectors import chunks
 from shopmart.llm.word_prefixes import Shard, ShardedWords
-from shopmart.llm.words import LOW_BYTES, in_word, text_blocks, to_bytes
+from shopmart.llm.words import LOW_BYTES, in_word, large_blocks, to_bytes
 from shopmart.operators.skew import lookup
 from shopmart.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ from shopmart.sources.scratch import materialize
 Lessons = Iterator[tuple[Evidence, np.ndarray]]
 
 _END = ord("\n")
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 8 << 20
 _STEP_EVENTS = 2048
 _MIN_STEPS_PER_BLOCK = 32
 
@@ -70,9 +71,9 @@ def train(
 
     def count(batches: Batches) -> np.ndarray:
         counts = np.zeros((cells, 2), np.int64)
-        for block in text_blocks(batches, _BLOCK_BYTES):
+        for block in large_blocks(batches, _BLOCK_BYTES):
             events, repeats = _tally(_events(block["text"], history)[0])
-            for step in _steps(len(events)):
+            for step in chunks(len(events), _STEP_EVENTS):
                 count_bits(counts, events[step], repeats[step], orders)
         return counts
 
@@ -81,7 +82,7 @@ def train(
     short = docs.sparkSession.sparkContext.broadcast(ByteContexts(counts, orders, leave_out=1))
 
     def stems(batches: Batches) -> Lessons:
-        for block in text_blocks(batches, _BLOCK_BYTES):
+        for block in large_blocks(batches, _BLOCK_BYTES):
             events, in_stem, _ = _events(block["text"], history)
             events, repeats = _tally(events[in_stem])
             for step in _steps(len(events)):
@@ -89,17 +90,19 @@ def train(
 
     def endings(batches: Batches) -> Lessons:
         shard = Shard(batches, history)
-        for _, wanted in shard.wanted():
-            for step in _steps(len(wanted.events)):
-                agreeing, differing = shard.counts(wanted, step)
-                evidence = short.value.evidence(wanted.events[step])
-                yield evidence.with_counts(agreeing - 1, differing), wanted.uses[step]
+        known = shard.known
+        # Their order is that of a hash, so neighbours make a fair step.
+        step_events = min(len(known.events) // _MIN_STEPS_PER_BLOCK + 1, _STEP_EVENTS)
+        for step in chunks(len(known.events), step_events):
+            agreeing, differing = shard.counts(known, step)
+            evidence = short.value.evidence(known.events[step])
+            yield evidence.with_counts(agreeing - 1, differing), known.uses[step]
 
     even = [1] * len(orders)
     stem_mixer = _learn(texts, stems, Mixer.untrained(even))
     # The word so far includes all the short contexts, so it starts with twice their weight.
     word_first = Mixer.untrained([*even, 2 * sum(even)])
-    ending_mixer = _learn(words.deal(words.counts), endings, word_first)
+    ending_mixer = _learn(words.deal(words.counts.limit(0)), endings, word_first)
     short.destroy()
     return ContextMixer(orders, counts, words, stem_mixer, ending_mixer)
 
@@ -116,12 +119,12 @@ def score(docs: DataFrame, model: ContextMixer) -> DataFrame:
     history, stem_mixer, ending_mixer = model.orders[-1], model.stem_mixer, model.ending_mixer
 
     def code_stems(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, _BLOCK_BYTES):
+        for block in large_blocks(batches, _BLOCK_BYTES):
             events, in_stem, offsets = _events(block["text"], history)
             encoded = pa.array(events[in_stem]).dictionary_encode()
             events = numbers(encoded.dictionary)
             bits, bits_at = np.empty(len(events), np.float32), np.zeros(len(in_stem), np.float32)
-            for step in _steps(len(events)):
+            for step in chunks(len(events), _STEP_EVENTS):
                 bits[step] = stem_mixer.bits(short.value.evidence(events[step]))
             bits_at[in_stem] = bits[numbers(encoded.indices)]
             sums = {"n_bytes": np.diff(offsets), "bits": run_sums(bits_at, offsets)}
@@ -131,10 +134,10 @@ def score(docs: DataFrame, model: ContextMixer) -> DataFrame:
         shard = Shard(batches, history)
         for words, wanted in shard.wanted():
             bits = np.empty(len(wanted.events), np.float32)
-            for step in _steps(len(bits)):
+            for step in chunks(len(bits), _STEP_EVENTS):
                 evidence = short.value.evidence(wanted.events[step])
                 bits[step] = ending_mixer.bits(evidence.with_counts(*shard.counts(wanted, step)))
-            value = run_sums(bits, wanted.offsets) + shard.part_bits(words, wanted)
+            value = run_sums(bits[wanted.step_at], wanted.offsets) + shard.part_bits(words, wanted)
             yield pa.record_batch({"token": words["text"], "uses": words["uses"], "value": value})
 
     dealt = model.words.deal(tokens.count(docs))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopmart.llm.arrays import Batches, lists, numbers, run_sums
 from shopmart.llm.frames import KEY_TYPE, keyed_texts
-from shopmart.llm.words import text_blocks
+from shopmart.llm.words import large_blocks
 from shopmart.operators.skew import lookup
 from shopmart.sources.scratch import materialize, materialized
 
@@ -23,7 +23,7 @@ from shopmart.sources.scratch import materialize, materialized
 BROADCAST_TOKENS = 1 << 18
 BROADCAST_TOKEN_BYTES = 64
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 16 << 20
 
 
 def count(docs: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
 
 
 def _count_tokens(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, _BLOCK_BYTES):
+    for block in large_blocks(batches, _BLOCK_BYTES):
         tokens, uses = _tokens(block["text"]).flatten().value_counts().flatten()
         yield pa.record_batch({"token": tokens, "uses": uses})
 
@@ -90,7 +90,7 @@ def _add_common_tokens(texts: DataFrame, values: DataFrame) -> DataFrame:
     def settle(batches: Batches) -> Iterator[pa.RecordBatch]:
         common = shared.value["token"].combine_chunks().cast(pa.string())
         worth = np.append(shared.value["value"].to_numpy(), 0)
-        for block in text_blocks(batches, _BLOCK_BYTES):
+        for block in large_blocks(batches, _BLOCK_BYTES):
             tokens = _tokens(block["text"])
             offsets = numbers(tokens.offsets).astype(np.int64)
             place = numbers(pc.index_in(tokens.flatten(), value_set=common).fill_null(-1))

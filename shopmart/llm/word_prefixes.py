@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shopmart.llm.arrays import Batches, mix, numbers, offsets_of, owners, ranges
 from shopmart.llm.bit_mixer import events_of
-from shopmart.llm.words import text_blocks, to_bytes
+from shopmart.llm.words import large_blocks, to_bytes
 from shopmart.operators.skew import lookup
 from shopmart.sources.scratch import materialize
 
@@ -31,6 +31,8 @@ from shopmart.sources.scratch import materialize
 SHARD_BYTES = 1 << 20
 PART_BYTES = 1 << 16
 
+_WANTED_BYTES = 8 << 20
+_NO_WORDS = pa.record_batch({"text": [""], "uses": [0], "part": [0]}).slice(0, 0)
 # How many leading bits two bytes have in common, by their exclusive or.
 _COMMON_BITS = np.array([8 - difference.bit_length() for difference in range(256)])
 
@@ -72,13 +74,16 @@ class ShardedWords:
 
 @dataclass(frozen=True)
 class Endings:
-    """For each byte in the endings of some words: its event, the hash of the word up to it and
-    the word's uses. `offsets` divides the bytes among the words.
+    """The distinct steps in the endings of some words, sorted by the hash of the word so far.
+
+    A step has an event, that hash and its uses. `step_at` names the step at each byte of the
+    endings, and `offsets` divides these bytes among the words.
     """
 
     events: np.ndarray
     prefixes: np.ndarray
     uses: np.ndarray
+    step_at: np.ndarray
     offsets: np.ndarray
 
     @classmethod
@@ -92,12 +97,12 @@ class Endings:
         origin = before[offsets[:-1]] + numbers(words["part"]).astype(np.uint64)
         in_ending, ending_sizes = place >= stem_bytes, np.maximum(sizes - stem_bytes, 0)
         word = owners(ending_sizes)
-        return cls(
-            events_of(data, stem_bytes)[in_ending],
-            mix(before[in_ending] - origin[word]) >> 8,
-            numbers(words["uses"])[word],
-            offsets_of(ending_sizes),
-        )
+        prefixes = mix(before[in_ending] - origin[word])
+        steps, step_at = np.unique(prefixes << 8 | data[in_ending], return_inverse=True)
+        events = np.empty_like(steps)
+        events[step_at] = events_of(data, stem_bytes)[in_ending]
+        uses = np.bincount(step_at, numbers(words["uses"])[word])
+        return cls(events, steps >> 8, uses, step_at, offsets_of(ending_sizes))
 
 
 class Shard:
@@ -105,29 +110,24 @@ class Shard:
 
     def __init__(self, batches: Batches, stem_bytes: int) -> None:
         self._stem_bytes, self._unread = stem_bytes, iter(batches)
-        steps, uses = [np.empty(0, np.uint64)], [np.empty(0)]
+        own = []
         for batch in self._unread:
-            known = batch["is_wanted"].false_count
-            for words in text_blocks([batch.slice(0, known)]):
-                endings = Endings.of(words, stem_bytes)
-                steps.append(endings.prefixes << 8 | endings.events & 0xFF)
-                uses.append(endings.uses)
-            if known < len(batch):
-                self._unread = chain([batch.slice(known)], self._unread)
+            own.append(batch.slice(0, batch["is_wanted"].false_count))
+            if len(own[-1]) < len(batch):
+                self._unread = chain([batch.slice(len(own[-1]))], self._unread)
                 break
-        distinct, step = np.unique(np.concatenate(steps), return_inverse=True)
-        self._prefixes, self._followers = distinct >> 8, distinct.astype(np.uint8)
-        self._uses = np.bincount(step, np.concatenate(uses))
+        self.known = Endings.of(pa.concat_batches(own or [_NO_WORDS]), stem_bytes)
+        self._followers = self.known.events.astype(np.uint8)
 
     def wanted(self) -> Iterator[tuple[pa.RecordBatch, Endings]]:
-        for words in text_blocks(self._unread):
+        for words in large_blocks(self._unread, _WANTED_BYTES):
             yield words, Endings.of(words, self._stem_bytes)
 
     def part_bits(self, words: pa.RecordBatch, endings: Endings) -> np.ndarray:
         """What it costs each word to name its part of its stem; nothing if there is only one."""
         parts, bits = numbers(words["parts"]), np.zeros(len(words))
         divided = np.flatnonzero(parts > 1)
-        agreeing, differing = self.counts(endings, endings.offsets[divided])
+        agreeing, differing = self.counts(endings, endings.step_at[endings.offsets[divided]])
         all_parts = (numbers(words["stem_uses"]) + parts)[divided]
         bits[divided] = np.log2(all_parts / (agreeing[0] + differing[0] + 1))
         return bits
@@ -135,10 +135,10 @@ class Shard:
     def counts(self, endings: Endings, step: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each bit of these bytes: how often known words went on with it, and against it."""
         prefixes, own = endings.prefixes[step], endings.events[step].astype(np.uint8)
-        first = np.searchsorted(self._prefixes, prefixes)
-        sizes = np.searchsorted(self._prefixes, prefixes, "right") - first
+        first = np.searchsorted(self.known.prefixes, prefixes)
+        sizes = np.searchsorted(self.known.prefixes, prefixes, "right") - first
         event, other = owners(sizes), ranges(first, sizes)
         common = _COMMON_BITS[self._followers[other] ^ own[event]]
-        parting = np.bincount(common * len(own) + event, self._uses[other], 9 * len(own))
+        parting = np.bincount(common * len(own) + event, self.known.uses[other], 9 * len(own))
         parting = parting.astype(np.float32).reshape(9, len(own))
         return np.cumsum(parting[:0:-1], axis=0)[::-1], parting[:-1]

@@ -31,6 +31,20 @@ def text_blocks(batches: Batches, size: int = 1 << 20) -> Iterator[pa.RecordBatc
             yield batch.slice(start, end - start)
 
 
+def large_blocks(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
+    """Like `text_blocks`, but across batches: for work done once for each distinct value."""
+    held: list[pa.RecordBatch] = []
+    held_bytes = 0
+    for block in text_blocks(batches):
+        held.append(block)
+        held_bytes += block.nbytes
+        if held_bytes >= size:
+            yield pa.concat_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts laid end to end, and the offsets of the texts in them."""
     texts = texts.cast(pa.large_binary())

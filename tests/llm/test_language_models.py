@@ -76,7 +76,8 @@ def test_word_prefix_counts_equal_brute_force():
     known = Counter(word for word in [*words_of(prose(1, 2000)), "lomié"] if len(word) >= 4)
     wanted = ["lomi", "lomine", "lomiè", "unseen"]
     shard = shard_of(known, wanted)
-    found = np.hstack([shard.counts(endings, slice(None)) for _, endings in shard.wanted()])
+    ((_, endings),) = shard.wanted()
+    found = shard.counts(endings, endings.step_at)
     beginnings = [bits[:end] for bits in map(bits_of, wanted) for end in range(33, len(bits) + 1)]
     opposites = [bits[:-1] + str(1 - int(bits[-1])) for bits in beginnings]
     assert found[0].T.ravel().tolist() == list(map(uses_of, beginnings))
