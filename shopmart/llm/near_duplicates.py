@@ -87,8 +87,10 @@ def hamming_links(nodes: DataFrame, scheme: Scheme) -> DataFrame:
     keys = scheme.index_keys(nodes)
     shared = keys.groupBy("group").agg(F.count("*").alias("group_rows")).where("group_rows > 1")
     hot = hot_keys(keys, "group")
-    members = materialize(salted_join(keys, shared, "group", "inner", hot))
-    payloads = nodes.select("node", F.col("signature").alias("payload"))
+    # Spark sizes the keys as one row per node, and would broadcast all the many that each has.
+    members = materialize(salted_join(keys, shared.hint("merge"), "group", "inner", hot))
+    # It likewise sizes a signature as one number.
+    payloads = nodes.select("node", F.col("signature").alias("payload")).hint("merge")
     return spanning_links(
         members.withColumn("group_bytes", F.col("group_rows") * 8 * scheme.chunks),
         hot,

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -6,6 +7,7 @@ import pytest
 
 from shopmart.llm import forests, linking, near_duplicates
 from shopmart.llm.signatures import Scheme
+from shopmart.sources import scratch
 from tests.llm.corpus import (
     documents,
     lowered,
@@ -14,6 +16,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from tests.support import plan
 
 
 def shingles(text, length):
@@ -36,6 +39,27 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(forests, "EDGES_PER_TASK", 40)
 
 
+@pytest.fixture
+def broadcast_columns(monkeypatch) -> set[str]:
+    """Gathers the columns that Spark plans to broadcast on the way to any stored step."""
+    columns, store = set(), scratch._write_and_read
+
+    def note_and_store(rows, folder):
+        for listed in re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan(rows)):
+            columns.update(re.findall(r"(\w+)#", listed))
+        return store(rows, folder)
+
+    monkeypatch.setattr(scratch, "_write_and_read", note_and_store)
+    return columns
+
+
+def test_index_keys_and_signatures_are_never_broadcast(spark, broadcast_columns):
+    signed = spark.range(20).selectExpr("id as node", "array_repeat(id % 2 - 1, 20) as signature")
+    links = near_duplicates.hamming_links(scratch.materialize(signed), Scheme()).collect()
+    assert lowest_reachable(range(20), links) == {node: node % 2 for node in range(20)}
+    assert not broadcast_columns
+
+
 def test_components_equal_brute_force(spark, small_blocks):
     texts = [edited(prose(1, 150), n, 1 + n % 6) for n in range(120)]
     for step in range(30):
