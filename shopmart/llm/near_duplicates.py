@@ -132,10 +132,11 @@ def _sketch(batches: Batches, shingle_words: int, scheme: Scheme) -> Iterator[pa
 def _confirmed_links(
     texts: DataFrame, nodes: DataFrame, clusters: DataFrame, shingle_words: int, similarity: float
 ) -> DataFrame:
+    """Texts are never broadcast: copies compress so well that their files hide their size."""
     clustered = clusters.union(clusters.select("root", "root").distinct()).toDF("node", "group")
     suspects = materialize(
         clustered.join(nodes.select("node", "key"), "node")
-        .join(texts, "key")
+        .join(texts.hint("merge"), "key")
         .selectExpr("group", "node", "text as payload", "octet_length(text) as bytes")
         .dropDuplicates(["node"])
     )
@@ -146,7 +147,7 @@ def _confirmed_links(
     return spanning_links(
         salted_join(suspects.select("group", "node"), sizes, "group", "inner", hot),
         hot,
-        lambda rows: rows.join(suspects.select("node", "payload"), "node"),
+        lambda rows: rows.join(suspects.select("node", "payload").hint("merge"), "node"),
         partial(_jaccard_test, shingle_words=shingle_words, similarity=similarity),
     )
 

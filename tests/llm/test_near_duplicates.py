@@ -60,6 +60,13 @@ def test_index_keys_and_signatures_are_never_broadcast(spark, broadcast_columns)
     assert not broadcast_columns
 
 
+def test_texts_are_never_broadcast(spark, broadcast_columns):
+    texts = [edited(prose(1, 150), n, 1) for n in range(20)]
+    docs = scratch.materialize(documents(spark, list(enumerate(texts))))
+    assert {row.component_id for row in near_duplicates.components(docs).collect()} == {0}
+    assert not broadcast_columns & {"text", "payload", "side"}
+
+
 def test_components_equal_brute_force(spark, small_blocks):
     texts = [edited(prose(1, 150), n, 1 + n % 6) for n in range(120)]
     for step in range(30):
