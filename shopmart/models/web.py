@@ -7,8 +7,10 @@ already knows them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +26,27 @@ from shopmart.models.vocabulary import (
     UNKNOWN_USER,
 )
 from shopmart.operators.sessions import with_sessions
-from shopmart.operators.skew import hot_keys, with_group_values
+from shopmart.operators.skew import hot_keys, is_among, with_group_values
+from shopmart.session import partitions_for
 
 SESSION_KEY = ["session_id", "user_id"]
 FUNNEL_KEY = ["session_id", "user_id", "step_no"]
 
+# This many events sort in one task's memory.
+EVENTS_PER_TASK = 1_000_000
+
+# What the three facts read of an event.
+_FACT_INPUTS = [
+    *SESSION_KEY,
+    "event_id",
+    "sequence_number",
+    "created_at",
+    "event_type",
+    "uri",
+    "traffic_source",
+    "browser_name",
+]
+
 _ACTION_TYPES = ["cart", "purchase", "cancel"]
 _FLAGGED_TYPES = ["product", *_ACTION_TYPES]
 
@@ -208,3 +226,36 @@ def funnel_fact(hits: DataFrame, huge_sessions: Sequence[str] | None = None) ->
         seconds_between("entered_at", reached_at).alias("time_from_session_start_sec"),
         leaves_at(F.col("steps"), step_no).alias("dropped_here"),
     )
+
+
+@contextmanager
+def facts_from_one_shuffle(parsed: DataFrame) -> Iterator[dict[str, DataFrame]]:
+    """The three facts by name. Within the block they share one shuffle of the events by session.
+
+    What does not stay in memory is read from that shuffle again, so no second copy goes to disk.
+    Huge sessions are kept out of it, and take their own route through each fact.
+    """
+    events = parsed.select(_FACT_INPUTS)
+    huge_sessions = hot_keys(events, "session_id")
+    is_huge = is_among("session_id", huge_sessions)
+    tasks = partitions_for(events.sparkSession, events.count(), EVENTS_PER_TASK)
+    ordinary = events.where(~is_huge).repartition(tasks, "session_id")
+    ordinary = ordinary.sortWithinPartitions(*SESSION_KEY).persist(StorageLevel.MEMORY_ONLY)
+    try:
+        # Spark knows how cached rows are partitioned only once it has computed them.
+        ordinary.count()
+        facts = _facts(ordinary, [])
+        if huge_sessions:
+            crowded = _facts(events.where(is_huge), huge_sessions)
+            facts = {name: rows.unionByName(crowded[name]) for name, rows in facts.items()}
+        yield facts
+    finally:
+        ordinary.unpersist()
+
+
+def _facts(parsed: DataFrame, huge_sessions: Sequence[str]) -> dict[str, DataFrame]:
+    return {
+        "fct_pageviews": page_view_fact(parsed, huge_sessions),
+        "fct_sessions": session_fact(parsed),
+        "fct_purchase_funnels": funnel_fact(funnel_hits(parsed), huge_sessions),
+    }

@@ -10,11 +10,12 @@ from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 from itertools import pairwise
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.incremental import seen_users
-from shopmart.models import staging
+from shopmart.models import staging, web
 from shopmart.models.star import FACTS, MARTS, SEEN_USER_TABLES, STAGING_VIEWS, Star
 from shopmart.operators.combine import union_all
 from shopmart.session import map_concurrently
@@ -26,12 +27,11 @@ from shopmart.sources.table import Partitioning, Table
 # The models that the catalog gets, by layer.
 PUBLISHED = {"staging": STAGING_VIEWS, "intermediate": list(SEEN_USER_TABLES), "mart": MARTS}
 
-# Independent chains of stages, which run side by side. A stage reads the stored tables of the
-# stage before it.
+# Independent chains of stages, which run beside each other and the web facts. A stage reads the
+# stored tables of the stage before it.
 _CHAINS = [
     [list(SEEN_USER_TABLES), ["dim_users"]],
     [["int_order_items_with_cost"], ["fct_orders", "fct_order_items"]],
-    [["fct_pageviews", "fct_sessions", "fct_purchase_funnels"]],
     [["dim_date", "dim_distribution_centers", "dim_products", "fct_inventory_items"]],
 ]
 
@@ -66,7 +66,8 @@ def build(
             star = Star.from_warehouse(spark, warehouse, today, stored)
             map_concurrently(spark, partial(_store, star, full_refresh, by_date), models)
 
-    map_concurrently(spark, run, _CHAINS)
+    web_facts = partial(_store_web_facts, Star.from_warehouse(spark, warehouse), by_date)
+    map_concurrently(spark, call, [web_facts, *(partial(run, chain) for chain in _CHAINS)])
     built = Star.from_warehouse(spark, warehouse)
     built.create_views()
     if database:
@@ -133,10 +134,19 @@ def _load(
 
 def _store(star: Star, full_refresh: bool, by_date: bool, model: str) -> None:
     if model not in SEEN_USER_TABLES:
-        layout = Partitioning(FACTS[model]) if by_date and model in FACTS else None
-        star.table(model, layout).replace(star[model])
+        _replace(star, by_date, model, star[model])
     elif full_refresh:
         star.table(model, seen_users.PARTITIONS).replace(star[model])
     else:
         table = star.table(model, seen_users.PARTITIONS)
         seen_users.merge_seen_users(table, unseen_activity(star, model))
+
+
+def _store_web_facts(star: Star, by_date: bool) -> None:
+    with web.facts_from_one_shuffle(star.int_events_uri_parsed) as facts:
+        map_concurrently(star.spark, lambda fact: _replace(star, by_date, *fact), facts.items())
+
+
+def _replace(star: Star, by_date: bool, model: str, rows: DataFrame) -> None:
+    layout = Partitioning(FACTS[model]) if by_date and model in FACTS else None
+    star.table(model, layout).replace(rows)

@@ -73,6 +73,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough partitions to use every core, and to give each at most about `rows_per_task` rows."""
+    needed = min(-(-rows // rows_per_task), MAX_SHUFFLE_PARTITIONS)
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

@@ -2,11 +2,13 @@
 
 import re
 from datetime import date
+from threading import Lock
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopmart.cli import all_jobs
+from shopmart.models import web
 from shopmart.models.dimensions import PINNED_TODAY
 from shopmart.models.star import MARTS, STAGING_VIEWS, Star
 from shopmart.plans import dashboards, jobs, warehouse
@@ -100,6 +102,27 @@ def test_facts_can_be_partitioned_by_date(spark, messy, tmp_path, as_if_large):
     assert "EqualTo(status,Complete)" in answer
 
 
+def test_web_facts_are_written_without_shuffles_of_their_own(spark, messy, tmp_path, monkeypatch):
+    shuffles, replace, explaining = {}, Table.replace, Lock()
+
+    def note_and_replace(table, frame, **progress):
+        with explaining:
+            causes = re.findall(r"hashpartitioning\(session_id.*?\), ([A-Z_]+)", plan(frame))
+        shuffles[table.path.rpartition("/")[2]] = set(causes)
+        return replace(table, frame, **progress)
+
+    monkeypatch.setattr(Table, "replace", note_and_replace)
+    warehouse.build(spark, messy, str(tmp_path))
+    for fact in ["fct_pageviews", "fct_sessions", "fct_purchase_funnels"]:
+        assert shuffles[fact] == {"REPARTITION_BY_NUM"}
+
+
+def test_web_facts_from_one_shuffle_are_as_defined(spark, messy, either_size):
+    with web.facts_from_one_shuffle(Star.from_raw(spark, messy).int_events_uri_parsed) as facts:
+        for name, frame in facts.items():
+            assert_as_defined(frame, messy, name)
+
+
 def test_published_models_are_visible_to_other_sessions(spark, messy, built):
     warehouse.publish(Star.open(spark, built), "marts")
     for model in [*STAGING_VIEWS, "fct_sessions"]:
