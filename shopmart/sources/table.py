@@ -22,6 +22,8 @@ from shopmart.sources.schemas import SchemaChanged
 from shopmart.sources.scratch import materialized, scratch_folder
 
 PART = "part"
+# Ids and times make up most of a table, and Snappy, the default, hardly shrinks them.
+COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -216,7 +218,8 @@ class Table:
         if layout:
             # Few files per partition, and a partition too large for one task is split.
             rows = rows.withColumn(layout.name, layout.value()).hint("rebalance", layout.name)
-        rows.write.parquet(self._folder(write), partitionBy=layout and layout.name)
+        writer = rows.write.option("compression", COMPRESSION)
+        writer.parquet(self._folder(write), partitionBy=layout and layout.name)
         writes = _chosen({**kept, write: self._written_parts(write, layout)}, lambda _: True)
         number = previous.number + 1 if previous else 1
         version = _Version(number, schema, layout and asdict(layout), writes, progress)

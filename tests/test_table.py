@@ -83,3 +83,10 @@ def test_a_view_follows_rows_that_move_between_partitions(spark, tmp_path, frame
         expected |= changes
     reopened = Table(spark, table.path)
     assert rows(reopened.read()) == sorted(expected.items()) and reopened.has_applied(4)
+
+
+def test_random_ids_take_far_less_room_than_their_text(spark, tmp_path):
+    ids = spark.range(0, 20_000, numPartitions=1).selectExpr("md5(string(id)) as session_id")
+    stored = Table(spark, str(tmp_path)).replace(ids)
+    assert rows(stored) == rows(ids)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.6 * 32 * 20_000
