@@ -46,11 +46,17 @@ def stream_csv(
     return _declared_columns(text, schema, ends_in_return)
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
-    """Write a new folder of CSV files from which `read_csv` gets the same rows back."""
+def write_csv(
+    rows: DataFrame, path: str, rows_per_file: int = 1_000_000, compression: str | None = None
+) -> None:
+    """Write a new folder of CSV files from which `read_csv` gets the same rows back.
+
+    With a `compression` such as "gzip" the files are far smaller, but none can be split.
+    """
     times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
     spelled = rows.withColumns({name: F.col(name).cast("string") for name in times})
-    spelled.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
+    writer = spelled.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.csv(path, compression=compression)
 
 
 def _options(spark: SparkSession, path: str | Sequence[str], multi_line: bool) -> tuple[dict, bool]:

@@ -153,3 +153,11 @@ def test_cluster_without_a_shared_folder_gets_no_local_one():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
         scratch.scratch_folder(cluster, "step")
+
+
+def test_compressed_csv_gives_the_same_rows(spark, tmp_path):
+    notes = ["two\r\nlines", 'a "quote", too', "", None]
+    table = spark.createDataFrame(enumerate(notes), "id long, note string")
+    write_csv(table, str(tmp_path / "notes.csv"), compression="gzip")
+    assert {file.suffix for file in tmp_path.glob("notes.csv/part-*")} == {".gz"}
+    assert rows(read_csv(spark, str(tmp_path / "notes.csv"), table.schema)) == rows(table)
