@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from shopmart.functions.measures import ratio
 from shopmart.operators.ranking import first_free_places, first_per_group, with_weight_before
 from shopmart.operators.skew import hot_keys, salted_join
+from shopmart.session import partitions_for
 from shopmart.sources.scratch import materialize
 
 FAVOURITE_SHARE = 0.6
 WHOLE_CATALOGUE = 0
+# This many candidates are ranked in one task's memory.
+CANDIDATES_PER_TASK = 500_000
 # Equally popular products are ranked in this many blocks, so that no task gets all of them.
 _TIE_BLOCKS = 256
 
@@ -39,9 +42,12 @@ def recommend(purchases: DataFrame, products: DataFrame, count: int) -> DataFram
 
     # Nearly everyone asks for the first places of the whole catalogue.
     wanted = materialize(first_free_places(on_own_shelves, ["user_id", "shelf"], count))
+    # These rows compress to under a byte each. Going by bytes, Spark would broadcast them all, and
+    # rank them in too few tasks.
+    tasks = partitions_for(wanted.sparkSession, wanted.count(), CANDIDATES_PER_TASK)
     candidates = (
-        salted_join(wanted, shelves, ["shelf", "place"], "inner")
-        .repartition("user_id")
+        salted_join(wanted, shelves.hint("shuffle_hash"), ["shelf", "place"], "inner")
+        .repartition(tasks, "user_id")
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"))
     )

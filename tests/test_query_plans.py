@@ -9,6 +9,7 @@ from shopmart.models import jobs as models
 from shopmart.models.star import MARTS, Star
 from shopmart.plans.dashboards import DASHBOARDS
 from shopmart.predictions import jobs as predictions
+from shopmart.predictions import recommendations
 from shopmart.reports import jobs as reports
 from shopmart.reports import sales
 from shopmart.session import setting
@@ -78,6 +79,17 @@ def test_first_places_of_a_shelf_are_salted_in_recommendations(spark, messy, as_
     assert re.search(r"hashpartitioning\(shelf#\w+, place#\w+, _salt", recommended)
 
 
+def test_candidates_are_never_broadcast_and_ranked_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 40)
+    purchases = spark.range(100).selectExpr("id as user_id", "id % 10 as product_id")
+    products = spark.range(10).selectExpr("id as product_id", "'Hats' as category")
+    recommended = recommendations.recommend(purchases, products, count=2)
+    assert "BroadcastExchange" not in operators(recommended)
+    # Each user has two candidates on each of two shelves.
+    assert re.search(r"hashpartitioning\(user_id#\w+, 10\)", plan(recommended))
+    assert recommended.count() == 200
+
+
 def test_filters_and_columns_reach_the_scan(spark, messy):
     funnel = plan(reports.kpi_funnel_dropoff(spark, messy))
     assert "PushedFilters: [In(event_type" in funnel
