@@ -66,6 +66,14 @@ def numbers(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def release_unused() -> None:
+    """Give back the memory that Arrow has freed, as after a large hash table.
+
+    Arrow would keep it for as long as the worker lives, and NumPy cannot use it.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def whole_groups(batches: Batches, keys: Sequence[str], size: int) -> Iterator[pa.RecordBatch]:
     """Cut rows that are sorted by integer `keys` into batches of about `size` bytes.
 

@@ -16,7 +16,7 @@ tasks' results are averaged. Scoring changes nothing, so no text's score depends
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.llm import tokens
-from shopmart.llm.arrays import Batches, numbers, run_sums
+from shopmart.llm.arrays import Batches, numbers, offsets_of, release_unused, run_sums
 from shopmart.llm.bit_mixer import ByteContexts, Evidence, Mixer, count_bits, events_of
 from shopmart.llm.frames import KEY_TYPE, keyed_texts, sum_over_tasks
 from shopmart.llm.vectors import chunks
 from shopmart.llm.word_prefixes import Shard, ShardedWords
-from shopmart.llm.words import LOW_BYTES, in_word, large_blocks, to_bytes
+from shopmart.llm.words import LOW_BYTES, block_groups, in_word, to_bytes
 from shopmart.operators.skew import lookup
 from shopmart.sources.scratch import materialize
 
@@ -71,8 +71,8 @@ def train(
 
     def count(batches: Batches) -> np.ndarray:
         counts = np.zeros((cells, 2), np.int64)
-        for block in large_blocks(batches, _BLOCK_BYTES):
-            events, repeats = _tally(_events(block["text"], history)[0])
+        for blocks in block_groups(batches, _BLOCK_BYTES):
+            events, repeats = _tally(_events(block["text"], history)[0] for block in blocks)
             for step in chunks(len(events), _STEP_EVENTS):
                 count_bits(counts, events[step], repeats[step], orders)
         return counts
@@ -82,9 +82,9 @@ def train(
     short = docs.sparkSession.sparkContext.broadcast(ByteContexts(counts, orders, leave_out=1))
 
     def stems(batches: Batches) -> Lessons:
-        for block in large_blocks(batches, _BLOCK_BYTES):
-            events, in_stem, _ = _events(block["text"], history)
-            events, repeats = _tally(events[in_stem])
+        for blocks in block_groups(batches, _BLOCK_BYTES):
+            coded = (_events(block["text"], history) for block in blocks)
+            events, repeats = _tally(events[in_stem] for events, in_stem, _ in coded)
             for step in _steps(len(events)):
                 yield short.value.evidence(events[step]), repeats[step]
 
@@ -119,16 +119,8 @@ def score(docs: DataFrame, model: ContextMixer) -> DataFrame:
     history, stem_mixer, ending_mixer = model.orders[-1], model.stem_mixer, model.ending_mixer
 
     def code_stems(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block in large_blocks(batches, _BLOCK_BYTES):
-            events, in_stem, offsets = _events(block["text"], history)
-            encoded = pa.array(events[in_stem]).dictionary_encode()
-            events = numbers(encoded.dictionary)
-            bits, bits_at = np.empty(len(events), np.float32), np.zeros(len(in_stem), np.float32)
-            for step in chunks(len(events), _STEP_EVENTS):
-                bits[step] = stem_mixer.bits(short.value.evidence(events[step]))
-            bits_at[in_stem] = bits[numbers(encoded.indices)]
-            sums = {"n_bytes": np.diff(offsets), "bits": run_sums(bits_at, offsets)}
-            yield pa.record_batch({"key": block["key"], "doc_id": block["doc_id"], **sums})
+        for blocks in block_groups(batches, _BLOCK_BYTES):
+            yield from _code_stems(blocks, history, short.value, stem_mixer)
 
     def code_endings(batches: Batches) -> Iterator[pa.RecordBatch]:
         shard = Shard(batches, history)
@@ -166,6 +158,25 @@ def _learn(rows: DataFrame, lessons: Callable[[Batches], Lessons], start: Mixer)
     return Mixer(summed[:-1] / summed[-1]) if summed[-1] else start
 
 
+def _code_stems(
+    blocks: Sequence[pa.RecordBatch], history: int, contexts: ByteContexts, mixer: Mixer
+) -> Iterator[pa.RecordBatch]:
+    """Each text's `n_bytes`, and the `bits` of its stems and its end mark."""
+    stems = [
+        (pa.array(events[in_stem]).dictionary_encode(), in_stem, offsets)
+        for events, in_stem, offsets in (_events(block["text"], history) for block in blocks)
+    ]
+    events, places = _distinct([encoded.dictionary for encoded, _, _ in stems])
+    bits = np.empty(len(events), np.float32)
+    for step in chunks(len(events), _STEP_EVENTS):
+        bits[step] = mixer.bits(contexts.evidence(events[step]))
+    for block, (encoded, in_stem, offsets), place in zip(blocks, stems, places):
+        bits_at = np.zeros(len(in_stem), np.float32)
+        bits_at[in_stem] = bits[place][numbers(encoded.indices)]
+        sums = {"n_bytes": np.diff(offsets), "bits": run_sums(bits_at, offsets)}
+        yield pa.record_batch({"key": block["key"], "doc_id": block["doc_id"], **sums})
+
+
 def _events(texts: pa.Array, history: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The event at each coded byte, whether it is in a stem or an end mark; the texts' offsets."""
     spaced = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
@@ -186,10 +197,22 @@ def _events(texts: pa.Array, history: int) -> tuple[np.ndarray, np.ndarray, np.n
     return events, in_stem, offsets
 
 
-def _tally(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct events and how often each occurs. Equal events get equal predictions."""
-    distinct, repeats = pa.array(events).value_counts().flatten()
-    return numbers(distinct), numbers(repeats)
+def _tally(blocks: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks' distinct events and how often each occurs. Equal events get equal predictions."""
+    tallies = [pa.array(events).value_counts().flatten() for events in blocks]
+    distinct, places = _distinct([events for events, _ in tallies])
+    repeats = np.zeros(len(distinct), np.int64)
+    for place, (_, in_block) in zip(places, tallies):
+        repeats[place] += numbers(in_block)
+    return distinct, repeats
+
+
+def _distinct(blocks: Sequence[pa.Array]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct events in order of first use, and where those of each block are among them."""
+    encoded = pa.concat_arrays(blocks).dictionary_encode()
+    release_unused()
+    cuts = offsets_of([len(events) for events in blocks])[1:-1]
+    return numbers(encoded.dictionary), np.split(numbers(encoded.indices), cuts)
 
 
 def _steps(events: int) -> list[slice]:

@@ -5,7 +5,7 @@ Tokens are the words with A-Z lowered and one end mark, so a null or empty text
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.llm.arrays import Batches, lists, numbers, run_sums
+from shopmart.llm.arrays import Batches, lists, numbers, release_unused, run_sums
 from shopmart.llm.frames import KEY_TYPE, keyed_texts
-from shopmart.llm.words import large_blocks
+from shopmart.llm.words import block_groups
 from shopmart.operators.skew import lookup
 from shopmart.sources.scratch import materialize, materialized
 
@@ -66,8 +66,10 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
 
 
 def _count_tokens(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for block in large_blocks(batches, _BLOCK_BYTES):
-        tokens, uses = _tokens(block["text"]).flatten().value_counts().flatten()
+    for blocks in block_groups(batches, _BLOCK_BYTES):
+        split = (_tokens(block["text"]).flatten() for block in blocks)
+        tokens, uses = pa.chunked_array(split).value_counts().flatten()
+        release_unused()
         yield pa.record_batch({"token": tokens, "uses": uses})
 
 
@@ -90,21 +92,31 @@ def _add_common_tokens(texts: DataFrame, values: DataFrame) -> DataFrame:
     def settle(batches: Batches) -> Iterator[pa.RecordBatch]:
         common = shared.value["token"].combine_chunks().cast(pa.string())
         worth = np.append(shared.value["value"].to_numpy(), 0)
-        for block in large_blocks(batches, _BLOCK_BYTES):
-            tokens = _tokens(block["text"])
-            offsets = numbers(tokens.offsets).astype(np.int64)
-            place = numbers(pc.index_in(tokens.flatten(), value_set=common).fill_null(-1))
-            rare = np.flatnonzero(place < 0)
-            rare_offsets = np.searchsorted(rare, offsets)
-            yield pa.record_batch(
-                {
-                    "key": block["key"],
-                    "n_tokens": np.diff(offsets),
-                    "known": np.diff(offsets - rare_offsets),
-                    "total": run_sums(worth[place], offsets),
-                    "rare": lists(rare_offsets, tokens.flatten().take(rare)),
-                }
-            )
+        for blocks in block_groups(batches, _BLOCK_BYTES):
+            yield from _settle(blocks, common, worth)
+            release_unused()
 
     schema = f"key {KEY_TYPE}, n_tokens long, known long, total double, rare array<string>"
     return texts.mapInArrow(settle, schema).withColumn("row", F.monotonically_increasing_id())
+
+
+def _settle(
+    blocks: Sequence[pa.RecordBatch], common: pa.Array, worth: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    split = [_tokens(block["text"]) for block in blocks]
+    # One search serves all blocks, as every search hashes the common tokens anew.
+    places = pc.index_in(pa.chunked_array(tokens.flatten() for tokens in split), value_set=common)
+    for block, tokens in zip(blocks, split):
+        offsets = numbers(tokens.offsets).astype(np.int64)
+        place, places = numbers(places[: offsets[-1]].fill_null(-1)), places[offsets[-1] :]
+        rare = np.flatnonzero(place < 0)
+        rare_offsets = np.searchsorted(rare, offsets)
+        yield pa.record_batch(
+            {
+                "key": block["key"],
+                "n_tokens": np.diff(offsets),
+                "known": np.diff(offsets - rare_offsets),
+                "total": run_sums(worth[place], offsets),
+                "rare": lists(rare_offsets, tokens.flatten().take(rare)),
+            }
+        )

@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.llm.arrays import Batches, mix, numbers, offsets_of, owners, ranges
+from shopmart.llm.arrays import Batches, mix, numbers, offsets_of, owners, ranges, run_offsets
 from shopmart.llm.bit_mixer import events_of
-from shopmart.llm.words import large_blocks, to_bytes
+from shopmart.llm.words import block_groups, text_blocks, to_bytes
 from shopmart.operators.skew import lookup
 from shopmart.sources.scratch import materialize
 
@@ -32,6 +32,8 @@ SHARD_BYTES = 1 << 20
 PART_BYTES = 1 << 16
 
 _WANTED_BYTES = 8 << 20
+# Hashing takes some ten 64-bit arrays with an entry for every byte, so it is done in small blocks.
+_HASHED_BYTES = 1 << 18
 _NO_WORDS = pa.record_batch({"text": [""], "uses": [0], "part": [0]}).slice(0, 0)
 # How many leading bits two bytes have in common, by their exclusive or.
 _COMMON_BITS = np.array([8 - difference.bit_length() for difference in range(256)])
@@ -88,21 +90,23 @@ class Endings:
 
     @classmethod
     def of(cls, words: pa.RecordBatch, stem_bytes: int) -> Endings:
-        spaced = pc.binary_join_element_wise(words["text"].cast(pa.string()), "", " ")
-        data, offsets = to_bytes(spaced)
-        sizes = np.diff(offsets)
-        place = ranges(0, sizes)
-        terms = mix(place << 8 | data)
-        before = np.cumsum(terms) - terms
-        origin = before[offsets[:-1]] + numbers(words["part"]).astype(np.uint64)
-        in_ending, ending_sizes = place >= stem_bytes, np.maximum(sizes - stem_bytes, 0)
-        word = owners(ending_sizes)
-        prefixes = mix(before[in_ending] - origin[word])
-        steps, step_at = np.unique(prefixes << 8 | data[in_ending], return_inverse=True)
-        events = np.empty_like(steps)
-        events[step_at] = events_of(data, stem_bytes)[in_ending]
-        uses = np.bincount(step_at, numbers(words["uses"])[word])
-        return cls(events, steps >> 8, uses, step_at, offsets_of(ending_sizes))
+        sizes = np.maximum(numbers(pc.binary_length(words["text"])) + 1 - stem_bytes, 0)
+        offsets = offsets_of(sizes)
+        steps, events = np.empty(offsets[-1], np.uint64), np.empty(offsets[-1], np.uint64)
+        first = 0
+        for block in text_blocks([words], _HASHED_BYTES):
+            span = slice(offsets[first], offsets[first + len(block)])
+            steps[span], events[span] = _ending_steps(block, stem_bytes)
+            first += len(block)
+
+        order = np.argsort(steps)
+        steps = steps[order]
+        runs = run_offsets(steps)
+        steps, events = steps[runs[:-1]], events[order[runs[:-1]]]
+        step_at = np.empty_like(order)
+        step_at[order] = owners(np.diff(runs))
+        uses = np.bincount(step_at, np.repeat(numbers(words["uses"]).astype(np.float64), sizes))
+        return cls(events, steps >> 8, uses, step_at, offsets)
 
 
 class Shard:
@@ -120,16 +124,18 @@ class Shard:
         self._followers = self.known.events.astype(np.uint8)
 
     def wanted(self) -> Iterator[tuple[pa.RecordBatch, Endings]]:
-        for words in large_blocks(self._unread, _WANTED_BYTES):
+        for words in map(pa.concat_batches, block_groups(self._unread, _WANTED_BYTES)):
             yield words, Endings.of(words, self._stem_bytes)
 
     def part_bits(self, words: pa.RecordBatch, endings: Endings) -> np.ndarray:
         """What it costs each word to name its part of its stem; nothing if there is only one."""
         parts, bits = numbers(words["parts"]), np.zeros(len(words))
         divided = np.flatnonzero(parts > 1)
-        agreeing, differing = self.counts(endings, endings.step_at[endings.offsets[divided]])
+        # The many words of a part begin their endings with the same few steps.
+        firsts, first_at = np.unique(endings.step_at[endings.offsets[divided]], return_inverse=True)
+        agreeing, differing = self.counts(endings, firsts)
         all_parts = (numbers(words["stem_uses"]) + parts)[divided]
-        bits[divided] = np.log2(all_parts / (agreeing[0] + differing[0] + 1))
+        bits[divided] = np.log2(all_parts / (agreeing[0] + differing[0] + 1)[first_at])
         return bits
 
     def counts(self, endings: Endings, step: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,3 +148,17 @@ class Shard:
         parting = np.bincount(common * len(own) + event, self.known.uses[other], 9 * len(own))
         parting = parting.astype(np.float32).reshape(9, len(own))
         return np.cumsum(parting[:0:-1], axis=0)[::-1], parting[:-1]
+
+
+def _ending_steps(words: pa.RecordBatch, stem_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """At each byte of the endings: the hash of the word so far with that byte, and the event."""
+    spaced = pc.binary_join_element_wise(words["text"].cast(pa.string()), "", " ")
+    data, offsets = to_bytes(spaced)
+    sizes = np.diff(offsets)
+    place = ranges(0, sizes)
+    terms = mix(place << 8 | data)
+    before = np.cumsum(terms) - terms
+    origin = before[offsets[:-1]] + numbers(words["part"]).astype(np.uint64)
+    in_ending = place >= stem_bytes
+    prefixes = mix((before - np.repeat(origin, sizes))[in_ending])
+    return prefixes << 8 | data[in_ending], events_of(data, stem_bytes)[in_ending]

@@ -31,18 +31,22 @@ def text_blocks(batches: Batches, size: int = 1 << 20) -> Iterator[pa.RecordBatc
             yield batch.slice(start, end - start)
 
 
-def large_blocks(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
-    """Like `text_blocks`, but across batches: for work done once for each distinct value."""
+def block_groups(batches: Batches, size: int) -> Iterator[list[pa.RecordBatch]]:
+    """`text_blocks` in groups of about `size` bytes: for work done once for each distinct value.
+
+    Arrays with an entry for every byte or word are many times as large as their text, so callers
+    make them for one block at a time, and only look for equal values across the group.
+    """
     held: list[pa.RecordBatch] = []
     held_bytes = 0
     for block in text_blocks(batches):
         held.append(block)
         held_bytes += block.nbytes
         if held_bytes >= size:
-            yield pa.concat_batches(held)
+            yield held
             held, held_bytes = [], 0
     if held:
-        yield pa.concat_batches(held)
+        yield held
 
 
 def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,8 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
+from contextlib import contextmanager
 from dataclasses import replace
 
 import numpy as np
@@ -104,6 +106,51 @@ def test_a_common_word_stays_cheap_when_its_stem_is_divided(spark, monkeypatch):
     assert 0 < coded(spark, divided, rows[-1:])[0].bits < 1
 
 
+@contextmanager
+def allocating_less_than(megabytes):
+    tracemalloc.start()
+    try:
+        yield
+        peak = tracemalloc.get_traced_memory()[1] >> 20
+    finally:
+        tracemalloc.stop()
+    assert peak < megabytes, f"{peak} MB were allocated at once"
+
+
+def test_a_large_partition_is_learned_and_scored_in_little_memory(spark, monkeypatch):
+    def watched(frame, work, schema):
+        def watched_work(batches):
+            with allocating_less_than(megabytes=40):
+                yield from work(batches)
+
+        return map_in_arrow(frame, watched_work, schema)
+
+    texts = [text for _, text in TRAINING]
+    table = documents(spark, list(enumerate(texts * 30)), partitions=1)
+    map_in_arrow = type(table).mapInArrow
+    monkeypatch.setattr(type(table), "mapInArrow", watched)
+    monkeypatch.setattr(tokens, "BROADCAST_TOKENS", 2000)
+    large = context_mixing.train(table, table_bits=16)
+    scores = context_mixing.score(table, large).orderBy("doc_id").collect()
+
+    assert large.counts.sum(dtype=np.float64) == 8 * 4 * 30 * sum(len(text) + 2 for text in texts)
+    uses = Counter(token for text in texts * 30 for token in [*words_of(text), ""])
+    assert dict(large.words.counts.collect()) == uses
+    in_one_block = [row.bits for row in coded(spark, large, TRAINING)]
+    assert [row.bits for row in scores] == pytest.approx(in_one_block * 30)
+
+
+def test_a_shard_full_of_one_divided_stem_needs_little_memory():
+    words = [f"http{chr(33 + n % 90)}{n}" for n in range(50_000)]
+    row = {"uses": 1, "part": 0, "parts": 2, "stem_uses": 2 * len(words)}
+    rows = [dict(row, text=word, is_wanted=wanted) for wanted in (False, True) for word in words]
+    batches = pa.Table.from_pylist(rows).to_batches(10_000)
+    with allocating_less_than(megabytes=40):
+        shard = word_prefixes.Shard(batches, stem_bytes=4)
+        bits = np.concatenate([shard.part_bits(*wanted) for wanted in shard.wanted()])
+    assert bits.tolist() == [1] * len(words)
+
+
 def test_every_training_bit_is_counted(model):
     training_bytes = sum(len(f"{text} ") + 1 for _, text in TRAINING)
     assert model.counts.sum(dtype=np.float64) == 8 * len(model.orders) * training_bytes
